@@ -1,0 +1,65 @@
+"""Compare a Spark result with a DuckDB reference query over the same tables."""
+
+from __future__ import annotations
+
+import datetime as dt
+import decimal
+import glob
+import math
+import os
+from collections import Counter
+
+import duckdb
+
+
+def duck(root: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for path in glob.glob(os.path.join(root, "*.parquet")):
+        name = os.path.basename(path)[: -len(".parquet")]
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    return con
+
+
+def norm(v, places: int = 6):
+    if v is None:
+        return None
+    if isinstance(v, bool):
+        return v
+    if isinstance(v, (float, decimal.Decimal)):
+        f = float(v)
+        if math.isnan(f):
+            return "nan"
+        r = round(f, places)
+        return 0.0 if r == 0 else r
+    if isinstance(v, dt.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return v.isoformat()
+    if isinstance(v, dt.date):
+        return v.isoformat()
+    if isinstance(v, (list, tuple)):
+        return tuple(norm(x, places) for x in v)
+    return v
+
+
+def rows_of(records, places: int = 6) -> Counter:
+    return Counter(tuple(norm(x, places) for x in r) for r in records)
+
+
+def assert_same(df, sql: str, root: str, places: int = 6) -> int:
+    """Assert equal column names and equal multisets of rows; return the row count."""
+    con = duck(root)
+    res = con.execute(sql)
+    expected_cols = [d[0] for d in res.description]
+    expected = rows_of(res.fetchall(), places)
+    assert df.columns == expected_cols, (df.columns, expected_cols)
+    actual = rows_of(df.collect(), places)
+    if actual != expected:
+        missing = list((expected - actual).items())[:5]
+        extra = list((actual - expected).items())[:5]
+        raise AssertionError(
+            f"{sum(actual.values())} rows vs {sum(expected.values())} expected; "
+            f"missing {missing}; unexpected {extra}"
+        )
+    return sum(actual.values())

@@ -1,0 +1,32 @@
+"""Each report job equals its DuckDB reference query over the same tables."""
+
+import pytest
+
+from tests.oracle import assert_same
+from wayfarer.plans import arrivals, visas
+
+CASES = [
+    (visas.visa_mix, visas.VISA_MIX_SQL),
+    (visas.arrivals_with_visa, visas.ARRIVALS_WITH_VISA_SQL),
+    (visas.fact_without_visa, visas.FACT_WITHOUT_VISA_SQL),
+    (visas.visa_without_fact, visas.VISA_WITHOUT_FACT_SQL),
+    (visas.visa_mix_by_country, visas.VISA_MIX_BY_COUNTRY_SQL),
+    (visas.visa_expiry_profile, visas.VISA_EXPIRY_PROFILE_SQL),
+    (arrivals.age_gender_profile, arrivals.AGE_GENDER_PROFILE_SQL),
+    (arrivals.arrivals_rollup, arrivals.ARRIVALS_ROLLUP_SQL),
+    (arrivals.daily_port_arrivals, arrivals.DAILY_PORT_ARRIVALS_SQL),
+    (arrivals.gender_mix_by_country, arrivals.GENDER_MIX_BY_COUNTRY_SQL),
+    (arrivals.country_yoy_growth, arrivals.COUNTRY_YOY_GROWTH_SQL),
+    (arrivals.port_month_trend, arrivals.PORT_MONTH_TREND_SQL),
+    (arrivals.top_countries_per_port, arrivals.TOP_COUNTRIES_PER_PORT_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_job_matches_reference(spark, root, job, sql):
+    assert_same(job(spark, root), sql, root)
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_job_matches_reference_on_odd_rows(spark, odd_root, job, sql):
+    assert_same(job(spark, odd_root), sql, odd_root)
