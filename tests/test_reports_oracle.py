@@ -3,7 +3,7 @@
 import pytest
 
 from tests.oracle import assert_same
-from wayfarer.plans import arrivals, visas
+from wayfarer.plans import arrivals, codes, visas
 
 CASES = [
     (visas.visa_mix, visas.VISA_MIX_SQL),
@@ -19,6 +19,15 @@ CASES = [
     (arrivals.country_yoy_growth, arrivals.COUNTRY_YOY_GROWTH_SQL),
     (arrivals.port_month_trend, arrivals.PORT_MONTH_TREND_SQL),
     (arrivals.top_countries_per_port, arrivals.TOP_COUNTRIES_PER_PORT_SQL),
+    (codes.parse_code_labels, codes.PARSE_CODE_LABELS_SQL),
+    (codes.resolve_ports, codes.RESOLVE_PORTS_SQL),
+    (codes.decode_arrivals, codes.DECODE_ARRIVALS_SQL),
+    (codes.code_status_summary, codes.CODE_STATUS_SUMMARY_SQL),
+    (codes.normalize_states, codes.NORMALIZE_STATES_SQL),
+    (codes.top_states, codes.TOP_STATES_SQL),
+    (codes.top_cities, codes.TOP_CITIES_SQL),
+    (codes.travel_mode_mix, codes.TRAVEL_MODE_MIX_SQL),
+    (codes.monthly_arrivals_by_country, codes.MONTHLY_ARRIVALS_BY_COUNTRY_SQL),
 ]
 
 
