@@ -47,19 +47,42 @@ def rows_of(records, places: int = 6) -> Counter:
     return Counter(tuple(norm(x, places) for x in r) for r in records)
 
 
-def assert_same(df, sql: str, root: str, places: int = 6) -> int:
-    """Assert equal column names and equal multisets of rows; return the row count."""
+def _sort_key(row):
+    out = []
+    for v in row:
+        if isinstance(v, float):
+            out.append((1, round(v, 3), ""))
+        elif v is None:
+            out.append((0, 0.0, ""))
+        else:
+            out.append((2, 0.0, repr(v)))
+    return out
+
+
+def _close(a, b, tol: float) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=tol, abs_tol=tol)
+    return a == b
+
+
+def assert_same(df, sql: str, root: str, tol: float = 1e-6) -> int:
+    """Assert equal column names and equal multisets of rows; return the row count.
+
+    Floating-point values compare within `tol`, relative or absolute, since
+    engines sum in different orders.
+    """
     con = duck(root)
     res = con.execute(sql)
     expected_cols = [d[0] for d in res.description]
-    expected = rows_of(res.fetchall(), places)
+    expected = sorted((tuple(norm(x, 12) for x in r) for r in res.fetchall()), key=_sort_key)
     assert df.columns == expected_cols, (df.columns, expected_cols)
-    actual = rows_of(df.collect(), places)
-    if actual != expected:
-        missing = list((expected - actual).items())[:5]
-        extra = list((actual - expected).items())[:5]
-        raise AssertionError(
-            f"{sum(actual.values())} rows vs {sum(expected.values())} expected; "
-            f"missing {missing}; unexpected {extra}"
-        )
-    return sum(actual.values())
+    actual = sorted((tuple(norm(x, 12) for x in r) for r in df.collect()), key=_sort_key)
+    assert len(actual) == len(expected), f"{len(actual)} rows vs {len(expected)} expected"
+    bad = [
+        (a, e)
+        for a, e in zip(actual, expected)
+        if len(a) != len(e) or not all(_close(x, y, tol) for x, y in zip(a, e))
+    ]
+    if bad:
+        raise AssertionError(f"{len(bad)} rows differ, e.g. (actual, expected): {bad[:3]}")
+    return len(actual)

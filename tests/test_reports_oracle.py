@@ -3,7 +3,7 @@
 import pytest
 
 from tests.oracle import assert_same
-from wayfarer.plans import arrivals, codes, visas
+from wayfarer.plans import arrivals, codes, places, visas
 
 CASES = [
     (visas.visa_mix, visas.VISA_MIX_SQL),
@@ -28,6 +28,21 @@ CASES = [
     (codes.top_cities, codes.TOP_CITIES_SQL),
     (codes.travel_mode_mix, codes.TRAVEL_MODE_MIX_SQL),
     (codes.monthly_arrivals_by_country, codes.MONTHLY_ARRIVALS_BY_COUNTRY_SQL),
+    (places.build_temperature_dim, places.BUILD_TEMPERATURE_DIM_SQL),
+    (places.build_demographics_dim, places.BUILD_DEMOGRAPHICS_DIM_SQL),
+    (places.city_climate_normals, places.CITY_CLIMATE_NORMALS_SQL),
+    (places.city_demographic_profile, places.CITY_DEMOGRAPHIC_PROFILE_SQL),
+    (places.arrivals_with_climate, places.ARRIVALS_WITH_CLIMATE_SQL),
+    (places.arrivals_with_demographics, places.ARRIVALS_WITH_DEMOGRAPHICS_SQL),
+    (places.temperature_correlation, places.TEMPERATURE_CORRELATION_SQL),
+    (places.demographic_correlation, places.DEMOGRAPHIC_CORRELATION_SQL),
+    (places.arrivals_by_temperature_band, places.ARRIVALS_BY_TEMPERATURE_BAND_SQL),
+    (places.arrivals_by_population_band, places.ARRIVALS_BY_POPULATION_BAND_SQL),
+    (places.arrivals_per_capita, places.ARRIVALS_PER_CAPITA_SQL),
+    (places.foreign_born_share_rank, places.FOREIGN_BORN_SHARE_RANK_SQL),
+    (places.temperature_anomaly, places.TEMPERATURE_ANOMALY_SQL),
+    (places.decade_warming_trend, places.DECADE_WARMING_TREND_SQL),
+    (places.unmatched_port_cities, places.UNMATCHED_PORT_CITIES_SQL),
 ]
 
 
