@@ -3,7 +3,7 @@
 import pytest
 
 from tests.oracle import assert_same
-from wayfarer.plans import arrivals, codes, places, visas
+from wayfarer.plans import arrivals, codes, places, records, visas
 
 CASES = [
     (visas.visa_mix, visas.VISA_MIX_SQL),
@@ -43,6 +43,16 @@ CASES = [
     (places.temperature_anomaly, places.TEMPERATURE_ANOMALY_SQL),
     (places.decade_warming_trend, places.DECADE_WARMING_TREND_SQL),
     (places.unmatched_port_cities, places.UNMATCHED_PORT_CITIES_SQL),
+    (records.airline_port_mix, records.AIRLINE_PORT_MIX_SQL),
+    (records.busiest_flights, records.BUSIEST_FLIGHTS_SQL),
+    (records.arrival_dates_decoded, records.ARRIVAL_DATES_DECODED_SQL),
+    (records.conflicting_arrival_versions, records.CONFLICTING_ARRIVAL_VERSIONS_SQL),
+    (records.duplicate_raw_rows, records.DUPLICATE_RAW_ROWS_SQL),
+    (records.late_arrival_reports, records.LATE_ARRIVAL_REPORTS_SQL),
+    (records.null_profile_arrivals, records.NULL_PROFILE_ARRIVALS_SQL),
+    (records.overstay_candidates, records.OVERSTAY_CANDIDATES_SQL),
+    (records.repeat_travellers, records.REPEAT_TRAVELLERS_SQL),
+    (records.stay_length_profile, records.STAY_LENGTH_PROFILE_SQL),
 ]
 
 
