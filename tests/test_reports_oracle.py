@@ -3,7 +3,7 @@
 import pytest
 
 from tests.oracle import assert_same
-from wayfarer.plans import arrivals, codes, places, records, visas
+from wayfarer.plans import arrivals, codes, loads, places, records, visas
 
 CASES = [
     (visas.visa_mix, visas.VISA_MIX_SQL),
@@ -28,8 +28,6 @@ CASES = [
     (codes.top_cities, codes.TOP_CITIES_SQL),
     (codes.travel_mode_mix, codes.TRAVEL_MODE_MIX_SQL),
     (codes.monthly_arrivals_by_country, codes.MONTHLY_ARRIVALS_BY_COUNTRY_SQL),
-    (places.build_temperature_dim, places.BUILD_TEMPERATURE_DIM_SQL),
-    (places.build_demographics_dim, places.BUILD_DEMOGRAPHICS_DIM_SQL),
     (places.city_climate_normals, places.CITY_CLIMATE_NORMALS_SQL),
     (places.city_demographic_profile, places.CITY_DEMOGRAPHIC_PROFILE_SQL),
     (places.arrivals_with_climate, places.ARRIVALS_WITH_CLIMATE_SQL),
@@ -53,6 +51,20 @@ CASES = [
     (records.overstay_candidates, records.OVERSTAY_CANDIDATES_SQL),
     (records.repeat_travellers, records.REPEAT_TRAVELLERS_SQL),
     (records.stay_length_profile, records.STAY_LENGTH_PROFILE_SQL),
+    (loads.land_arrivals, loads.LAND_ARRIVALS_SQL),
+    (loads.land_temperatures, loads.LAND_TEMPERATURES_SQL),
+    (loads.land_demographics, loads.LAND_DEMOGRAPHICS_SQL),
+    (loads.build_immigration_fact, loads.BUILD_IMMIGRATION_FACT_SQL),
+    (loads.build_visa_details, loads.BUILD_VISA_DETAILS_SQL),
+    (loads.build_temperature_dim, loads.BUILD_TEMPERATURE_DIM_SQL),
+    (loads.build_demographics_dim, loads.BUILD_DEMOGRAPHICS_DIM_SQL),
+    (loads.primary_key_audit, loads.PRIMARY_KEY_AUDIT_SQL),
+    (loads.refresh_warehouse, loads.REFRESH_WAREHOUSE_SQL),
+    (loads.refresh_month_partition, loads.REFRESH_MONTH_PARTITION_SQL),
+    (loads.stage_arrivals_json, loads.STAGE_ARRIVALS_JSON_SQL),
+    (loads.stage_monthly_slice, loads.STAGE_MONTHLY_SLICE_SQL),
+    (loads.quarantine_bad_lines, loads.QUARANTINE_BAD_LINES_SQL),
+    (loads.append_visa_batch, loads.APPEND_VISA_BATCH_SQL),
 ]
 
 

@@ -72,13 +72,17 @@ def _field_texts_exact(body: Column, keys: Mapping[str, str]) -> dict[str, Colum
     return {field: parsed.getField(key) for field, key in keys.items()}
 
 
+def _key_is(wanted: str):
+    """Predicate on a map entry: its key equals `wanted` ignoring case."""
+    return lambda e: F.lower(e["key"]) == F.lit(wanted)
+
+
 def _field_texts_any_case(body: Column, keys: Mapping[str, str]) -> tuple[dict, Column]:
     """Raw text of each field's key ignoring case, and a flag for doubled keys."""
     entries = F.map_entries(F.from_json(body, "map<string,string>"))
     texts, doubled = {}, F.lit(False)
     for field, key in keys.items():
-        wanted = key.lower()
-        hits = F.filter(entries, lambda e, w=wanted: F.lower(e["key"]) == F.lit(w))
+        hits = F.filter(entries, _key_is(key.lower()))
         texts[field] = F.when(F.size(hits) == 1, hits[0]["value"])
         doubled = doubled | (F.size(hits) > 1)
     return texts, doubled

@@ -75,8 +75,6 @@ with_profile AS (
     ON pr.city = l.port_city AND pr.state_code = l.port_state_code)
 """
 
-BUILD_TEMPERATURE_DIM_SQL = f"WITH {PLACES_CTES} SELECT * FROM temperature"
-BUILD_DEMOGRAPHICS_DIM_SQL = f"WITH {PLACES_CTES} SELECT * FROM demographics"
 CITY_CLIMATE_NORMALS_SQL = f"WITH {PLACES_CTES} SELECT * FROM normals"
 CITY_DEMOGRAPHIC_PROFILE_SQL = f"WITH {PLACES_CTES} SELECT * FROM profiles"
 ARRIVALS_WITH_CLIMATE_SQL = f"{ALL_CTES} SELECT * FROM with_climate"
@@ -191,16 +189,6 @@ def us_normals(spark: SparkSession, root: str, country: str = specs.US_COUNTRY)
     )
 
 
-def build_temperature_dim(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct typed temperature readings keyed by MD5 of date, city and country."""
-    return inputs.temperature(spark, root)
-
-
-def build_demographics_dim(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct typed demographics rows (city and race) keyed by MD5 of the city."""
-    return inputs.demographics(spark, root)
-
-
 def city_climate_normals(spark: SparkSession, root: str) -> DataFrame:
     """Mean temperature per city, country and calendar month, with sites and readings."""
     return normals(spark, root)
