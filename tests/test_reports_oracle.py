@@ -3,7 +3,7 @@
 import pytest
 
 from tests.oracle import assert_same
-from wayfarer.plans import arrivals, codes, loads, places, records, visas
+from wayfarer.plans import arrivals, codes, loads, places, records, streams, visas
 
 CASES = [
     (visas.visa_mix, visas.VISA_MIX_SQL),
@@ -65,6 +65,11 @@ CASES = [
     (loads.stage_monthly_slice, loads.STAGE_MONTHLY_SLICE_SQL),
     (loads.quarantine_bad_lines, loads.QUARANTINE_BAD_LINES_SQL),
     (loads.append_visa_batch, loads.APPEND_VISA_BATCH_SQL),
+    (streams.stream_arrivals_fact, streams.STREAM_ARRIVALS_FACT_SQL),
+    (streams.stream_visa_details, streams.STREAM_VISA_DETAILS_SQL),
+    (streams.stream_daily_port_counts, streams.STREAM_DAILY_PORT_COUNTS_SQL),
+    (streams.stream_landing_volume, streams.STREAM_LANDING_VOLUME_SQL),
+    (streams.stream_late_files, streams.STREAM_LATE_FILES_SQL),
 ]
 
 

@@ -123,10 +123,20 @@ class Warehouse:
         if location is None:
             raise LoadRejected(f"{self.database}.{table} does not exist")
         target = self.table(table)
-        conform_to(df, target.schema).write.mode("append").format(self._format(table)).save(location)
+        parts = self.partition_columns(table)
+        writer = conform_to(df, target.schema).write.mode("append").format(self._format(table))
+        if parts:
+            writer = writer.partitionBy(*parts)
+        writer.save(location)
+        if parts:
+            self.spark.sql(f"ALTER TABLE {self.name(table)} RECOVER PARTITIONS")
         self.spark.sql(f"REFRESH TABLE {self.name(table)}")
         return self.table(table)
 
+    def partition_columns(self, table: str) -> list[str]:
+        cols = self.spark.catalog.listColumns(f"{self.database}.{table}")
+        return [c.name for c in cols if c.isPartition]
+
     def replace_partition(
         self, table: str, df: DataFrame, partition: dict[str, object], fmt: str = "parquet"
     ) -> DataFrame:
