@@ -9,6 +9,8 @@ running scans of `operators.sequence`.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -101,13 +103,32 @@ def parse_code_labels(lines: DataFrame) -> DataFrame:
     return parsed.unionByName(purposes)
 
 
-def code_list(code_labels: DataFrame, fmt: str) -> DataFrame:
+Hint = Callable[[DataFrame], DataFrame]
+
+
+def checked_hint(code_labels: DataFrame, max_rows: int = MAX_BROADCAST_CODES) -> Hint:
+    """Broadcast hint for lookups derived from `code_labels`, decided by one check.
+
+    Every code list, port table or state list derived from the dictionary has at
+    most as many rows as the dictionary, so one bounded count of the parsed
+    dictionary decides for all of them: broadcast when within `max_rows`, else
+    leave the joins to shuffle.
+    """
+    small = code_labels.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast if small else (lambda df: df)
+
+
+def _hint(hint: Hint | None) -> Hint:
+    return hint if hint is not None else (lambda df: bounded_broadcast(df, MAX_BROADCAST_CODES))
+
+
+def code_list(code_labels: DataFrame, fmt: str, hint: Hint | None = None) -> DataFrame:
     """(code, label) of one format, broadcast when provably small."""
     one = code_labels.where(F.col("format") == fmt).select("code", "label")
-    return bounded_broadcast(one, MAX_BROADCAST_CODES)
+    return _hint(hint)(one)
 
 
-def decode(df: DataFrame, code_labels: DataFrame, mapping) -> DataFrame:
+def decode(df: DataFrame, code_labels: DataFrame, mapping, hint: Hint | None = None) -> DataFrame:
     """Add a label column per (code column, format, label column) of `mapping`.
 
     Numeric codes are matched by their decimal digits; unmatched and NULL codes
@@ -116,7 +137,7 @@ def decode(df: DataFrame, code_labels: DataFrame, mapping) -> DataFrame:
     """
     out = df
     for i, (col, fmt, label_col) in enumerate(mapping):
-        lookup = code_list(code_labels, fmt).select(
+        lookup = code_list(code_labels, fmt, hint).select(
             F.col("code").alias(f"_c{i}"), F.col("label").alias(label_col)
         )
         out = out.join(lookup, out[col].cast("string") == lookup[f"_c{i}"], "left").drop(f"_c{i}")
@@ -143,7 +164,7 @@ PORT_LABEL = r"^(.*?)[,\s]+([A-Z]{2})(?:\s*[(#].*)?$"
 REDIRECT = r"^Collapsed\s*(?:\(\s*([A-Za-z0-9.]+)\s*\)|into\s+([A-Za-z0-9.]+))"
 
 
-def resolve_ports(code_labels: DataFrame) -> DataFrame:
+def resolve_ports(code_labels: DataFrame, hint: Hint | None = None) -> DataFrame:
     """(city_code, canonical_code, city, state_code) for every port code.
 
     'Collapsed' labels redirect one hop to the code they name; a redirect with no
@@ -168,7 +189,8 @@ def resolve_ports(code_labels: DataFrame) -> DataFrame:
         (redirect & target.isNull()).alias("_dead_end"),
     )
     canon = ports.select(F.col("city_code").alias("_canon"), F.col("label").alias("_label"))
-    joined = step.join(bounded_broadcast(canon, MAX_BROADCAST_CODES), step["canonical_code"] == canon["_canon"], "left")
+    hint = _hint(hint)
+    joined = step.join(hint(canon), step["canonical_code"] == canon["_canon"], "left")
     city = strip_all(F.regexp_extract("_label", PORT_LABEL, 1))
     state = F.regexp_extract("_label", PORT_LABEL, 2)
     split = joined.select(
@@ -177,7 +199,7 @@ def resolve_ports(code_labels: DataFrame) -> DataFrame:
         F.when(~F.col("_dead_end") & F.col("_label").rlike(PORT_LABEL), city).alias("_city"),
         F.when(~F.col("_dead_end") & F.col("_label").rlike(PORT_LABEL), state).alias("_st"),
     )
-    checked = split.join(bounded_broadcast(states, MAX_BROADCAST_CODES), split["_st"] == states["_state"], "left")
+    checked = split.join(hint(states), split["_st"] == states["_state"], "left")
     ok = F.col("_state").isNotNull() & (F.col("_city") != "")
     return checked.select(
         "city_code",
@@ -187,10 +209,16 @@ def resolve_ports(code_labels: DataFrame) -> DataFrame:
     )
 
 
-def normalize_state(df: DataFrame, code_labels: DataFrame, col: str = "state", out: str = "state_norm") -> DataFrame:
+def normalize_state(
+    df: DataFrame,
+    code_labels: DataFrame,
+    col: str = "state",
+    out: str = "state_norm",
+    hint: Hint | None = None,
+) -> DataFrame:
     """Add `out`: `col` when it is a listed state code (exactly), else the catch-all
     code; NULL stays NULL."""
-    listed = code_list(code_labels, FORMAT_STATE).select(F.col("code").alias("_listed"))
+    listed = code_list(code_labels, FORMAT_STATE, hint).select(F.col("code").alias("_listed"))
     j = df.join(listed, df[col] == listed["_listed"], "left")
     norm = F.when(F.col(col).isNull(), F.lit(None)).when(
         F.col("_listed").isNotNull(), F.col(col)

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from wayfarer.operators import dictionary as d
 from wayfarer.plans import inputs
 from wayfarer.plans.reference_sql import FACT_CTES
-from wayfarer.session import bounded_broadcast
 from wayfarer.sources import tables
 
 # DuckDB reference queries.  The dictionary text is joined in line order, its
@@ -142,9 +141,16 @@ def code_labels(spark: SparkSession, root: str) -> DataFrame:
     return d.parse_code_labels(tables.read_label_lines(spark, root))
 
 
-def port_cities(spark: SparkSession, root: str) -> DataFrame:
+def code_book(spark: SparkSession, root: str) -> tuple[DataFrame, d.Hint]:
+    """The parsed dictionary and the broadcast hint that one size check allows."""
+    labels = code_labels(spark, root)
+    return labels, d.checked_hint(labels)
+
+
+def port_cities(spark: SparkSession, root: str, book=None) -> DataFrame:
     """Port code -> canonical code, city and state, broadcast when provably small."""
-    return bounded_broadcast(d.resolve_ports(code_labels(spark, root)), d.MAX_BROADCAST_CODES)
+    labels, hint = book if book is not None else code_book(spark, root)
+    return hint(d.resolve_ports(labels, hint))
 
 
 def with_port_city(fact: DataFrame, ports: DataFrame) -> DataFrame:
@@ -164,12 +170,13 @@ def parse_code_labels(spark: SparkSession, root: str) -> DataFrame:
 
 def resolve_ports(spark: SparkSession, root: str) -> DataFrame:
     """Every port code with its canonical code, city and state (one redirect hop)."""
-    return d.resolve_ports(code_labels(spark, root))
+    labels, hint = code_book(spark, root)
+    return d.resolve_ports(labels, hint)
 
 
 def decode_arrivals(spark: SparkSession, root: str) -> DataFrame:
     """Fact rows with the dictionary labels of country, port, travel mode and state."""
-    labels = code_labels(spark, root)
+    labels, hint = code_book(spark, root)
     return d.decode(
         inputs.fact(spark, root),
         labels,
@@ -179,17 +186,23 @@ def decode_arrivals(spark: SparkSession, root: str) -> DataFrame:
             ("travel_mode", d.FORMAT_MODE, "mode_label"),
             ("state", d.FORMAT_STATE, "state_label"),
         ],
+        hint,
     )
 
 
 def code_status_summary(spark: SparkSession, root: str) -> DataFrame:
-    """Arrivals by dictionary status (valid, invalid, collapsed, ...) of country and port."""
-    labels = code_labels(spark, root)
-    fact = inputs.fact(spark, root).select("country_code", "city_code")
+    """Arrivals by dictionary status (valid, invalid, collapsed, ...) of country and port.
+
+    The fact is first reduced to counts per (country, port) pair, so the lookups
+    and the status logic run once per pair rather than once per arrival.
+    """
+    labels, hint = code_book(spark, root)
+    pairs_n = inputs.fact(spark, root).groupBy("country_code", "city_code").agg(F.count("*").alias("n"))
     decoded = d.decode(
-        fact,
+        pairs_n,
         labels,
         [("country_code", d.FORMAT_COUNTRY, "c_label"), ("city_code", d.FORMAT_PORT, "p_label")],
+        hint,
     )
     # A listed code always has a non-NULL label (labels are never NULL).
     country = d.code_status(F.col("country_code"), F.col("c_label"), F.col("c_label").isNotNull())
@@ -199,16 +212,17 @@ def code_status_summary(spark: SparkSession, root: str) -> DataFrame:
         F.struct(F.lit("city_code").alias("field"), port.alias("status")),
     )
     return (
-        decoded.select(F.explode(pairs).alias("p"))
+        decoded.select(F.explode(pairs).alias("p"), "n")
         .groupBy("p.field", "p.status")
-        .agg(F.count("*").alias("arrivals"))
+        .agg(F.sum("n").alias("arrivals"))
     )
 
 
 def normalize_states(spark: SparkSession, root: str) -> DataFrame:
     """Arrivals per raw address state, with unlisted codes sent to the catch-all code."""
+    labels, hint = code_book(spark, root)
     counts = inputs.fact(spark, root).groupBy("state").agg(F.count("*").alias("arrivals"))
-    normed = d.normalize_state(counts, code_labels(spark, root))
+    normed = d.normalize_state(counts, labels, hint=hint)
     return normed.select("state", "state_norm", "arrivals")
 
 
@@ -220,12 +234,12 @@ def _ranked(df: DataFrame, k: int, *order) -> DataFrame:
 
 def top_states(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """The k most visited normalised address states, with their labels."""
-    labels = code_labels(spark, root)
+    labels, hint = code_book(spark, root)
     counts = inputs.fact(spark, root).groupBy("state").agg(F.count("*").alias("n"))
-    normed = d.normalize_state(counts, labels).where(F.col("state_norm").isNotNull())
+    normed = d.normalize_state(counts, labels, hint=hint).where(F.col("state_norm").isNotNull())
     per_state = normed.groupBy(F.col("state_norm").alias("state")).agg(F.sum("n").alias("arrivals"))
     top = _ranked(per_state, k, F.desc("arrivals"), F.asc("state"))
-    names = d.code_list(labels, d.FORMAT_STATE).select(
+    names = d.code_list(labels, d.FORMAT_STATE, hint).select(
         F.col("code").alias("_code"), F.col("label").alias("state_label")
     )
     out = top.join(names, top["state"] == names["_code"], "left")
@@ -256,8 +270,9 @@ def travel_mode_mix(spark: SparkSession, root: str) -> DataFrame:
 
 def monthly_arrivals_by_country(spark: SparkSession, root: str) -> DataFrame:
     """Arrivals per file month and country of residence, with the country's label."""
+    labels, hint = code_book(spark, root)
     counts = inputs.fact(spark, root).groupBy("year", "month", "country_code").agg(
         F.count("*").alias("arrivals")
     )
-    out = d.decode(counts, code_labels(spark, root), [("country_code", d.FORMAT_COUNTRY, "country_label")])
+    out = d.decode(counts, labels, [("country_code", d.FORMAT_COUNTRY, "country_label")], hint)
     return out.select("year", "month", "country_code", "country_label", "arrivals")

@@ -210,12 +210,24 @@ def conflicting_arrival_versions(spark: SparkSession, root: str) -> DataFrame:
     """Arrival ids recorded with differing field values, and which fields differ."""
     landed = staging.project_arrivals(records(spark, root, [s for s, _ in specs.ARRIVAL_RENAMES]))
     versions = landed.where(F.col("id").isNotNull()).distinct()
+    # A field differs when two non-NULL values differ (min <> max) or when a NULL
+    # meets a value.  Plain min/max aggregates combine map-side; distinct counts
+    # would expand every row once per field.
     aggs = [F.count("*").alias("versions")]
     for f in specs.STAGING_FIELDS:
-        aggs += [F.count_distinct(f).alias(f"_{f}_n"), F.max(F.col(f).isNull()).alias(f"_{f}_null")]
+        c = F.col(f)
+        aggs += [
+            F.min(c).alias(f"_{f}_lo"),
+            F.max(c).alias(f"_{f}_hi"),
+            F.max(c.isNull()).alias(f"_{f}_null"),
+        ]
     per_id = versions.groupBy("id").agg(*aggs).where(F.col("versions") >= 2)
     differs = [
-        F.when((F.col(f"_{f}_n") > 1) | ((F.col(f"_{f}_n") >= 1) & F.col(f"_{f}_null")), F.lit(f))
+        F.when(
+            (F.col(f"_{f}_lo") != F.col(f"_{f}_hi"))
+            | (F.col(f"_{f}_null") & F.col(f"_{f}_lo").isNotNull()),
+            F.lit(f),
+        )
         for f in specs.STAGING_FIELDS
     ]
     fields = F.array_sort(F.filter(F.array(*differs), lambda x: x.isNotNull()))
