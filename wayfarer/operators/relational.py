@@ -41,3 +41,9 @@ def dedupe_rows(df: DataFrame) -> DataFrame:
 def select_distinct(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Distinct rows over `columns`; this is not one row per key."""
     return df.select(*columns).distinct()
+
+
+def preview(df: DataFrame, n: int = 10, order_by: Sequence[str] | None = None) -> DataFrame:
+    """The first `n` rows: any `n` rows, or the first by `order_by` (a total order
+    makes the preview repeatable)."""
+    return df.orderBy(*order_by).limit(n) if order_by else df.limit(n)

@@ -142,9 +142,10 @@ def code_labels(spark: SparkSession, root: str) -> DataFrame:
 
 
 def code_book(spark: SparkSession, root: str) -> tuple[DataFrame, d.Hint]:
-    """The parsed dictionary and the broadcast hint that one size check allows."""
-    labels = code_labels(spark, root)
-    return labels, d.checked_hint(labels)
+    """The parsed dictionary and the broadcast hint that its size bound allows."""
+    lines = tables.read_label_lines(spark, root)
+    labels = d.parse_code_labels(lines)
+    return labels, d.checked_hint(labels, upper_bound=d.entry_bound(lines))
 
 
 def port_cities(spark: SparkSession, root: str, book=None) -> DataFrame:

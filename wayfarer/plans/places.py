@@ -10,6 +10,7 @@ from wayfarer.operators import places as pl
 from wayfarer.plans import inputs
 from wayfarer.plans.codes import FACT_PORTS_CTES, port_cities, with_port_city
 from wayfarer.session import bounded_broadcast
+from wayfarer.sources import tables
 
 # Largest city-grain lookup broadcast to every task; beyond it joins shuffle.
 MAX_BROADCAST_CITIES = 2_000_000
@@ -181,11 +182,22 @@ def profiles(spark: SparkSession, root: str) -> DataFrame:
     return pl.city_profiles(inputs.demographics(spark, root))
 
 
+def temperature_rows(spark: SparkSession, root: str) -> int:
+    """Rows of the temperature extract (from file metadata); bounds any grouping of it."""
+    return tables.read_city_temperatures(spark, root).count()
+
+
+def demographics_rows(spark: SparkSession, root: str) -> int:
+    """Rows of the demographics extract (from file metadata); bounds any grouping of it."""
+    return tables.read_city_demographics(spark, root).count()
+
+
 def us_normals(spark: SparkSession, root: str, country: str = specs.US_COUNTRY) -> DataFrame:
     n = normals(spark, root).where(F.col("country") == country)
     return bounded_broadcast(
         n.select(F.col("city").alias("_city"), F.col("month").alias("_month"), "mean_temp", "n_sites"),
         MAX_BROADCAST_CITIES,
+        temperature_rows(spark, root),
     )
 
 
@@ -216,6 +228,7 @@ def _profile_lookup(spark: SparkSession, root: str) -> DataFrame:
     return bounded_broadcast(
         p.withColumnRenamed("city", "_city").withColumnRenamed("state_code", "_state"),
         MAX_BROADCAST_CITIES,
+        demographics_rows(spark, root),
     )
 
 
@@ -367,9 +380,13 @@ def unmatched_port_cities(spark: SparkSession, root: str) -> DataFrame:
         .withColumn("_d", F.lit(True))
     )
     x = codes.join(ports, codes["city_code"] == ports["_pc"], "left")
-    x = x.join(bounded_broadcast(t_cities, MAX_BROADCAST_CITIES), x["city"] == t_cities["_tcity"], "left")
     x = x.join(
-        bounded_broadcast(d_cities, MAX_BROADCAST_CITIES),
+        bounded_broadcast(t_cities, MAX_BROADCAST_CITIES, temperature_rows(spark, root)),
+        x["city"] == t_cities["_tcity"],
+        "left",
+    )
+    x = x.join(
+        bounded_broadcast(d_cities, MAX_BROADCAST_CITIES, demographics_rows(spark, root)),
         (x["city"] == d_cities["_dcity"]) & (x["state_code"] == d_cities["_dstate"]),
         "left",
     )

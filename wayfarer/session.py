@@ -69,13 +69,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(f"{shared_root(spark)}/wayfarer/rdd-checkpoints")
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
+def bounded_broadcast(df: DataFrame, max_rows: int, upper_bound: int | None = None) -> DataFrame:
     """Broadcast `df` only when it provably holds at most `max_rows` rows.
 
-    The check reads at most `max_rows + 1` rows.  Beyond the bound the frame is
-    returned unhinted, so the join falls back to a shuffle join, which adaptive
-    execution may still turn into a broadcast from measured sizes or split when
-    skewed.
+    `upper_bound`, when given, is a row bound known without computing `df` (for
+    example the row count of the table it aggregates); within `max_rows` it
+    settles the question at no cost.  Otherwise the check reads at most
+    `max_rows + 1` rows of `df`.  Beyond the bound the frame is returned unhinted,
+    so the join falls back to a shuffle join, which adaptive execution may still
+    turn into a broadcast from measured sizes or split when skewed.
     """
+    if upper_bound is not None and upper_bound <= max_rows:
+        return F.broadcast(df)
     seen = df.limit(max_rows + 1).count()
     return F.broadcast(df) if seen <= max_rows else df
