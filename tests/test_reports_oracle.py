@@ -65,6 +65,7 @@ CASES = [
     (loads.stage_monthly_slice, loads.STAGE_MONTHLY_SLICE_SQL),
     (loads.quarantine_bad_lines, loads.QUARANTINE_BAD_LINES_SQL),
     (loads.append_visa_batch, loads.APPEND_VISA_BATCH_SQL),
+    (loads.stage_arrivals_json_ignore_case, loads.STAGE_ARRIVALS_JSON_IGNORE_CASE_SQL),
     (streams.stream_arrivals_fact, streams.STREAM_ARRIVALS_FACT_SQL),
     (streams.stream_visa_details, streams.STREAM_VISA_DETAILS_SQL),
     (streams.stream_daily_port_counts, streams.STREAM_DAILY_PORT_COUNTS_SQL),

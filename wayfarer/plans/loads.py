@@ -355,31 +355,53 @@ def _whole_sql(text: str, kind: str) -> str:
     return f"CASE WHEN {d} = floor({d}) AND {d} BETWEEN {lo} AND {hi} THEN CAST({d} AS {kind.upper()}) END"
 
 
-_TEXTS = ",\n".join(f"json_extract_string(body, '$.\"{f}\"') AS t_{f}" for f in specs.STAGING_FIELDS)
 _TYPED = ",\n".join(
     (_whole_sql(f"t_{f}", _NUMERIC[f]) if f in _NUMERIC else f"t_{f}") + f" AS {f}"
     for f in specs.STAGING_FIELDS
 )
 _BAD = " OR ".join(f"(t_{f} IS NOT NULL AND ({_whole_sql(f't_{f}', k)}) IS NULL)" for f, k in _NUMERIC.items())
 
-STAGED_LINES_CTES = f"""
+
+def _staged_lines_ctes(ignore_case: bool) -> str:
+    """DuckDB CTEs `l` (lines with empty/malformed reasons) and `s` (staged lines)."""
+    if ignore_case:
+        keys = ",\n".join(
+            f"list_filter(json_keys(body), lambda k: lower(k) = '{f}') AS k_{f}" for f in specs.STAGING_FIELDS
+        )
+        texts = ",\n".join(
+            f"CASE WHEN len(k_{f}) = 1 THEN json_extract_string(body, '$.\"' || k_{f}[1] || '\"') END AS t_{f}"
+            for f in specs.STAGING_FIELDS
+        )
+        doubled = " OR ".join(f"len(k_{f}) > 1" for f in specs.STAGING_FIELDS)
+        pick = f"k AS (SELECT *, {keys} FROM l WHERE r0 IS NULL), t AS (SELECT *, {texts}, ({doubled}) AS dup FROM k)"
+    else:
+        texts = ",\n".join(f"json_extract_string(body, '$.\"{f}\"') AS t_{f}" for f in specs.STAGING_FIELDS)
+        pick = f"t AS (SELECT *, {texts}, false AS dup FROM l WHERE r0 IS NULL)"
+    return f"""
 WITH l AS (
   SELECT object_key, line_no, landed_at, body,
          CASE WHEN body IS NULL OR regexp_full_match(body, '\\s*') THEN 'empty'
               WHEN NOT coalesce(json_valid(body), false) OR json_type(body) <> 'OBJECT'
               THEN 'malformed' END AS r0
   FROM feed_lines),
-t AS (SELECT *, {_TEXTS} FROM l WHERE r0 IS NULL),
+{pick},
 s AS (
   SELECT object_key, line_no, landed_at, body, {_TYPED},
-         CASE WHEN {_BAD} THEN 'bad_value' END AS reason
+         CASE WHEN dup OR {_BAD} THEN 'bad_value' END AS reason
   FROM t)
 """
 
+
+STAGED_LINES_CTES = _staged_lines_ctes(False)
+
 _LINE_COLS = "object_key, line_no, landed_at, " + ", ".join(specs.STAGING_FIELDS)
 
 STAGE_ARRIVALS_JSON_SQL = f"{STAGED_LINES_CTES} SELECT {_LINE_COLS} FROM s WHERE reason IS NULL"
 
+STAGE_ARRIVALS_JSON_IGNORE_CASE_SQL = (
+    f"{_staged_lines_ctes(True)} SELECT {_LINE_COLS} FROM s WHERE reason IS NULL"
+)
+
 STAGE_MONTHLY_SLICE_SQL = (
     f"{STAGED_LINES_CTES} SELECT {_LINE_COLS} FROM s "
     "WHERE reason IS NULL AND starts_with(object_key, 'landing/immigration/2016/04/')"
