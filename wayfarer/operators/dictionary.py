@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wayfarer import specs
-from wayfarer.operators.sequence import prefix_last, prefix_sum, strip_all
+from wayfarer.operators.sequence import DEFAULT_CHUNK, prefix_last, prefix_sum, strip_all
 from wayfarer.session import bounded_broadcast
 
 # Largest code list that is broadcast to every task; beyond it lookups shuffle.
@@ -33,12 +33,12 @@ FORMAT_STATE = "i94addrl"
 FORMAT_PURPOSE = "i94visa"
 
 
-def _visible_text(lines: DataFrame) -> DataFrame:
+def _visible_text(lines: DataFrame, chunk: int = DEFAULT_CHUNK) -> DataFrame:
     """Each line with its comments removed, given whether it starts inside one."""
     opens = F.size(F.split(F.col("line"), r"/\*", -1)) - 1
     closes = F.size(F.split(F.col("line"), r"\*/", -1)) - 1
     d = lines.withColumn("_net", (opens - closes).cast("long"))
-    d = prefix_sum(d, "line_no", "_net", "_depth")
+    d = prefix_sum(d, "line_no", "_net", "_depth", chunk)
     text = F.col("line")
     after_close = F.expr("substr(line, instr(line, '*/') + 2)")
     # A line that starts inside a comment loses everything up to the first '*/'.
@@ -50,14 +50,16 @@ def _visible_text(lines: DataFrame) -> DataFrame:
     return d.select("line_no", text.alias("text"))
 
 
-def parse_code_labels(lines: DataFrame) -> DataFrame:
+def parse_code_labels(lines: DataFrame, chunk: int = DEFAULT_CHUNK) -> DataFrame:
     """(format, code, label) rows from dictionary lines (line_no, line).
 
+    `chunk` is the number of line numbers per running-scan chunk.
+
     Codes lose their quotes and surrounding blanks and stay text; labels lose
     their outer quotes and surrounding blanks, with '' turned into '.  The travel
     purposes, which the dictionary lists only inside a comment, are added.
     """
-    vis = _visible_text(lines)
+    vis = _visible_text(lines, chunk)
     decl_name = F.regexp_extract(F.col("text"), _DECL, 1)
     decl_pos = F.when(decl_name != "", F.expr(f"regexp_instr(text, '{_DECL}')"))
     semi_pos = F.instr(F.col("text"), ";")
@@ -68,7 +70,7 @@ def parse_code_labels(lines: DataFrame) -> DataFrame:
         .when(semi_pos > 0, F.lit(""))
     )
     d = vis.withColumn("_after", after)
-    d = prefix_last(d, "line_no", "_after", "_before")
+    d = prefix_last(d, "line_no", "_after", "_before", chunk)
     start_block = F.when(F.col("_before") != "", F.col("_before"))
 
     # Text of the line that belongs to the block open at its start (up to the

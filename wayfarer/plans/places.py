@@ -331,7 +331,12 @@ def foreign_born_share_rank(spark: SparkSession, root: str) -> DataFrame:
 
 
 def temperature_anomaly(spark: SparkSession, root: str) -> DataFrame:
-    """Yearly mean anomaly per city against the city's long-run monthly normals."""
+    """Yearly mean anomaly per city against the city's long-run monthly normals.
+
+    Normals come from a grouped aggregation (combined map-side) joined back to the
+    readings, so a city holding a large share of the readings never has to sit in
+    one task, as it would in a window over the city.
+    """
     t = inputs.temperature(spark, root).where(F.col("ave_temp").isNotNull()).select(
         pl.city_name().alias("city"),
         "country",
@@ -339,8 +344,18 @@ def temperature_anomaly(spark: SparkSession, root: str) -> DataFrame:
         F.month("date").alias("month"),
         F.col("ave_temp").cast("double").alias("t"),
     )
-    normal = F.avg("t").over(Window.partitionBy("city", "country", "month"))
-    anomalies = t.withColumn("anomaly", F.col("t") - normal)
+    n = bounded_broadcast(
+        normals(spark, root).select(
+            F.col("city").alias("_city"),
+            F.col("country").alias("_country"),
+            F.col("month").alias("_month"),
+            "mean_temp",
+        ),
+        MAX_BROADCAST_CITIES,
+        temperature_rows(spark, root),
+    )
+    cond = (t["city"] == n["_city"]) & (t["country"] == n["_country"]) & (t["month"] == n["_month"])
+    anomalies = t.join(n, cond, "inner").withColumn("anomaly", F.col("t") - F.col("mean_temp"))
     return anomalies.groupBy("city", "country", "year").agg(
         F.count("*").alias("readings"), F.avg("anomaly").alias("mean_anomaly")
     )
