@@ -256,3 +256,59 @@ def test_partition_refresh_leaves_other_months(spark, scratch):
     assert sorted((r.id, r.month) for r in wh.table("f").collect()) == [(1, 3), (5, 4), (6, 4)]
     with pytest.raises(LoadRejected):
         wh.replace_partition("f", rows, {"year": 2016, "month": 4})
+
+
+def test_json_paths_and_landed_folders(spark, scratch):
+    # Made-up landed files: a nested key read through a JSON path, and a folder
+    # of JSON lines read back with file paths and line numbers.
+    import os
+
+    folder = scratch.replace("file:", "")
+    os.makedirs(f"{folder}/landing/2016/04", exist_ok=True)
+    with open(f"{folder}/landing/2016/04/part-1.json", "w") as fh:
+        fh.write('{"id": 1, "trip": {"port": "NYC"}}\n{"id": "2"}\n\n{bad\n')
+    from wayfarer.sources.files import read_landed_lines, render_prefix
+
+    path = f"{folder}/" + render_prefix("landing/{year}/{month:02}/", year=2016, month=4)
+    lines = read_landed_lines(spark, path)
+    got = lines.orderBy("line_no").collect()
+    assert [r.line_no for r in got] == [1, 2, 3, 4]
+    assert got[0].object_key.endswith("part-1.json") and got[0].landed_at is not None
+    staged = staging.stage_json_lines(lines, {"city_code": "$.trip.port"}).orderBy("line_no").collect()
+    assert [r.reason for r in staged] == [None, None, "empty", "malformed"]
+    assert (staged[0].id, staged[0].city_code, staged[1].id) == (1, "NYC", 2)
+
+
+def test_scalar_checks_and_reset(spark, scratch):
+    from wayfarer.operators.quality import check_scalar, gate
+    from wayfarer.warehouse import reset_tables
+
+    wh = Warehouse(spark, scratch, "wayfarer_check_test")
+    reset_tables(wh, {"a": "k bigint", "b": "k bigint"})
+    assert wh.table("a").count() == 0
+    template = "SELECT count(*) FROM " + wh.database + ".{table} WHERE {column} IS NULL"
+    report = check_scalar(spark, template, [("a", "k"), ("b", "k")], 0)
+    assert [r.passed for r in report.collect()] == [True, True]  # empty tables pass
+    gate(report)
+    wh.append("b", spark.createDataFrame([(None,)], "k bigint"))
+    with pytest.raises(LoadRejected):
+        gate(check_scalar(spark, template, [("a", "k"), ("b", "k")], 0))
+
+
+def test_csv_extracts_land_with_their_headers(spark, scratch):
+    # A made-up demographics extract whose header holds spaces and a hyphen.
+    import os
+
+    from wayfarer.plans.loads import land_demographics_csv
+
+    folder = scratch.replace("file:", "")
+    os.makedirs(folder, exist_ok=True)
+    header = "City;State;Median Age;Male Population;Female Population;Total Population;Number of Veterans;Foreign-born;Average Household Size;State Code;Race;Count"
+    row = "Town;Texas;30.5;490;510;1000;7;200;2.5;TX;Asian;100"
+    with open(f"{folder}/demo.csv", "w") as fh:
+        fh.write("\n".join([header, row, row, row.replace("Asian", "White")]) + "\n")
+    area = Warehouse(spark, f"{scratch}/area", "wayfarer_csv_test")
+    landed = land_demographics_csv(spark, f"{folder}/demo.csv", area, sep=";")
+    assert landed.columns == [n for n, _ in specs.DEMOGRAPHICS_STAGING_TYPES]
+    assert landed.count() == 2
+    assert landed.where("race = 'Asian'").first().foreign_born == "200"

@@ -66,3 +66,40 @@ def audit_primary_key(df: DataFrame, key: str, table_name: str) -> DataFrame:
 def audit_links(child: DataFrame, parent: DataFrame, on) -> DataFrame:
     """Rows of `child` with no matching row in `parent`."""
     return child.join(parent, on, "left_anti")
+
+
+def check_scalar(
+    spark: SparkSession,
+    template: str,
+    targets: Iterable[tuple[str, str]],
+    expected,
+) -> DataFrame:
+    """Run a one-value SQL check per (table, column) target and compare it.
+
+    `template` holds `{table}` and `{column}`, for example
+    'SELECT count(*) FROM {table} WHERE {column} IS NULL'.  Returns
+    (table_name, column_name, actual, expected, passed); `gate` raises on a
+    failure.
+    """
+    parts = []
+    for table, column in targets:
+        sql = template.format(table=table, column=column)
+        parts.append(
+            spark.sql(sql).select(
+                F.lit(table).alias("table_name"),
+                F.lit(column).alias("column_name"),
+                F.col(spark.sql(sql).columns[0]).cast("bigint").alias("actual"),
+                F.lit(expected).cast("bigint").alias("expected"),
+            ).limit(1)
+        )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.withColumn("passed", F.col("actual") == F.col("expected"))
+
+
+def gate(report: DataFrame) -> None:
+    """Raise LoadRejected at the first failed check of a report."""
+    failed = report.where(~F.col("passed")).limit(1).collect()
+    if failed:
+        raise LoadRejected(f"check failed: {failed[0].asDict()}")

@@ -66,10 +66,16 @@ _KINDS = dict(specs.ARRIVAL_STAGING_TYPES)
 
 
 def _field_texts_exact(body: Column, keys: Mapping[str, str]) -> dict[str, Column]:
-    """Raw text of each field's key, matched exactly (JSON null and absent -> NULL)."""
-    schema = ", ".join(f"`{k}` string" for k in dict.fromkeys(keys.values()))
-    parsed = F.from_json(body, schema)
-    return {field: parsed.getField(key) for field, key in keys.items()}
+    """Raw text of each field's key, matched exactly (JSON null and absent -> NULL).
+
+    A key starting with '$' is a JSON path into nested objects ('$.trip.port').
+    """
+    names = [k for k in dict.fromkeys(keys.values()) if not k.startswith("$")]
+    parsed = F.from_json(body, ", ".join(f"`{k}` string" for k in names)) if names else None
+    return {
+        field: F.get_json_object(body, key) if key.startswith("$") else parsed.getField(key)
+        for field, key in keys.items()
+    }
 
 
 def _key_is(wanted: str):
@@ -101,6 +107,8 @@ def stage_json_lines(
     ignoring case.  Missing keys and JSON null give NULL; other keys are ignored.
     Numeric fields accept whole numbers written as JSON numbers or strings.
 
+    A key starting with '$' is a JSON path ('$.trip.port'), matched exactly.
+
     Returns the metadata, the 15 typed fields and `reason`: NULL for a good line,
     else 'empty', 'malformed' (not exactly one well-formed JSON object) or
     'bad_value' (a value its field cannot take, or a field given twice).
@@ -117,6 +125,8 @@ def stage_json_lines(
         & (F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1)
     )
     if ignore_case:
+        if any(k.startswith("$") for k in keys.values()):
+            raise ValueError("JSON paths are matched exactly; use top-level keys with ignore_case")
         texts, doubled = _field_texts_any_case(body, keys)
     else:
         texts, doubled = _field_texts_exact(body, keys), F.lit(False)

@@ -90,6 +90,15 @@ def land_demographics_csv(spark: SparkSession, csv_path: str, area: Warehouse, s
     return area.publish("demographics", landed, fmt="json")
 
 
+def land_all(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """Land all three sources; returns each landed table read back."""
+    return {
+        "immigration": land_arrivals(spark, root),
+        "temperature": land_temperatures(spark, root),
+        "demographics": land_demographics(spark, root),
+    }
+
+
 # ------------------------------------------------------------------ staging
 
 
@@ -172,13 +181,8 @@ def refresh_warehouse(spark: SparkSession, root: str) -> DataFrame:
     fails nothing is published and LoadRejected is raised with the report.
     Returns the null-key report.
     """
-    land = landing(spark, root)
     wh = warehouse(spark, root)
-    landed = {
-        "immigration": land_arrivals(spark, root),
-        "temperature": land_temperatures(spark, root),
-        "demographics": land_demographics(spark, root),
-    }
+    landed = land_all(spark, root)
     staged = stage_landed(spark, wh, landed)
     fact, visa = star.fact_and_visa(staged["staging_immigration"])
     built = {
@@ -266,11 +270,6 @@ def stage_arrivals_json_ignore_case(spark: SparkSession, root: str) -> DataFrame
     return staging.good_lines(staged)
 
 
-def slice_prefix(template: str, **context) -> str:
-    """Render a dated landing prefix such as 'landing/immigration/{year}/{month:02}/'."""
-    return template.format(**context)
-
-
 def stage_monthly_slice(
     spark: SparkSession,
     root: str,
@@ -279,7 +278,7 @@ def stage_monthly_slice(
     template: str = "landing/immigration/{year}/{month:02}/",
 ) -> DataFrame:
     """Stage only the landed files of one run month, chosen by a dated prefix template."""
-    prefix = slice_prefix(template, year=year, month=month)
+    prefix = files.render_prefix(template, year=year, month=month)
     lines = feed_lines(spark, root).where(F.col("object_key").startswith(prefix))
     return staging.good_lines(staging.stage_json_lines(lines))
 

@@ -174,3 +174,13 @@ class Warehouse:
             if r["col_name"] == "Provider":
                 return r["data_type"]
         return "parquet"
+
+
+def reset_tables(warehouse: Warehouse, schemas: dict[str, str]) -> None:
+    """Publish an empty version of every table in `schemas` (name -> DDL).
+
+    The previous versions stay on disk, so a reset can be undone by repointing.
+    """
+    for name, ddl in schemas.items():
+        empty = warehouse.spark.createDataFrame([], ddl)
+        warehouse.publish(name, empty)
