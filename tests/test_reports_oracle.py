@@ -41,6 +41,9 @@ CASES = [
     (places.temperature_anomaly, places.TEMPERATURE_ANOMALY_SQL),
     (places.decade_warming_trend, places.DECADE_WARMING_TREND_SQL),
     (places.unmatched_port_cities, places.UNMATCHED_PORT_CITIES_SQL),
+    (places.port_city_dimension, places.PORT_CITY_DIMENSION_SQL),
+    (places.port_city_seasonality, places.PORT_CITY_SEASONALITY_SQL),
+    (arrivals.rolling_port_arrivals, arrivals.ROLLING_PORT_ARRIVALS_SQL),
     (records.airline_port_mix, records.AIRLINE_PORT_MIX_SQL),
     (records.busiest_flights, records.BUSIEST_FLIGHTS_SQL),
     (records.arrival_dates_decoded, records.ARRIVAL_DATES_DECODED_SQL),

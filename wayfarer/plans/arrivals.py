@@ -160,3 +160,28 @@ def top_countries_per_port(spark: SparkSession, root: str, k: int = 3) -> DataFr
     w = Window.partitionBy("city_code").orderBy(F.desc("arrivals"), F.asc("country_code"))
     ranked = counts.withColumn("rank", F.row_number().over(w))
     return ranked.where(F.col("rank") <= k).select("city_code", "rank", "country_code", "arrivals")
+
+
+ROLLING_PORT_ARRIVALS_SQL = f"""{FACT_CTES},
+d AS (SELECT city_code, arrival_date, count(*) AS arrivals FROM fact GROUP BY ALL)
+SELECT city_code, {sas_day("arrival_date")} AS arrival_day, arrivals,
+       sum(arrivals) OVER (PARTITION BY city_code ORDER BY arrival_date
+                           RANGE BETWEEN 6 PRECEDING AND CURRENT ROW) AS arrivals_7d
+FROM d
+"""
+
+
+def rolling_port_arrivals(spark: SparkSession, root: str, days: int = 7) -> DataFrame:
+    """Arrivals per port and day with the trailing `days`-day total (that day included).
+
+    The window runs over days already counted per port, so a port's partition
+    holds at most one row per calendar day, however busy the port.
+    """
+    daily = inputs.fact(spark, root).groupBy("city_code", "arrival_date").agg(F.count("*").alias("arrivals"))
+    w = Window.partitionBy("city_code").orderBy("arrival_date").rangeBetween(-(days - 1), 0)
+    return daily.select(
+        "city_code",
+        sas_date("arrival_date").alias("arrival_day"),
+        "arrivals",
+        F.sum("arrivals").over(w).alias(f"arrivals_{days}d"),
+    )

@@ -415,3 +415,58 @@ def unmatched_port_cities(spark: SparkSession, root: str) -> DataFrame:
         "arrivals",
     )
     return out.where(~F.col("has_temperature") | ~F.col("has_demographics"))
+
+
+PORT_CITY_DIMENSION_SQL = f"""{ALL_CTES},
+sites AS (SELECT upper(trim(city)) AS city, count(DISTINCT (latitude, longitude)) AS n_sites
+          FROM temperature WHERE country = 'United States' GROUP BY 1)
+SELECT p.city, p.state_code, list_sort(list(p.city_code)) AS port_codes,
+       coalesce(any_value(s.n_sites), 0) AS n_sites, any_value(pr.total_population) AS total_population
+FROM port_cities p
+LEFT JOIN sites s ON s.city = p.city
+LEFT JOIN profiles pr ON pr.city = p.city AND pr.state_code = p.state_code
+WHERE p.city IS NOT NULL
+GROUP BY p.city, p.state_code
+"""
+
+PORT_CITY_SEASONALITY_SQL = f"""{ALL_CTES}
+SELECT port_city AS city, port_state_code AS state_code, month, count(*) AS arrivals,
+       count(*) / sum(count(*)) OVER (PARTITION BY port_city, port_state_code) AS share
+FROM located WHERE port_city IS NOT NULL
+GROUP BY port_city, port_state_code, month
+"""
+
+
+def port_city_dimension(spark: SparkSession, root: str) -> DataFrame:
+    """One row per destination city (city, state): its port codes, the US temperature
+    sites of its name and its population, so reports share one city identity."""
+    ports = port_cities(spark, root).where(F.col("city").isNotNull())
+    cities = ports.groupBy("city", "state_code").agg(F.array_sort(F.collect_list("city_code")).alias("port_codes"))
+    sites = (
+        inputs.temperature(spark, root)
+        .where(F.col("country") == specs.US_COUNTRY)
+        .groupBy(pl.city_name().alias("_scity"))
+        .agg(F.count_distinct("latitude", "longitude").alias("n_sites"))
+    )
+    with_sites = cities.join(
+        bounded_broadcast(sites, MAX_BROADCAST_CITIES, temperature_rows(spark, root)),
+        cities["city"] == sites["_scity"],
+        "left",
+    )
+    p = _profile_lookup(spark, root).select("_city", "_state", "total_population")
+    out = with_sites.join(p, (with_sites["city"] == p["_city"]) & (with_sites["state_code"] == p["_state"]), "left")
+    return out.select(
+        "city", "state_code", "port_codes", F.coalesce("n_sites", F.lit(0)).alias("n_sites"), "total_population"
+    )
+
+
+def port_city_seasonality(spark: SparkSession, root: str) -> DataFrame:
+    """Arrivals per destination city and calendar month, with the month's share of
+    the city's arrivals: the seasonal profile that climate questions start from."""
+    per_code = inputs.fact(spark, root).groupBy("city_code", "month").agg(F.count("*").alias("n"))
+    located = with_port_city(per_code, port_cities(spark, root)).where(F.col("port_city").isNotNull())
+    counts = located.groupBy(
+        F.col("port_city").alias("city"), F.col("port_state_code").alias("state_code"), "month"
+    ).agg(F.sum("n").alias("arrivals"))
+    share = F.col("arrivals") / F.sum("arrivals").over(Window.partitionBy("city", "state_code"))
+    return counts.withColumn("share", share)
