@@ -312,3 +312,19 @@ def test_csv_extracts_land_with_their_headers(spark, scratch):
     assert landed.columns == [n for n, _ in specs.DEMOGRAPHICS_STAGING_TYPES]
     assert landed.count() == 2
     assert landed.where("race = 'Asian'").first().foreign_born == "200"
+
+
+def test_landed_arrivals_with_a_bad_value_are_rejected(spark, scratch):
+    from wayfarer.plans.loads import stage_landed
+
+    area = Warehouse(spark, scratch, "wayfarer_stage_test")
+    schema = ", ".join(f"{n} string" for n in specs.STAGING_FIELDS)
+    good = spark.createDataFrame([tuple(["7.0"] * 4 + ["NYC"] + ["1"] * 10)], schema)
+    bad = spark.createDataFrame([tuple(["7.5"] * 4 + ["NYC"] + ["1"] * 10)], schema)
+    temps = spark.createDataFrame([], ", ".join(f"{n} string" for n, _ in specs.TEMPERATURE_STAGING_TYPES))
+    demo = spark.createDataFrame([], ", ".join(f"{n} string" for n, _ in specs.DEMOGRAPHICS_STAGING_TYPES))
+    out = stage_landed(spark, area, {"immigration": good, "temperature": temps, "demographics": demo})
+    assert out["staging_immigration"].first().id == 7
+    with pytest.raises(LoadRejected):
+        stage_landed(spark, area, {"immigration": bad, "temperature": temps, "demographics": demo})
+    assert area.table("staging_immigration").first().id == 7  # previous version kept

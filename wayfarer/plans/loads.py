@@ -103,27 +103,39 @@ def land_all(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 
 def type_landed_arrivals(landed: DataFrame) -> DataFrame:
-    """Typed staging arrivals from landed text; a value that is not a whole number
-    in range rejects the load rather than turning into NULL."""
-    cols, bad = [], F.lit(False)
+    """Typed staging arrivals from landed text.
+
+    A value that is not a whole number in range fails the job that writes the
+    staging table (the unpublished version is then never used), so validation
+    costs no separate pass over the data.
+    """
+    cols = []
     for name, kind in specs.ARRIVAL_STAGING_TYPES:
         text = F.col(name).cast("string")
         if kind == "string":
             cols.append(text.alias(name))
         else:
             value = whole_number(text, kind)
-            bad = bad | (text.isNotNull() & value.isNull())
-            cols.append(value.alias(name))
-    return landed.select(*cols, bad.alias("_bad"))
+            bad = text.isNotNull() & value.isNull()
+            message = F.concat(F.lit(f"landed {name} is not a whole {kind}: "), text)
+            cols.append(F.when(bad, F.raise_error(message)).otherwise(value).cast(kind).alias(name))
+    return landed.select(*cols)
 
 
 def stage_landed(spark: SparkSession, area: Warehouse, landed_versions: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Typed staging tables from the landed JSON folders, published in `area`."""
-    arrivals = type_landed_arrivals(landed_versions["immigration"])
-    if arrivals.where("_bad").limit(1).count():
-        raise LoadRejected("landed arrivals hold values their fields cannot take")
-    out = {
-        "staging_immigration": area.publish("staging_immigration", arrivals.drop("_bad")),
+    """Typed staging tables from the landed JSON folders, published in `area`.
+
+    Raises LoadRejected, publishing nothing new, when landed arrivals hold a value
+    their field cannot take.
+    """
+    try:
+        arrivals = area.publish("staging_immigration", type_landed_arrivals(landed_versions["immigration"]))
+    except Exception as err:  # the write failed on a bad value
+        if "is not a whole" in str(err):
+            raise LoadRejected(str(err).splitlines()[0]) from err
+        raise
+    return {
+        "staging_immigration": arrivals,
         "staging_temperature": area.publish(
             "staging_temperature", staging.stage_temperatures(landed_versions["temperature"])
         ),
@@ -131,7 +143,6 @@ def stage_landed(spark: SparkSession, area: Warehouse, landed_versions: dict[str
             "staging_demographics", staging.stage_demographics(landed_versions["demographics"])
         ),
     }
-    return out
 
 
 # ------------------------------------------------------------- star tables
