@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 def join_visa(fact: DataFrame, visa: DataFrame, how: str = "left") -> DataFrame:
     """Attach visa details to arrivals on immigration_id = visa_id.
 
-    Both sides are fact-sized, so there is no broadcast hint; when both come from
-    `fact_and_visa` they are already partitioned by the id and the join needs no
-    shuffle.
+    Both sides are fact-sized, so there is no broadcast hint: the join shuffles
+    both sides by id, and adaptive execution splits a skewed id.
     """
     return fact.join(visa, fact["immigration_id"] == visa["visa_id"], how)
 

@@ -45,11 +45,13 @@ def build_demographics(staged: DataFrame) -> DataFrame:
 
 
 def fact_and_visa(staged: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Fact and visa tables from one staging frame, hash-partitioned by arrival id.
-
-    Both tables are distinct rows that contain the id, so one shuffle of the staged
-    rows on `id` serves both de-duplications and any later join of the two on the
-    id: Spark needs no further exchange for either.
+    """Fact and visa tables from one staging frame.
+
+    Each de-duplicates with partial aggregation before its shuffle, so exact
+    copies of a record collapse map-side however many there are, and the shuffle
+    is spread over every column rather than the id.  A later join of the two on
+    the id shuffles de-duplicated rows only; adaptive execution splits a skewed id
+    there.  (Hash-partitioning the staged rows by id first would save those join
+    shuffles, but would send every copy of a heavily repeated record to one task.)
     """
-    by_id = staged.where(F.col("id").isNotNull()).repartition("id")
-    return build_immigration(by_id), build_visa_details(by_id)
+    return build_immigration(staged), build_visa_details(staged)

@@ -31,7 +31,7 @@ def visa(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fact_and_visa(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    """Fact and visa tables sharing one shuffle on the arrival id."""
+    """Fact and visa tables built from the same staged arrivals."""
     return star.fact_and_visa(staged_arrivals(spark, root))
 
 
