@@ -19,8 +19,8 @@ SLICE = r"landing/immigration/([0-9]{4}/[0-9]{2})/"
 
 
 def hour_start(ts: str) -> Column:
-    """Start of the UTC hour holding `ts`, independent of the session time zone."""
-    return F.timestamp_seconds(F.floor(F.unix_seconds(F.col(ts)) / 3600) * 3600)
+    """Start of the hourly tumbling window holding `ts` (epoch-aligned, so UTC hours)."""
+    return F.window(ts, "1 hour").start
 
 
 def slice_of(key: str = "object_key") -> Column:
