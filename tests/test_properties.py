@@ -97,3 +97,80 @@ def test_dedupe_is_idempotent_and_keys_ignore_partitioning(spark, rows, parts):
     keyed = df.select(surrogate_key("x", F.col("n")).alias("k"))
     spread = df.repartition(parts).select(surrogate_key("x", F.col("n")).alias("k"))
     assert sorted(keyed.collect(), key=str) == sorted(spread.collect(), key=str)
+
+
+# ------------------------------------------------------------ JSON line staging
+
+import datetime as dt  # noqa: E402
+import json  # noqa: E402
+from decimal import Decimal, InvalidOperation  # noqa: E402
+
+from wayfarer import specs  # noqa: E402
+from wayfarer.operators import staging  # noqa: E402
+
+_KINDS = dict(specs.ARRIVAL_STAGING_TYPES)
+_LIMITS = {"int": 2**31 - 1, "bigint": 2**63 - 1}
+
+
+def _reference_reason(body):
+    """Brute force with Python's json module: the reason a line is bad, or None."""
+    if body is None or body.strip() == "":
+        return "empty"
+    try:
+        obj = json.loads(body)
+    except ValueError:
+        return "malformed"
+    if not isinstance(obj, dict):
+        return "malformed"
+    for field, kind in _KINDS.items():
+        if kind == "string" or obj.get(field) is None:
+            continue
+        v = obj[field]
+        if isinstance(v, bool) or isinstance(v, (dict, list)):
+            return "bad_value"
+        try:
+            d = Decimal(str(v)) if not isinstance(v, str) else Decimal(v.strip())
+        except InvalidOperation:
+            return "bad_value"
+        if not d.is_finite() or d != d.to_integral_value() or abs(d) > _LIMITS[kind]:
+            return "bad_value"
+    return None
+
+
+values = st.one_of(
+    st.none(),
+    st.integers(-(2**40), 2**40),
+    st.floats(-1e12, 1e12, allow_nan=False).map(lambda f: round(f, 1)),
+    st.sampled_from(["7", "7.0", " 12 ", "x", "", "unknown", "2.5", "1e3"]),
+    st.booleans(),
+    st.just({"a": 1}),
+)
+objects = st.dictionaries(st.sampled_from(list(_KINDS) + ["extra", "ID"]), values, max_size=6)
+
+
+@st.composite
+def bodies(draw):
+    text = json.dumps(draw(objects))
+    how = draw(st.sampled_from(["keep", "keep", "truncate", "trail", "blank", "array", "twice"]))
+    if how == "truncate":
+        return text[: draw(st.integers(0, max(0, len(text) - 1)))]
+    if how == "trail":
+        return text + draw(st.sampled_from([" x", "}", ",", " {}"]))
+    if how == "blank":
+        return draw(st.sampled_from(["", "  ", "\t"]))
+    if how == "array":
+        return "[" + text + "]"
+    if how == "twice":
+        return text + text
+    return text
+
+
+@SETTINGS
+@given(lines=st.lists(bodies(), min_size=1, max_size=15))
+def test_line_reasons_match_python_json(spark, lines):
+    t = dt.datetime(2016, 5, 1, tzinfo=dt.timezone.utc)
+    rows = [("k", i, b, t) for i, b in enumerate(lines)]
+    got = staging.stage_json_lines(spark.createDataFrame(rows, staging.LINE_SCHEMA)).collect()
+    reasons = {r.line_no: r.reason for r in got}
+    for i, body in enumerate(lines):
+        assert reasons[i] == _reference_reason(body), body
