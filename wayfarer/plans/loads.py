@@ -20,6 +20,10 @@ from wayfarer.plans.reference_sql import FACT_CTES as _FACT_CTES
 from wayfarer.sources import files, tables
 from wayfarer.warehouse import Warehouse
 
+# The fact table is stored by file month, so a month can be rebuilt in place and
+# month filters prune files.
+STAR_PARTITIONS = {"immigration": ("year", "month")}
+
 LANDED_ARRIVAL_SCHEMA = (
     "id double, year double, month double, country_code double, city_code string, "
     "arrival_date double, travel_mode double, state string, age double, "
@@ -151,7 +155,9 @@ def stage_landed(spark: SparkSession, area: Warehouse, landed_versions: dict[str
 def build_immigration_fact(spark: SparkSession, root: str) -> DataFrame:
     """Build and publish the arrivals fact from the raw records; NULL ids reject it."""
     fact = star.build_immigration(inputs.staged_arrivals(spark, root))
-    return warehouse(spark, root).publish("immigration", fact, [specs.IMMIGRATION.key])
+    return warehouse(spark, root).publish(
+        "immigration", fact, [specs.IMMIGRATION.key], partition_by=STAR_PARTITIONS["immigration"]
+    )
 
 
 def build_visa_details(spark: SparkSession, root: str) -> DataFrame:
@@ -202,16 +208,16 @@ def refresh_warehouse(spark: SparkSession, root: str) -> DataFrame:
         "temperature": (star.build_temperature(staged["staging_temperature"]), specs.TEMPERATURE.key),
         "demographics": (star.build_demographics(staged["staging_demographics"]), specs.DEMOGRAPHICS.key),
     }
-    versions, targets = {}, []
+    handles, targets = [], []
     for name, (df, key) in built.items():
-        written, location = wh.write_version(name, df)
-        versions[name] = (written, location, "parquet", ())
+        written, handle = wh.write_version(name, df, partition_by=STAR_PARTITIONS.get(name, ()))
+        handles.append(handle)
         targets.append((name, written, key))
     # The report is four rows; it decides whether to publish.
     report_rows = quality.null_key_report(spark, targets).collect()
     if not all(r["passed"] for r in report_rows):
         raise LoadRejected(f"null-key check failed: {[r.asDict() for r in report_rows]}")
-    wh.publish_versions(versions)
+    wh.publish_versions(handles)
     return spark.createDataFrame(
         report_rows, "table_name string, column_name string, actual bigint, expected bigint, passed boolean"
     )
@@ -220,8 +226,11 @@ def refresh_warehouse(spark: SparkSession, root: str) -> DataFrame:
 def refresh_month_partition(spark: SparkSession, root: str, year: int = 2016, month: int = 4) -> DataFrame:
     """Rebuild one file month of the fact and visa tables, leaving other months untouched.
 
-    Only that month's records are read (the filter reaches the Parquet scan); the
-    tables are stored partitioned by year and month.
+    Only that month's records are read (the filter reaches the Parquet scan).  The
+    warehouse's fact table is stored by (year, month), so the month's partition
+    is swapped in place.  Visa rows carry no month of their own, so the month
+    refresh keeps them in `visa_details_by_month`, partitioned by the file month
+    of the records they came from.
     """
     records = tables.read_arrival_records(spark, root, [s for s, _ in specs.ARRIVAL_RENAMES]).where(
         (F.col("i94yr") == year) & (F.col("i94mon") == month)
@@ -232,7 +241,7 @@ def refresh_month_partition(spark: SparkSession, root: str, year: int = 2016, mo
     wh = warehouse(spark, root)
     quality.enforce_not_null(fact, ["immigration_id"], "immigration month")
     part = {"year": year, "month": month}
-    out = wh.replace_partition("immigration_by_month", fact, part)
+    out = wh.replace_partition("immigration", fact, part)
     wh.replace_partition("visa_details_by_month", visa_rows, part)
     return out.select(*specs.IMMIGRATION.output_names)
 

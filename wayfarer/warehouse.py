@@ -1,10 +1,13 @@
 """Versioned tables in the shared folder, published through the Spark catalog.
 
-Every load writes a new version folder, checks what was written, and only then
-points the catalog table at it.  A failed or interrupted load therefore leaves
-the previous version in place and readers never see a half-written table.
-Appends and partition refreshes write into the current version.  Old version
-folders are kept; removing them is a retention decision for the operator.
+Every load writes a new version folder, registers it as its own catalog table
+(`name__v...`), checks what was written, and only then swaps the public view
+`name` to it in one catalog operation.  A failed or interrupted load therefore
+leaves the previous version in place, and readers never see a half-written
+table.  Appends and partition refreshes change the current version only: an
+append adds files, a partition refresh points one partition at a new folder.
+Old version folders are kept; removing them is a retention decision for the
+operator.
 """
 
 from __future__ import annotations
@@ -22,11 +25,17 @@ from wayfarer.operators.quality import LoadRejected, enforce_not_null
 from wayfarer.operators.relational import conform_to
 from wayfarer.session import shared_root
 
+VERSION_PROPERTY = "wayfarer.version"
+
 
 def _ddl(schema: StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
 
+def _spec(partition: dict[str, object]) -> str:
+    return ", ".join(f"{k}={v!r}" if isinstance(v, str) else f"{k}={v}" for k, v in partition.items())
+
+
 class Warehouse:
     """Tables of one warehouse: files under `root`, names in catalog `database`."""
 
@@ -49,47 +58,74 @@ class Warehouse:
     def exists(self, table: str) -> bool:
         return self.spark.catalog.tableExists(f"{self.database}.{table}")
 
-    def location(self, table: str) -> str | None:
+    def version_table(self, table: str) -> str | None:
+        """Catalog name of the version the public view `table` reads, if any."""
         if not self.exists(table):
             return None
-        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(table)}").collect()
-        for r in rows:
-            if r["col_name"] == "Location":
+        rows = self.spark.sql(f"SHOW TBLPROPERTIES {self.name(table)} ('{VERSION_PROPERTY}')").collect()
+        value = rows[0]["value"] if rows else None
+        return value if value and not value.startswith("Table ") else None
+
+    def _describe(self, qualified: str, key: str) -> str | None:
+        for r in self.spark.sql(f"DESCRIBE TABLE EXTENDED {qualified}").collect():
+            if r["col_name"] == key:
                 return r["data_type"]
         return None
 
+    def location(self, table: str) -> str | None:
+        version = self.version_table(table)
+        return self._describe(self.name(version), "Location") if version else None
+
     def table(self, table: str) -> DataFrame:
         return self.spark.table(self.name(table))
 
-    def _new_version(self, table: str) -> str:
+    def partition_columns(self, table: str) -> list[str]:
+        version = self.version_table(table)
+        if not version:
+            return []
+        cols = self.spark.catalog.listColumns(f"{self.database}.{version}")
+        return [c.name for c in cols if c.isPartition]
+
+    def _format(self, table: str) -> str:
+        version = self.version_table(table)
+        return (self._describe(self.name(version), "Provider") if version else None) or "parquet"
+
+    def _new_folder(self, table: str) -> tuple[str, str]:
         stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
-        return f"{self.root}/{table}/v-{stamp}-{uuid.uuid4().hex[:12]}"
-
-    def _point(self, table: str, location: str, schema: StructType, fmt: str, partition_by: Sequence[str]) -> None:
-        if self.exists(table):
-            self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION '{location}'")
-        else:
-            parts = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
-            self.spark.sql(
-                f"CREATE TABLE {self.name(table)} ({_ddl(schema)}) USING {fmt}{parts} "
-                f"LOCATION '{location}'"
-            )
-        if partition_by:
-            self.spark.sql(f"ALTER TABLE {self.name(table)} RECOVER PARTITIONS")
-        self.spark.sql(f"REFRESH TABLE {self.name(table)}")
+        vid = f"v{stamp}{uuid.uuid4().hex[:10]}"
+        return vid, f"{self.root}/{table}/{vid}"
 
     # --------------------------------------------------------------- loads
     def write_version(
         self, table: str, df: DataFrame, fmt: str = "parquet", partition_by: Sequence[str] = ()
-    ) -> DataFrame:
-        """Write `df` as a new, unpublished version; return it read back from storage."""
-        location = self._new_version(table)
+    ) -> tuple[DataFrame, dict]:
+        """Write `df` as a new, unpublished version; return it read back and its handle."""
+        vid, location = self._new_folder(table)
         writer = df.write.mode("errorifexists").format(fmt)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(location)
-        reader = self.spark.read.format(fmt).schema(df.schema)
-        return reader.load(location), location
+        version = f"{table}__{vid}"
+        parts = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+        data_cols = [f for f in df.schema.fields if f.name not in partition_by]
+        part_cols = [df.schema[p] for p in partition_by]
+        ddl = _ddl(StructType(data_cols + part_cols))
+        self.spark.sql(
+            f"CREATE TABLE {self.name(version)} ({ddl}) USING {fmt}{parts} LOCATION '{location}'"
+        )
+        if partition_by:
+            self.spark.sql(f"ALTER TABLE {self.name(version)} RECOVER PARTITIONS")
+        written = self.spark.table(self.name(version)).select(*df.columns)
+        return written, {"table": table, "version": version, "columns": df.columns}
+
+    def switch(self, handle: dict) -> None:
+        """Point the public view at a written version (one catalog operation)."""
+        cols = ", ".join(f"`{c}`" for c in handle["columns"])
+        self.spark.sql(
+            f"CREATE OR REPLACE VIEW {self.name(handle['table'])} "
+            f"TBLPROPERTIES ('{VERSION_PROPERTY}' = '{handle['version']}') "
+            f"AS SELECT {cols} FROM {self.name(handle['version'])}"
+        )
 
     def publish(
         self,
@@ -104,82 +140,74 @@ class Warehouse:
         Raises LoadRejected, leaving the current version in place, when a column of
         `not_null` holds a NULL.
         """
-        written, location = self.write_version(table, df, fmt, partition_by)
+        written, handle = self.write_version(table, df, fmt, partition_by)
         enforce_not_null(written, list(not_null), f"{self.database}.{table}")
-        self._point(table, location, df.schema, fmt, partition_by)
+        self.switch(handle)
         return written
 
-    def publish_versions(self, versions: dict[str, tuple[DataFrame, str, str, Sequence[str]]]) -> None:
-        """Point several tables at versions already written and checked."""
-        for table, (df, location, fmt, partition_by) in versions.items():
-            self._point(table, location, df.schema, fmt, partition_by)
+    def publish_versions(self, handles: Iterable[dict]) -> None:
+        """Switch several tables to versions already written and checked."""
+        for handle in handles:
+            self.switch(handle)
 
     def append(self, table: str, df: DataFrame) -> DataFrame:
         """Add rows to `table` without touching existing ones (no merge, no de-duplication).
 
         Columns are matched by name and cast to the table's types.
         """
-        location = self.location(table)
-        if location is None:
+        version = self.version_table(table)
+        if version is None:
             raise LoadRejected(f"{self.database}.{table} does not exist")
-        target = self.table(table)
+        target = self.spark.table(self.name(version))
         parts = self.partition_columns(table)
         writer = conform_to(df, target.schema).write.mode("append").format(self._format(table))
         if parts:
             writer = writer.partitionBy(*parts)
-        writer.save(location)
+        writer.save(self.location(table))
         if parts:
-            self.spark.sql(f"ALTER TABLE {self.name(table)} RECOVER PARTITIONS")
-        self.spark.sql(f"REFRESH TABLE {self.name(table)}")
+            self.spark.sql(f"ALTER TABLE {self.name(version)} RECOVER PARTITIONS")
+        self.spark.sql(f"REFRESH TABLE {self.name(version)}")
         return self.table(table)
 
-    def partition_columns(self, table: str) -> list[str]:
-        cols = self.spark.catalog.listColumns(f"{self.database}.{table}")
-        return [c.name for c in cols if c.isPartition]
-
     def replace_partition(
         self, table: str, df: DataFrame, partition: dict[str, object], fmt: str = "parquet"
     ) -> DataFrame:
         """Replace one partition of a partitioned table, leaving the others as they are.
 
         Rows of `df` outside `partition` are rejected.  The partition's new rows are
-        written to a fresh version folder first and checked, then registered as the
-        partition's location, so readers see either the old or the new partition.
+        written to a fresh folder first, then registered as the partition's
+        location, so readers see either the old or the new partition.  A table that
+        does not exist yet is created, partitioned by the keys of `partition`.
         """
         cond = None
         for k, v in partition.items():
             term = F.col(k) == F.lit(v)
             cond = term if cond is None else cond & term
-        outside = df.where(~cond).limit(1).count()
-        if outside:
+        if df.where(~cond).limit(1).count():
             raise LoadRejected(f"rows outside partition {partition}")
         keys = list(partition)
-        spec = ", ".join(f"{k}={v!r}" if isinstance(v, str) else f"{k}={v}" for k, v in partition.items())
         if not self.exists(table):
-            empty = self.spark.createDataFrame([], df.schema)
-            _, location = self.write_version(table, empty, fmt, keys)
-            self._point(table, location, df.schema, fmt, keys)
-        part_dir = self._new_version(f"{table}/_partitions")
-        df.drop(*keys).write.mode("errorifexists").format(fmt).save(part_dir)
+            self.publish(table, self.spark.createDataFrame([], df.schema), fmt=fmt, partition_by=keys)
+        if self.partition_columns(table) != keys:
+            raise LoadRejected(f"{self.database}.{table} is not partitioned by {keys}")
+        version = self.version_table(table)
+        _, folder = self._new_folder(f"{table}/_partitions")
+        target = self.spark.table(self.name(version))
+        data_cols = [c for c in target.columns if c not in keys]
+        conform_to(df, target.schema).select(*data_cols).write.mode("errorifexists").format(fmt).save(folder)
+        spec = _spec(partition)
         self.spark.sql(
-            f"ALTER TABLE {self.name(table)} ADD IF NOT EXISTS PARTITION ({spec}) LOCATION '{part_dir}'"
+            f"ALTER TABLE {self.name(version)} ADD IF NOT EXISTS PARTITION ({spec}) LOCATION '{folder}'"
         )
-        self.spark.sql(f"ALTER TABLE {self.name(table)} PARTITION ({spec}) SET LOCATION '{part_dir}'")
-        self.spark.sql(f"REFRESH TABLE {self.name(table)}")
+        self.spark.sql(f"ALTER TABLE {self.name(version)} PARTITION ({spec}) SET LOCATION '{folder}'")
+        self.spark.sql(f"REFRESH TABLE {self.name(version)}")
         return self.table(table).where(cond)
 
-    def _format(self, table: str) -> str:
-        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(table)}").collect()
-        for r in rows:
-            if r["col_name"] == "Provider":
-                return r["data_type"]
-        return "parquet"
-
 
 def reset_tables(warehouse: Warehouse, schemas: dict[str, str]) -> None:
     """Publish an empty version of every table in `schemas` (name -> DDL).
 
-    The previous versions stay on disk, so a reset can be undone by repointing.
+    The previous versions stay on disk, so a reset can be undone by switching back.
     """
     for name, ddl in schemas.items():
         empty = warehouse.spark.createDataFrame([], ddl)
