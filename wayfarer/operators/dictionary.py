@@ -108,28 +108,14 @@ def parse_code_labels(lines: DataFrame, chunk: int = DEFAULT_CHUNK) -> DataFrame
 Hint = Callable[[DataFrame], DataFrame]
 
 
-def entry_bound(lines: DataFrame) -> int:
-    """An upper bound on the dictionary's entries, from its text length alone.
-
-    An entry such as `a='b'` takes at least five characters, so the text length
-    divided by five, plus the purposes added from the comment, bounds the count.
-    """
-    chars = lines.agg(F.sum(F.length("line"))).first()[0] or 0
-    return chars // 5 + len(specs.VISA_PURPOSES)
-
-
-def checked_hint(
-    code_labels: DataFrame, max_rows: int = MAX_BROADCAST_CODES, upper_bound: int | None = None
-) -> Hint:
+def checked_hint(code_labels: DataFrame, max_rows: int = MAX_BROADCAST_CODES) -> Hint:
     """Broadcast hint for lookups derived from `code_labels`, decided by one check.
 
     Every code list, port table or state list derived from the dictionary has at
-    most as many rows as the dictionary, so one bound decides for all of them:
-    `upper_bound` (see `entry_bound`) when it is within `max_rows`, else a bounded
-    count of the parsed dictionary.  Beyond `max_rows` the joins shuffle.
+    most as many rows as the dictionary, so one bounded count of the parsed
+    dictionary (reading at most `max_rows + 1` rows) decides for all of them.
+    Beyond `max_rows` the joins shuffle.
     """
-    if upper_bound is not None and upper_bound <= max_rows:
-        return F.broadcast
     small = code_labels.limit(max_rows + 1).count() <= max_rows
     return F.broadcast if small else (lambda df: df)
 

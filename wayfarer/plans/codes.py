@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wayfarer.operators import dictionary as d
 from wayfarer.plans import inputs
 from wayfarer.plans.reference_sql import FACT_CTES
+from wayfarer.session import ensure_checkpoint_dir
 from wayfarer.sources import tables
 
 # DuckDB reference queries.  The dictionary text is joined in line order, its
@@ -142,10 +143,16 @@ def code_labels(spark: SparkSession, root: str) -> DataFrame:
 
 
 def code_book(spark: SparkSession, root: str) -> tuple[DataFrame, d.Hint]:
-    """The parsed dictionary and the broadcast hint that its size bound allows."""
-    lines = tables.read_label_lines(spark, root)
-    labels = d.parse_code_labels(lines)
-    return labels, d.checked_hint(labels, upper_bound=d.entry_bound(lines))
+    """The parsed dictionary, materialised once, and the broadcast hint its size allows.
+
+    A job uses the dictionary several times (ports, canonical labels, state list,
+    code lists); a reliable checkpoint in the shared checkpoint folder parses it
+    once and cuts the lineage, so every later use and the size check read a few
+    small files.
+    """
+    ensure_checkpoint_dir(spark)
+    labels = code_labels(spark, root).checkpoint(eager=True)
+    return labels, d.checked_hint(labels)
 
 
 def port_cities(spark: SparkSession, root: str, book=None) -> DataFrame:
