@@ -328,3 +328,11 @@ def test_landed_arrivals_with_a_bad_value_are_rejected(spark, scratch):
     with pytest.raises(LoadRejected):
         stage_landed(spark, area, {"immigration": bad, "temperature": temps, "demographics": demo})
     assert area.table("staging_immigration").first().id == 7  # previous version kept
+
+
+def test_block_closed_and_opened_on_one_line(spark):
+    text = ["value a", "\t1 = 'ONE' ; value b", "\t2 = 'TWO'", ";", "value c 3 = 'THREE';", "\t4 = 'OUT'"]
+    df = spark.createDataFrame(list(enumerate(text, start=1)), "line_no bigint, line string")
+    got = {(r.format, r.code, r.label) for r in parse_code_labels(df, chunk=2).collect()}
+    assert {("a", "1", "ONE"), ("b", "2", "TWO"), ("c", "3", "THREE")} <= got
+    assert not any(code == "4" for _, code, _ in got)

@@ -61,7 +61,7 @@ def parse_code_labels(lines: DataFrame, chunk: int = DEFAULT_CHUNK) -> DataFrame
     """
     vis = _visible_text(lines, chunk)
     decl_name = F.regexp_extract(F.col("text"), _DECL, 1)
-    decl_pos = F.when(decl_name != "", F.expr(f"regexp_instr(text, '{_DECL}')"))
+    decl_pos = F.when(decl_name != "", F.regexp_instr(F.col("text"), F.lit(_DECL)))
     semi_pos = F.instr(F.col("text"), ";")
     # State after each line: the block it declares (unless closed on the line),
     # '' when a ';' closes a block, or NULL when the line changes nothing.

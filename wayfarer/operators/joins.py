@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 def join_visa(fact: DataFrame, visa: DataFrame, how: str = "left") -> DataFrame:
