@@ -83,12 +83,12 @@ def check_scalar(
     """
     parts = []
     for table, column in targets:
-        sql = template.format(table=table, column=column)
+        result = spark.sql(template.format(table=table, column=column))
         parts.append(
-            spark.sql(sql).select(
+            result.select(
                 F.lit(table).alias("table_name"),
                 F.lit(column).alias("column_name"),
-                F.col(spark.sql(sql).columns[0]).cast("bigint").alias("actual"),
+                F.col(result.columns[0]).cast("bigint").alias("actual"),
                 F.lit(expected).cast("bigint").alias("expected"),
             ).limit(1)
         )
