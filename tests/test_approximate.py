@@ -2,7 +2,7 @@
 
 import pandas as pd
 
-from tests.oracle import duck
+from tests.duckdb_check import duck
 from wayfarer.plans import records
 
 

@@ -1,8 +1,8 @@
-"""Each report job equals its DuckDB reference query over the same tables."""
+"""Each job equals the DuckDB query stating its result over the same tables."""
 
 import pytest
 
-from tests.oracle import assert_same
+from tests.duckdb_check import assert_same
 from wayfarer.plans import arrivals, codes, loads, places, records, streams, visas
 
 CASES = [
@@ -78,10 +78,10 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference(spark, root, job, sql):
+def test_job_matches_sql(spark, root, job, sql):
     assert_same(job(spark, root), sql, root)
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_on_odd_rows(spark, odd_root, job, sql):
+def test_job_matches_sql_on_odd_rows(spark, odd_root, job, sql):
     assert_same(job(spark, odd_root), sql, odd_root)

@@ -36,7 +36,7 @@ def test_prefix_scans_match_a_loop(spark, values, start, chunk):
         last = v if v is not None else last
 
 
-def _reference_parse(lines):
+def _brute_force_parse(lines):
     """Brute force: join the text, drop comments, split blocks, read entries."""
     text = "\n".join(lines)
     text = re.sub(r"/\*.*?\*/", " ", text, flags=re.S)
@@ -84,7 +84,7 @@ def dictionaries(draw):
 def test_dictionary_parse_matches_brute_force(spark, lines, chunk):
     df = spark.createDataFrame(list(enumerate(lines, start=1)), "line_no bigint, line string")
     got = {(r.format, r.code, r.label) for r in parse_code_labels(df, chunk).collect()}
-    assert got == _reference_parse(lines)
+    assert got == _brute_force_parse(lines)
 
 
 @SETTINGS
@@ -112,7 +112,7 @@ _KINDS = dict(specs.ARRIVAL_STAGING_TYPES)
 _LIMITS = {"int": 2**31 - 1, "bigint": 2**63 - 1}
 
 
-def _reference_reason(body):
+def _brute_force_reason(body):
     """Brute force with Python's json module: the reason a line is bad, or None."""
     if body is None or body.strip() == "":
         return "empty"
@@ -173,4 +173,4 @@ def test_line_reasons_match_python_json(spark, lines):
     got = staging.stage_json_lines(spark.createDataFrame(rows, staging.LINE_SCHEMA)).collect()
     reasons = {r.line_no: r.reason for r in got}
     for i, body in enumerate(lines):
-        assert reasons[i] == _reference_reason(body), body
+        assert reasons[i] == _brute_force_reason(body), body

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from wayfarer.functions.dates import sas_date
 from wayfarer.plans import inputs
-from wayfarer.plans.reference_sql import FACT_CTES, sas_day
+from wayfarer.plans.sql_pieces import FACT_CTES, sas_day
 
-# DuckDB reference queries over the raw tables, one per job.
+# DuckDB queries stating the expected result of each job, over the raw tables.
 AGE_GENDER_PROFILE_SQL = f"""{FACT_CTES}
 SELECT CAST(floor(age / 10) * 10 AS INTEGER) AS age_band, gender, count(*) AS arrivals
 FROM fact GROUP BY ALL

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from wayfarer.operators import dictionary as d
 from wayfarer.plans import inputs
-from wayfarer.plans.reference_sql import FACT_CTES
+from wayfarer.plans.sql_pieces import FACT_CTES
 from wayfarer.session import ensure_checkpoint_dir
 from wayfarer.sources import tables
 
-# DuckDB reference queries.  The dictionary text is joined in line order, its
+# DuckDB queries stating the expected results.  The dictionary text is joined in line order, its
 # comments removed, then split into blocks and entries.
 CODE_LABELS_CTES = r"""
 txt AS (SELECT string_agg(line, chr(10) ORDER BY line_no) AS t FROM label_lines),

@@ -16,7 +16,7 @@ from wayfarer.operators import quality, staging, star
 from wayfarer.operators.quality import LoadRejected
 from wayfarer.plans import inputs
 from wayfarer.plans.places import PLACES_CTES as _PLACES_CTES
-from wayfarer.plans.reference_sql import FACT_CTES as _FACT_CTES
+from wayfarer.plans.sql_pieces import FACT_CTES as _FACT_CTES
 from wayfarer.sources import files, tables
 from wayfarer.warehouse import Warehouse
 
@@ -319,8 +319,8 @@ def append_visa_batch(spark: SparkSession, root: str) -> DataFrame:
     return wh.append("visa_details", batch)
 
 
-# --------------------------------------------------------------- reference SQL
-# DuckDB reference queries over the raw tables, one per job.
+# ------------------------------------------------------------ expected-result SQL
+# DuckDB queries stating the expected result of each job, over the raw tables.
 
 _LANDED_FIELDS = ", ".join(f"{src} AS {dst}" for src, dst in specs.ARRIVAL_RENAMES)
 

@@ -15,7 +15,7 @@ from wayfarer.sources import tables
 # Largest city-grain lookup broadcast to every task; beyond it joins shuffle.
 MAX_BROADCAST_CITIES = 2_000_000
 
-# DuckDB reference pieces: the two dimensions, normals and profiles.
+# DuckDB pieces of the expected-result queries: the two dimensions, normals and profiles.
 PLACES_CTES = r"""
 temperature AS (
   SELECT DISTINCT md5(strftime(date, '%Y-%m-%d') || city || country) AS temp_id, *

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from wayfarer import specs
 from wayfarer.functions.dates import expiry_date, sas_date
 from wayfarer.operators import staging
-from wayfarer.plans.reference_sql import expiry_day, sas_day
+from wayfarer.plans.sql_pieces import expiry_day, sas_day
 from wayfarer.sources import tables
 
-# DuckDB reference queries.
+# DuckDB queries stating the expected result of each job.
 RECORDS = "WITH records AS (SELECT DISTINCT * FROM arrival_records)"
 
 AIRLINE_PORT_MIX_SQL = f"""{RECORDS}

@@ -1,4 +1,4 @@
-"""Shared DuckDB SQL pieces for the reference queries that test each job.
+"""Shared DuckDB SQL pieces of the queries that state each job's expected result.
 
 The tables are visible as views under their own names (arrival_records, ...).
 Each job module composes these pieces into one self-contained query per job.

@@ -78,7 +78,7 @@ def stream_late_files(spark: SparkSession, root: str) -> DataFrame:
     return landing_stream.late_files(area)
 
 
-# DuckDB reference queries: the final tables, stated over all landed lines.
+# DuckDB queries stating the final tables, over all landed lines.
 _GOOD = f"{STAGED_LINES_CTES}, g AS (SELECT * FROM s WHERE reason IS NULL)"
 
 STREAM_ARRIVALS_FACT_SQL = f"""{_GOOD}

@@ -9,9 +9,9 @@ from pyspark.sql import Window
 from wayfarer.functions.dates import expiry_date, sas_date
 from wayfarer.operators import joins
 from wayfarer.plans import inputs
-from wayfarer.plans.reference_sql import FACT_CTES, expiry_day, sas_day
+from wayfarer.plans.sql_pieces import FACT_CTES, expiry_day, sas_day
 
-# DuckDB reference queries over the raw tables, one per job.
+# DuckDB queries stating the expected result of each job, over the raw tables.
 VISA_MIX_SQL = f"""{FACT_CTES}
 SELECT visa_type, travel_purpose, count(*) AS arrivals
 FROM fact JOIN visa ON immigration_id = visa_id
