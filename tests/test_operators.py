@@ -51,6 +51,7 @@ def _lines(spark, bodies):
 
 
 def test_json_line_staging_rules(spark):
+    # Made-up landed lines for this test, some deliberately broken.
     bodies = [
         '{"id": 7.0, "city_code": "NYC", "extra": 1}',  # extra key ignored
         '{"id": "7", "age": 5.5555555555E10}',  # age out of int range
@@ -72,6 +73,7 @@ def test_json_line_staging_rules(spark):
 
 
 def test_ignore_case_staging_and_its_law(spark):
+    # Made-up landed lines for this test.
     bodies = [
         '{"ID": 8, "City_Code": "LA", "visa_type": "B2"}',
         '{"id": 1, "ID": 2}',  # two keys for one field
@@ -317,6 +319,7 @@ def test_csv_extracts_land_with_their_headers(spark, scratch):
 def test_landed_arrivals_with_a_bad_value_are_rejected(spark, scratch):
     from wayfarer.plans.loads import stage_landed
 
+    # Made-up landed arrivals for this test; the second holds a fraction.
     area = Warehouse(spark, scratch, "wayfarer_stage_test")
     schema = ", ".join(f"{n} string" for n in specs.STAGING_FIELDS)
     good = spark.createDataFrame([tuple(["7.0"] * 4 + ["NYC"] + ["1"] * 10)], schema)
@@ -331,6 +334,7 @@ def test_landed_arrivals_with_a_bad_value_are_rejected(spark, scratch):
 
 
 def test_block_closed_and_opened_on_one_line(spark):
+    # A made-up dictionary for this test.
     text = ["value a", "\t1 = 'ONE' ; value b", "\t2 = 'TWO'", ";", "value c 3 = 'THREE';", "\t4 = 'OUT'"]
     df = spark.createDataFrame(list(enumerate(text, start=1)), "line_no bigint, line string")
     got = {(r.format, r.code, r.label) for r in parse_code_labels(df, chunk=2).collect()}

@@ -55,6 +55,7 @@ labels = st.from_regex(r"[A-Z][A-Z ,()]{0,12}", fullmatch=True)
 
 @st.composite
 def dictionaries(draw):
+    """Made-up dictionary texts for this test."""
     lines = []
     for b in range(draw(st.integers(1, 3))):
         if draw(st.booleans()):
@@ -150,6 +151,7 @@ objects = st.dictionaries(st.sampled_from(list(_KINDS) + ["extra", "ID"]), value
 
 @st.composite
 def bodies(draw):
+    """Made-up landed lines for this test, some deliberately broken."""
     text = json.dumps(draw(objects))
     how = draw(st.sampled_from(["keep", "keep", "truncate", "trail", "blank", "array", "twice"]))
     if how == "truncate":
