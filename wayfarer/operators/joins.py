@@ -31,3 +31,33 @@ def null_safe_anti_join(new: DataFrame, stored: DataFrame) -> DataFrame:
         term = new[c].eqNullSafe(stored[c])
         cond = term if cond is None else cond & term
     return new.join(stored, cond, "left_anti")
+
+
+def with_port_city(fact: DataFrame, ports: DataFrame) -> DataFrame:
+    """Fact rows with port_city and port_state_code from resolved ports; the row
+    count is kept (ports hold one row per code)."""
+    p = ports.select(
+        ports["city_code"].alias("_pc"),
+        ports["city"].alias("port_city"),
+        ports["state_code"].alias("port_state_code"),
+    )
+    return fact.join(p, fact["city_code"] == p["_pc"], "left").drop("_pc")
+
+
+def join_temperature(located: DataFrame, normals: DataFrame) -> DataFrame:
+    """Attach mean_temp and n_sites of the port city's normals for the fact month.
+
+    `located` carries port_city and month; `normals` holds one row per (_city,
+    _month) for one country, so no fact row is repeated.
+    """
+    cond = (located["port_city"] == normals["_city"]) & (located["month"] == normals["_month"])
+    return located.join(normals, cond, "left").drop("_city", "_month")
+
+
+def join_demographics(located: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Attach the demographic profile of the port's city and state.
+
+    `profiles` holds one row per (_city, _state), so no fact row is repeated.
+    """
+    cond = (located["port_city"] == profiles["_city"]) & (located["port_state_code"] == profiles["_state"])
+    return located.join(profiles, cond, "left").drop("_city", "_state")

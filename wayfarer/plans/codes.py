@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wayfarer.operators import dictionary as d
+from wayfarer.operators.joins import with_port_city
 from wayfarer.plans import inputs
 from wayfarer.plans.sql_pieces import FACT_CTES
 from wayfarer.session import ensure_checkpoint_dir
@@ -161,16 +162,6 @@ def port_cities(spark: SparkSession, root: str, book=None) -> DataFrame:
     return hint(d.resolve_ports(labels, hint))
 
 
-def with_port_city(fact: DataFrame, ports: DataFrame) -> DataFrame:
-    """Fact rows with port_city and port_state_code; the row count is kept."""
-    p = ports.select(
-        F.col("city_code").alias("_pc"),
-        F.col("city").alias("port_city"),
-        F.col("state_code").alias("port_state_code"),
-    )
-    return fact.join(p, fact["city_code"] == p["_pc"], "left").drop("_pc")
-
-
 def parse_code_labels(spark: SparkSession, root: str) -> DataFrame:
     """The code dictionary text as (format, code, label) rows."""
     return code_labels(spark, root)

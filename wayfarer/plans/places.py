@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wayfarer import specs
+from wayfarer.operators import joins
 from wayfarer.operators import places as pl
 from wayfarer.plans import inputs
-from wayfarer.plans.codes import FACT_PORTS_CTES, port_cities, with_port_city
+from wayfarer.operators.joins import with_port_city
+from wayfarer.plans.codes import FACT_PORTS_CTES, port_cities
 from wayfarer.session import bounded_broadcast
 from wayfarer.sources import tables
 
@@ -213,9 +215,7 @@ def city_demographic_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def _with_climate(spark: SparkSession, root: str, fact: DataFrame) -> DataFrame:
     located = with_port_city(fact, port_cities(spark, root))
-    n = us_normals(spark, root)
-    cond = (located["port_city"] == n["_city"]) & (located["month"] == n["_month"])
-    return located.join(n, cond, "left").drop("_city", "_month")
+    return joins.join_temperature(located, us_normals(spark, root))
 
 
 def arrivals_with_climate(spark: SparkSession, root: str) -> DataFrame:
@@ -234,9 +234,7 @@ def _profile_lookup(spark: SparkSession, root: str) -> DataFrame:
 
 def _with_profile(spark: SparkSession, root: str, fact: DataFrame) -> DataFrame:
     located = with_port_city(fact, port_cities(spark, root))
-    p = _profile_lookup(spark, root)
-    cond = (located["port_city"] == p["_city"]) & (located["port_state_code"] == p["_state"])
-    return located.join(p, cond, "left").drop("_city", "_state")
+    return joins.join_demographics(located, _profile_lookup(spark, root))
 
 
 def arrivals_with_demographics(spark: SparkSession, root: str) -> DataFrame:
