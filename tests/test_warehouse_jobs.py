@@ -33,3 +33,23 @@ def test_refresh_is_repeatable(spark, small_root):
     assert counts["visa_details"] == inputs.visa(spark, small_root).count()
     null_ids = wh.table("immigration").where(F.col("immigration_id").isNull()).count()
     assert null_ids == 0
+
+
+def test_published_fact_and_visa_join_without_a_shuffle(spark, small_root):
+    loads.refresh_warehouse(spark, small_root)
+    wh = loads.warehouse(spark, small_root)
+    assert wh.bucketing("immigration")[1] == "immigration_id"
+    fact, visa = wh.table("immigration"), wh.table("visa_details")
+    joined = fact.join(visa, fact["immigration_id"] == visa["visa_id"])
+    # Both sides are fact-sized at scale: plan the join without broadcasting.
+    saved = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", saved)
+    assert "SortMergeJoin" in plan and "Exchange" not in plan
+    expected = inputs.fact(spark, small_root).join(
+        inputs.visa(spark, small_root), F.col("immigration_id") == F.col("visa_id")
+    )
+    assert joined.count() == expected.count()

@@ -24,6 +24,16 @@ from wayfarer.warehouse import Warehouse
 # month filters prune files.
 STAR_PARTITIONS = {"immigration": ("year", "month")}
 
+# Fact and visa tables are bucketed alike on the arrival id, so joins of the
+# published tables on it read matching buckets without a shuffle.
+STAR_BUCKET_COLUMNS = {"immigration": "immigration_id", "visa_details": "visa_id"}
+
+
+def star_buckets(spark: SparkSession, table: str) -> tuple[int, str] | None:
+    """(buckets, column) for a star table: one bucket per shuffle partition."""
+    column = STAR_BUCKET_COLUMNS.get(table)
+    return (int(spark.conf.get("spark.sql.shuffle.partitions")), column) if column else None
+
 LANDED_ARRIVAL_SCHEMA = (
     "id double, year double, month double, country_code double, city_code string, "
     "arrival_date double, travel_mode double, state string, age double, "
@@ -156,14 +166,20 @@ def build_immigration_fact(spark: SparkSession, root: str) -> DataFrame:
     """Build and publish the arrivals fact from the raw records; NULL ids reject it."""
     fact = star.build_immigration(inputs.staged_arrivals(spark, root))
     return warehouse(spark, root).publish(
-        "immigration", fact, [specs.IMMIGRATION.key], partition_by=STAR_PARTITIONS["immigration"]
+        "immigration",
+        fact,
+        [specs.IMMIGRATION.key],
+        partition_by=STAR_PARTITIONS["immigration"],
+        bucket_by=star_buckets(spark, "immigration"),
     )
 
 
 def build_visa_details(spark: SparkSession, root: str) -> DataFrame:
     """Build and publish the visa dimension from the raw records."""
     visa = star.build_visa_details(inputs.staged_arrivals(spark, root))
-    return warehouse(spark, root).publish("visa_details", visa, [specs.VISA_DETAILS.key])
+    return warehouse(spark, root).publish(
+        "visa_details", visa, [specs.VISA_DETAILS.key], bucket_by=star_buckets(spark, "visa_details")
+    )
 
 
 def build_temperature_dim(spark: SparkSession, root: str) -> DataFrame:
@@ -210,7 +226,9 @@ def refresh_warehouse(spark: SparkSession, root: str) -> DataFrame:
     }
     handles, targets = [], []
     for name, (df, key) in built.items():
-        written, handle = wh.write_version(name, df, partition_by=STAR_PARTITIONS.get(name, ()))
+        written, handle = wh.write_version(
+            name, df, partition_by=STAR_PARTITIONS.get(name, ()), bucket_by=star_buckets(spark, name)
+        )
         handles.append(handle)
         targets.append((name, written, key))
     # The report is four rows; it decides whether to publish.

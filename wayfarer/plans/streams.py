@@ -10,6 +10,7 @@ everything.
 from __future__ import annotations
 
 import hashlib
+import threading
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,13 +37,24 @@ def stream_area(spark: SparkSession, root: str, name: str, anchor: str) -> Wareh
     return Warehouse(spark, folder, database)
 
 
+# One run at a time per stream folder: two queries may not share a checkpoint.
+_RUN_LOCKS: dict[str, threading.Lock] = {}
+_LOCKS_GUARD = threading.Lock()
+
+
+def _lock(key: str) -> threading.Lock:
+    with _LOCKS_GUARD:
+        return _RUN_LOCKS.setdefault(key, threading.Lock())
+
+
 def source_of(root: str) -> str:
     return arrival_stream.single_file_glob(tables.table_path(root, "feed_lines"))
 
 
 def _arrivals(spark: SparkSession, root: str) -> Warehouse:
-    area = stream_area(spark, root, "arrivals", arrival_stream.FACT_TABLE)
-    arrival_stream.run_arrivals_stream(spark, source_of(root), area, f"{area.root}/_checkpoint")
+    with _lock(f"arrivals|{root}"):
+        area = stream_area(spark, root, "arrivals", arrival_stream.FACT_TABLE)
+        arrival_stream.run_arrivals_stream(spark, source_of(root), area, f"{area.root}/_checkpoint")
     return area
 
 
@@ -66,15 +78,17 @@ def stream_daily_port_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_landing_volume(spark: SparkSession, root: str) -> DataFrame:
     """Lines, bad lines and files per landing hour and monthly slice."""
-    area = stream_area(spark, root, "landing_volume", "landing_volume_by_file")
-    landing_stream.run_landing_volume(spark, source_of(root), area, f"{area.root}/_checkpoint")
+    with _lock(f"landing_volume|{root}"):
+        area = stream_area(spark, root, "landing_volume", "landing_volume_by_file")
+        landing_stream.run_landing_volume(spark, source_of(root), area, f"{area.root}/_checkpoint")
     return landing_stream.landing_volume(area)
 
 
 def stream_late_files(spark: SparkSession, root: str) -> DataFrame:
     """Landed files that arrived more than a week after their month ended."""
-    area = stream_area(spark, root, "deliveries", "deliveries")
-    landing_stream.run_deliveries(spark, source_of(root), area, f"{area.root}/_checkpoint")
+    with _lock(f"deliveries|{root}"):
+        area = stream_area(spark, root, "deliveries", "deliveries")
+        landing_stream.run_deliveries(spark, source_of(root), area, f"{area.root}/_checkpoint")
     return landing_stream.late_files(area)
 
 

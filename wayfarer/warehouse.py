@@ -97,27 +97,54 @@ class Warehouse:
 
     # --------------------------------------------------------------- loads
     def write_version(
-        self, table: str, df: DataFrame, fmt: str = "parquet", partition_by: Sequence[str] = ()
+        self,
+        table: str,
+        df: DataFrame,
+        fmt: str = "parquet",
+        partition_by: Sequence[str] = (),
+        bucket_by: tuple[int, str] | None = None,
     ) -> tuple[DataFrame, dict]:
-        """Write `df` as a new, unpublished version; return it read back and its handle."""
+        """Write `df` as a new, unpublished version; return it read back and its handle.
+
+        `bucket_by` = (buckets, column) stores the version hash-bucketed and sorted
+        by that column, so joins of two tables bucketed alike on it need no
+        shuffle.
+        """
         vid, location = self._new_folder(table)
+        version = f"{table}__{vid}"
         writer = df.write.mode("errorifexists").format(fmt)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.save(location)
-        version = f"{table}__{vid}"
-        parts = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
-        data_cols = [f for f in df.schema.fields if f.name not in partition_by]
-        part_cols = [df.schema[p] for p in partition_by]
-        ddl = _ddl(StructType(data_cols + part_cols))
-        self.spark.sql(
-            f"CREATE TABLE {self.name(version)} ({ddl}) USING {fmt}{parts} LOCATION '{location}'"
-        )
+        if bucket_by:
+            buckets, column = bucket_by
+            writer.bucketBy(buckets, column).sortBy(column).option("path", location).saveAsTable(
+                f"{self.database}.{version}"
+            )
+        else:
+            writer.save(location)
+            parts = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+            data_cols = [f for f in df.schema.fields if f.name not in partition_by]
+            part_cols = [df.schema[p] for p in partition_by]
+            ddl = _ddl(StructType(data_cols + part_cols))
+            self.spark.sql(
+                f"CREATE TABLE {self.name(version)} ({ddl}) USING {fmt}{parts} LOCATION '{location}'"
+            )
         if partition_by:
             self.spark.sql(f"ALTER TABLE {self.name(version)} RECOVER PARTITIONS")
         written = self.spark.table(self.name(version)).select(*df.columns)
         return written, {"table": table, "version": version, "columns": df.columns}
 
+    def bucketing(self, table: str) -> tuple[int, str] | None:
+        """(buckets, column) of the current version, when it is bucketed."""
+        version = self.version_table(table)
+        if not version:
+            return None
+        n = self._describe(self.name(version), "Num Buckets")
+        cols = self._describe(self.name(version), "Bucket Columns")
+        if not n or not cols:
+            return None
+        return int(n), cols.strip("[]").split(",")[0].strip().strip("`")
+
     def switch(self, handle: dict) -> None:
         """Point the public view at a written version (one catalog operation)."""
         cols = ", ".join(f"`{c}`" for c in handle["columns"])
@@ -134,13 +161,14 @@ class Warehouse:
         not_null: Iterable[str] = (),
         fmt: str = "parquet",
         partition_by: Sequence[str] = (),
+        bucket_by: tuple[int, str] | None = None,
     ) -> DataFrame:
         """Replace `table` with `df`: write a version, check it, then switch to it.
 
         Raises LoadRejected, leaving the current version in place, when a column of
         `not_null` holds a NULL.
         """
-        written, handle = self.write_version(table, df, fmt, partition_by)
+        written, handle = self.write_version(table, df, fmt, partition_by, bucket_by)
         enforce_not_null(written, list(not_null), f"{self.database}.{table}")
         self.switch(handle)
         return written
@@ -159,13 +187,9 @@ class Warehouse:
         if version is None:
             raise LoadRejected(f"{self.database}.{table} does not exist")
         target = self.spark.table(self.name(version))
-        parts = self.partition_columns(table)
-        writer = conform_to(df, target.schema).write.mode("append").format(self._format(table))
-        if parts:
-            writer = writer.partitionBy(*parts)
-        writer.save(self.location(table))
-        if parts:
-            self.spark.sql(f"ALTER TABLE {self.name(version)} RECOVER PARTITIONS")
+        # insertInto keeps the table's partition and bucket layout; it matches by
+        # position, which conform_to has fixed by name.
+        conform_to(df, target.schema).write.insertInto(f"{self.database}.{version}")
         self.spark.sql(f"REFRESH TABLE {self.name(version)}")
         return self.table(table)
 
@@ -191,10 +215,18 @@ class Warehouse:
         if self.partition_columns(table) != keys:
             raise LoadRejected(f"{self.database}.{table} is not partitioned by {keys}")
         version = self.version_table(table)
-        _, folder = self._new_folder(f"{table}/_partitions")
+        vid, folder = self._new_folder(f"{table}/_partitions")
         target = self.spark.table(self.name(version))
         data_cols = [c for c in target.columns if c not in keys]
-        conform_to(df, target.schema).select(*data_cols).write.mode("errorifexists").format(fmt).save(folder)
+        rows = conform_to(df, target.schema).select(*data_cols).write.mode("errorifexists").format(fmt)
+        bucket = self.bucketing(table)
+        if bucket:
+            # The partition's files must carry the table's bucket layout.
+            rows.bucketBy(bucket[0], bucket[1]).sortBy(bucket[1]).option("path", folder).saveAsTable(
+                f"{self.database}.{table}__part_{vid}"
+            )
+        else:
+            rows.save(folder)
         spec = _spec(partition)
         self.spark.sql(
             f"ALTER TABLE {self.name(version)} ADD IF NOT EXISTS PARTITION ({spec}) LOCATION '{folder}'"
