@@ -112,6 +112,10 @@ class Warehouse:
         """
         vid, location = self._new_folder(table)
         version = f"{table}__{vid}"
+        if bucket_by:
+            # One task per bucket, so each partition folder gets one file per
+            # bucket instead of one per task and bucket.
+            df = df.repartition(bucket_by[0], bucket_by[1])
         writer = df.write.mode("errorifexists").format(fmt)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -218,15 +222,22 @@ class Warehouse:
         vid, folder = self._new_folder(f"{table}/_partitions")
         target = self.spark.table(self.name(version))
         data_cols = [c for c in target.columns if c not in keys]
-        rows = conform_to(df, target.schema).select(*data_cols).write.mode("errorifexists").format(fmt)
+        rows = conform_to(df, target.schema).select(*data_cols)
         bucket = self.bucketing(table)
         if bucket:
-            # The partition's files must carry the table's bucket layout.
-            rows.bucketBy(bucket[0], bucket[1]).sortBy(bucket[1]).option("path", folder).saveAsTable(
-                f"{self.database}.{table}__part_{vid}"
+            # The partition's files carry the table's bucket layout, one file per bucket.
+            buckets, column = bucket
+            (
+                rows.repartition(buckets, column)
+                .write.mode("errorifexists")
+                .format(fmt)
+                .bucketBy(buckets, column)
+                .sortBy(column)
+                .option("path", folder)
+                .saveAsTable(f"{self.database}.{table}__part_{vid}")
             )
         else:
-            rows.save(folder)
+            rows.write.mode("errorifexists").format(fmt).save(folder)
         spec = _spec(partition)
         self.spark.sql(
             f"ALTER TABLE {self.name(version)} ADD IF NOT EXISTS PARTITION ({spec}) LOCATION '{folder}'"
