@@ -76,3 +76,33 @@ def test_split_into_one_file_per_line_gives_the_same_table(spark, scratch):
     stream.run_arrivals_stream(spark, src, area, f"{scratch}/cp", max_files_per_trigger=1)
     assert sorted(stream.fact_table(area).collect()) == _batch_fact(spark, rows)
     assert stream.fact_table(area).where(F.col("immigration_id").isNull()).count() == 0
+
+
+from hypothesis import HealthCheck, given, settings  # noqa: E402
+from hypothesis import strategies as st  # noqa: E402
+
+from wayfarer.session import run_folder  # noqa: E402
+
+
+@settings(max_examples=4, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    picks=st.lists(st.integers(0, 5), min_size=1, max_size=12),
+    cuts=st.lists(st.integers(1, 11), max_size=4),
+)
+def test_any_split_of_the_stream_gives_the_batch_table(spark, picks, cuts):
+    # Made-up landed lines for this test: repeats, a broken line and late re-deliveries.
+    pool = [_line(1), _line(2, gender=None), _line(1, state="ny"), '{"id": 3', _line(4, month=5.0), "  "]
+    rows = [
+        (f"landing/immigration/2016/04/part-{i % 3}.json", i, pool[p], T0 + dt.timedelta(hours=i))
+        for i, p in enumerate(picks)
+    ]
+    bounds = sorted({c for c in cuts if c < len(rows)})
+    pieces = [rows[a:b] for a, b in zip([0] + bounds, bounds + [len(rows)])]
+    scratch = run_folder(spark, "tests")
+    for n, piece in enumerate(pieces):
+        _write(spark, f"{scratch}/landing", f"f{n:02d}", piece)
+    area = Warehouse(spark, f"{scratch}/tables", f"wayfarer_split_{abs(hash(scratch)) % 10**8}")
+    stream.run_arrivals_stream(spark, f"{scratch}/landing", area, f"{scratch}/cp", max_files_per_trigger=1)
+    assert sorted(stream.fact_table(area).collect()) == _batch_fact(spark, rows)
+    good = staging.good_lines(staging.stage_json_lines(spark.createDataFrame(rows, staging.LINE_SCHEMA)))
+    assert sorted(stream.visa_table(area).collect()) == sorted(star.build_visa_details(good).collect())
