@@ -61,6 +61,9 @@ def dictionaries(draw):
         if draw(st.booleans()):
             # A comment spanning lines, holding text that looks like entries.
             lines += ["/* notes", f"   1 = 'HIDDEN {b}'", "*/"]
+        if draw(st.booleans()):
+            # Comments do not nest: the inner '/*' is text, the first '*/' closes.
+            lines += ["/* outer /* inner */", f"value early{b}", "\t9 = 'SEEN' ;"]
         lines.append(f"value fmt{b}")
         seen = set()
         for _ in range(draw(st.integers(0, 5))):

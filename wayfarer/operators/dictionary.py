@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wayfarer import specs
-from wayfarer.operators.sequence import DEFAULT_CHUNK, prefix_last, prefix_sum, strip_all
+from wayfarer.operators.sequence import DEFAULT_CHUNK, prefix_last, strip_all
 from wayfarer.session import bounded_broadcast
 
 # Largest code list that is broadcast to every task; beyond it lookups shuffle.
@@ -33,18 +33,34 @@ FORMAT_STATE = "i94addrl"
 FORMAT_PURPOSE = "i94visa"
 
 
+def _opens_comment(text: Column) -> Column:
+    """Whether `text`, read from outside a comment, ends inside one.
+
+    Comments do not nest: the first '*/' after a '/*' closes it.
+    """
+    return F.regexp_replace(text, r"/\*.*?\*/", " ").contains("/*")
+
+
 def _visible_text(lines: DataFrame, chunk: int = DEFAULT_CHUNK) -> DataFrame:
-    """Each line with its comments removed, given whether it starts inside one."""
-    opens = F.size(F.split(F.col("line"), r"/\*", -1)) - 1
-    closes = F.size(F.split(F.col("line"), r"\*/", -1)) - 1
-    d = lines.withColumn("_net", (opens - closes).cast("long"))
-    d = prefix_sum(d, "line_no", "_net", "_depth", chunk)
-    text = F.col("line")
+    """Each line with its comments removed, given whether it starts inside one.
+
+    A line maps "inside a comment at its start" to "inside at its end".  The map
+    is either the identity (the line opens and closes nothing across its ends)
+    or a constant (the line decides the state at its end), so the state at a
+    line's start is the constant of the last deciding line before it: a running
+    "last value" scan.
+    """
+    line = F.col("line")
+    close_at = F.instr(line, "*/")
     after_close = F.expr("substr(line, instr(line, '*/') + 2)")
+    from_outside = _opens_comment(line)
+    from_inside = F.when(close_at == 0, F.lit(True)).otherwise(_opens_comment(after_close))
+    decides = F.when(from_outside == from_inside, from_outside)
+    d = lines.withColumn("_decides", decides)
+    d = prefix_last(d, "line_no", "_decides", "_inside", chunk)
+    inside = F.coalesce(F.col("_inside"), F.lit(False))
     # A line that starts inside a comment loses everything up to the first '*/'.
-    text = F.when(
-        F.col("_depth") > 0, F.when(F.instr(text, "*/") > 0, after_close).otherwise(F.lit(""))
-    ).otherwise(text)
+    text = F.when(inside, F.when(close_at > 0, after_close).otherwise(F.lit(""))).otherwise(line)
     text = F.regexp_replace(text, r"/\*.*?\*/", " ")
     text = F.regexp_replace(text, r"/\*.*$", " ")
     return d.select("line_no", text.alias("text"))
