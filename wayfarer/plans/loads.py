@@ -29,10 +29,27 @@ STAR_PARTITIONS = {"immigration": ("year", "month")}
 STAR_BUCKET_COLUMNS = {"immigration": "immigration_id", "visa_details": "visa_id"}
 
 
-def star_buckets(spark: SparkSession, table: str) -> tuple[int, str] | None:
-    """(buckets, column) for a star table: one bucket per shuffle partition."""
+# Arrival records per bucket: about a hundred megabytes of fact rows.
+ROWS_PER_BUCKET = 1_000_000
+
+
+def star_buckets(spark: SparkSession, table: str, records: int) -> tuple[int, str] | None:
+    """(buckets, column) for a star table fed by `records` arrival records.
+
+    About one bucket per million records, at most one per shuffle partition, so
+    small loads do not scatter into many tiny files; fact and visa always get the
+    same count, which is what lets their join skip the shuffle.
+    """
     column = STAR_BUCKET_COLUMNS.get(table)
-    return (int(spark.conf.get("spark.sql.shuffle.partitions")), column) if column else None
+    if not column:
+        return None
+    cap = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(1, min(cap, -(-records // ROWS_PER_BUCKET))), column
+
+
+def record_count(spark: SparkSession, root: str) -> int:
+    """Arrival records under `root`, from the Parquet footers."""
+    return tables.read_arrival_records(spark, root).count()
 
 LANDED_ARRIVAL_SCHEMA = (
     "id double, year double, month double, country_code double, city_code string, "
@@ -170,7 +187,7 @@ def build_immigration_fact(spark: SparkSession, root: str) -> DataFrame:
         fact,
         [specs.IMMIGRATION.key],
         partition_by=STAR_PARTITIONS["immigration"],
-        bucket_by=star_buckets(spark, "immigration"),
+        bucket_by=star_buckets(spark, "immigration", record_count(spark, root)),
     )
 
 
@@ -178,7 +195,10 @@ def build_visa_details(spark: SparkSession, root: str) -> DataFrame:
     """Build and publish the visa dimension from the raw records."""
     visa = star.build_visa_details(inputs.staged_arrivals(spark, root))
     return warehouse(spark, root).publish(
-        "visa_details", visa, [specs.VISA_DETAILS.key], bucket_by=star_buckets(spark, "visa_details")
+        "visa_details",
+        visa,
+        [specs.VISA_DETAILS.key],
+        bucket_by=star_buckets(spark, "visa_details", record_count(spark, root)),
     )
 
 
@@ -225,9 +245,10 @@ def refresh_warehouse(spark: SparkSession, root: str) -> DataFrame:
         "demographics": (star.build_demographics(staged["staging_demographics"]), specs.DEMOGRAPHICS.key),
     }
     handles, targets = [], []
+    records = record_count(spark, root)
     for name, (df, key) in built.items():
         written, handle = wh.write_version(
-            name, df, partition_by=STAR_PARTITIONS.get(name, ()), bucket_by=star_buckets(spark, name)
+            name, df, partition_by=STAR_PARTITIONS.get(name, ()), bucket_by=star_buckets(spark, name, records)
         )
         handles.append(handle)
         targets.append((name, written, key))
