@@ -340,3 +340,20 @@ def test_block_closed_and_opened_on_one_line(spark):
     got = {(r.format, r.code, r.label) for r in parse_code_labels(df, chunk=2).collect()}
     assert {("a", "1", "ONE"), ("b", "2", "TWO"), ("c", "3", "THREE")} <= got
     assert not any(code == "4" for _, code, _ in got)
+
+
+def test_recover_registers_versions_and_partition_swaps(spark, scratch):
+    database = "wayfarer_recover_test"
+    wh = Warehouse(spark, scratch, database)
+    rows = spark.createDataFrame([(1, 2016, 3), (2, 2016, 4)], "id bigint, year int, month int")
+    wh.publish("f", rows, partition_by=("year", "month"), bucket_by=(2, "id"))
+    wh.replace_partition("f", spark.createDataFrame([(7, 2016, 4)], "id bigint, year int, month int"),
+                         {"year": 2016, "month": 4})
+    wh.publish("g", spark.createDataFrame([("a",)], "v string"))
+    before = sorted(wh.table("f").collect()), sorted(wh.table("g").collect())
+    spark.sql(f"DROP DATABASE `{database}` CASCADE")  # as a new application's empty catalog
+    again = Warehouse(spark, scratch, database)
+    assert sorted(again.recover()) == ["f", "g"]
+    assert (sorted(again.table("f").collect()), sorted(again.table("g").collect())) == before
+    assert again.bucketing("f") == (2, "id")
+    assert again.recover() == []  # nothing left to register

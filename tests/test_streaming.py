@@ -106,3 +106,22 @@ def test_any_split_of_the_stream_gives_the_batch_table(spark, picks, cuts):
     assert sorted(stream.fact_table(area).collect()) == _batch_fact(spark, rows)
     good = staging.good_lines(staging.stage_json_lines(spark.createDataFrame(rows, staging.LINE_SCHEMA)))
     assert sorted(stream.visa_table(area).collect()) == sorted(star.build_visa_details(good).collect())
+
+
+def test_a_new_application_resumes_from_storage(spark, scratch):
+    # Made-up landed lines for this test.
+    key = "landing/immigration/2016/04/part-9.json"
+    first = [(key, i, _line(i), T0) for i in range(1, 4)]
+    later = [(key, 9, _line(9), T0 + dt.timedelta(days=1))]
+    src, folder, cp = f"{scratch}/landing", f"{scratch}/tables", f"{scratch}/cp"
+    database = "wayfarer_stream_restart_test"
+    _write(spark, src, "a", first)
+    assert stream.run_arrivals_stream(spark, src, Warehouse(spark, folder, database), cp) == 3
+    # A new application: its catalog knows none of the tables.
+    spark.sql(f"DROP DATABASE `{database}` CASCADE")
+    area = Warehouse(spark, folder, database)
+    assert sorted(area.recover()) == ["immigration", "quarantine", "visa_details"]
+    assert stream.run_arrivals_stream(spark, src, area, cp) == 0  # nothing reprocessed
+    _write(spark, src, "b", later)
+    assert stream.run_arrivals_stream(spark, src, area, cp) == 1
+    assert sorted(stream.fact_table(area).collect()) == _batch_fact(spark, first + later)

@@ -1,10 +1,10 @@
 """Streaming jobs over the landed arrival lines of an input folder.
 
 Each stream keeps its checkpoint and its tables together in one folder of the
-shared area, registered in a catalog database.  When the catalog already holds
-the stream's tables, a new run resumes from that folder's checkpoint and only
-processes files it has not seen; otherwise it starts a new folder and processes
-everything.
+shared area, fixed per input folder and stream.  A run first registers any
+tables its catalog lacks from the folder's manifest (a new application starts
+with an empty session catalog), then resumes from the checkpoint and processes
+only files it has not seen.
 """
 
 from __future__ import annotations
@@ -17,24 +17,19 @@ from pyspark.sql import functions as F
 
 from wayfarer.functions.dates import sas_date
 from wayfarer.plans.loads import STAGED_LINES_CTES
-from wayfarer.session import run_folder
+from wayfarer.session import shared_root
 from wayfarer.sources import tables
 from wayfarer.streaming import arrivals as arrival_stream
 from wayfarer.streaming import landing as landing_stream
 from wayfarer.warehouse import Warehouse
 
 
-def stream_area(spark: SparkSession, root: str, name: str, anchor: str) -> Warehouse:
+def stream_area(spark: SparkSession, root: str, name: str) -> Warehouse:
     """The folder and catalog database of stream `name` fed from `root`."""
     tag = hashlib.sha1(f"{root.rstrip('/')}|{name}".encode()).hexdigest()[:10]
-    database = f"wayfarer_{name}_{tag}"
-    probe = Warehouse(spark, "unused", database)
-    location = probe.location(anchor)
-    if location and f"/{anchor}/" in location:
-        folder = location.rsplit(f"/{anchor}/", 1)[0]
-    else:
-        folder = run_folder(spark, f"streams/{name}")
-    return Warehouse(spark, folder, database)
+    area = Warehouse(spark, f"{shared_root(spark)}/wayfarer/streams/{name}/{tag}", f"wayfarer_{name}_{tag}")
+    area.recover()
+    return area
 
 
 # One run at a time per stream folder: two queries may not share a checkpoint.
@@ -53,7 +48,7 @@ def source_of(root: str) -> str:
 
 def _arrivals(spark: SparkSession, root: str) -> Warehouse:
     with _lock(f"arrivals|{root}"):
-        area = stream_area(spark, root, "arrivals", arrival_stream.FACT_TABLE)
+        area = stream_area(spark, root, "arrivals")
         arrival_stream.run_arrivals_stream(spark, source_of(root), area, f"{area.root}/_checkpoint")
     return area
 
@@ -79,7 +74,7 @@ def stream_daily_port_counts(spark: SparkSession, root: str) -> DataFrame:
 def stream_landing_volume(spark: SparkSession, root: str) -> DataFrame:
     """Lines, bad lines and files per landing hour and monthly slice."""
     with _lock(f"landing_volume|{root}"):
-        area = stream_area(spark, root, "landing_volume", "landing_volume_by_file")
+        area = stream_area(spark, root, "landing_volume")
         landing_stream.run_landing_volume(spark, source_of(root), area, f"{area.root}/_checkpoint")
     return landing_stream.landing_volume(area)
 
@@ -87,7 +82,7 @@ def stream_landing_volume(spark: SparkSession, root: str) -> DataFrame:
 def stream_late_files(spark: SparkSession, root: str) -> DataFrame:
     """Landed files that arrived more than a week after their month ended."""
     with _lock(f"deliveries|{root}"):
-        area = stream_area(spark, root, "deliveries", "deliveries")
+        area = stream_area(spark, root, "deliveries")
         landing_stream.run_deliveries(spark, source_of(root), area, f"{area.root}/_checkpoint")
     return landing_stream.late_files(area)
 

@@ -93,14 +93,23 @@ def load_batch(area: Warehouse, lines: DataFrame) -> None:
         staged.unpersist()
 
 
+def rows_read(query) -> int:
+    """Input rows of a finished query's micro-batches (from its recent progress)."""
+    return sum(int(p["numInputRows"]) for p in query.recentProgress)
+
+
 def run_arrivals_stream(
     spark: SparkSession,
     source: str,
     area: Warehouse,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
-) -> None:
-    """Process every landed file not yet processed, then stop (availableNow)."""
+) -> int:
+    """Process every landed file not yet processed, then stop (availableNow).
+
+    Returns the number of lines read by this run; a run after a restart reads
+    only files the checkpoint has not seen.
+    """
     ensure_tables(area)
     query = (
         line_stream(spark, source, max_files_per_trigger)
@@ -110,6 +119,7 @@ def run_arrivals_stream(
         .start()
     )
     query.awaitTermination()
+    return rows_read(query)
 
 
 def fact_table(area: Warehouse) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfarer.operators import staging
-from wayfarer.streaming.arrivals import line_stream
+from wayfarer.streaming.arrivals import line_stream, rows_read
 from wayfarer.warehouse import Warehouse
 
 SLICE = r"landing/immigration/([0-9]{4}/[0-9]{2})/"
@@ -28,7 +28,7 @@ def slice_of(key: str = "object_key") -> Column:
     return F.nullif(F.regexp_extract(F.col(key), SLICE, 1), F.lit(""))
 
 
-def _run_complete(agg: DataFrame, area: Warehouse, table: str, checkpoint: str) -> None:
+def _run_complete(agg: DataFrame, area: Warehouse, table: str, checkpoint: str) -> int:
     query = (
         agg.writeStream.outputMode("complete")
         .foreachBatch(lambda df, _batch_id: area.publish(table, df))
@@ -37,10 +37,12 @@ def _run_complete(agg: DataFrame, area: Warehouse, table: str, checkpoint: str)
         .start()
     )
     query.awaitTermination()
+    return rows_read(query)
 
 
-def run_landing_volume(spark: SparkSession, source: str, area: Warehouse, checkpoint: str) -> None:
-    """Running lines and bad lines per (hour, slice, file) from the landing stream."""
+def run_landing_volume(spark: SparkSession, source: str, area: Warehouse, checkpoint: str) -> int:
+    """Running lines and bad lines per (hour, slice, file) from the landing stream;
+    returns the lines read by this run."""
     lines = line_stream(spark, source)
     staged = staging.stage_json_lines(lines)
     agg = staged.groupBy(
@@ -51,7 +53,7 @@ def run_landing_volume(spark: SparkSession, source: str, area: Warehouse, checkp
         F.count("*").alias("lines"),
         F.count_if(F.col("reason").isNotNull()).alias("bad_lines"),
     )
-    _run_complete(agg, area, "landing_volume_by_file", checkpoint)
+    return _run_complete(agg, area, "landing_volume_by_file", checkpoint)
 
 
 def landing_volume(area: Warehouse) -> DataFrame:
@@ -64,10 +66,11 @@ def landing_volume(area: Warehouse) -> DataFrame:
     )
 
 
-def run_deliveries(spark: SparkSession, source: str, area: Warehouse, checkpoint: str) -> None:
-    """Running line counts per delivery (object_key, landed_at) from the landing stream."""
+def run_deliveries(spark: SparkSession, source: str, area: Warehouse, checkpoint: str) -> int:
+    """Running line counts per delivery (object_key, landed_at) from the landing
+    stream; returns the lines read by this run."""
     agg = line_stream(spark, source).groupBy("object_key", "landed_at").agg(F.count("*").alias("lines"))
-    _run_complete(agg, area, "deliveries", checkpoint)
+    return _run_complete(agg, area, "deliveries", checkpoint)
 
 
 def late_files(area: Warehouse, days: int = 7) -> DataFrame:

@@ -13,6 +13,7 @@ operator.
 from __future__ import annotations
 
 import hashlib
+import json
 import time
 import uuid
 from collections.abc import Iterable, Sequence
@@ -27,6 +28,10 @@ from wayfarer.session import shared_root
 
 VERSION_PROPERTY = "wayfarer.version"
 
+# One manifest entry per view swap or partition swap, kept beside the tables so
+# a new application can register them again (see `Warehouse.recover`).
+MANIFEST_SCHEMA = "kind string, at string, table string, version string, entry string"
+
 
 def _ddl(schema: StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
@@ -136,7 +141,19 @@ class Warehouse:
         if partition_by:
             self.spark.sql(f"ALTER TABLE {self.name(version)} RECOVER PARTITIONS")
         written = self.spark.table(self.name(version)).select(*df.columns)
-        return written, {"table": table, "version": version, "columns": df.columns}
+        data_cols = [f for f in df.schema.fields if f.name not in partition_by]
+        ddl = _ddl(StructType(data_cols + [df.schema[p] for p in partition_by]))
+        handle = {
+            "table": table,
+            "version": version,
+            "columns": df.columns,
+            "ddl": ddl,
+            "fmt": fmt,
+            "location": location,
+            "partition_by": list(partition_by),
+            "bucket_by": list(bucket_by) if bucket_by else None,
+        }
+        return written, handle
 
     def bucketing(self, table: str) -> tuple[int, str] | None:
         """(buckets, column) of the current version, when it is bucketed."""
@@ -151,6 +168,10 @@ class Warehouse:
 
     def switch(self, handle: dict) -> None:
         """Point the public view at a written version (one catalog operation)."""
+        self._view(handle)
+        self._record("version", handle["table"], handle["version"], handle)
+
+    def _view(self, handle: dict) -> None:
         cols = ", ".join(f"`{c}`" for c in handle["columns"])
         self.spark.sql(
             f"CREATE OR REPLACE VIEW {self.name(handle['table'])} "
@@ -158,6 +179,63 @@ class Warehouse:
             f"AS SELECT {cols} FROM {self.name(handle['version'])}"
         )
 
+    # ------------------------------------------------------------ manifest
+    def _record(self, kind: str, table: str, version: str, entry: dict) -> None:
+        at = time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + f"{time.time() % 1:.6f}"[1:]
+        row = [(kind, at, table, version, json.dumps(entry))]
+        folder = f"{self.root}/_manifest/{uuid.uuid4().hex}"
+        self.spark.createDataFrame(row, MANIFEST_SCHEMA).coalesce(1).write.mode("errorifexists").json(folder)
+
+    def recover(self) -> list[str]:
+        """Register again, from the manifest in storage, every table this catalog lacks.
+
+        A new application with a session-local catalog sees the same current
+        versions, partition swaps and views as the application that wrote them.
+        Returns the tables registered.
+        """
+        try:
+            entries = self.spark.read.schema(MANIFEST_SCHEMA).json(f"{self.root}/_manifest/*")
+            rows = sorted(entries.collect(), key=lambda r: r["at"])  # one row per swap
+        except Exception as err:  # no manifest yet: nothing to recover
+            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+                return []
+            raise
+        current = {}
+        for r in rows:
+            if r["kind"] == "version":
+                current[r["table"]] = (json.loads(r["entry"]), [])
+            elif r["table"] in current and current[r["table"]][0]["version"] == r["version"]:
+                current[r["table"]][1].append(json.loads(r["entry"]))
+        done = []
+        for table, (handle, partitions) in current.items():
+            if self.exists(table):
+                continue
+            version = handle["version"]
+            if not self.spark.catalog.tableExists(f"{self.database}.{version}"):
+                parts = handle["partition_by"]
+                clause = f" PARTITIONED BY ({', '.join(parts)})" if parts else ""
+                if handle["bucket_by"]:
+                    n, col = handle["bucket_by"]
+                    clause += f" CLUSTERED BY ({col}) SORTED BY ({col}) INTO {n} BUCKETS"
+                self.spark.sql(
+                    f"CREATE TABLE {self.name(version)} ({handle['ddl']}) USING {handle['fmt']}"
+                    f"{clause} LOCATION '{handle['location']}'"
+                )
+                if parts:
+                    self.spark.sql(f"ALTER TABLE {self.name(version)} RECOVER PARTITIONS")
+                for p in partitions:
+                    self._partition_location(version, p["spec"], p["folder"])
+            self._view(handle)
+            done.append(table)
+        return done
+
+    def _partition_location(self, version: str, spec: str, folder: str) -> None:
+        self.spark.sql(
+            f"ALTER TABLE {self.name(version)} ADD IF NOT EXISTS PARTITION ({spec}) LOCATION '{folder}'"
+        )
+        self.spark.sql(f"ALTER TABLE {self.name(version)} PARTITION ({spec}) SET LOCATION '{folder}'")
+        self.spark.sql(f"REFRESH TABLE {self.name(version)}")
+
     def publish(
         self,
         table: str,
@@ -239,11 +317,8 @@ class Warehouse:
         else:
             rows.write.mode("errorifexists").format(fmt).save(folder)
         spec = _spec(partition)
-        self.spark.sql(
-            f"ALTER TABLE {self.name(version)} ADD IF NOT EXISTS PARTITION ({spec}) LOCATION '{folder}'"
-        )
-        self.spark.sql(f"ALTER TABLE {self.name(version)} PARTITION ({spec}) SET LOCATION '{folder}'")
-        self.spark.sql(f"REFRESH TABLE {self.name(version)}")
+        self._partition_location(version, spec, folder)
+        self._record("partition", table, version, {"spec": spec, "folder": folder})
         return self.table(table).where(cond)
 
 
