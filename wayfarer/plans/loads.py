@@ -85,24 +85,24 @@ def landed_demographics(raw: DataFrame, renames=specs.DEMOGRAPHICS_RENAMES) -> D
     return staging.project_demographics(raw, renames).dropDuplicates()
 
 
-def land_arrivals(spark: SparkSession, root: str) -> DataFrame:
+def land_arrivals(spark: SparkSession, root: str, area: Warehouse | None = None) -> DataFrame:
     """Land the arrival records as de-duplicated JSON lines under staging names."""
     records = spark.read.schema(specs.ARRIVAL_RECORD_SCHEMA).parquet(
         tables.table_path(root, "arrival_records")
     )
-    return landing(spark, root).publish("immigration", landed_arrivals(records), fmt="json")
+    return (area or landing(spark, root)).publish("immigration", landed_arrivals(records), fmt="json")
 
 
-def land_temperatures(spark: SparkSession, root: str) -> DataFrame:
+def land_temperatures(spark: SparkSession, root: str, area: Warehouse | None = None) -> DataFrame:
     """Land the temperature extract as de-duplicated JSON lines under staging names."""
     raw = tables.read_city_temperatures(spark, root)
-    return landing(spark, root).publish("temperature", landed_temperatures(raw), fmt="json")
+    return (area or landing(spark, root)).publish("temperature", landed_temperatures(raw), fmt="json")
 
 
-def land_demographics(spark: SparkSession, root: str) -> DataFrame:
+def land_demographics(spark: SparkSession, root: str, area: Warehouse | None = None) -> DataFrame:
     """Land the demographics extract as de-duplicated JSON lines under staging names."""
     raw = tables.read_city_demographics(spark, root)
-    return landing(spark, root).publish("demographics", landed_demographics(raw), fmt="json")
+    return (area or landing(spark, root)).publish("demographics", landed_demographics(raw), fmt="json")
 
 
 def land_temperatures_csv(spark: SparkSession, csv_path: str, area: Warehouse) -> DataFrame:
@@ -123,11 +123,13 @@ def land_demographics_csv(spark: SparkSession, csv_path: str, area: Warehouse, s
 
 def land_all(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """Land all three sources; returns each landed table read back."""
-    return {
-        "immigration": land_arrivals(spark, root),
-        "temperature": land_temperatures(spark, root),
-        "demographics": land_demographics(spark, root),
-    }
+    area = landing(spark, root)
+    with area.recording():
+        return {
+            "immigration": land_arrivals(spark, root, area),
+            "temperature": land_temperatures(spark, root, area),
+            "demographics": land_demographics(spark, root, area),
+        }
 
 
 # ------------------------------------------------------------------ staging
@@ -235,6 +237,11 @@ def refresh_warehouse(spark: SparkSession, root: str) -> DataFrame:
     Returns the null-key report.
     """
     wh = warehouse(spark, root)
+    with wh.recording():
+        return _refresh(spark, root, wh)
+
+
+def _refresh(spark: SparkSession, root: str, wh: Warehouse) -> DataFrame:
     landed = land_all(spark, root)
     staged = stage_landed(spark, wh, landed)
     fact, visa = star.fact_and_visa(staged["staging_immigration"])

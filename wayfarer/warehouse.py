@@ -16,7 +16,8 @@ import hashlib
 import json
 import time
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,6 +49,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.database = database
+        self._pending: list | None = None
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
 
     @classmethod
@@ -182,9 +184,30 @@ class Warehouse:
     # ------------------------------------------------------------ manifest
     def _record(self, kind: str, table: str, version: str, entry: dict) -> None:
         at = time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + f"{time.time() % 1:.6f}"[1:]
-        row = [(kind, at, table, version, json.dumps(entry))]
+        row = (kind, at, table, version, json.dumps(entry))
+        if self._pending is not None:
+            self._pending.append(row)
+        else:
+            self._write_manifest([row])
+
+    def _write_manifest(self, rows: list) -> None:
         folder = f"{self.root}/_manifest/{uuid.uuid4().hex}"
-        self.spark.createDataFrame(row, MANIFEST_SCHEMA).coalesce(1).write.mode("errorifexists").json(folder)
+        self.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.mode("errorifexists").json(folder)
+
+    @contextmanager
+    def recording(self) -> Iterator["Warehouse"]:
+        """Collect the manifest entries of the swaps inside the block and write them
+        in one small job when it ends, failed or not."""
+        outer = self._pending is not None
+        if not outer:
+            self._pending = []
+        try:
+            yield self
+        finally:
+            if not outer:
+                rows, self._pending = self._pending, None
+                if rows:
+                    self._write_manifest(rows)
 
     def recover(self) -> list[str]:
         """Register again, from the manifest in storage, every table this catalog lacks.
