@@ -52,6 +52,7 @@ CASES = [
     (records.late_arrival_reports, records.LATE_ARRIVAL_REPORTS_SQL),
     (records.null_profile_arrivals, records.NULL_PROFILE_ARRIVALS_SQL),
     (records.overstay_candidates, records.OVERSTAY_CANDIDATES_SQL),
+    (records.overstay_rate_by_visa, records.OVERSTAY_RATE_BY_VISA_SQL),
     (records.repeat_travellers, records.REPEAT_TRAVELLERS_SQL),
     (records.stay_length_profile, records.STAY_LENGTH_PROFILE_SQL),
     (loads.land_arrivals, loads.LAND_ARRIVALS_SQL),

@@ -348,3 +348,31 @@ def stay_length_profile(spark: SparkSession, root: str) -> DataFrame:
         F.max("stay").alias("max_days"),
         F.count_if(F.col("negative")).alias("negative_stays"),
     )
+
+
+OVERSTAY_RATE_BY_VISA_SQL = f"""{RECORDS},
+t AS (SELECT visatype, {expiry_day("dtaddto")} AS expiry_day, {sas_day("depdate")} AS departure_day
+      FROM records WHERE cicid IS NOT NULL AND visatype IS NOT NULL),
+d AS (SELECT visatype,
+             departure_day > expiry_day
+               OR (departure_day IS NULL AND expiry_day < DATE '2018-06-30') AS over
+      FROM t WHERE expiry_day IS NOT NULL)
+SELECT visatype AS visa_type, count(*) AS with_expiry, count(*) FILTER (WHERE over) AS overstays,
+       count(*) FILTER (WHERE over) / count(*) AS overstay_rate
+FROM d GROUP BY 1
+"""
+
+
+def overstay_rate_by_visa(
+    spark: SparkSession, root: str, as_of: dt.date = dt.date(2018, 6, 30)
+) -> DataFrame:
+    """Per visa type: records with a readable admitted-until date, how many of them
+    overstayed (left after it, or had not left by `as_of`), and the rate."""
+    r = distinct_records(spark, root).where(F.col("cicid").isNotNull() & F.col("visatype").isNotNull())
+    expiry, departure = expiry_date("dtaddto"), sas_date("depdate")
+    over = (departure > expiry) | (departure.isNull() & (expiry < F.lit(as_of)))
+    t = r.select(F.col("visatype").alias("visa_type"), over.alias("over"), expiry.alias("expiry"))
+    counts = t.where(F.col("expiry").isNotNull()).groupBy("visa_type").agg(
+        F.count("*").alias("with_expiry"), F.count_if("over").alias("overstays")
+    )
+    return counts.withColumn("overstay_rate", F.col("overstays") / F.col("with_expiry"))
