@@ -73,8 +73,11 @@ def load_batch(area: Warehouse, lines: DataFrame) -> None:
         bad = staged.where(F.col("reason").isNotNull()).select(
             "object_key", "line_no", "landed_at", "body", "reason"
         )
-        new_bad = null_safe_anti_join(bad, area.table(QUARANTINE_TABLE))
-        area.append(QUARANTINE_TABLE, new_bad)
+        # Compare with stored lines of the batch's files only, not all history.
+        stored_bad = area.table(QUARANTINE_TABLE).join(
+            bad.select("object_key").distinct(), "object_key", "left_semi"
+        )
+        area.append(QUARANTINE_TABLE, null_safe_anti_join(bad, stored_bad))
 
         good = staging.good_lines(staged.drop("body"))
         fact_rows = star.build_immigration(good)
