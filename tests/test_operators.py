@@ -357,3 +357,57 @@ def test_recover_registers_versions_and_partition_swaps(spark, scratch):
     assert (sorted(again.table("f").collect()), sorted(again.table("g").collect())) == before
     assert again.bucketing("f") == (2, "id")
     assert again.recover() == []  # nothing left to register
+
+
+def test_json_lines_round_trip_and_strict_read(spark, scratch):
+    import os
+
+    from wayfarer.sources.files import read_json_lines, write_json_lines
+
+    df = spark.createDataFrame([(1, None, "a"), (2, 2.5, None)], "id bigint, v double, s string")
+    write_json_lines(df, f"{scratch}/out")
+    folder = f"{scratch}/out".replace("file:", "")
+    text = "".join(open(os.path.join(folder, f)).read() for f in sorted(os.listdir(folder)) if f.endswith(".json"))
+    keys = {json.loads(line)["id"]: set(json.loads(line)) for line in text.splitlines()}
+    assert keys == {1: {"id", "s"}, 2: {"id", "v"}}  # NULL fields are left out
+    back = read_json_lines(spark, f"{scratch}/out", "id bigint, v double, s string")
+    assert sorted(back.collect()) == sorted(df.collect())
+    # A made-up broken line makes the strict read fail rather than yield NULLs.
+    bad = f"{folder}/bad"
+    os.makedirs(bad)
+    with open(f"{bad}/part.json", "w") as fh:
+        fh.write('{"id": 1}\n{"id": \n')
+    with pytest.raises(Exception):
+        read_json_lines(spark, bad, "id bigint").collect()
+
+
+def test_preview_distinct_and_links(spark):
+    df = spark.createDataFrame([(3, "c"), (1, "a"), (2, "b"), (1, "a")], "k int, v string")
+    assert [r.k for r in relational.preview(df, 2, ["k", "v"]).collect()] == [1, 1]
+    assert relational.preview(df, 3).count() == 3
+    assert sorted(r.k for r in relational.select_distinct(df, ["k"]).collect()) == [1, 2, 3]
+    parent = spark.createDataFrame([(1,), (2,)], "k int")
+    assert [r.k for r in quality.audit_links(df, parent, "k").collect()] == [3]
+
+
+def test_temperature_csv_lands_as_text(spark, scratch):
+    # A made-up temperature extract for this test, with a repeated row.
+    import os
+
+    from wayfarer.plans.loads import land_temperatures_csv
+
+    folder = scratch.replace("file:", "")
+    os.makedirs(folder, exist_ok=True)
+    rows = [
+        "dt,AverageTemperature,AverageTemperatureUncertainty,City,Country,Latitude,Longitude",
+        "2016-04-01,12.5,0.3,Town ,United States,40.1N,73.5W",
+        "2016-04-01,12.5,0.3,Town ,United States,40.1N,73.5W",
+        "2016-05-01,,0.4,Town ,United States,40.1N,73.5W",
+    ]
+    with open(f"{folder}/temps.csv", "w") as fh:
+        fh.write("\n".join(rows) + "\n")
+    area = Warehouse(spark, f"{scratch}/area", "wayfarer_temp_csv_test")
+    landed = land_temperatures_csv(spark, f"{folder}/temps.csv", area)
+    assert landed.columns == [n for n, _ in specs.TEMPERATURE_STAGING_TYPES]
+    got = sorted(landed.collect(), key=str)
+    assert len(got) == 2 and got[0].city == "Town " and got[1].ave_temp is None
