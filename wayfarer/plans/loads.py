@@ -18,6 +18,7 @@ from wayfarer.plans import inputs
 from wayfarer.plans.places import PLACES_CTES as _PLACES_CTES
 from wayfarer.plans.sql_pieces import FACT_CTES as _FACT_CTES
 from wayfarer.sources import files, tables
+from wayfarer.session import run_together
 from wayfarer.warehouse import Warehouse
 
 # The fact table is stored by file month, so a month can be rebuilt in place and
@@ -125,11 +126,13 @@ def land_all(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """Land all three sources; returns each landed table read back."""
     area = landing(spark, root)
     with area.recording():
-        return {
-            "immigration": land_arrivals(spark, root, area),
-            "temperature": land_temperatures(spark, root, area),
-            "demographics": land_demographics(spark, root, area),
-        }
+        return run_together(
+            {
+                "immigration": lambda: land_arrivals(spark, root, area),
+                "temperature": lambda: land_temperatures(spark, root, area),
+                "demographics": lambda: land_demographics(spark, root, area),
+            }
+        )
 
 
 # ------------------------------------------------------------------ staging
@@ -161,21 +164,23 @@ def stage_landed(spark: SparkSession, area: Warehouse, landed_versions: dict[str
     Raises LoadRejected, publishing nothing new, when landed arrivals hold a value
     their field cannot take.
     """
-    try:
-        arrivals = area.publish("staging_immigration", type_landed_arrivals(landed_versions["immigration"]))
-    except Exception as err:  # the write failed on a bad value
-        if "is not a whole" in str(err):
-            raise LoadRejected(str(err).splitlines()[0]) from err
-        raise
-    return {
-        "staging_immigration": arrivals,
-        "staging_temperature": area.publish(
+    tasks = {
+        "staging_immigration": lambda: area.publish(
+            "staging_immigration", type_landed_arrivals(landed_versions["immigration"])
+        ),
+        "staging_temperature": lambda: area.publish(
             "staging_temperature", staging.stage_temperatures(landed_versions["temperature"])
         ),
-        "staging_demographics": area.publish(
+        "staging_demographics": lambda: area.publish(
             "staging_demographics", staging.stage_demographics(landed_versions["demographics"])
         ),
     }
+    try:
+        return run_together(tasks)
+    except Exception as err:  # the arrivals write failed on a bad value
+        if "is not a whole" in str(err):
+            raise LoadRejected(str(err).splitlines()[0]) from err
+        raise
 
 
 # ------------------------------------------------------------- star tables
@@ -251,14 +256,22 @@ def _refresh(spark: SparkSession, root: str, wh: Warehouse) -> DataFrame:
         "temperature": (star.build_temperature(staged["staging_temperature"]), specs.TEMPERATURE.key),
         "demographics": (star.build_demographics(staged["staging_demographics"]), specs.DEMOGRAPHICS.key),
     }
-    handles, targets = [], []
     records = record_count(spark, root)
-    for name, (df, key) in built.items():
-        written, handle = wh.write_version(
-            name, df, partition_by=STAR_PARTITIONS.get(name, ()), bucket_by=star_buckets(spark, name, records)
-        )
-        handles.append(handle)
-        targets.append((name, written, key))
+    versions = run_together(
+        {
+            name: (
+                lambda name=name, df=df: wh.write_version(
+                    name,
+                    df,
+                    partition_by=STAR_PARTITIONS.get(name, ()),
+                    bucket_by=star_buckets(spark, name, records),
+                )
+            )
+            for name, (df, _) in built.items()
+        }
+    )
+    handles = [versions[name][1] for name in built]
+    targets = [(name, versions[name][0], key) for name, (_, key) in built.items()]
     # The report is four rows; it decides whether to publish.
     report_rows = quality.null_key_report(spark, targets).collect()
     if not all(r["passed"] for r in report_rows):

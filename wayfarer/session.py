@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -88,3 +90,15 @@ def bounded_broadcast(df: DataFrame, max_rows: int, upper_bound: int | None = No
         return F.broadcast(df)
     seen = df.limit(max_rows + 1).count()
     return F.broadcast(df) if seen <= max_rows else df
+
+
+def run_together(tasks: dict[str, Callable[[], object]], max_parallel: int = 4) -> dict[str, object]:
+    """Run independent Spark actions concurrently; return each result by name.
+
+    Spark schedules jobs from several threads of one session side by side, so
+    small independent writes share the cluster instead of queueing.  The first
+    failure is raised once all started tasks have ended.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, min(max_parallel, len(tasks)))) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        return {name: future.result() for name, future in futures.items()}
