@@ -288,13 +288,14 @@ def test_scalar_checks_and_reset(spark, scratch):
     wh = Warehouse(spark, scratch, "wayfarer_check_test")
     reset_tables(wh, {"a": "k bigint", "b": "k bigint"})
     assert wh.table("a").count() == 0
-    template = "SELECT count(*) FROM " + wh.database + ".{table} WHERE {column} IS NULL"
-    report = check_scalar(spark, template, [("a", "k"), ("b", "k")], 0)
+    template = "SELECT count(*) FROM IDENTIFIER(:table) WHERE IDENTIFIER(:column) IS NULL"
+    targets = [(f"{wh.database}.a", "k"), (f"{wh.database}.b", "k")]
+    report = check_scalar(spark, template, targets, 0)
     assert [r.passed for r in report.collect()] == [True, True]  # empty tables pass
     gate(report)
     wh.append("b", spark.createDataFrame([(None,)], "k bigint"))
     with pytest.raises(LoadRejected):
-        gate(check_scalar(spark, template, [("a", "k"), ("b", "k")], 0))
+        gate(check_scalar(spark, template, targets, 0))
 
 
 def test_csv_extracts_land_with_their_headers(spark, scratch):

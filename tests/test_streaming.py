@@ -125,3 +125,26 @@ def test_a_new_application_resumes_from_storage(spark, scratch):
     _write(spark, src, "b", later)
     assert stream.run_arrivals_stream(spark, src, area, cp) == 1
     assert sorted(stream.fact_table(area).collect()) == _batch_fact(spark, first + later)
+
+
+def test_stream_over_landed_json_files(spark, scratch):
+    import os
+
+    from wayfarer.sources.files import read_landed_lines
+
+    # Made-up landed JSON-lines files for this test, one line broken.
+    folder = scratch.replace("file:", "")
+    os.makedirs(f"{folder}/landing/2016/04")
+    with open(f"{folder}/landing/2016/04/part-1.json", "w") as fh:
+        fh.write("\n".join([_line(1), _line(1), '{"id": 5', _line(2, state=None)]) + "\n")
+    area = Warehouse(spark, f"{scratch}/tables", "wayfarer_file_stream_test")
+    src, cp = f"{scratch}/landing", f"{scratch}/cp"
+    assert stream.run_arrivals_stream(spark, src, area, cp, files=True) == 1  # one file
+    os.makedirs(f"{folder}/landing/2016/05")
+    with open(f"{folder}/landing/2016/05/part-1.json", "w") as fh:
+        fh.write(_line(3, month=5.0) + "\n")
+    assert stream.run_arrivals_stream(spark, src, area, cp, files=True) == 1
+    batch = staging.good_lines(staging.stage_json_lines(read_landed_lines(spark, src)))
+    assert sorted(stream.fact_table(area).collect()) == sorted(star.build_immigration(batch).collect())
+    assert area.table(stream.QUARANTINE_TABLE).count() == 1
+    assert area.table(stream.QUARANTINE_TABLE).first().line_no == 3

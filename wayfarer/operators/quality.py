@@ -76,14 +76,15 @@ def check_scalar(
 ) -> DataFrame:
     """Run a one-value SQL check per (table, column) target and compare it.
 
-    `template` holds `{table}` and `{column}`, for example
-    'SELECT count(*) FROM {table} WHERE {column} IS NULL'.  Returns
+    `template` names the target with parameter markers, for example
+    'SELECT count(*) FROM IDENTIFIER(:table) WHERE IDENTIFIER(:column) IS NULL',
+    so names are bound, never pasted into the SQL text.  Returns
     (table_name, column_name, actual, expected, passed); `gate` raises on a
     failure.
     """
     parts = []
     for table, column in targets:
-        result = spark.sql(template.format(table=table, column=column))
+        result = spark.sql(template, args={"table": table, "column": column})
         parts.append(
             result.select(
                 F.lit(table).alias("table_name"),

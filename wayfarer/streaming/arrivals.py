@@ -42,6 +42,28 @@ def line_stream(spark: SparkSession, path: str, max_files_per_trigger: int | Non
     return reader.parquet(path)
 
 
+def landed_file_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Landed JSON-lines files under `path` as a stream of (object_key, line_no, body,
+    landed_at) rows: each new file is read whole by one task and split into
+    numbered lines; landed_at is the file's modification time."""
+    reader = (
+        spark.readStream.format("text")
+        .option("wholetext", "true")
+        .option("recursiveFileLookup", "true")
+    )
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    files = reader.load(path).select(
+        F.col("_metadata.file_path").alias("object_key"),
+        F.col("_metadata.file_modification_time").alias("landed_at"),
+        F.regexp_replace("value", r"\r?\n$", "").alias("text"),
+    )
+    lines = files.select(
+        "object_key", "landed_at", F.posexplode(F.split("text", r"\r?\n")).alias("pos", "body")
+    )
+    return lines.select("object_key", (F.col("pos") + 1).cast("bigint").alias("line_no"), "body", "landed_at")
+
+
 def _ensure(area: Warehouse, table: str, schema: str, partition_by=()) -> None:
     if not area.exists(table):
         empty = area.spark.createDataFrame([], schema)
@@ -97,7 +119,7 @@ def load_batch(area: Warehouse, lines: DataFrame) -> None:
 
 
 def rows_read(query) -> int:
-    """Input rows of a finished query's micro-batches (from its recent progress)."""
+    """Source rows of a finished query's micro-batches (from its recent progress)."""
     return sum(int(p["numInputRows"]) for p in query.recentProgress)
 
 
@@ -107,15 +129,19 @@ def run_arrivals_stream(
     area: Warehouse,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
+    files: bool = False,
 ) -> int:
     """Process every landed file not yet processed, then stop (availableNow).
 
-    Returns the number of lines read by this run; a run after a restart reads
-    only files the checkpoint has not seen.
+    `source` holds Parquet files of landed lines, or with `files` the landed
+    JSON-lines files themselves.  Returns the number of source rows read by this
+    run (landed lines, or whole files for the file source); a run after a
+    restart reads only files the checkpoint has not seen.
     """
     ensure_tables(area)
+    stream = (landed_file_stream if files else line_stream)(spark, source, max_files_per_trigger)
     query = (
-        line_stream(spark, source, max_files_per_trigger)
+        stream
         .writeStream.foreachBatch(lambda df, _batch_id: load_batch(area, df))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
