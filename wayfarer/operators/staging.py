@@ -84,7 +84,12 @@ def _key_is(wanted: str):
 
 
 def _field_texts_any_case(body: Column, keys: Mapping[str, str]) -> tuple[dict, Column]:
-    """Raw text of each field's key ignoring case, and a flag for doubled keys."""
+    """Raw text of each field's key ignoring case, and a flag for doubled keys.
+
+    The entries are filtered per field rather than lower-cased into a new map:
+    two keys that differ only in case would make such a map fail the whole job,
+    where they should only mark their own line bad.
+    """
     entries = F.map_entries(F.from_json(body, "map<string,string>"))
     texts, doubled = {}, F.lit(False)
     for field, key in keys.items():
