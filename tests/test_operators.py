@@ -412,3 +412,23 @@ def test_temperature_csv_lands_as_text(spark, scratch):
     assert landed.columns == [n for n, _ in specs.TEMPERATURE_STAGING_TYPES]
     got = sorted(landed.collect(), key=str)
     assert len(got) == 2 and got[0].city == "Town " and got[1].ave_temp is None
+
+
+def test_stage_one_dated_slice_of_a_landing_folder(spark, scratch):
+    import os
+
+    from wayfarer.plans.loads import stage_landed_slice
+
+    # Made-up landed files for this test: April is clean, May holds a broken line.
+    folder = scratch.replace("file:", "")
+    for month, lines in [("04", ['{"id": 1, "city_code": "NYC"}', '{"id": 2}']), ("05", ['{"id": 3}', '{"id": '])]:
+        os.makedirs(f"{folder}/landing/immigration/2016/{month}")
+        with open(f"{folder}/landing/immigration/2016/{month}/part-1.json", "w") as fh:
+            fh.write("\n".join(lines) + "\n")
+    area = Warehouse(spark, f"{scratch}/area", "wayfarer_slice_test")
+    template = "landing/immigration/{year}/{month:02}/"
+    assert stage_landed_slice(spark, scratch, template, area, "lines", year=2016, month=4)
+    assert sorted(r.id for r in area.table("lines").collect()) == [1, 2]
+    assert not stage_landed_slice(spark, scratch, template, area, "lines", year=2016, month=5)
+    assert area.table("lines").count() == 2  # unchanged
+    assert area.table("lines_quarantine").first().reason == "malformed"

@@ -362,6 +362,26 @@ def stage_monthly_slice(
     return staging.good_lines(staging.stage_json_lines(lines))
 
 
+def stage_landed_slice(
+    spark: SparkSession,
+    landing_root: str,
+    template: str,
+    area: Warehouse,
+    table: str,
+    **context,
+) -> bool:
+    """Stage the landed JSON-lines files of one dated slice into staging `table`.
+
+    The template, filled from `context` (for example year and month), names the
+    slice's folder under `landing_root`, so only that folder is read.  The lines
+    are appended only when none is bad; otherwise they go to quarantine and the
+    table is left unchanged.  Returns whether the slice was appended.
+    """
+    path = f"{landing_root.rstrip('/')}/{files.render_prefix(template, **context)}"
+    staged = staging.stage_json_lines(files.read_landed_lines(spark, path))
+    return stage_lines_into(area, table, staged)
+
+
 def quarantine_bad_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every landed line that cannot be staged, with the reason, written for inspection."""
     bad = staging.bad_lines(feed_lines(spark, root))
