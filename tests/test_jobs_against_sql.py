@@ -28,6 +28,7 @@ CASES = [
     (codes.top_cities, codes.TOP_CITIES_SQL),
     (codes.travel_mode_mix, codes.TRAVEL_MODE_MIX_SQL),
     (codes.monthly_arrivals_by_country, codes.MONTHLY_ARRIVALS_BY_COUNTRY_SQL),
+    (codes.top_cities_per_country, codes.TOP_CITIES_PER_COUNTRY_SQL),
     (places.city_climate_normals, places.CITY_CLIMATE_NORMALS_SQL),
     (places.city_demographic_profile, places.CITY_DEMOGRAPHIC_PROFILE_SQL),
     (places.arrivals_with_climate, places.ARRIVALS_WITH_CLIMATE_SQL),

@@ -275,3 +275,31 @@ def monthly_arrivals_by_country(spark: SparkSession, root: str) -> DataFrame:
     )
     out = d.decode(counts, labels, [("country_code", d.FORMAT_COUNTRY, "country_label")], hint)
     return out.select("year", "month", "country_code", "country_label", "arrivals")
+
+
+TOP_CITIES_PER_COUNTRY_SQL = f"""{FACT_PORTS_CTES},
+c AS (SELECT f.country_code, p.city, p.state_code, count(*) AS arrivals
+      FROM fact f JOIN port_cities p ON p.city_code = f.city_code
+      WHERE p.city IS NOT NULL GROUP BY ALL),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY country_code
+                                        ORDER BY arrivals DESC, city, state_code) AS INTEGER) AS rank
+      FROM c)
+SELECT country_code, rank, city, state_code, arrivals FROM r WHERE rank <= 3
+"""
+
+
+def top_cities_per_country(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
+    """The k leading destination cities of travellers from each country of residence.
+
+    Arrivals are counted per (country, port code) first, so the port lookup and
+    the ranking run over counts; the window holds at most one row per city for
+    each country.
+    """
+    per_code = inputs.fact(spark, root).groupBy("country_code", "city_code").agg(F.count("*").alias("n"))
+    located = with_port_city(per_code, port_cities(spark, root)).where(F.col("port_city").isNotNull())
+    counts = located.groupBy(
+        "country_code", F.col("port_city").alias("city"), F.col("port_state_code").alias("state_code")
+    ).agg(F.sum("n").alias("arrivals"))
+    w = Window.partitionBy("country_code").orderBy(F.desc("arrivals"), F.asc("city"), F.asc("state_code"))
+    ranked = counts.withColumn("rank", F.row_number().over(w))
+    return ranked.where(F.col("rank") <= k).select("country_code", "rank", "city", "state_code", "arrivals")
