@@ -329,9 +329,11 @@ def test_landed_arrivals_with_a_bad_value_are_rejected(spark, scratch):
     demo = spark.createDataFrame([], ", ".join(f"{n} string" for n, _ in specs.DEMOGRAPHICS_STAGING_TYPES))
     out = stage_landed(spark, area, {"immigration": good, "temperature": temps, "demographics": demo})
     assert out["staging_immigration"].first().id == 7
+    before = area.version_table("staging_temperature")
     with pytest.raises(LoadRejected):
         stage_landed(spark, area, {"immigration": bad, "temperature": temps, "demographics": demo})
     assert area.table("staging_immigration").first().id == 7  # previous version kept
+    assert area.version_table("staging_temperature") == before  # nothing else switched
 
 
 def test_block_closed_and_opened_on_one_line(spark):

@@ -29,7 +29,6 @@ STAR_PARTITIONS = {"immigration": ("year", "month")}
 # published tables on it read matching buckets without a shuffle.
 STAR_BUCKET_COLUMNS = {"immigration": "immigration_id", "visa_details": "visa_id"}
 
-
 # Arrival records per bucket: about a hundred megabytes of fact rows.
 ROWS_PER_BUCKET = 1_000_000
 
@@ -52,13 +51,6 @@ def record_count(spark: SparkSession, root: str) -> int:
     """Arrival records under `root`, from the Parquet footers."""
     return tables.read_arrival_records(spark, root).count()
 
-LANDED_ARRIVAL_SCHEMA = (
-    "id double, year double, month double, country_code double, city_code string, "
-    "arrival_date double, travel_mode double, state string, age double, "
-    "travel_purpose double, gender string, flight_no string, admission_number double, "
-    "visa_type string, visa_expiration string"
-)
-
 
 def landing(spark: SparkSession, root: str) -> Warehouse:
     """The landing area fed from `root`."""
@@ -161,26 +153,25 @@ def type_landed_arrivals(landed: DataFrame) -> DataFrame:
 def stage_landed(spark: SparkSession, area: Warehouse, landed_versions: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """Typed staging tables from the landed JSON folders, published in `area`.
 
-    Raises LoadRejected, publishing nothing new, when landed arrivals hold a value
-    their field cannot take.
+    The three tables are written side by side and switched to only when all
+    three writes succeeded; LoadRejected, with nothing new published, when landed
+    arrivals hold a value their field cannot take.
     """
-    tasks = {
-        "staging_immigration": lambda: area.publish(
-            "staging_immigration", type_landed_arrivals(landed_versions["immigration"])
-        ),
-        "staging_temperature": lambda: area.publish(
-            "staging_temperature", staging.stage_temperatures(landed_versions["temperature"])
-        ),
-        "staging_demographics": lambda: area.publish(
-            "staging_demographics", staging.stage_demographics(landed_versions["demographics"])
-        ),
+    typed = {
+        "staging_immigration": type_landed_arrivals(landed_versions["immigration"]),
+        "staging_temperature": staging.stage_temperatures(landed_versions["temperature"]),
+        "staging_demographics": staging.stage_demographics(landed_versions["demographics"]),
     }
     try:
-        return run_together(tasks)
+        versions = run_together(
+            {name: (lambda name=name, df=df: area.write_version(name, df)) for name, df in typed.items()}
+        )
     except Exception as err:  # the arrivals write failed on a bad value
         if "is not a whole" in str(err):
             raise LoadRejected(str(err).splitlines()[0]) from err
         raise
+    area.publish_versions([handle for _, handle in versions.values()])
+    return {name: written for name, (written, _) in versions.items()}
 
 
 # ------------------------------------------------------------- star tables
