@@ -1,12 +1,17 @@
 """Properties checked on generated inputs against brute-force Python versions."""
 
+import datetime as dt
+import json
 import re
+from decimal import Decimal, InvalidOperation
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from wayfarer import specs
 from wayfarer.functions import surrogate_key
+from wayfarer.operators import staging
 from wayfarer.operators.dictionary import parse_code_labels
 from wayfarer.operators.sequence import prefix_last, prefix_sum
 
@@ -105,12 +110,6 @@ def test_dedupe_is_idempotent_and_keys_ignore_partitioning(spark, rows, parts):
 
 # ------------------------------------------------------------ JSON line staging
 
-import datetime as dt  # noqa: E402
-import json  # noqa: E402
-from decimal import Decimal, InvalidOperation  # noqa: E402
-
-from wayfarer import specs  # noqa: E402
-from wayfarer.operators import staging  # noqa: E402
 
 _KINDS = dict(specs.ARRIVAL_STAGING_TYPES)
 _LIMITS = {"int": 2**31 - 1, "bigint": 2**63 - 1}
