@@ -102,6 +102,7 @@ def _staged(spark, rows):
 
 
 def _arrival(id_, visa_type="B2", city="NYC", country=101):
+    """A made-up staged arrival for these tests."""
     return (id_, 2016, 4, country, city, 20545, 1, "NY", 30, 2, "F", "12", 55, visa_type, "D/S")
 
 
@@ -117,6 +118,7 @@ def test_fact_and_visa_from_the_same_records(spark):
 
 
 def test_temperature_keeps_null_readings(spark):
+    # Made-up landed readings for this test.
     landed = spark.createDataFrame(
         [("2016-04-01", None, "a", "b", "1N", "2W"), ("2016-04-01", "1.5", None, "b", "1N", "2W")],
         "date string, ave_temp string, city string, country string, latitude string, longitude string",
@@ -127,6 +129,7 @@ def test_temperature_keeps_null_readings(spark):
 
 
 def test_city_profile_counts_population_once(spark):
+    # A made-up city with five race rows for this test.
     races = [r for r, _ in specs.RACE_COLUMNS]
     rows = [("Town ", "Texas", "30.5", "490", "510", "1000", "200", "2.5", "TX", race, str(100 + i))
             for i, race in enumerate(races)]
