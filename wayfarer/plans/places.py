@@ -177,10 +177,12 @@ SELECT * FROM x WHERE NOT has_temperature OR NOT has_demographics
 
 
 def normals(spark: SparkSession, root: str) -> DataFrame:
+    """Climate normals from the temperature dimension."""
     return pl.climate_normals(inputs.temperature(spark, root))
 
 
 def profiles(spark: SparkSession, root: str) -> DataFrame:
+    """City profiles from the demographics dimension."""
     return pl.city_profiles(inputs.demographics(spark, root))
 
 
@@ -195,6 +197,7 @@ def demographics_rows(spark: SparkSession, root: str) -> int:
 
 
 def us_normals(spark: SparkSession, root: str, country: str = specs.US_COUNTRY) -> DataFrame:
+    """Normals of one country keyed (_city, _month) for joining, broadcast under a bound."""
     n = normals(spark, root).where(F.col("country") == country)
     return bounded_broadcast(
         n.select(F.col("city").alias("_city"), F.col("month").alias("_month"), "mean_temp", "n_sites"),
@@ -224,6 +227,7 @@ def arrivals_with_climate(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _profile_lookup(spark: SparkSession, root: str) -> DataFrame:
+    """Profiles keyed (_city, _state) for joining, broadcast under a bound."""
     p = profiles(spark, root)
     return bounded_broadcast(
         p.withColumnRenamed("city", "_city").withColumnRenamed("state_code", "_state"),
