@@ -47,6 +47,20 @@ def rows_of(records, places: int = 6) -> Counter:
     return Counter(tuple(norm(x, places) for x in r) for r in records)
 
 
+# Spark type -> the DuckDB type of the same values.
+DUCKDB_TYPES = {
+    "int": "INTEGER",
+    "bigint": "BIGINT",
+    "double": "DOUBLE",
+    "string": "VARCHAR",
+    "date": "DATE",
+    "boolean": "BOOLEAN",
+    "timestamp": "TIMESTAMP WITH TIME ZONE",
+    "decimal(18,6)": "DECIMAL(18,6)",
+    "array<string>": "VARCHAR[]",
+}
+
+
 def _sort_key(row):
     out = []
     for v in row:
@@ -76,6 +90,9 @@ def assert_same(df, sql: str, root: str, tol: float = 1e-6) -> int:
     expected_cols = [d[0] for d in res.description]
     expected = sorted((tuple(norm(x, 12) for x in r) for r in res.fetchall()), key=_sort_key)
     assert df.columns == expected_cols, (df.columns, expected_cols)
+    spark_types = [DUCKDB_TYPES.get(f.dataType.simpleString(), f.dataType.simpleString()) for f in df.schema.fields]
+    duck_types = [str(t) for t in con.sql(sql).types]
+    assert spark_types == duck_types, list(zip(df.columns, spark_types, duck_types))
     actual = sorted((tuple(norm(x, 12) for x in r) for r in df.collect()), key=_sort_key)
     assert len(actual) == len(expected), f"{len(actual)} rows vs {len(expected)} expected"
     bad = [

@@ -57,8 +57,8 @@ FROM c LEFT JOIN c AS p
 
 TOP_COUNTRIES_PER_PORT_SQL = f"""{FACT_CTES},
 c AS (SELECT city_code, country_code, count(*) AS arrivals FROM fact GROUP BY ALL),
-r AS (SELECT *, row_number() OVER (PARTITION BY city_code
-                                   ORDER BY arrivals DESC, country_code) AS rank FROM c)
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY city_code
+                                        ORDER BY arrivals DESC, country_code) AS INTEGER) AS rank FROM c)
 SELECT city_code, rank, country_code, arrivals FROM r WHERE rank <= 3
 """
 
@@ -165,8 +165,8 @@ def top_countries_per_port(spark: SparkSession, root: str, k: int = 3) -> DataFr
 ROLLING_PORT_ARRIVALS_SQL = f"""{FACT_CTES},
 d AS (SELECT city_code, arrival_date, count(*) AS arrivals FROM fact GROUP BY ALL)
 SELECT city_code, {sas_day("arrival_date")} AS arrival_day, arrivals,
-       sum(arrivals) OVER (PARTITION BY city_code ORDER BY arrival_date
-                           RANGE BETWEEN 6 PRECEDING AND CURRENT ROW) AS arrivals_7d
+       CAST(sum(arrivals) OVER (PARTITION BY city_code ORDER BY arrival_date
+                                RANGE BETWEEN 6 PRECEDING AND CURRENT ROW) AS BIGINT) AS arrivals_7d
 FROM d
 """
 

@@ -110,7 +110,7 @@ SELECT f.state, {_NORM} AS state_norm, count(*) AS arrivals FROM fact f GROUP BY
 TOP_STATES_SQL = f"""{FACT_PORTS_CTES},
 n AS (SELECT {_NORM} AS state FROM fact f),
 c AS (SELECT state, count(*) AS arrivals FROM n WHERE state IS NOT NULL GROUP BY state),
-r AS (SELECT row_number() OVER (ORDER BY arrivals DESC, state) AS rank, c.state,
+r AS (SELECT CAST(row_number() OVER (ORDER BY arrivals DESC, state) AS INTEGER) AS rank, c.state,
              l.label AS state_label, arrivals
       FROM c LEFT JOIN code_labels l ON l.format = 'i94addrl' AND l.code = c.state)
 SELECT * FROM r WHERE rank <= 10
@@ -120,7 +120,7 @@ TOP_CITIES_SQL = f"""{FACT_PORTS_CTES},
 c AS (SELECT p.city, p.state_code, count(*) AS arrivals
       FROM fact f JOIN port_cities p ON p.city_code = f.city_code
       WHERE p.city IS NOT NULL GROUP BY ALL),
-r AS (SELECT row_number() OVER (ORDER BY arrivals DESC, city, state_code) AS rank, * FROM c)
+r AS (SELECT CAST(row_number() OVER (ORDER BY arrivals DESC, city, state_code) AS INTEGER) AS rank, * FROM c)
 SELECT rank, city, state_code, arrivals FROM r WHERE rank <= 10
 """
 

@@ -42,8 +42,8 @@ j AS (
   SELECT visa_type, {expiry_day("visa_expiration")} AS e, {sas_day("arrival_date")} AS a
   FROM fact JOIN visa ON immigration_id = visa_id)
 SELECT visa_type, CAST(date_trunc('month', e) AS DATE) AS expiry_month,
-       count(*) AS arrivals, min(e - a) AS min_days, avg(e - a) AS avg_days,
-       max(e - a) AS max_days
+       count(*) AS arrivals, CAST(min(e - a) AS INTEGER) AS min_days, avg(e - a) AS avg_days,
+       CAST(max(e - a) AS INTEGER) AS max_days
 FROM j GROUP BY ALL
 """
 
