@@ -50,7 +50,7 @@ def mix(
     docs: DataFrame,
     properties: dict[str, Column],
     targets: dict[str, dict[str, float]] | None = None,
-    evenness: float = 0.7,
+    evenness: float = 0.9,
     id_col: str = "doc_id",
     text_col: str = "text",
     seed: int = 11,
