@@ -82,21 +82,23 @@ def score_lines(
     Returns per row: id, n_words, word_chars, n_symbols, n_dup_lines,
     n_repeat_words, base_failed (under 50 words, or over half of them in repeated
     three-word windows), lost (share of characters in failing lines),
-    clean_text (the lines that pass) and kept: false for a document that fails
-    the base rules or loses more than `max_lost` of its characters.
+    clean_text (the lines that pass), doc (the row's own columns) and kept: false
+    for a document that fails the base rules or loses more than `max_lost` of its
+    characters.
 
     A null text counts as empty; an empty text has no words and fails.  Repeated
     rows are judged one by one.  Every row is judged alone, so nothing shuffles.
     """
     body = F.coalesce(F.col(text_col), F.lit(""))
-    rows = docs.select(F.col(id_col).alias("id"), body.alias("body"))
-    rows = rows.select("id", "body", words_of(F.col("body")).alias("words"), F.split("body", "\n").alias("lines"))
+    rows = docs.select(F.struct("*").alias("doc"), F.col(id_col).alias("id"), body.alias("body"))
+    rows = rows.select("doc", "id", "body", words_of(F.col("body")).alias("words"), F.split("body", "\n").alias("lines"))
     rows = rows.withColumn("full_lines", F.filter("lines", lambda line: line.rlike(r"[^ \t-\r]")))
     for name, step in repeated_window_words("words"):
         rows = rows.withColumn(name, step)
     rows = rows.withColumn("good_lines", F.filter("full_lines", line_passes))
     chars = F.length(F.array_join("full_lines", ""))
     measured = rows.select(
+        "doc",
         "id",
         F.size("words").cast("long").alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
@@ -118,9 +120,20 @@ def score_lines(
         (~failed & (F.col("lost") <= max_lost)).alias("kept"),
         "lost",
         "clean_text",
+        "doc",
     )
 
 
+def clean_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The documents that stay, without their failing lines; all columns kept.
+
+    A document without a failing line keeps its text to the letter.
+    """
+    stay = score_lines(docs, id_col, text_col).filter("kept").select("doc", "lost", "clean_text")
+    cleaned = F.when(F.col("lost") > 0, F.col("clean_text")).otherwise(F.col("doc")[text_col]).alias(text_col)
+    return stay.select(*(cleaned if name == text_col else F.col("doc")[name].alias(name) for name in docs.columns))
+
+
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Every document's measures and whether it stays; the cleaned text is left out."""
-    return score_lines(read_table(spark, root, "documents", ["doc_id", "text"])).drop("clean_text")
+    return score_lines(read_table(spark, root, "documents", ["doc_id", "text"])).drop("clean_text", "doc")
