@@ -108,6 +108,9 @@ def score_lines(
         F.when(chars > 0, 1 - F.length(F.array_join("good_lines", "")) / chars).otherwise(0.0).alias("lost"),
         F.array_join("good_lines", "\n").alias("clean_text"),
     )
+    # Always true.  A filter on the result must not move below this step, where it
+    # would compute the arrays above anew for each of their items.
+    here = F.monotonically_increasing_id() >= 0
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return measured.select(
         F.col("id").alias(id_col),
@@ -117,7 +120,7 @@ def score_lines(
         "n_dup_lines",
         "n_repeat_words",
         failed.alias("base_failed"),
-        (~failed & (F.col("lost") <= max_lost)).alias("kept"),
+        (~failed & (F.col("lost") <= max_lost) & here).alias("kept"),
         "lost",
         "clean_text",
         "doc",

@@ -61,7 +61,7 @@ def train_dictionary(
     picked = docs.filter(F.col("id").isin(chosen)).limit(samples).select("text")
     rows = [bytes(row.ids) for row in picked.mapInArrow(serialised, "ids binary").collect()]
     try:
-        return zstandard.train_dictionary(size, rows).as_bytes()
+        return zstandard.train_dictionary(size, rows, k=512, d=8).as_bytes()
     except (zstandard.ZstdError, ValueError):
         return b""
 
