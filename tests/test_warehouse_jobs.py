@@ -2,6 +2,8 @@
 
 from pyspark.sql import functions as F
 
+from wayfarer import specs
+from wayfarer.operators import staging
 from wayfarer.plans import inputs, loads
 
 
@@ -53,3 +55,40 @@ def test_published_fact_and_visa_join_without_a_shuffle(spark, small_root):
         inputs.visa(spark, small_root), F.col("immigration_id") == F.col("visa_id")
     )
     assert joined.count() == expected.count()
+
+
+def _forget(spark, warehouse):
+    """Drop the catalog's entries but no file, as a new application starts."""
+    for table in spark.catalog.listTables(warehouse.database):
+        kind = "VIEW" if table.tableType == "VIEW" else "TABLE"
+        spark.sql(f"DROP {kind} {warehouse.name(table.name)}")
+
+
+def test_month_refresh_in_a_new_application_keeps_other_months(spark, small_root):
+    before = _rows(loads.build_immigration_fact(spark, small_root))
+    _forget(spark, loads.warehouse(spark, small_root))
+    loads.refresh_month_partition(spark, small_root)
+    table = loads.warehouse(spark, small_root).table("immigration")
+    assert _rows(table.select(*specs.IMMIGRATION.output_names)) == before
+
+
+def test_staging_appends_in_a_new_application(spark, scratch):
+    body = '{"id": 7, "year": 2016}'
+    lines = spark.createDataFrame([("f", 1, body, None)], staging.LINE_SCHEMA)
+    for runs in (1, 2):
+        area = loads.landing(spark, scratch)
+        assert loads.stage_lines_into(area, "lines", staging.stage_json_lines(lines, keep_body=True))
+        assert area.table("lines").count() == runs
+        _forget(spark, area)
+
+
+def test_bad_lines_are_told_apart(spark):
+    # Made-up lines: single quotes, a raw tab in a string, two objects, a tiny fraction.
+    malformed = ["{'id': 7}", '{"state": "a\tb"}', '{"id": 7}] [{"id": 8}', '{"id": 7} {"id": 8}', "[7]", '{"id": 7']
+    bad = ['{"id": 7.00000000004}', '{"id": 75e-1}', '{"id": "x"}']
+    good = ['{"id": 7}', ' {"id": 70e-1, "state": "it\'s"} ', '{"id": 5.0100000233E10}', '{"id": 7.0, "more": {"a": [1]}}']
+    rows = [("f", i, body, None) for i, body in enumerate([*malformed, *bad, *good])]
+    lines = spark.createDataFrame(rows, staging.LINE_SCHEMA)
+    for ignore_case in (False, True):
+        reasons = [r.reason for r in staging.stage_json_lines(lines, ignore_case=ignore_case).orderBy("line_no").collect()]
+        assert reasons == ["malformed"] * len(malformed) + ["bad_value"] * len(bad) + [None] * len(good)

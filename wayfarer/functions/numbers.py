@@ -11,14 +11,30 @@ _RANGES = {
 }
 
 
+_NUMBER = r"^\s*[+-]?(\d*)\.?(\d*)(?:[eE]([+-]?\d+))?\s*$"
+
+
+def _is_whole(text: Column) -> Column:
+    """Whether number text has no digits but zeros after its decimal point.
+
+    Settled on the digits and the exponent, as a decimal type would round long
+    fractions away.
+    """
+    fraction = F.regexp_extract(text, _NUMBER, 2)
+    digits = F.concat(F.regexp_extract(text, _NUMBER, 1), fraction)
+    used = F.rtrim(digits, F.lit("0"))
+    power = F.coalesce(F.regexp_extract(text, _NUMBER, 3).try_cast("int"), F.lit(0))
+    return (used == "") | (power - F.length(fraction) + F.length(digits) - F.length(used) >= 0)
+
+
 def whole_number(text: Column, kind: str) -> Column:
     """`text` as `kind` ('int' or 'bigint') when it holds a whole number in range.
 
     Accepts JSON number text and numeric strings ('7', '7.0', '5.5555555555E10');
-    gives NULL for fractions, words and out-of-range values.  Parsing goes through
-    a wide decimal, so no value passes through a lossy double.
+    gives NULL for fractions however small, words and out-of-range values.
+    Parsing goes through a wide decimal, so no value passes through a lossy double.
     """
     low, high = _RANGES[kind]
     d = text.try_cast("decimal(38,10)")
-    ok = (d == F.floor(d)) & (d >= F.lit(low)) & (d <= F.lit(high))
+    ok = _is_whole(text) & (d >= F.lit(low)) & (d <= F.lit(high))
     return F.when(ok, d.cast(kind))

@@ -179,7 +179,7 @@ def code_status(code: Column, label: Column, listed: Column) -> Column:
 # A port label: CITY, a separator of commas and/or blanks, a two-letter state,
 # and optionally blanks and a suffix starting with '(' or '#'.
 PORT_LABEL = r"^(.*?)[,\s]+([A-Z]{2})(?:\s*[(#].*)?$"
-REDIRECT = r"^Collapsed\s*(?:\(\s*([A-Za-z0-9.]+)\s*\)|into\s+([A-Za-z0-9.]+))"
+REDIRECT = r"^Collapsed\b.*?(?:\(\s*([A-Za-z0-9.]+)\s*\)|\binto\s+([A-Za-z0-9.]+))"
 
 
 def resolve_ports(code_labels: DataFrame, hint: Hint | None = None) -> DataFrame:

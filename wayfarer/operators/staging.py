@@ -99,6 +99,21 @@ def _field_texts_any_case(body: Column, keys: Mapping[str, str]) -> tuple[dict,
     return texts, doubled
 
 
+_STRICT_JSON = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "_corrupt"}
+
+
+def _one_object(body: Column) -> Column:
+    """Whether `body` is exactly one well-formed JSON object.
+
+    It must parse both as the value of a key and as the only item of an array, so
+    text that closes a bracket early and opens another fits at most one of them.
+    """
+    value = F.from_json(F.concat(F.lit('{"r":'), body, F.lit("}")), "r string, _corrupt string", _STRICT_JSON)
+    item = F.from_json(F.concat(F.lit('{"r":['), body, F.lit("]}")), "r array<string>, _corrupt string", _STRICT_JSON)
+    clean = value["_corrupt"].isNull() & item["_corrupt"].isNull() & (F.size(item["r"]) == 1)
+    return body.rlike(r"^\s*\{") & clean
+
+
 def stage_json_lines(
     lines: DataFrame,
     field_keys: Mapping[str, str] | None = None,
@@ -122,13 +137,7 @@ def stage_json_lines(
     keys = {f: (field_keys or {}).get(f, f) for f in specs.STAGING_FIELDS}
     body = F.col("body")
     empty = body.isNull() | body.rlike(r"^\s*$")
-    # One object: it must open with '{', close with '}', and be the only value
-    # when the line is wrapped in a JSON array.
-    one_object = (
-        body.rlike(r"^\s*\{")
-        & body.rlike(r"\}\s*$")
-        & (F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1)
-    )
+    one_object = _one_object(body)
     if ignore_case:
         if any(k.startswith("$") for k in keys.values()):
             raise ValueError("JSON paths are matched exactly; use top-level keys with ignore_case")

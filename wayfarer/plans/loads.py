@@ -314,7 +314,7 @@ def stage_lines_into(area: Warehouse, table: str, staged: DataFrame) -> bool:
     if bad.limit(1).count():
         area.publish(f"{table}_quarantine", bad)
         return False
-    good = staging.good_lines(staged)
+    good = staging.good_lines(staged).drop("body")
     if area.exists(table):
         area.append(table, good)
     else:
@@ -328,16 +328,16 @@ def stage_arrivals_json(spark: SparkSession, root: str) -> DataFrame:
     The lines are also offered to the staging table, which takes them only when no
     line is bad; otherwise the bad lines go to quarantine.
     """
-    staged = staging.stage_json_lines(feed_lines(spark, root))
+    staged = staging.stage_json_lines(feed_lines(spark, root), keep_body=True)
     stage_lines_into(landing(spark, root), "staging_lines", staged)
-    return staging.good_lines(staged)
+    return staging.good_lines(staged).drop("body")
 
 
 def stage_arrivals_json_ignore_case(spark: SparkSession, root: str) -> DataFrame:
     """Landed JSON lines staged with key names matched ignoring case (good lines only)."""
-    staged = staging.stage_json_lines(feed_lines(spark, root), ignore_case=True)
+    staged = staging.stage_json_lines(feed_lines(spark, root), ignore_case=True, keep_body=True)
     stage_lines_into(landing(spark, root), "staging_lines_any_case", staged)
-    return staging.good_lines(staged)
+    return staging.good_lines(staged).drop("body")
 
 
 def stage_monthly_slice(
@@ -369,7 +369,7 @@ def stage_landed_slice(
     table is left unchanged.  Returns whether the slice was appended.
     """
     path = f"{landing_root.rstrip('/')}/{files.render_prefix(template, **context)}"
-    staged = staging.stage_json_lines(files.read_landed_lines(spark, path))
+    staged = staging.stage_json_lines(files.read_landed_lines(spark, path), keep_body=True)
     return stage_lines_into(area, table, staged)
 
 

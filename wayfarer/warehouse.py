@@ -18,7 +18,9 @@ import time
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from datetime import datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -54,9 +56,15 @@ class Warehouse:
 
     @classmethod
     def for_input(cls, spark: SparkSession, source_root: str, kind: str = "warehouse") -> "Warehouse":
-        """The warehouse fed from one input folder, kept in the shared folder."""
+        """The warehouse fed from one input folder, kept in the shared folder.
+
+        Tables that an earlier application stored there are registered first, so a
+        load never takes a stored table for a missing one.
+        """
         tag = hashlib.sha1(source_root.rstrip("/").encode()).hexdigest()[:10]
-        return cls(spark, f"{shared_root(spark)}/wayfarer/{kind}/{tag}", f"wayfarer_{kind}_{tag}")
+        found = cls(spark, f"{shared_root(spark)}/wayfarer/{kind}/{tag}", f"wayfarer_{kind}_{tag}")
+        found.recover()
+        return found
 
     # ------------------------------------------------------------- catalog
     def name(self, table: str) -> str:
@@ -183,7 +191,7 @@ class Warehouse:
 
     # ------------------------------------------------------------ manifest
     def _record(self, kind: str, table: str, version: str, entry: dict) -> None:
-        at = time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + f"{time.time() % 1:.6f}"[1:]
+        at = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S.%f")
         row = (kind, at, table, version, json.dumps(entry))
         if self._pending is not None:
             self._pending.append(row)
@@ -210,30 +218,35 @@ class Warehouse:
                     self._write_manifest(rows)
 
     def recover(self) -> list[str]:
-        """Register again, from the manifest in storage, every table this catalog lacks.
+        """Register again, from the manifest in storage, every table this catalog lacks
+        or knows in an older version.
 
         A new application with a session-local catalog sees the same current
-        versions, partition swaps and views as the application that wrote them.
-        Returns the tables registered.
+        versions, partition swaps and views as the application that wrote them, and
+        a running one sees what another has published since.  Only entries of
+        current versions leave the executors.  Returns the tables registered.
         """
         try:
             entries = self.spark.read.schema(MANIFEST_SCHEMA).json(f"{self.root}/_manifest/*")
-            rows = sorted(entries.collect(), key=lambda r: r["at"])  # one row per swap
-        except Exception as err:  # no manifest yet: nothing to recover
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+        except AnalysisException as err:
+            if err.getCondition() == "PATH_NOT_FOUND":  # no manifest yet
                 return []
             raise
+        newest = entries.where("kind = 'version'").groupBy("table").agg(F.max_by("version", "at").alias("version"))
+        rows = entries.join(newest, ["table", "version"]).collect()
         current = {}
-        for r in rows:
+        for r in sorted(rows, key=lambda r: (r["kind"] != "version", r["at"])):
             if r["kind"] == "version":
                 current[r["table"]] = (json.loads(r["entry"]), [])
-            elif r["table"] in current and current[r["table"]][0]["version"] == r["version"]:
+            else:
                 current[r["table"]][1].append(json.loads(r["entry"]))
         done = []
         for table, (handle, partitions) in current.items():
-            if self.exists(table):
-                continue
             version = handle["version"]
+            known = self.version_table(table)
+            # Names hold the time of writing; a version not yet in the manifest is newer.
+            if known and known[: len(table) + 18] >= version[: len(table) + 18]:
+                continue
             if not self.spark.catalog.tableExists(f"{self.database}.{version}"):
                 parts = handle["partition_by"]
                 clause = f" PARTITIONED BY ({', '.join(parts)})" if parts else ""
