@@ -21,7 +21,7 @@ _START = "\x1f"  # stands before the first word of a text, which has no space be
 # Marks that end a word are tokens of their own when a letter stands before them.
 _MARKS = ".,!?;:#*$%&"
 # Characters of text that are split at once.
-_TEXT_AT_ONCE = 20_000_000
+_TEXT_AT_ONCE = 6_000_000
 
 
 class TextEncoder:
@@ -34,7 +34,7 @@ class TextEncoder:
     Memory is bounded by `max_words`, after which the memory starts anew.
     """
 
-    def __init__(self, path: str, max_words: int = 1_500_000):
+    def __init__(self, path: str, max_words: int = 1_200_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         self.tokenizer = Tokenizer.from_file(path)
         self.max_words = max_words
