@@ -184,7 +184,7 @@ def drop_repeats(docs: DataFrame, window: int = 50, id_col: str = "doc_id", text
 
     def extend(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch, "text"):
+            for part in text_slices(batch.filter(batch["places"].is_valid()), "text"):
                 words, bounds = word_hashes(part["text"], lower=False)
                 windows = window_hashes(words, window)
                 found = [(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))]
@@ -216,7 +216,8 @@ def drop_repeats(docs: DataFrame, window: int = 50, id_col: str = "doc_id", text
 
     known = rows.filter("id IS NOT NULL")
     hits = _gather(known.mapInArrow(probe, _PACKED), "<u4", lambda h, i, p: _anchored(h, p, block, 2)[0])
-    windows = known.join(hits, "id").mapInArrow(extend, _PACKED)
+    # Both joins below are left joins of the same rows, so that their texts are shuffled once.
+    windows = rows.join(hits, "id", "left").mapInArrow(extend, _PACKED)
     repeats = _gather(windows, "<u8", lambda h, i, p: _later(h, i))
     result = rows.join(repeats, "id", "left").mapInArrow(cut, "id long, n_words long, n_removed long, kept_text string")
     return result.withColumnRenamed("id", id_col)
