@@ -38,7 +38,6 @@ from wayfarer.sources.tables import read_table
 # A shingle is common when more than one in COMMON_SHARE documents hold it.
 COMMON_SHARE = 1000
 BLOCK_DOCS = 4000
-BITMAP_WORDS = 32  # of 64 bits
 LEAF_DOCS = 16
 
 
@@ -81,45 +80,47 @@ class _Group:
     def __init__(self, ids: np.ndarray, sets: list[np.ndarray], joined: np.ndarray, percent: int):
         self.ids, self.sets, self.percent = ids, sets, percent
         self.sizes = np.array([len(s) for s in sets], np.int64)
-        self.flat = np.concatenate(sets)
-        self.ends = np.concatenate([[0], np.cumsum(self.sizes)])
         self.roots = np.arange(len(ids))
         self.roots[joined] = np.flatnonzero(joined)[0] if joined.any() else 0
+        # Eight bits for each token of a large set, so that few tokens share one.
+        words = 1 << max(2, int(np.quantile(self.sizes, 0.9)) // 8).bit_length()
+        self.bits = np.zeros((len(ids), words), np.uint64)
+        for row, tokens in zip(self.bits, sets):
+            np.bitwise_or.at(row, (tokens >> np.uint64(6)) % np.uint64(words), np.uint64(1) << (tokens & np.uint64(63)))
+        self.surplus = self.sizes - np.bitwise_count(self.bits).sum(axis=1, dtype=np.int64)
 
     def connect(self, one: int, start: int, end: int) -> None:
-        """Compare one document with those from `start` to `end` and connect the linked."""
-        near = np.isin(self.flat[self.ends[start] : self.ends[end]], self.sets[one])
-        shared = np.add.reduceat(near, self.ends[start:end] - self.ends[start], dtype=np.int64)
-        enough = 100 * shared >= self.percent * (self.sizes[start:end] + self.sizes[one] - shared)
-        met = np.unique(np.append(self.roots[start:end][enough], self.roots[one]))
-        if len(met) > 1:
-            self.roots[np.isin(self.roots, met)] = met[0]
+        """Connect a document with the linked among those from `start` to `end`.
+
+        Only sets whose bitmaps allow a link are compared.
+        """
+        shared = np.bitwise_count(self.bits[start:end] & self.bits[one]).sum(axis=1, dtype=np.int64)
+        shared += np.minimum(self.surplus[start:end], self.surplus[one])
+        both = self.percent * (self.sizes[start:end] + self.sizes[one])
+        may = ((100 + self.percent) * shared >= both) & (self.roots[start:end] != self.roots[one])
+        for other in np.flatnonzero(may) + start:
+            if self.roots[other] == self.roots[one]:
+                continue
+            common = len(np.intersect1d(self.sets[one], self.sets[other], assume_unique=True))
+            if (100 + self.percent) * common >= both[other - start]:
+                self.roots[self.roots == self.roots[other]] = self.roots[one]
 
     def order(self, places: np.ndarray) -> None:
         inverse = np.empty(len(places), np.int64)
         inverse[places] = np.arange(len(places))
-        self.ids, self.sizes, self.roots = self.ids[places], self.sizes[places], inverse[self.roots[places]]
-        self.sets = [self.sets[i] for i in places]
-        self.flat = np.concatenate(self.sets)
-        self.ends = np.concatenate([[0], np.cumsum(self.sizes)])
-
-    def bitmaps(self) -> np.ndarray:
-        bits = np.zeros((len(self.ids), BITMAP_WORDS * 64), bool)
-        bits[np.repeat(np.arange(len(self.ids)), self.sizes), self.flat % np.uint64(BITMAP_WORDS * 64)] = True
-        return np.packbits(bits, axis=1).view(np.uint64)
+        self.roots = inverse[self.roots[places]]
+        self.ids, self.sizes, self.surplus = self.ids[places], self.sizes[places], self.surplus[places]
+        self.sets, self.bits = [self.sets[i] for i in places], self.bits[places]
 
     def link_all(self) -> None:
         # A few documents compared with all connect most of a group of copies.
-        for _ in range(8):
-            apart = np.flatnonzero(self.roots != self.roots[0]) if _ else np.array([0])
-            if not len(apart):
-                return
-            self.connect(int(apart[0]), 0, len(self.ids))
+        for one in range(min(4, len(self.ids))):
+            self.connect(one, 0, len(self.ids))
         if (self.roots == self.roots[0]).all():
             return
-        least = np.minimum.reduceat(self.flat, self.ends[:-1])
+        least = np.array([tokens[0] for tokens in self.sets])
         self.order(np.lexsort((least, self.sizes, self.roots)))
-        tree = SignatureTree(self.sizes, self.bitmaps(), self.roots)
+        tree = SignatureTree(self.sizes, self.bits, self.roots)
         pairs = [(tree, tree)]
         while pairs:
             left, right = pairs.pop()
@@ -134,8 +135,7 @@ class _Group:
                 pairs += [(left, child) for child in right.children]
             else:
                 for one in range(left.start, left.end):
-                    if (self.roots[right.start : right.end] != self.roots[one]).any():
-                        self.connect(one, right.start, right.end)
+                    self.connect(one, right.start, right.end)
 
     def smallest(self) -> np.ndarray:
         """For each document the smallest id it is connected with."""
@@ -166,6 +166,13 @@ def _common_shingles(docs: DataFrame, size: int, least: int) -> np.ndarray:
     return np.sort(rows["shingle"].to_numpy().view(np.uint64))
 
 
+def _is_in(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
+    """Which values are among `ordered`, a sorted array."""
+    if not len(ordered):
+        return np.zeros(len(values), bool)
+    return ordered[np.minimum(np.searchsorted(ordered, values), len(ordered) - 1)] == values
+
+
 def _prefixes(docs: DataFrame, size: int, percent: int, common: np.ndarray) -> DataFrame:
     """Each document's set size, a hash of its set, and its prefix: id, n, set_key, rare, common."""
 
@@ -173,10 +180,13 @@ def _prefixes(docs: DataFrame, size: int, percent: int, common: np.ndarray) -> D
         for batch in batches:
             for part in text_slices(batch, "text"):
                 keys, rare_parts, common_parts, counts = [], [], [], []
-                for found in shingle_sets(part["text"], size):
+                sets = shingle_sets(part["text"], size)
+                flat, start = np.concatenate(sets), 0
+                held = _is_in(flat, common)
+                for found in sets:
                     n = len(found)
                     take = n - -(-percent * n // 100) + 1 if n else 0
-                    often = np.isin(found, common) if len(common) else np.zeros(n, bool)
+                    often, start = held[start : start + n], start + n
                     rare = found[~often][:take]
                     counts.append(n)
                     keys.append(hashlib.blake2b(found.tobytes(), digest_size=16).digest() if n else None)
@@ -191,18 +201,18 @@ def _prefixes(docs: DataFrame, size: int, percent: int, common: np.ndarray) -> D
 
 
 def _groups(sets: DataFrame) -> DataFrame:
-    """Which leaders' groups each document belongs to: id, leader; groups of one are left out."""
-    rare = sets.select("id", F.explode("rare").alias("shingle"))
+    """Which leaders' groups each document belongs to: id, n, leader; groups of one are left out."""
+    rare = sets.select("id", "n", F.explode("rare").alias("shingle"))
     same = Window.partitionBy("shingle")
     gathered = (
-        rare.select("id", F.min("id").over(same).alias("leader"), F.max("id").over(same).alias("last"))
+        rare.select("id", "n", F.min("id").over(same).alias("leader"), F.max("id").over(same).alias("last"))
         .filter("leader < last")
-        .select("id", "leader")
+        .select("id", "n", "leader")
     )
-    common = sets.select("id", F.explode("common").alias("shingle"))
+    common = sets.select("id", "n", F.explode("common").alias("shingle"))
     # As many rows as there are common shingles, which are bounded.
     leaders = common.groupBy("shingle").agg(F.min("id").alias("leader"))
-    quoted = common.join(F.broadcast(leaders), "shingle").select("id", "leader")
+    quoted = common.join(F.broadcast(leaders), "shingle").select("id", "n", "leader")
     return gathered.union(quoted).distinct()
 
 
@@ -212,35 +222,18 @@ def _link_groups(docs: DataFrame, members: DataFrame, size: int, percent: int) -
     `members` has id, leader, block and joined (connected with the leader already).
     """
 
-    def load(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in text_slices(batch, "text"):
-                sets = [found.tobytes() for found in shingle_sets(part["text"], size)]
-                places = part["places"]
-                counts = np.diff(np.asarray(places.offsets))
-                which = np.repeat(np.arange(len(counts)), counts)
-                each = places.flatten()
-                for start in range(0, len(which), 2000):
-                    rows = which[start : start + 2000]
-                    here = each.slice(start, len(rows))
-                    columns = [here.field(0), here.field(1), part["id"].take(pa.array(rows)), here.field(2)]
-                    yield pa.RecordBatch.from_arrays(
-                        [*columns, pa.array([sets[i] for i in rows], pa.binary())],
-                        ["leader", "block", "id", "joined", "shingles"],
-                    )
-
     def link(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def result(key: tuple, rows: list[tuple]) -> pa.RecordBatch:
             ids = np.array([row[0] for row in rows], np.int64)
-            group = _Group(ids, [np.frombuffer(row[2], np.uint64) for row in rows], np.array([r[1] for r in rows]), percent)
+            group = _Group(ids, [row[2] for row in rows], np.array([row[1] for row in rows]), percent)
             group.link_all()
             columns = [np.full(len(rows), key[0]), np.full(len(rows), key[1]), group.ids, group.smallest()]
             return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["leader", "block", "id", "root"])
 
         key, rows, done, waiting = None, [], [], 0
-        for batch in batches:
-            columns = (batch[name].to_pylist() for name in ("leader", "block", "id", "joined", "shingles"))
-            for leader, block, doc_id, joined, shingles in zip(*columns):
+        for batch in (part for whole in batches for part in text_slices(whole, "text")):
+            columns = (batch[name].to_pylist() for name in ("leader", "block", "id", "joined"))
+            for leader, block, doc_id, joined, shingles in zip(*columns, shingle_sets(batch["text"], size)):
                 if (leader, block) != key:
                     if len(rows) > 1:
                         done.append(result(key, rows))
@@ -256,8 +249,8 @@ def _link_groups(docs: DataFrame, members: DataFrame, size: int, percent: int) -
             yield from pa.Table.from_batches(done).combine_chunks().to_batches()
 
     places = members.groupBy("id").agg(F.collect_set(F.struct("leader", "block", "joined")).alias("places"))
-    loaded = docs.join(places, "id").select("id", "text", "places")
-    rows = loaded.mapInArrow(load, "leader long, block long, id long, joined boolean, shingles binary")
+    # Texts travel, not their sets, which are several times larger.
+    rows = docs.join(places, "id").select("id", "text", F.inline("places"))
     placed = rows.repartition("leader", "block").sortWithinPartitions("leader", "block", "id")
     return placed.mapInArrow(link, "leader long, block long, id long, root long")
 
@@ -279,7 +272,7 @@ def near_copies(
     classes = (
         sets.filter("n > 0")
         .groupBy("set_key")
-        .agg(F.min("id").alias("id"), F.first("rare").alias("rare"), F.first("common").alias("common"))
+        .agg(F.min("id").alias("id"), F.first("n").alias("n"), F.first("rare").alias("rare"), F.first("common").alias("common"))
     )
     groups = _groups(classes).checkpoint()
     sizes = groups.groupBy("leader").agg(F.count("*").alias("docs")).filter(F.col("docs") > BLOCK_DOCS)
@@ -288,6 +281,13 @@ def near_copies(
     blocks = F.coalesce("blocks", F.lit(1))
     own_block = F.pmod(F.xxhash64("id"), blocks).cast("long").alias("block")
     placed = groups.join(large, "leader", "left")
+    # In a small group, only a document with another of similar size can have a link.
+    by_size = Window.partitionBy("leader").orderBy("n", "id")
+    similar = (100 * F.lag("n").over(by_size) >= percent * F.col("n")) | (
+        100 * F.col("n") >= percent * F.lead("n").over(by_size)
+    )
+    small = placed.filter("blocks IS NULL").withColumn("similar", similar).filter("similar").drop("similar")
+    placed = small.union(placed.filter("blocks IS NOT NULL"))
     fresh = F.lit(False).alias("joined")
     members = placed.filter(F.col("id") != F.col("leader")).select("id", "leader", own_block, fresh).union(
         placed.withColumn("blocks", blocks).filter("id = leader").select("id", "leader", every_block, fresh)
