@@ -27,8 +27,10 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from wayfarer.llm.components import connected
 from wayfarer.llm.shingles import shingle_sets, text_slices
@@ -222,6 +224,18 @@ def _link_groups(docs: DataFrame, members: DataFrame, size: int, percent: int) -
     `members` has id, leader, block and joined (connected with the leader already).
     """
 
+    def shrink(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Compressed texts travel, not their sets, which are several times larger.
+        press = zstandard.ZstdCompressor(level=3).compress
+        for batch in batches:
+            packed = pa.array([press(text.encode()) for text in batch["text"].to_pylist()], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch["id"], batch["places"], packed], ["id", "places", "packed"])
+
+    def unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
+        for part in (part for batch in batches for part in text_slices(batch, "packed")):
+            texts = [zstandard.decompress(packed).decode() for packed in part["packed"].to_pylist()]
+            yield part, shingle_sets(pa.array(texts, pa.large_string()), size)
+
     def link(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def result(key: tuple, rows: list[tuple]) -> pa.RecordBatch:
             ids = np.array([row[0] for row in rows], np.int64)
@@ -231,9 +245,9 @@ def _link_groups(docs: DataFrame, members: DataFrame, size: int, percent: int) -
             return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["leader", "block", "id", "root"])
 
         key, rows, done, waiting = None, [], [], 0
-        for batch in (part for whole in batches for part in text_slices(whole, "text")):
+        for batch, sets in unpacked(batches):
             columns = (batch[name].to_pylist() for name in ("leader", "block", "id", "joined"))
-            for leader, block, doc_id, joined, shingles in zip(*columns, shingle_sets(batch["text"], size)):
+            for leader, block, doc_id, joined, shingles in zip(*columns, sets):
                 if (leader, block) != key:
                     if len(rows) > 1:
                         done.append(result(key, rows))
@@ -249,8 +263,9 @@ def _link_groups(docs: DataFrame, members: DataFrame, size: int, percent: int) -
             yield from pa.Table.from_batches(done).combine_chunks().to_batches()
 
     places = members.groupBy("id").agg(F.collect_set(F.struct("leader", "block", "joined")).alias("places"))
-    # Texts travel, not their sets, which are several times larger.
-    rows = docs.join(places, "id").select("id", "text", F.inline("places"))
+    loaded = docs.join(places, "id").select("id", "text", "places")
+    packed = loaded.mapInArrow(shrink, StructType([*loaded.drop("text").schema, StructField("packed", BinaryType())]))
+    rows = packed.select("id", "packed", F.inline("places"))
     placed = rows.repartition("leader", "block").sortWithinPartitions("leader", "block", "id")
     return placed.mapInArrow(link, "leader long, block long, id long, root long")
 
