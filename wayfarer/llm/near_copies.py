@@ -9,11 +9,14 @@ every link between different texts without comparing all pairs:
 2. Documents that share a prefix shingle gather around the smallest id among
    them, their leader.  Copies share most of their leaders, so a document joins
    few groups.
-3. Within a group, signature trees find the links.  A node holds the combined
-   token bitmap and the range of set sizes of its documents; two trees are
-   walked together, and a pair of nodes is left as soon as the largest possible
-   overlap is too small, or all their documents are connected already.
-4. Groups above a fixed size are worked in blocks, each with the leader.  Documents
+3. Within a group, signature trees find which documents may be linked.  A node
+   holds the combined token bitmap and the range of set sizes of its documents;
+   two trees are walked together, and a pair of nodes is left as soon as the
+   largest possible overlap is too small, or all their documents are connected
+   already.  Only bitmaps of a few bits a shingle travel for this.
+4. Documents that may be linked gather again, now with their texts, and the same
+   walk compares their sets.
+5. Groups above a fixed size are worked in blocks, each with the leader.  Documents
    that do not connect to the leader there are compared with all other blocks.
 
 Only links that connect something new are written, one per document and group at
@@ -30,7 +33,6 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StructField, StructType
 
 from wayfarer.llm.components import connected
 from wayfarer.llm.shingles import shingle_sets, text_slices
@@ -76,21 +78,48 @@ class SignatureTree:
         return (100 + percent) * shared >= percent * (self.low + other.low)
 
 
+def _bitmap(tokens: np.ndarray, words: int) -> np.ndarray:
+    """The tokens' bits among `words` 64-bit words, a power of two; its halves combined are that of half the words."""
+    held = np.zeros(64 * words, bool)
+    held[(tokens % np.uint64(64 * words)).astype(np.int64)] = True
+    return np.packbits(held).view(np.uint64)
+
+
+def _bitmap_words(n: int) -> int:
+    """64-bit words for a set of n tokens: two to four bits for each."""
+    return 1 << (max(0, n - 1) // 32).bit_length()
+
+
 class _Group:
-    """The documents of one group and which of them are connected so far."""
+    """The documents of one group and which of them are connected so far.
+
+    Without sets, documents are connected where their bitmaps allow a link.
+    """
 
-    def __init__(self, ids: np.ndarray, sets: list[np.ndarray], joined: np.ndarray, percent: int):
-        self.ids, self.sets, self.percent = ids, sets, percent
-        self.sizes = np.array([len(s) for s in sets], np.int64)
+    def __init__(
+        self,
+        ids: np.ndarray,
+        sizes: np.ndarray,
+        least: np.ndarray,
+        bits: np.ndarray,
+        percent: int,
+        sets: list[np.ndarray] | None = None,
+    ):
+        self.ids, self.sizes, self.least, self.bits = ids, sizes, least, bits
+        self.percent, self.sets = percent, sets
         self.roots = np.arange(len(ids))
-        self.roots[joined] = np.flatnonzero(joined)[0] if joined.any() else 0
-        # Eight bits for each token of a large set, so that few tokens share one.
-        words = 1 << max(2, int(np.quantile(self.sizes, 0.9)) // 8).bit_length()
-        self.bits = np.zeros((len(ids), words), np.uint64)
-        for row, tokens in zip(self.bits, sets):
-            np.bitwise_or.at(row, (tokens >> np.uint64(6)) % np.uint64(words), np.uint64(1) << (tokens & np.uint64(63)))
         self.surplus = self.sizes - np.bitwise_count(self.bits).sum(axis=1, dtype=np.int64)
 
+    @classmethod
+    def of_sets(cls, ids: np.ndarray, sets: list[np.ndarray], joined: np.ndarray, percent: int) -> _Group:
+        sizes = np.array([len(tokens) for tokens in sets], np.int64)
+        # Eight bits for each token of a large set, so that few tokens share one.
+        words = 1 << max(2, int(np.quantile(sizes, 0.9)) // 8).bit_length()
+        bits = np.stack([_bitmap(tokens, words) for tokens in sets])
+        group = cls(ids, sizes, np.array([tokens[0] for tokens in sets]), bits, percent, sets)
+        group.roots[joined] = np.flatnonzero(joined)[0] if joined.any() else 0
+        return group
+
     def connect(self, one: int, start: int, end: int) -> None:
         """Connect a document with the linked among those from `start` to `end`.
 
@@ -100,6 +129,11 @@ class _Group:
         shared += np.minimum(self.surplus[start:end], self.surplus[one])
         both = self.percent * (self.sizes[start:end] + self.sizes[one])
         may = ((100 + self.percent) * shared >= both) & (self.roots[start:end] != self.roots[one])
+        if self.sets is None:
+            smaller, larger = np.minimum(self.sizes[start:end], self.sizes[one]), np.maximum(self.sizes[start:end], self.sizes[one])
+            may &= 100 * smaller >= self.percent * larger
+            self.roots[np.isin(self.roots, self.roots[start:end][may])] = self.roots[one]
+            return
         for other in np.flatnonzero(may) + start:
             if self.roots[other] == self.roots[one]:
                 continue
@@ -112,7 +146,8 @@ class _Group:
         inverse[places] = np.arange(len(places))
         self.roots = inverse[self.roots[places]]
         self.ids, self.sizes, self.surplus = self.ids[places], self.sizes[places], self.surplus[places]
-        self.sets, self.bits = [self.sets[i] for i in places], self.bits[places]
+        self.least, self.bits = self.least[places], self.bits[places]
+        self.sets = self.sets and [self.sets[i] for i in places]
 
     def link_all(self) -> None:
         # A few documents compared with all connect most of a group of copies.
@@ -120,8 +155,7 @@ class _Group:
             self.connect(one, 0, len(self.ids))
         if (self.roots == self.roots[0]).all():
             return
-        least = np.array([tokens[0] for tokens in self.sets])
-        self.order(np.lexsort((least, self.sizes, self.roots)))
+        self.order(np.lexsort((self.least, self.sizes, self.roots)))
         tree = SignatureTree(self.sizes, self.bits, self.roots)
         pairs = [(tree, tree)]
         while pairs:
@@ -176,12 +210,12 @@ def _is_in(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
 
 
 def _prefixes(docs: DataFrame, size: int, percent: int, common: np.ndarray) -> DataFrame:
-    """Each document's set size, a hash of its set, and its prefix: id, n, set_key, rare, common."""
+    """Each document's set size, a hash of its set, its prefix, least shingle and bitmap."""
 
     def prefixes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch, "text"):
-                keys, rare_parts, common_parts, counts = [], [], [], []
+                keys, rare_parts, common_parts, counts, least, bits = [], [], [], [], [], []
                 sets = shingle_sets(part["text"], size)
                 flat, start = np.concatenate(sets), 0
                 held = _is_in(flat, common)
@@ -194,30 +228,86 @@ def _prefixes(docs: DataFrame, size: int, percent: int, common: np.ndarray) -> D
                     keys.append(hashlib.blake2b(found.tobytes(), digest_size=16).digest() if n else None)
                     rare_parts.append(rare.view(np.int64))
                     common_parts.append(found[often][: take - len(rare)].view(np.int64))
+                    least.append(found[0].view(np.int64) if n else None)
+                    bits.append(_bitmap(found, _bitmap_words(n)).tobytes())
                 many = pa.list_(pa.int64())
                 columns = [part["id"], pa.array(counts, pa.int64()), pa.array(keys, pa.binary())]
                 columns += [pa.array(rare_parts, many), pa.array(common_parts, many)]
-                yield pa.RecordBatch.from_arrays(columns, ["id", "n", "set_key", "rare", "common"])
+                columns += [pa.array(least, pa.int64()), pa.array(bits, pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, ["id", "n", "set_key", "rare", "common", "least", "bits"])
 
-    return docs.mapInArrow(prefixes, "id long, n long, set_key binary, rare array<long>, common array<long>")
+    schema = "id long, n long, set_key binary, rare array<long>, common array<long>, least long, bits binary"
+    return docs.mapInArrow(prefixes, schema)
 
 
 def _groups(sets: DataFrame) -> DataFrame:
-    """Which leaders' groups each document belongs to: id, n, leader; groups of one are left out."""
-    rare = sets.select("id", "n", F.explode("rare").alias("shingle"))
+    """Which leaders' groups each document belongs to: id, leader; groups of one are left out."""
+    rare = sets.select("id", F.explode("rare").alias("shingle"))
     same = Window.partitionBy("shingle")
     gathered = (
-        rare.select("id", "n", F.min("id").over(same).alias("leader"), F.max("id").over(same).alias("last"))
+        rare.select("id", F.min("id").over(same).alias("leader"), F.max("id").over(same).alias("last"))
         .filter("leader < last")
-        .select("id", "n", "leader")
+        .select("id", "leader")
     )
-    common = sets.select("id", "n", F.explode("common").alias("shingle"))
+    common = sets.select("id", F.explode("common").alias("shingle"))
     # As many rows as there are common shingles, which are bounded.
     leaders = common.groupBy("shingle").agg(F.min("id").alias("leader"))
-    quoted = common.join(F.broadcast(leaders), "shingle").select("id", "n", "leader")
+    quoted = common.join(F.broadcast(leaders), "shingle").select("id", "leader")
     return gathered.union(quoted).distinct()
 
 
+def _by_width(sizes: np.ndarray, bitmaps: list[bytes], percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Documents whose bitmaps can be compared at one width: their places, and the bitmaps.
+
+    Linked sets have bitmaps of one width or of two next to each other; the wider is
+    then folded.
+    """
+    widths = np.array([len(bits) // 8 for bits in bitmaps])
+    for width in np.unique(widths):
+        largest = sizes[widths == width].max()
+        places = np.flatnonzero((widths == width) | ((widths == 2 * width) & (percent * sizes <= 100 * largest)))
+        if len(places) > 1:
+            rows = (np.frombuffer(bitmaps[place], np.uint64).reshape(-1, width) for place in places)
+            yield places, np.stack([np.bitwise_or.reduce(row, axis=0) for row in rows])
+
+
+def _may_link(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Split groups into the documents that bitmaps allow to be connected: id, leader."""
+
+    def split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def settle(rows: list[tuple]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+            ids, sizes, least = (np.array(column, np.int64) for column in list(zip(*rows))[:3])
+            for places, bits in _by_width(sizes, [row[3] for row in rows], percent):
+                group = _Group(ids[places], sizes[places], least[places], bits, percent)
+                group.link_all()
+                _, which, counts = np.unique(group.roots, return_inverse=True, return_counts=True)
+                several = counts[which] > 1
+                yield group.ids[several], group.smallest()[several]
+
+        def batch_of(found: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], ["id", "leader"])
+
+        leader, rows, found = None, [], []
+        for batch in batches:
+            for row in zip(*(batch[name].to_pylist() for name in ("leader", "id", "n", "least", "bits"))):
+                if row[0] != leader:
+                    if len(rows) > 1:
+                        found += settle(rows)
+                    leader, rows = row[0], []
+                    if len(found) > 1000:
+                        yield batch_of(found)
+                        found = []
+                rows.append(row[1:])
+        if len(rows) > 1:
+            found += settle(rows)
+        if found:
+            yield batch_of(found)
+
+    rows = groups.join(sets.select("id", "n", "least", "bits"), "id")
+    placed = rows.repartition("leader").sortWithinPartitions("leader", "id")
+    return placed.mapInArrow(split, "id long, leader long").distinct()
+
+
 def _link_groups(docs: DataFrame, members: DataFrame, size: int, percent: int) -> DataFrame:
     """Connect the documents of each group's blocks: leader, block, id, root.
 
@@ -228,8 +318,8 @@ def _link_groups(docs: DataFrame, members: DataFrame, size: int, percent: int) -
         # Compressed texts travel, not their sets, which are several times larger.
         press = zstandard.ZstdCompressor(level=3).compress
         for batch in batches:
-            packed = pa.array([press(text.encode()) for text in batch["text"].to_pylist()], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch["id"], batch["places"], packed], ["id", "places", "packed"])
+            packed = pa.array([press((text or "").encode()) for text in batch["text"].to_pylist()], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch["id"], packed], ["id", "packed"])
 
     def unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
         for part in (part for batch in batches for part in text_slices(batch, "packed")):
@@ -239,7 +329,7 @@ def _link_groups(docs: DataFrame, members: DataFrame, size: int, percent: int) -
     def link(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def result(key: tuple, rows: list[tuple]) -> pa.RecordBatch:
             ids = np.array([row[0] for row in rows], np.int64)
-            group = _Group(ids, [row[2] for row in rows], np.array([row[1] for row in rows]), percent)
+            group = _Group.of_sets(ids, [row[2] for row in rows], np.array([row[1] for row in rows]), percent)
             group.link_all()
             columns = [np.full(len(rows), key[0]), np.full(len(rows), key[1]), group.ids, group.smallest()]
             return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["leader", "block", "id", "root"])
@@ -263,9 +353,8 @@ def _link_groups(docs: DataFrame, members: DataFrame, size: int, percent: int) -
             yield from pa.Table.from_batches(done).combine_chunks().to_batches()
 
     places = members.groupBy("id").agg(F.collect_set(F.struct("leader", "block", "joined")).alias("places"))
-    loaded = docs.join(places, "id").select("id", "text", "places")
-    packed = loaded.mapInArrow(shrink, StructType([*loaded.drop("text").schema, StructField("packed", BinaryType())]))
-    rows = packed.select("id", "packed", F.inline("places"))
+    packed = docs.mapInArrow(shrink, "id long, packed binary")
+    rows = packed.join(places, "id").select("id", "packed", F.inline("places"))
     placed = rows.repartition("leader", "block").sortWithinPartitions("leader", "block", "id")
     return placed.mapInArrow(link, "leader long, block long, id long, root long")
 
@@ -287,22 +376,23 @@ def near_copies(
     classes = (
         sets.filter("n > 0")
         .groupBy("set_key")
-        .agg(F.min("id").alias("id"), F.first("n").alias("n"), F.first("rare").alias("rare"), F.first("common").alias("common"))
+        .agg(F.min("id").alias("id"), F.first("rare").alias("rare"), F.first("common").alias("common"))
+    )
+    gathered = _groups(classes).checkpoint()
+    sizes = gathered.groupBy("leader").agg(F.count("*").alias("docs"))
+    small, whole = (sizes.filter(F.col("docs") <= BLOCK_DOCS), sizes.filter(F.col("docs") > BLOCK_DOCS))
+    groups = (
+        _may_link(gathered.join(small, "leader", "left_semi").select("id", "leader"), sets, percent)
+        .union(gathered.join(whole, "leader", "left_semi").select("id", "leader"))
+        .distinct()
+        .checkpoint()
     )
-    groups = _groups(classes).checkpoint()
     sizes = groups.groupBy("leader").agg(F.count("*").alias("docs")).filter(F.col("docs") > BLOCK_DOCS)
     large = sizes.select("leader", F.ceil(F.col("docs") / BLOCK_DOCS).alias("blocks")).checkpoint()
     every_block = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block")
     blocks = F.coalesce("blocks", F.lit(1))
     own_block = F.pmod(F.xxhash64("id"), blocks).cast("long").alias("block")
     placed = groups.join(large, "leader", "left")
-    # In a small group, only a document with another of similar size can have a link.
-    by_size = Window.partitionBy("leader").orderBy("n", "id")
-    similar = (100 * F.lag("n").over(by_size) >= percent * F.col("n")) | (
-        100 * F.col("n") >= percent * F.lead("n").over(by_size)
-    )
-    small = placed.filter("blocks IS NULL").withColumn("similar", similar).filter("similar").drop("similar")
-    placed = small.union(placed.filter("blocks IS NOT NULL"))
     fresh = F.lit(False).alias("joined")
     members = placed.filter(F.col("id") != F.col("leader")).select("id", "leader", own_block, fresh).union(
         placed.withColumn("blocks", blocks).filter("id = leader").select("id", "leader", every_block, fresh)
