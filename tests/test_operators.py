@@ -437,3 +437,13 @@ def test_stage_one_dated_slice_of_a_landing_folder(spark, scratch):
     assert not stage_landed_slice(spark, scratch, template, area, "lines", year=2016, month=5)
     assert area.table("lines").count() == 2  # unchanged
     assert area.table("lines_quarantine").first().reason == "malformed"
+
+
+def test_labels_with_the_word_value_and_blocks_on_one_line(spark):
+    # Dictionary lines made up for this test.
+    text = ["value a 1='x'; value b 2='y';", "value c", " 3='Fair value market'", " 4='z'", ";", " 5='outside'"]
+    lines = spark.createDataFrame(list(enumerate(text, 1)), "line_no long, line string")
+    found = parse_code_labels(lines).filter("format IN ('a', 'b', 'c', 'market')")
+    assert sorted(map(tuple, found.collect())) == [
+        ("a", "1", "x"), ("b", "2", "y"), ("c", "3", "Fair value market"), ("c", "4", "z"),
+    ]

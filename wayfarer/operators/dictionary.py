@@ -24,7 +24,9 @@ MAX_BROADCAST_CODES = 200_000
 # One entry: a quoted or bare code, '=' with optional blanks or tabs, a quoted
 # label in which '' stands for a quote.
 _ENTRY = r"""(?:'([^']*)'|([^\s=';]+))[ \t]*=[ \t]*'((?:[^']|'')*)'"""
-_DECL = r"\bvalue\s+(\$?\w+)"
+# What stands before a declaration, the name it declares, and what follows; the
+# word 'value' inside a quoted label declares nothing.
+_DECL = r"^((?:[^']*'[^']*')*?[^']*?)\bvalue\s+(\$?\w+)([^;]*)"
 
 FORMAT_COUNTRY = "i94cntyl"
 FORMAT_PORT = "$i94prtl"
@@ -76,26 +78,24 @@ def parse_code_labels(lines: DataFrame, chunk: int = DEFAULT_CHUNK) -> DataFrame
     purposes, which the dictionary lists only inside a comment, are added.
     """
     vis = _visible_text(lines, chunk)
-    decl_name = F.regexp_extract(F.col("text"), _DECL, 1)
-    decl_pos = F.when(decl_name != "", F.regexp_instr(F.col("text"), F.lit(_DECL)))
-    semi_pos = F.instr(F.col("text"), ";")
-    # State after each line: the block it declares (unless closed on the line),
-    # '' when a ';' closes a block, or NULL when the line changes nothing.
-    after = (
-        F.when(decl_name != "", F.when((semi_pos == 0) | (semi_pos < decl_pos), decl_name).otherwise(F.lit("")))
-        .when(semi_pos > 0, F.lit(""))
-    )
+    # Each ';' closes a block, so a line may hold the ends and starts of several.
+    parts = F.split("text", ";")
+    last_name = F.regexp_extract(F.element_at(parts, -1), _DECL, 2)
+    # State after each line: the block its last part declares, '' when a ';' closes
+    # a block, or NULL when the line changes nothing.
+    after = F.when(last_name != "", last_name).when(F.size(parts) > 1, F.lit(""))
     d = vis.withColumn("_after", after)
     d = prefix_last(d, "line_no", "_after", "_before", chunk)
-    start_block = F.when(F.col("_before") != "", F.col("_before"))
+    d = d.select("_before", F.posexplode(parts).alias("_place", "_part"))
+    start_block = F.when((F.col("_place") == 0) & (F.col("_before") != ""), F.col("_before"))
 
-    # Text of the line that belongs to the block open at its start (up to the
-    # first ';' or declaration) and to a block it declares (after the declaration).
-    head = F.regexp_extract(F.col("text"), r"^([^;]*?)(?:;|\bvalue\s|$)", 1)
-    tail = F.regexp_extract(F.col("text"), _DECL + r"([^;]*)", 2)
+    # Text of the part that belongs to the block open at its start (up to a
+    # declaration) and to a block it declares (after the declaration).
+    name = F.regexp_extract("_part", _DECL, 2)
+    head = F.when(name != "", F.regexp_extract("_part", _DECL, 1)).otherwise(F.col("_part"))
     pieces = F.array(
         F.struct(start_block.alias("format"), head.alias("body")),
-        F.struct(F.when(decl_name != "", decl_name).alias("format"), tail.alias("body")),
+        F.struct(F.when(name != "", name).alias("format"), F.regexp_extract("_part", _DECL, 3).alias("body")),
     )
     segs = d.select(F.explode(pieces).alias("s")).select("s.format", "s.body").where(
         F.col("format").isNotNull()
