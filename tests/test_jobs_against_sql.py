@@ -3,7 +3,7 @@
 import pytest
 
 from tests.duckdb_check import assert_same
-from wayfarer.plans import arrivals, codes, loads, places, records, streams, visas
+from wayfarer.plans import arrivals, codes, landed, loads, marts, places, records, streams, visas
 
 CASES = [
     (visas.visa_mix, visas.VISA_MIX_SQL),
@@ -56,6 +56,8 @@ CASES = [
     (records.overstay_rate_by_visa, records.OVERSTAY_RATE_BY_VISA_SQL),
     (records.repeat_travellers, records.REPEAT_TRAVELLERS_SQL),
     (records.stay_length_profile, records.STAY_LENGTH_PROFILE_SQL),
+    (marts.destination_month_mart, marts.DESTINATION_MONTH_MART_SQL),
+    (landed.refresh_from_landing, landed.REFRESH_FROM_LANDING_SQL),
     (loads.land_arrivals, loads.LAND_ARRIVALS_SQL),
     (loads.land_temperatures, loads.LAND_TEMPERATURES_SQL),
     (loads.land_demographics, loads.LAND_DEMOGRAPHICS_SQL),

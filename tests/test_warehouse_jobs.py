@@ -1,10 +1,12 @@
 """Warehouse jobs: repeatable refreshes and in-place month rebuilds."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from wayfarer import specs
-from wayfarer.operators import staging
-from wayfarer.plans import inputs, loads
+from wayfarer.operators import staging, star
+from wayfarer.plans import inputs, landed, loads
+from wayfarer.warehouse import Warehouse, reset_tables
 
 
 def _rows(df):
@@ -37,10 +39,12 @@ def test_refresh_is_repeatable(spark, small_root):
     assert null_ids == 0
 
 
-def test_published_fact_and_visa_join_without_a_shuffle(spark, small_root):
+def test_published_fact_and_visa_join_without_a_shuffle(spark, small_root, monkeypatch):
+    monkeypatch.setattr(loads, "ROWS_PER_BUCKET", 40)
     loads.refresh_warehouse(spark, small_root)
     wh = loads.warehouse(spark, small_root)
     assert wh.bucketing("immigration")[1] == "immigration_id"
+    assert wh.bucketing("immigration")[0] == wh.bucketing("visa_details")[0] > 1
     fact, visa = wh.table("immigration"), wh.table("visa_details")
     joined = fact.join(visa, fact["immigration_id"] == visa["visa_id"])
     # Both sides are fact-sized at scale: plan the join without broadcasting.
@@ -92,3 +96,67 @@ def test_bad_lines_are_told_apart(spark):
     for ignore_case in (False, True):
         reasons = [r.reason for r in staging.stage_json_lines(lines, ignore_case=ignore_case).orderBy("line_no").collect()]
         assert reasons == ["malformed"] * len(malformed) + ["bad_value"] * len(bad) + [None] * len(good)
+
+
+def test_month_refresh_replaces_the_months_visa_rows_only(spark, small_root):
+    visa = _rows(loads.build_visa_details(spark, small_root))
+    assert visa == _rows(inputs.visa(spark, small_root))
+    wh = loads.warehouse(spark, small_root)
+    # A made-up stale row in the month and one in another month.
+    stale = [(1, 1, 1, "X1", "D/S", 2016, 4), (2, 1, 1, "X2", "D/S", 2016, 5)]
+    stored = spark.table(wh.name(wh.version_table("visa_details")))
+    wh.append("visa_details", spark.createDataFrame(stale, stored.schema))
+    loads.refresh_month_partition(spark, small_root)
+    after = wh.table("visa_details")
+    assert [r.visa_type for r in after.where("visa_type IN ('X1', 'X2')").collect()] == ["X2"]
+    assert _rows(after.where("visa_type != 'X2'")) == visa
+    loads.build_visa_details(spark, small_root)
+
+
+def test_a_switch_cut_short_is_completed(spark, scratch, monkeypatch):
+    wh = Warehouse(spark, scratch, "wayfarer_cut_short_test")
+    for value in (1, 2):
+        handles = [wh.write_version(name, spark.range(value, value + 1))[1] for name in ("a", "b")]
+        if value == 1:
+            wh.publish_versions(handles)
+    switched = []
+
+    def stop_after_one(handle):
+        if switched:
+            raise RuntimeError("stopped between two tables")
+        switched.append(handle)
+        Warehouse._view(wh, handle)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(wh, "_view", stop_after_one)
+        with pytest.raises(RuntimeError):
+            wh.publish_versions(handles)
+    assert [wh.table(name).first().id for name in ("a", "b")] == [2, 1]
+    wh.recover()
+    assert [wh.table(name).first().id for name in ("a", "b")] == [2, 2]
+
+
+def test_a_reset_keeps_the_layout(spark, scratch):
+    wh = Warehouse(spark, scratch, "wayfarer_reset_layout_test")
+    staged = spark.createDataFrame([], ", ".join(f"{n} {k}" for n, k in specs.ARRIVAL_STAGING_TYPES))
+    ddl = {"visa_details": ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in star.build_visa_months(staged).schema)}
+    reset_tables(wh, ddl, {"visa_details": loads.star_layout("visa_details")})
+    assert wh.partition_columns("visa_details") == ["year", "month"]
+    assert wh.table("visa_details").columns == specs.VISA_DETAILS.output_names
+
+
+def test_refresh_from_landed_sets_bad_lines_aside(spark, scratch):
+    wh = Warehouse(spark, scratch, "wayfarer_landed_test")
+    good = '{"id": 7, "year": 2016, "month": 4, "city_code": "NYC", "country_code": 1}'
+    rows = [("f", 1, good, None), ("f", 2, good, None), ("g", 1, good, None), ("g", 2, '{"id": ', None)]
+    lines = spark.createDataFrame(rows, staging.LINE_SCHEMA)
+    temperature = spark.createDataFrame([], "date string, ave_temp string, city string, country string, latitude string, longitude string")
+    fields = "city state median_age male_population female_population total_population foreign_born ave_household_size state_code race count"
+    demographics = spark.createDataFrame([], ", ".join(f"{name} string" for name in fields.split()))
+    for _ in (1, 2):
+        report = {r.table_name: r for r in landed.refresh_from_landed(spark, wh, lines, temperature, demographics).collect()}
+        assert {name: r.rows for name, r in report.items()} == {
+            "immigration": 1, "visa_details": 0, "temperature": 0, "demographics": 0
+        }
+        assert all(r.passed for r in report.values())
+        assert [(r.reason, r.body) for r in wh.table("quarantine").collect()] == [("malformed", '{"id": ')]

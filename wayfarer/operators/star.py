@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,18 +12,18 @@ from wayfarer.functions.keys import surrogate_key
 from wayfarer.operators.relational import require_not_null
 
 
-def build_star(staged: DataFrame, spec: specs.StarSpec) -> DataFrame:
+def build_star(staged: DataFrame, spec: specs.StarSpec, also: Sequence[str] = ()) -> DataFrame:
     """Distinct rows of a star table: required columns non-NULL, renamed, keyed.
 
-    A hashed key is computed after de-duplication, as it depends only on the row.
+    `also` names staged columns kept beside those of the table.  A hashed key is computed after de-duplication, as it depends only on the row.
     """
     kept = require_not_null(staged, spec.required)
     plain = [(out, src) for out, src in spec.columns if src is not None]
-    rows = kept.select(*[F.col(src).alias(out) for out, src in plain]).distinct()
+    rows = kept.select(*[F.col(src).alias(out) for out, src in plain], *also).distinct()
     if not spec.hash_parts:
         return rows
     key = surrogate_key(*spec.hash_parts).alias(spec.key)
-    return rows.select(*[key if src is None else F.col(out) for out, src in spec.columns])
+    return rows.select(*[key if src is None else F.col(out) for out, src in spec.columns], *also)
 
 
 def build_immigration(staged: DataFrame) -> DataFrame:
@@ -34,6 +36,11 @@ def build_visa_details(staged: DataFrame) -> DataFrame:
     return build_star(staged, specs.VISA_DETAILS)
 
 
+def build_visa_months(staged: DataFrame) -> DataFrame:
+    """Visa rows with year and month: once for each file month whose records hold them."""
+    return build_star(staged, specs.VISA_DETAILS, also=("year", "month"))
+
+
 def build_temperature(staged: DataFrame) -> DataFrame:
     """Temperature dimension keyed by MD5 of date, city and country."""
     return build_star(staged, specs.TEMPERATURE)

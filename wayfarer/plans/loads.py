@@ -21,35 +21,33 @@ from wayfarer.sources import files, tables
 from wayfarer.session import run_together
 from wayfarer.warehouse import Warehouse
 
-# The fact table is stored by file month, so a month can be rebuilt in place and
-# month filters prune files.
-STAR_PARTITIONS = {"immigration": ("year", "month")}
-
-# Fact and visa tables are bucketed alike on the arrival id, so joins of the
-# published tables on it read matching buckets without a shuffle.
+# Fact and visa tables are stored by file month, so a month can be rebuilt in place
+# and month filters prune files.  Both are bucketed alike on the arrival id, so
+# joins of the published tables on it read matching buckets without a shuffle.
 STAR_BUCKET_COLUMNS = {"immigration": "immigration_id", "visa_details": "visa_id"}
 
-# Arrival records per bucket: about a hundred megabytes of fact rows.
+# Arrival records of one month per bucket: about a hundred megabytes of fact rows.
 ROWS_PER_BUCKET = 1_000_000
 
 
-def star_buckets(spark: SparkSession, table: str, records: int) -> tuple[int, str] | None:
-    """(buckets, column) for a star table fed by `records` arrival records.
+def star_layout(table: str, largest_month: int = 0) -> dict:
+    """How a star table is stored, when its largest file month has so many records.
 
-    About one bucket per million records, at most one per shuffle partition, so
-    small loads do not scatter into many tiny files; fact and visa always get the
-    same count, which is what lets their join skip the shuffle.
+    Visa rows are kept for each month that has them; readers see each row once.
     """
     column = STAR_BUCKET_COLUMNS.get(table)
     if not column:
-        return None
-    cap = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(1, min(cap, -(-records // ROWS_PER_BUCKET))), column
+        return {}
+    layout = {
+        "partition_by": ("year", "month"),
+        "bucket_by": (max(1, -(-largest_month // ROWS_PER_BUCKET)), column),
+    }
+    return layout | ({"distinct_view": specs.VISA_DETAILS.output_names} if table == "visa_details" else {})
 
 
-def record_count(spark: SparkSession, root: str) -> int:
-    """Arrival records under `root`, from the Parquet footers."""
-    return tables.read_arrival_records(spark, root).count()
+def largest_month(staged: DataFrame) -> int:
+    """Staged arrivals of the file month that has most."""
+    return staged.groupBy("year", "month").count().agg(F.max("count")).first()[0] or 0
 
 
 def landing(spark: SparkSession, root: str) -> Warehouse:
@@ -179,25 +177,19 @@ def stage_landed(spark: SparkSession, area: Warehouse, landed_versions: dict[str
 
 def build_immigration_fact(spark: SparkSession, root: str) -> DataFrame:
     """Build and publish the arrivals fact from the raw records; NULL ids reject it."""
-    fact = star.build_immigration(inputs.staged_arrivals(spark, root))
-    return warehouse(spark, root).publish(
-        "immigration",
-        fact,
-        [specs.IMMIGRATION.key],
-        partition_by=STAR_PARTITIONS["immigration"],
-        bucket_by=star_buckets(spark, "immigration", record_count(spark, root)),
-    )
+    staged = inputs.staged_arrivals(spark, root)
+    layout = star_layout("immigration", largest_month(staged))
+    fact = star.build_immigration(staged)
+    return warehouse(spark, root).publish("immigration", fact, [specs.IMMIGRATION.key], **layout)
 
 
 def build_visa_details(spark: SparkSession, root: str) -> DataFrame:
     """Build and publish the visa dimension from the raw records."""
-    visa = star.build_visa_details(inputs.staged_arrivals(spark, root))
-    return warehouse(spark, root).publish(
-        "visa_details",
-        visa,
-        [specs.VISA_DETAILS.key],
-        bucket_by=star_buckets(spark, "visa_details", record_count(spark, root)),
-    )
+    staged = inputs.staged_arrivals(spark, root)
+    layout = star_layout("visa_details", largest_month(staged))
+    wh = warehouse(spark, root)
+    wh.publish("visa_details", star.build_visa_months(staged), [specs.VISA_DETAILS.key], **layout)
+    return wh.table("visa_details")
 
 
 def build_temperature_dim(spark: SparkSession, root: str) -> DataFrame:
@@ -239,61 +231,72 @@ def refresh_warehouse(spark: SparkSession, root: str) -> DataFrame:
 
 def _refresh(spark: SparkSession, root: str, wh: Warehouse) -> DataFrame:
     landed = land_all(spark, root)
-    staged = stage_landed(spark, wh, landed)
-    fact, visa = star.fact_and_visa(staged["staging_immigration"])
+    return publish_star(spark, wh, stage_landed(spark, wh, landed))
+
+
+def publish_star(spark: SparkSession, wh: Warehouse, staged: dict[str, DataFrame]) -> DataFrame:
+    """Build the four star tables from staging tables, check their keys, publish all or none.
+
+    Returns the null-key report; raises LoadRejected with it when a key is NULL.
+    """
+    arrivals = staged["staging_immigration"]
     built = {
-        "immigration": (fact, specs.IMMIGRATION.key),
-        "visa_details": (visa, specs.VISA_DETAILS.key),
+        "immigration": (star.build_immigration(arrivals), specs.IMMIGRATION.key),
+        "visa_details": (star.build_visa_months(arrivals), specs.VISA_DETAILS.key),
         "temperature": (star.build_temperature(staged["staging_temperature"]), specs.TEMPERATURE.key),
         "demographics": (star.build_demographics(staged["staging_demographics"]), specs.DEMOGRAPHICS.key),
     }
-    records = record_count(spark, root)
+    records = largest_month(arrivals)
     versions = run_together(
         {
-            name: (
-                lambda name=name, df=df: wh.write_version(
-                    name,
-                    df,
-                    partition_by=STAR_PARTITIONS.get(name, ()),
-                    bucket_by=star_buckets(spark, name, records),
-                )
-            )
+            name: (lambda name=name, df=df: wh.write_version(name, df, **star_layout(name, records)))
             for name, (df, _) in built.items()
         }
     )
-    handles = [versions[name][1] for name in built]
     targets = [(name, versions[name][0], key) for name, (_, key) in built.items()]
     # The report is four rows; it decides whether to publish.
     report_rows = quality.null_key_report(spark, targets).collect()
     if not all(r["passed"] for r in report_rows):
         raise LoadRejected(f"null-key check failed: {[r.asDict() for r in report_rows]}")
-    wh.publish_versions(handles)
+    wh.publish_versions([versions[name][1] for name in built])
     return spark.createDataFrame(
         report_rows, "table_name string, column_name string, actual bigint, expected bigint, passed boolean"
     )
 
 
+def published_star(spark: SparkSession, root: str) -> Warehouse:
+    """The warehouse fed from `root`, with every star table it lacks built first."""
+    wh = warehouse(spark, root)
+    builders = {
+        "immigration": build_immigration_fact,
+        "visa_details": build_visa_details,
+        "temperature": build_temperature_dim,
+        "demographics": build_demographics_dim,
+    }
+    for name, build in builders.items():
+        if not wh.exists(name):
+            build(spark, root)
+    return wh
+
+
 def refresh_month_partition(spark: SparkSession, root: str, year: int = 2016, month: int = 4) -> DataFrame:
     """Rebuild one file month of the fact and visa tables, leaving other months untouched.
 
-    Only that month's records are read (the filter reaches the Parquet scan).  The
-    warehouse's fact table is stored by (year, month), so the month's partition
-    is swapped in place.  Visa rows carry no month of their own, so the month
-    refresh keeps them in `visa_details_by_month`, partitioned by the file month
-    of the records they came from.
+    Only that month's records are read (the filter reaches the Parquet scan), and
+    both tables' partitions are swapped once both are written.  A visa row belongs
+    to every month whose records hold it, so it stays visible while another month
+    has it.  A warehouse without these tables gets all months first.
     """
+    wh = published_star(spark, root)
     records = tables.read_arrival_records(spark, root, [s for s, _ in specs.ARRIVAL_RENAMES]).where(
         (F.col("i94yr") == year) & (F.col("i94mon") == month)
     )
     staged = staging.stage_arrival_records(records)
-    fact, visa = star.fact_and_visa(staged)
-    visa_rows = visa.withColumn("year", F.lit(year)).withColumn("month", F.lit(month))
-    wh = warehouse(spark, root)
-    quality.enforce_not_null(fact, ["immigration_id"], "immigration month")
     part = {"year": year, "month": month}
-    out = wh.replace_partition("immigration", fact, part)
-    wh.replace_partition("visa_details_by_month", visa_rows, part)
-    return out.select(*specs.IMMIGRATION.output_names)
+    fact, fact_part = wh.write_partition("immigration", star.build_immigration(staged), part, [specs.IMMIGRATION.key])
+    _, visa_part = wh.write_partition("visa_details", star.build_visa_months(staged), part, [specs.VISA_DETAILS.key])
+    wh.replace_partitions([fact_part, visa_part])
+    return fact.select(*specs.IMMIGRATION.output_names)
 
 
 # --------------------------------------------------------------- JSON lines

@@ -14,7 +14,6 @@ from __future__ import annotations
 
 import hashlib
 import json
-import time
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
@@ -106,8 +105,8 @@ class Warehouse:
         return (self._describe(self.name(version), "Provider") if version else None) or "parquet"
 
     def _new_folder(self, table: str) -> tuple[str, str]:
-        stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
-        vid = f"v{stamp}{uuid.uuid4().hex[:10]}"
+        stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+        vid = f"v{stamp}{uuid.uuid4().hex[:6]}"
         return vid, f"{self.root}/{table}/{vid}"
 
     # --------------------------------------------------------------- loads
@@ -118,19 +117,20 @@ class Warehouse:
         fmt: str = "parquet",
         partition_by: Sequence[str] = (),
         bucket_by: tuple[int, str] | None = None,
+        distinct_view: Sequence[str] = (),
     ) -> tuple[DataFrame, dict]:
         """Write `df` as a new, unpublished version; return it read back and its handle.
 
         `bucket_by` = (buckets, column) stores the version hash-bucketed and sorted
         by that column, so joins of two tables bucketed alike on it need no
-        shuffle.
+        shuffle.  `distinct_view` names the columns that readers see when they are
+        fewer than the stored ones; each of their rows then appears once.
         """
         vid, location = self._new_folder(table)
         version = f"{table}__{vid}"
         if bucket_by:
-            # One task per bucket, so each partition folder gets one file per
-            # bucket instead of one per task and bucket.
-            df = df.repartition(bucket_by[0], bucket_by[1])
+            # One task has all of a partition's bucket, so it becomes one file.
+            df = df.repartition(*partition_by, F.pmod(F.hash(bucket_by[1]), F.lit(bucket_by[0])))
         writer = df.write.mode("errorifexists").format(fmt)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -156,7 +156,8 @@ class Warehouse:
         handle = {
             "table": table,
             "version": version,
-            "columns": df.columns,
+            "columns": list(distinct_view) or df.columns,
+            "distinct": bool(distinct_view),
             "ddl": ddl,
             "fmt": fmt,
             "location": location,
@@ -179,24 +180,25 @@ class Warehouse:
     def switch(self, handle: dict) -> None:
         """Point the public view at a written version (one catalog operation)."""
         self._view(handle)
-        self._record("version", handle["table"], handle["version"], handle)
+        self._record("version", [handle])
 
     def _view(self, handle: dict) -> None:
         cols = ", ".join(f"`{c}`" for c in handle["columns"])
         self.spark.sql(
             f"CREATE OR REPLACE VIEW {self.name(handle['table'])} "
             f"TBLPROPERTIES ('{VERSION_PROPERTY}' = '{handle['version']}') "
-            f"AS SELECT {cols} FROM {self.name(handle['version'])}"
+            f"AS SELECT {'DISTINCT ' if handle.get('distinct') else ''}{cols} FROM {self.name(handle['version'])}"
         )
 
     # ------------------------------------------------------------ manifest
-    def _record(self, kind: str, table: str, version: str, entry: dict) -> None:
+    def _record(self, kind: str, handles: Iterable[dict], at_once: bool = False) -> None:
+        """Note swaps in the manifest: now, or when the block of `recording` ends."""
         at = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S.%f")
-        row = (kind, at, table, version, json.dumps(entry))
-        if self._pending is not None:
-            self._pending.append(row)
+        rows = [(kind, at, handle["table"], handle["version"], json.dumps(handle)) for handle in handles]
+        if self._pending is not None and not at_once:
+            self._pending += rows
         else:
-            self._write_manifest([row])
+            self._write_manifest(rows)
 
     def _write_manifest(self, rows: list) -> None:
         folder = f"{self.root}/_manifest/{uuid.uuid4().hex}"
@@ -245,7 +247,7 @@ class Warehouse:
             version = handle["version"]
             known = self.version_table(table)
             # Names hold the time of writing; a version not yet in the manifest is newer.
-            if known and known[: len(table) + 18] >= version[: len(table) + 18]:
+            if known and known[: len(table) + 24] >= version[: len(table) + 24]:
                 continue
             if not self.spark.catalog.tableExists(f"{self.database}.{version}"):
                 parts = handle["partition_by"]
@@ -280,21 +282,28 @@ class Warehouse:
         fmt: str = "parquet",
         partition_by: Sequence[str] = (),
         bucket_by: tuple[int, str] | None = None,
+        distinct_view: Sequence[str] = (),
     ) -> DataFrame:
         """Replace `table` with `df`: write a version, check it, then switch to it.
 
         Raises LoadRejected, leaving the current version in place, when a column of
         `not_null` holds a NULL.
         """
-        written, handle = self.write_version(table, df, fmt, partition_by, bucket_by)
+        written, handle = self.write_version(table, df, fmt, partition_by, bucket_by, distinct_view)
         enforce_not_null(written, list(not_null), f"{self.database}.{table}")
         self.switch(handle)
         return written
 
     def publish_versions(self, handles: Iterable[dict]) -> None:
-        """Switch several tables to versions already written and checked."""
+        """Switch several tables together to versions already written and checked.
+
+        The manifest names all of them, in one write, before the first view changes:
+        `recover` completes a switch that was cut short.
+        """
+        handles = list(handles)
+        self._record("version", handles, at_once=True)
         for handle in handles:
-            self.switch(handle)
+            self._view(handle)
 
     def append(self, table: str, df: DataFrame) -> DataFrame:
         """Add rows to `table` without touching existing ones (no merge, no de-duplication).
@@ -311,32 +320,28 @@ class Warehouse:
         self.spark.sql(f"REFRESH TABLE {self.name(version)}")
         return self.table(table)
 
-    def replace_partition(
-        self, table: str, df: DataFrame, partition: dict[str, object], fmt: str = "parquet"
-    ) -> DataFrame:
-        """Replace one partition of a partitioned table, leaving the others as they are.
+    def write_partition(
+        self, table: str, df: DataFrame, partition: dict[str, object], not_null: Iterable[str] = ()
+    ) -> tuple[DataFrame, dict]:
+        """Write new rows for one partition of a table, not yet visible to readers.
 
-        Rows of `df` outside `partition` are rejected.  The partition's new rows are
-        written to a fresh folder first, then registered as the partition's
-        location, so readers see either the old or the new partition.  A table that
-        does not exist yet is created, partitioned by the keys of `partition`.
+        Returns the rows read back and their handle for `replace_partitions`.
+        Raises LoadRejected for rows of `df` outside `partition`, and for a NULL in a
+        column of `not_null`.
         """
-        cond = None
-        for k, v in partition.items():
-            term = F.col(k) == F.lit(v)
-            cond = term if cond is None else cond & term
-        if df.where(~cond).limit(1).count():
-            raise LoadRejected(f"rows outside partition {partition}")
         keys = list(partition)
-        if not self.exists(table):
-            self.publish(table, self.spark.createDataFrame([], df.schema), fmt=fmt, partition_by=keys)
         if self.partition_columns(table) != keys:
             raise LoadRejected(f"{self.database}.{table} is not partitioned by {keys}")
+        inside = F.lit(True)
+        for k, v in partition.items():
+            inside = inside & F.col(k).eqNullSafe(F.lit(v))
+        if df.where(~inside).limit(1).count():
+            raise LoadRejected(f"rows outside partition {partition}")
         version = self.version_table(table)
         vid, folder = self._new_folder(f"{table}/_partitions")
         target = self.spark.table(self.name(version))
-        data_cols = [c for c in target.columns if c not in keys]
-        rows = conform_to(df, target.schema).select(*data_cols)
+        rows = conform_to(df, target.schema).select(*[c for c in target.columns if c not in keys])
+        fmt = self._format(table)
         bucket = self.bucketing(table)
         if bucket:
             # The partition's files carry the table's bucket layout, one file per bucket.
@@ -352,17 +357,43 @@ class Warehouse:
             )
         else:
             rows.write.mode("errorifexists").format(fmt).save(folder)
-        spec = _spec(partition)
-        self._partition_location(version, spec, folder)
-        self._record("partition", table, version, {"spec": spec, "folder": folder})
-        return self.table(table).where(cond)
+        written = self.spark.read.schema(rows.schema).format(fmt).load(folder)
+        enforce_not_null(written, list(not_null), f"{self.database}.{table} {_spec(partition)}")
+        written = written.select("*", *(F.lit(v).cast(target.schema[k].dataType).alias(k) for k, v in partition.items()))
+        return written.select(*target.columns), {
+            "table": table,
+            "version": version,
+            "spec": _spec(partition),
+            "folder": folder,
+        }
+
+    def replace_partitions(self, handles: Iterable[dict]) -> None:
+        """Show readers partitions written before; all others stay as they are."""
+        handles = list(handles)
+        self._record("partition", handles, at_once=True)
+        for handle in handles:
+            self._partition_location(handle["version"], handle["spec"], handle["folder"])
+
+    def replace_partition(self, table: str, df: DataFrame, partition: dict[str, object]) -> DataFrame:
+        """Replace one partition of a partitioned table, leaving the others as they are.
+
+        A table that does not exist yet is created, partitioned by the keys of
+        `partition`.  Returns the partition's new rows.
+        """
+        if not self.exists(table):
+            self.publish(table, self.spark.createDataFrame([], df.schema), partition_by=list(partition))
+        written, handle = self.write_partition(table, df, partition)
+        self.replace_partitions([handle])
+        return written
 
 
-def reset_tables(warehouse: Warehouse, schemas: dict[str, str]) -> None:
+def reset_tables(warehouse: Warehouse, schemas: dict[str, str], layouts: dict[str, dict] | None = None) -> None:
     """Publish an empty version of every table in `schemas` (name -> DDL).
 
-    The previous versions stay on disk, so a reset can be undone by switching back.
+    `layouts` gives a table's `partition_by`, `bucket_by` and `distinct_view`, as
+    `publish` takes them.  The previous versions stay on disk, so a reset can be
+    undone by switching back.
     """
     for name, ddl in schemas.items():
         empty = warehouse.spark.createDataFrame([], ddl)
-        warehouse.publish(name, empty)
+        warehouse.publish(name, empty, **(layouts or {}).get(name, {}))
