@@ -7,6 +7,8 @@ the previous tables intact and a re-run replaces rather than doubles them.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,8 @@ from wayfarer.sources import files, tables
 from wayfarer.session import run_together
 from wayfarer.warehouse import Warehouse
 
+STAR_TABLES = ("immigration", "visa_details", "temperature", "demographics")
+
 # Fact and visa tables are stored by file month, so a month can be rebuilt in place
 # and month filters prune files.  Both are bucketed alike on the arrival id, so
 # joins of the published tables on it read matching buckets without a shuffle.
@@ -264,8 +268,8 @@ def publish_star(spark: SparkSession, wh: Warehouse, staged: dict[str, DataFrame
     )
 
 
-def published_star(spark: SparkSession, root: str) -> Warehouse:
-    """The warehouse fed from `root`, with every star table it lacks built first."""
+def published_star(spark: SparkSession, root: str, names: Iterable[str] = STAR_TABLES) -> Warehouse:
+    """The warehouse fed from `root`; those of the named star tables it lacks are built first."""
     wh = warehouse(spark, root)
     builders = {
         "immigration": build_immigration_fact,
@@ -273,9 +277,9 @@ def published_star(spark: SparkSession, root: str) -> Warehouse:
         "temperature": build_temperature_dim,
         "demographics": build_demographics_dim,
     }
-    for name, build in builders.items():
+    for name in names:
         if not wh.exists(name):
-            build(spark, root)
+            builders[name](spark, root)
     return wh
 
 
@@ -287,7 +291,7 @@ def refresh_month_partition(spark: SparkSession, root: str, year: int = 2016, mo
     to every month whose records hold it, so it stays visible while another month
     has it.  A warehouse without these tables gets all months first.
     """
-    wh = published_star(spark, root)
+    wh = published_star(spark, root, STAR_BUCKET_COLUMNS)
     records = tables.read_arrival_records(spark, root, [s for s, _ in specs.ARRIVAL_RENAMES]).where(
         (F.col("i94yr") == year) & (F.col("i94mon") == month)
     )

@@ -9,7 +9,7 @@ from wayfarer import specs
 from wayfarer.operators import places as pl
 from wayfarer.operators.joins import with_port_city
 from wayfarer.plans.codes import port_cities
-from wayfarer.plans.loads import published_star
+from wayfarer.plans.loads import STAR_TABLES, published_star
 from wayfarer.plans.places import ALL_CTES
 
 MODES = {"by_air": 1, "by_sea": 2, "by_land": 3}
@@ -102,5 +102,5 @@ def destination_months(
 def destination_month_mart(spark: SparkSession, root: str) -> DataFrame:
     """Build the destination months from the published star tables and publish them as a table."""
     wh = published_star(spark, root)
-    tables = (wh.table(name) for name in ("immigration", "visa_details", "temperature", "demographics"))
+    tables = (wh.table(name) for name in STAR_TABLES)
     return wh.publish("destination_months", destination_months(*tables, port_cities(spark, root)))
