@@ -69,6 +69,21 @@ def test_mixture_meets_given_targets(spark):
             assert abs(held - share) < 1e-3 and abs(drawn - share) < 0.05
 
 
+def test_a_rare_value_stays_whole_and_takes_nothing_from_the_others(spark):
+    rows = [(i, "t" * 400, "en" if i % 4 else "de", "a" if i % 5 else "b", 0) for i in range(4000)]
+    rare = [(4000, "t" * 40, None, None, 0), (4001, "t" * 400, "en", "new", 0)]
+    properties = {"source": F.col("source"), "lang": F.col("lang")}
+    plain = mix(frame(spark, rows), properties).collect()
+    found = mix(frame(spark, rows + rare), properties).collect()
+    for drawn in (plain, found):
+        total = sum(r.tokens for r in drawn)
+        assert abs(sum(r.tokens * r.probability for r in drawn) / total - 0.8) < 1e-6
+        assert all(0.7 < r.probability <= 1 for r in drawn)
+    before = {r.doc_id: r.probability for r in plain}
+    assert all(abs(r.probability - before[r.doc_id]) < 0.01 for r in found if r.doc_id < 4000)
+    assert all(r.probability > 0.99 for r in found if r.doc_id >= 4000)
+
+
 def test_all_stages_run_in_order(spark, small_root):
     docs = spark.read.parquet(f"{small_root}/documents.parquet")
     columns, left = docs.columns, docs.count()

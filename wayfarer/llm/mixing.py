@@ -14,6 +14,10 @@ FORMS = {
     "table": r"\S \| \S",
     "notice": r"(?i)\b(licen[cs]ed?|copyright|all rights reserved)\b",
 }
+# Share of the tokens in a mixture without given targets.
+KEPT_SHARE = 0.8
+# The fit ends when no probability changes by more than this in a pass.
+SETTLED = 1e-4
 
 
 def text_form(text: Column) -> Column:
@@ -29,21 +33,28 @@ def token_estimate(text: Column) -> Column:
     return F.greatest(F.ceil(F.octet_length(F.coalesce(text, F.lit(""))) / 4), F.lit(1)).cast("double")
 
 
-def rake(cells: DataFrame, targets: dict[str, Column], rounds: int = 12) -> DataFrame:
-    """Fit `weight` so that its sums over each property meet the targets.
+def fill(rows: DataFrame, within: list[str], held: str, wanted: str, total: Column) -> DataFrame:
+    """Scale `wanted` so that it sums to `total` in each group and no row gets more than it holds.
 
-    `cells` has one row per combination of properties and its `tokens`;
-    `targets` gives, for each property, the target share of a row's value as a
-    column.  Each pass scales the weights of every value of one property to its
-    target, and the passes repeat over all properties (iterative proportional
-    fitting).
+    Rows that would get more are taken whole, and the others share what is left.
+    `total` must not exceed what the group holds; all amounts must be above 0.
     """
-    fitted = cells.withColumn("weight", F.col("tokens") / F.sum("tokens").over(Window.partitionBy()))
-    for _ in range(rounds):
-        for name, target in targets.items():
-            share = F.sum("weight").over(Window.partitionBy(name))
-            fitted = fitted.withColumn("weight", F.col("weight") * target / share)
-    return fitted
+    group = Window.partitionBy(*within)
+    # Rows become whole in this order as the scale grows; the other columns settle ties.
+    ties = [c for c in rows.columns if c not in (held, wanted)]
+    first = group.orderBy(F.desc("_rate"), *ties).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = rows.withColumn("_rate", F.col(wanted) / F.col(held)).select(
+        "*",
+        F.sum(held).over(first).alias("_held"),
+        (F.sum(wanted).over(group) - F.sum(wanted).over(first)).alias("_others"),
+    )
+    # Whole if the group's sum does not pass the total at the scale that just fills the row.
+    rows = rows.withColumn("_whole", F.col("_held") + F.col("_others") / F.col("_rate") <= total * (1 + 1e-9))
+    left = total - F.sum(F.when(F.col("_whole"), F.col(held)).otherwise(0.0)).over(group)
+    scale = left / F.sum(F.when(~F.col("_whole"), F.col(wanted))).over(group)
+    rows = rows.withColumn("_scale", scale)
+    filled = F.when(F.col("_whole"), F.col(held)).otherwise(F.least(F.col(wanted) * F.col("_scale"), F.col(held)))
+    return rows.withColumn(wanted, filled).drop("_rate", "_held", "_others", "_whole", "_scale")
 
 
 def mix(
@@ -55,6 +66,7 @@ def mix(
     text_col: str = "text",
     seed: int = 11,
     rounds: int = 12,
+    share: float | None = None,
 ) -> DataFrame:
     """Give every document its probability in the mixture, and draw it or not.
 
@@ -63,10 +75,16 @@ def mix(
     documents are never drawn.  Without targets, a property's shares are its
     shares of the tokens raised to `evenness` (1 leaves them, 0 makes all equal).
 
-    Weights are fitted over the combinations of properties, never over documents.
-    The mixture is as large as it can be without repeating a document: the
-    combination wanted most is drawn whole.  A document is drawn when a seeded
-    hash of its id falls below its probability, so a rerun draws the same ones.
+    The mixture holds `share` of the tokens that may be drawn, KEPT_SHARE unless
+    targets are given.  No document is repeated: a value that holds less than its
+    target stays whole, and the others share the rest, so a rare value takes
+    nothing from them.  Targets given without a `share` come first: the mixture is
+    then as large as the scarcest of their values allows.
+
+    Weights are fitted over the combinations of properties, never over documents:
+    each pass fills the values of one property after another to their amounts, and
+    passes repeat until the weights settle, `rounds` times at most.  A document is drawn when a seeded hash of its id
+    falls below its probability, so a rerun draws the same ones.
 
     Null properties count as a value of their own; null and empty texts weigh one
     token; rows repeated with the same id are drawn together.
@@ -81,31 +99,43 @@ def mix(
         *(F.coalesce(c.cast("string"), F.lit("(none)")).alias(n) for n, c in zip(names, properties.values())),
     ).checkpoint()
     cells = rows.groupBy(*names).agg(F.sum("tokens").alias("tokens"))
-    goals: dict[str, Column] = {}
-    for name, given in zip(names, properties):
-        if targets and given in targets:
-            pairs = [F.lit(x) for item in targets[given].items() for x in item]
-            wanted = F.coalesce(F.create_map(*pairs)[F.col(name)], F.lit(0.0))
-            cells = cells.withColumn(f"goal_{name}", wanted)
-        else:
-            held = F.sum("tokens").over(Window.partitionBy(name))
-            # The value's power, spread over its cells by their tokens, sums to the total of all powers.
-            cells = cells.withColumn(f"power_{name}", F.pow(held, F.lit(evenness)))
-            total = F.sum(F.col(f"power_{name}") * F.col("tokens") / held).over(Window.partitionBy())
-            cells = cells.withColumn(f"goal_{name}", F.col(f"power_{name}") / total)
-        goals[name] = F.col(f"goal_{name}")
-    fitted = rake(cells.checkpoint(), goals, rounds)
-    rate = F.col("weight") / F.col("tokens")
-    fitted = fitted.select(
-        *names, F.coalesce(rate / F.max(rate).over(Window.partitionBy()), F.lit(0.0)).alias("probability")
-    ).checkpoint()
+    given = {n: targets[p] for n, p in zip(names, properties) if targets and p in targets}
+    for name, shares in given.items():
+        cells = cells.filter(F.col(name).isin([value for value, wanted in shares.items() if wanted > 0]))
+    cells = cells.checkpoint()
+    values = {}
+    for name in names:
+        wanted = F.pow("tokens", F.lit(evenness))
+        if name in given:
+            wanted = F.create_map(*(F.lit(x) for item in given[name].items() for x in item))[F.col(name)].cast("double")
+        values[name] = cells.groupBy(name).agg(F.sum("tokens").alias("tokens")).withColumn("wanted", wanted)
+    total = cells.agg(F.sum("tokens")).first()[0] or 0.0
+    if share is None and given:
+        most = F.min(F.col("tokens") / F.col("wanted")) * F.sum("wanted")
+        total = min(values[name].agg(most).first()[0] or 0.0 for name in given)
+    else:
+        total *= KEPT_SHARE if share is None else share
+    fitted = cells.withColumn("weight", F.col("tokens"))
+    for name, held in values.items():
+        amounts = fill(held, [], "tokens", "wanted", F.lit(total)).select(name, F.col("wanted").alias(f"goal_{name}"))
+        fitted = fitted.join(amounts, name)
+    fitted = fitted.checkpoint()
+    for _ in range(rounds):
+        fitted = fitted.withColumn("before", F.col("weight"))
+        for name in names:
+            # Planning several fills at once takes far longer than running them.
+            fitted = fill(fitted, [name], "tokens", "weight", F.col(f"goal_{name}")).checkpoint()
+        if (fitted.agg(F.max(F.abs(F.col("weight") - F.col("before")) / F.col("tokens"))).first()[0] or 0.0) < SETTLED:
+            break
+    fitted = fitted.select(*names, (F.col("weight") / F.col("tokens")).alias("probability")).checkpoint()
     drawn = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("id")), 11) * F.lit(2.0**-53)).cast("double")
-    return rows.join(fitted, names).select(
+    probability = F.coalesce("probability", F.lit(0.0))
+    return rows.join(fitted, names, "left").select(
         F.col("id").alias(id_col),
-        *(F.col(n).alias(given) for n, given in zip(names, properties)),
+        *(F.col(n).alias(p) for n, p in zip(names, properties)),
         "tokens",
-        "probability",
-        (drawn < F.col("probability")).alias("kept"),
+        probability.alias("probability"),
+        (drawn < probability).alias("kept"),
     )
 
 
