@@ -45,6 +45,16 @@ def test_cleaning_drops_failing_lines_and_leaves_clean_texts_alone(spark):
     assert texts == {1: prose, 2: prose.replace("\n\n", "\n")}
 
 
+def test_prose_may_mention_boilerplate_phrases(spark):
+    # Made-up prose on one line, and a licence line.
+    rng = random.Random(3)
+    prose = " ".join(sentence(rng) for _ in range(12))
+    article = f"{prose} The court held that copyright had ended. {prose[::-1]}."
+    notice = "Copyright 2020 Example. All rights reserved."
+    rows = [(1, article, None, None, 0), (2, f"{article}\n{notice}", None, None, 0)]
+    assert {r.doc_id: r.text for r in clean_documents(frame(spark, rows)).collect()} == {1: article, 2: article}
+
+
 def test_shards_are_even_and_hold_the_mixture(spark):
     rows = [(i, f"text {i}", None, "hot" if i % 3 else f"s{i % 2}", 0) for i in range(600)] + [(600, None, None, None, 0)]
     found = interleave(frame(spark, rows), 7).collect()

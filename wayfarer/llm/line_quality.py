@@ -12,15 +12,17 @@ from wayfarer.sources.tables import read_table
 LINE_FAULTS = {
     # Four or more items set apart by bars, angles or bullets: a menu or a table row.
     "navigation": r"^(?:[^|>»•·]*\S\s*[|>»•·]\s+){3}",
-    # Licence, consent and call-to-action phrases that sites repeat.
-    "boilerplate": (
-        r"(?i)\b(?:all rights reserved|copyright|(?:licensed|released) under|terms of (?:use|service)"
-        r"|privacy policy|accept (?:all )?cookies|uses cookies|subscribe to our|click here|sign up for"
-        r"|alle rechte vorbehalten|datenschutz|tous droits réservés|todos los derechos reservados)\b"
-    ),
     # Doubled marks after one word after another, or runs of symbols glued to words.
     "marks": r"(?:[!?]{2,}\s+\S+){3}|(?:[#*$%&]{2,}(?:\s+[^\s#*$%&]+){1,3}){3}",
 }
+# Licence, consent and call-to-action phrases that sites repeat.
+BOILERPLATE = (
+    r"(?i)\b(?:all rights reserved|copyright|(?:licensed|released) under|terms of (?:use|service)"
+    r"|privacy policy|accept (?:all )?cookies|uses cookies|subscribe to our|click here|sign up for"
+    r"|alle rechte vorbehalten|datenschutz|tous droits réservés|todos los derechos reservados)\b"
+)
+# A line fails when such phrases make up at least this share of its words; prose may mention them.
+BOILERPLATE_SHARE = 0.15
 # A line of at least this many words needs a sentence mark somewhere.
 LONG_LINE_WORDS = 12
 SENTENCE_MARK = r"[.!?:;…。！？]"
@@ -28,9 +30,18 @@ SENTENCE_MARK = r"[.!?:;…。！？]"
 MAX_LOST = 0.5
 
 
+def is_boilerplate(line: Column) -> Column:
+    """Whether phrases that sites repeat make up much of the line."""
+    word = F.lit(r"\S+")
+    phrases = F.array_join(F.regexp_extract_all(line, F.lit(BOILERPLATE), F.lit(0)), " ")
+    much = F.regexp_count(phrases, word) >= BOILERPLATE_SHARE * F.regexp_count(line, word)
+    # Most lines hold no such phrase, and their words are not counted.
+    return line.rlike(BOILERPLATE) & much
+
+
 def line_passes(line: Column) -> Column:
     """Whether a line is prose by its punctuation and holds no fault."""
-    no_fault = F.lit(True)
+    no_fault = ~is_boilerplate(line)
     for pattern in LINE_FAULTS.values():
         no_fault = no_fault & ~line.rlike(pattern)
     long_line = line.rlike(r"^\s*(?:\S+\s+){%d}\S" % (LONG_LINE_WORDS - 1))
