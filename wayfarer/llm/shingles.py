@@ -13,15 +13,28 @@ _TEXT_AT_ONCE = 16_000_000
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
-def text_slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
-    """Cut a batch where its texts reach some megabytes, to bound what is held at once."""
+def text_slices(batch: pa.RecordBatch, column: str, size: int = _TEXT_AT_ONCE) -> Iterator[pa.RecordBatch]:
+    """Cut a batch where its texts reach `size` bytes, to bound what is held at once."""
     sizes = np.cumsum(pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False).astype(np.int64))
-    cuts = [0, *(np.flatnonzero(np.diff(sizes // _TEXT_AT_ONCE)) + 1), batch.num_rows]
+    cuts = [0, *(np.flatnonzero(np.diff(sizes // size)) + 1), batch.num_rows]
     for start, end in zip(cuts, cuts[1:]):
         if end > start:
             yield batch.slice(start, end - start)
 
 
+def numbered_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """All words as places in the list of different words, where each text's words start
+    and end, and that list.  A null text has no words."""
+    trimmed = pc.ascii_trim_whitespace(pc.fill_null(texts.cast(pa.large_string()), ""))
+    split = pc.ascii_split_whitespace(trimmed)
+    coded = split.flatten().dictionary_encode()
+    places = coded.indices.to_numpy().astype(np.int64)
+    full = places != pc.index(coded.dictionary, "").as_py()  # a text without words gives one empty word
+    offsets = np.asarray(split.offsets).astype(np.int64)
+    bounds = np.concatenate([[0], np.cumsum(full)])[offsets - offsets[0]]
+    return places[full], bounds, coded.dictionary
+
+
 def word_hashes(texts: pa.Array, lower: bool) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hashes of all words, and where each text's words start and end.
 
