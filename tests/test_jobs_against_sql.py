@@ -3,7 +3,20 @@
 import pytest
 
 from tests.duckdb_check import assert_same
-from wayfarer.plans import arrivals, codes, landed, loads, marts, places, records, streams, visas
+from wayfarer.plans import (
+    analysts,
+    arrivals,
+    codes,
+    deliveries,
+    landed,
+    loads,
+    marts,
+    places,
+    records,
+    streams,
+    visas,
+    visitors,
+)
 
 CASES = [
     (visas.visa_mix, visas.VISA_MIX_SQL),
@@ -57,6 +70,11 @@ CASES = [
     (records.repeat_travellers, records.REPEAT_TRAVELLERS_SQL),
     (records.stay_length_profile, records.STAY_LENGTH_PROFILE_SQL),
     (marts.destination_month_mart, marts.DESTINATION_MONTH_MART_SQL),
+    (analysts.use_case_reports, analysts.USE_CASE_REPORTS_SQL),
+    (deliveries.landing_reconciliation, deliveries.LANDING_RECONCILIATION_SQL),
+    (deliveries.landing_key_drift, deliveries.LANDING_KEY_DRIFT_SQL),
+    (deliveries.month_completeness, deliveries.MONTH_COMPLETENESS_SQL),
+    (visitors.visitors_present_daily, visitors.VISITORS_PRESENT_DAILY_SQL),
     (landed.refresh_from_landing, landed.REFRESH_FROM_LANDING_SQL),
     (loads.land_arrivals, loads.LAND_ARRIVALS_SQL),
     (loads.land_temperatures, loads.LAND_TEMPERATURES_SQL),

@@ -23,7 +23,9 @@ def _is_whole(text: Column) -> Column:
     fraction = F.regexp_extract(text, _NUMBER, 2)
     digits = F.concat(F.regexp_extract(text, _NUMBER, 1), fraction)
     used = F.rtrim(digits, F.lit("0"))
-    power = F.coalesce(F.regexp_extract(text, _NUMBER, 3).try_cast("int"), F.lit(0))
+    # Casting an empty text would raise and catch an error for every plain number.
+    exponent = F.nullif(F.regexp_extract(text, _NUMBER, 3), F.lit(""))
+    power = F.coalesce(exponent.try_cast("int"), F.lit(0))
     return (used == "") | (power - F.length(fraction) + F.length(digits) - F.length(used) >= 0)
 
 

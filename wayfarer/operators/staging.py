@@ -16,7 +16,6 @@ LINE_META = ("object_key", "line_no", "landed_at")
 LINE_SCHEMA = "object_key string, line_no bigint, body string, landed_at timestamp"
 
 
-
 def project_arrivals(records: DataFrame) -> DataFrame:
     """The 15 landed arrival fields under their staging names, values untouched."""
     return project(records, specs.ARRIVAL_RENAMES)
@@ -99,10 +98,14 @@ def _field_texts_any_case(body: Column, keys: Mapping[str, str]) -> tuple[dict,
     return texts, doubled
 
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "_corrupt"}
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",  # NaN and Infinity are not JSON
+    "columnNameOfCorruptRecord": "_corrupt",
+}
 
 
-def _one_object(body: Column) -> Column:
+def one_object(body: Column) -> Column:
     """Whether `body` is exactly one well-formed JSON object.
 
     It must parse both as the value of a key and as the only item of an array, so
@@ -137,7 +140,7 @@ def stage_json_lines(
     keys = {f: (field_keys or {}).get(f, f) for f in specs.STAGING_FIELDS}
     body = F.col("body")
     empty = body.isNull() | body.rlike(r"^\s*$")
-    one_object = _one_object(body)
+    whole = one_object(body)
     if ignore_case:
         if any(k.startswith("$") for k in keys.values()):
             raise ValueError("JSON paths are matched exactly; use top-level keys with ignore_case")
@@ -158,7 +161,7 @@ def stage_json_lines(
 
     reason = (
         F.when(empty, F.lit("empty"))
-        .when(~F.coalesce(one_object, F.lit(False)), F.lit("malformed"))
+        .when(~F.coalesce(whole, F.lit(False)), F.lit("malformed"))
         .when(bad_value, F.lit("bad_value"))
     )
     return lines.select(

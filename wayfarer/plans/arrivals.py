@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wayfarer.functions.dates import sas_date
+from wayfarer.operators import reports
 from wayfarer.plans import inputs
 from wayfarer.plans.sql_pieces import FACT_CTES, sas_day
 
@@ -63,16 +64,9 @@ SELECT city_code, rank, country_code, arrivals FROM r WHERE rank <= 3
 """
 
 
-
-
 def age_gender_profile(spark: SparkSession, root: str, width: int = 10) -> DataFrame:
-    """Arrivals per age band (floor(age / width) * width) and gender; NULLs group."""
-    fact = inputs.fact(spark, root)
-    band = (F.floor(F.col("age") / F.lit(width)) * F.lit(width)).cast("int")
-    return (
-        fact.groupBy(band.alias("age_band"), "gender")
-        .agg(F.count("*").alias("arrivals"))
-    )
+    """Arrivals per age band and gender."""
+    return reports.age_gender_profile(inputs.fact(spark, root), width)
 
 
 def arrivals_rollup(spark: SparkSession, root: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wayfarer.operators import dictionary as d
+from wayfarer.operators import reports
 from wayfarer.operators.joins import with_port_city
 from wayfarer.plans import inputs
 from wayfarer.plans.sql_pieces import FACT_CTES
@@ -225,46 +226,19 @@ def normalize_states(spark: SparkSession, root: str) -> DataFrame:
     return normed.select("state", "state_norm", "arrivals")
 
 
-def _ranked(df: DataFrame, k: int, *order) -> DataFrame:
-    """First k rows by `order` with their position; top-k is taken before numbering."""
-    top = df.orderBy(*order).limit(k)
-    return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
-
-
 def top_states(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """The k most visited normalised address states, with their labels."""
-    labels, hint = code_book(spark, root)
-    counts = inputs.fact(spark, root).groupBy("state").agg(F.count("*").alias("n"))
-    normed = d.normalize_state(counts, labels, hint=hint).where(F.col("state_norm").isNotNull())
-    per_state = normed.groupBy(F.col("state_norm").alias("state")).agg(F.sum("n").alias("arrivals"))
-    top = _ranked(per_state, k, F.desc("arrivals"), F.asc("state"))
-    names = d.code_list(labels, d.FORMAT_STATE, hint).select(
-        F.col("code").alias("_code"), F.col("label").alias("state_label")
-    )
-    out = top.join(names, top["state"] == names["_code"], "left")
-    return out.select("rank", "state", "state_label", "arrivals")
+    return reports.top_states(inputs.fact(spark, root), *code_book(spark, root), k)
 
 
 def top_cities(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """The k most visited port cities; codes naming one place count together."""
-    per_code = inputs.fact(spark, root).groupBy("city_code").agg(F.count("*").alias("n"))
-    located = with_port_city(per_code, port_cities(spark, root)).where(F.col("port_city").isNotNull())
-    per_city = located.groupBy(
-        F.col("port_city").alias("city"), F.col("port_state_code").alias("state_code")
-    ).agg(F.sum("n").alias("arrivals"))
-    top = _ranked(per_city, k, F.desc("arrivals"), F.asc("city"), F.asc("state_code"))
-    return top.select("rank", "city", "state_code", "arrivals")
+    return reports.top_cities(inputs.fact(spark, root), port_cities(spark, root), k)
 
 
 def travel_mode_mix(spark: SparkSession, root: str) -> DataFrame:
     """Arrivals and share per travel mode within each port state."""
-    per_code = inputs.fact(spark, root).groupBy("city_code", "travel_mode").agg(F.count("*").alias("n"))
-    located = with_port_city(per_code, port_cities(spark, root))
-    counts = located.groupBy(F.col("port_state_code").alias("state_code"), "travel_mode").agg(
-        F.sum("n").alias("arrivals")
-    )
-    share = F.col("arrivals") / F.sum("arrivals").over(Window.partitionBy("state_code"))
-    return counts.withColumn("share", share)
+    return reports.travel_mode_mix(inputs.fact(spark, root), port_cities(spark, root))
 
 
 def monthly_arrivals_by_country(spark: SparkSession, root: str) -> DataFrame:

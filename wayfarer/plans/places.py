@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wayfarer import specs
-from wayfarer.operators import joins
+from wayfarer.operators import joins, reports
 from wayfarer.operators import places as pl
+from wayfarer.operators.regression import standardised_fit
 from wayfarer.plans import inputs
 from wayfarer.operators.joins import with_port_city
 from wayfarer.plans.codes import FACT_PORTS_CTES, port_cities
@@ -248,38 +249,16 @@ def arrivals_with_demographics(spark: SparkSession, root: str) -> DataFrame:
 
 def temperature_correlation(spark: SparkSession, root: str) -> DataFrame:
     """Pearson correlation of arrivals with mean temperature over (port city, month)."""
-    per_code = inputs.fact(spark, root).groupBy("city_code", "month").agg(F.count("*").alias("n"))
-    located = with_port_city(per_code, port_cities(spark, root)).where(F.col("port_city").isNotNull())
-    pairs = located.groupBy("port_city", "month").agg(F.sum("n").alias("arrivals"))
-    n = us_normals(spark, root)
-    joined = pairs.join(n, (pairs["port_city"] == n["_city"]) & (pairs["month"] == n["_month"]), "inner")
-    return joined.select(F.col("arrivals").cast("double").alias("y"), "mean_temp").agg(
-        F.count("*").alias("pairs"), pl.pearson("y", "mean_temp").alias("correlation")
+    return reports.temperature_correlation(
+        inputs.fact(spark, root), port_cities(spark, root), us_normals(spark, root)
     )
 
 
-MEASURES = ("total_population", "median_age", "ave_household_size", "foreign_born_share")
-
-
 def demographic_correlation(spark: SparkSession, root: str) -> DataFrame:
     """Correlation over destination cities of arrivals with four city measures."""
-    per_code = inputs.fact(spark, root).groupBy("city_code").agg(F.count("*").alias("n"))
-    located = with_port_city(per_code, port_cities(spark, root))
-    per_city = located.groupBy("port_city", "port_state_code").agg(F.sum("n").alias("arrivals"))
-    p = _profile_lookup(spark, root)
-    cities = per_city.join(
-        p, (per_city["port_city"] == p["_city"]) & (per_city["port_state_code"] == p["_state"]), "inner"
+    return reports.demographic_correlation(
+        inputs.fact(spark, root), port_cities(spark, root), _profile_lookup(spark, root)
     )
-    pairs = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("v")) for m in MEASURES])
-    long = cities.select(F.col("arrivals").cast("double").alias("y"), F.explode(pairs).alias("m")).select(
-        "y", "m.measure", "m.v"
-    ).where(F.col("v").isNotNull())
-    stats = long.groupBy("measure").agg(
-        F.count("*").alias("cities"), pl.pearson("y", "v").alias("correlation")
-    )
-    names = spark.createDataFrame([(m,) for m in MEASURES], "measure string")
-    out = names.join(F.broadcast(stats), "measure", "left")
-    return out.select("measure", F.coalesce("cities", F.lit(0)).alias("cities"), "correlation")
 
 
 def arrivals_by_temperature_band(spark: SparkSession, root: str, width: int = 5) -> DataFrame:
@@ -472,3 +451,27 @@ def port_city_seasonality(spark: SparkSession, root: str) -> DataFrame:
     ).agg(F.sum("n").alias("arrivals"))
     share = F.col("arrivals") / F.sum("arrivals").over(Window.partitionBy("city", "state_code"))
     return counts.withColumn("share", share)
+
+
+FACTORS = ("mean_temp", *reports.DEMOGRAPHIC_MEASURES)
+
+
+def destination_popularity_factors(spark: SparkSession, root: str) -> DataFrame:
+    """How arrivals go with a city's climate and population, all measures weighed together.
+
+    Cities lacking one of the measures are left out.  `weight` is in standard
+    deviations of arrivals for one of the measure.
+    """
+    cities = reports.arrivals_per_city(inputs.fact(spark, root), port_cities(spark, root))
+    climate = us_normals(spark, root).groupBy("_city").agg(F.avg("mean_temp").alias("mean_temp"))
+    p = _profile_lookup(spark, root)
+    measured = (
+        cities.join(climate, cities["city"] == climate["_city"])
+        .drop("_city")
+        .join(p, (cities["city"] == p["_city"]) & (cities["state_code"] == p["_state"]))
+        .select("arrivals", *FACTORS)
+        .dropna()
+    )
+    count, weights, explained = standardised_fit(measured, "arrivals", FACTORS)
+    rows = [(name, weight, count, explained) for name, weight in zip(FACTORS, weights or [None] * len(FACTORS))]
+    return spark.createDataFrame(rows, "measure string, weight double, cities bigint, r_squared double")

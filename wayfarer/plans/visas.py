@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from wayfarer.functions.dates import expiry_date, sas_date
-from wayfarer.operators import joins
+from wayfarer.operators import joins, reports
 from wayfarer.plans import inputs
 from wayfarer.plans.sql_pieces import FACT_CTES, expiry_day, sas_day
 
@@ -49,17 +48,8 @@ FROM j GROUP BY ALL
 
 
 def visa_mix(spark: SparkSession, root: str) -> DataFrame:
-    """Arrivals per visa type and travel purpose (fact rows joined to visa rows).
-
-    A fact row matching two visa rows counts twice; arrivals without a visa row
-    are left out.
-    """
-    fact, visa = inputs.fact_and_visa(spark, root)
-    joined = joins.join_visa(fact.select("immigration_id"), visa, "inner")
-    return (
-        joined.groupBy("visa_type", "travel_purpose")
-        .agg(F.count("*").alias("arrivals"))
-    )
+    """Arrivals per visa type and travel purpose (fact rows joined to visa rows)."""
+    return reports.visa_mix(*inputs.fact_and_visa(spark, root))
 
 
 def arrivals_with_visa(spark: SparkSession, root: str) -> DataFrame:
@@ -92,29 +82,5 @@ def visa_mix_by_country(spark: SparkSession, root: str) -> DataFrame:
 
 
 def visa_expiry_profile(spark: SparkSession, root: str) -> DataFrame:
-    """Per visa type and expiry month: arrivals and permitted stay in days.
-
-    Unparsed admitted-until text ('D/S' and the like) forms a NULL month.
-    """
-    fact, visa = inputs.fact_and_visa(spark, root)
-    joined = joins.join_visa(
-        fact.select("immigration_id", "arrival_date"),
-        visa.select("visa_id", "visa_type", "visa_expiration"),
-        "inner",
-    )
-    expiry = expiry_date("visa_expiration")
-    permitted = F.datediff(expiry, sas_date("arrival_date"))
-    return (
-        joined.select(
-            "visa_type",
-            F.trunc(expiry, "month").alias("expiry_month"),
-            permitted.alias("permitted"),
-        )
-        .groupBy("visa_type", "expiry_month")
-        .agg(
-            F.count("*").alias("arrivals"),
-            F.min("permitted").alias("min_days"),
-            F.avg("permitted").alias("avg_days"),
-            F.max("permitted").alias("max_days"),
-        )
-    )
+    """Per visa type and expiry month: arrivals and permitted stay in days."""
+    return reports.visa_expiry_profile(*inputs.fact_and_visa(spark, root))
\ No newline at end of file
