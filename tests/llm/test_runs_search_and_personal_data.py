@@ -1,5 +1,6 @@
 """Runs of repeated words, ranked search and personal data, against brute force."""
 
+import hashlib
 import math
 import random
 import re
@@ -10,7 +11,7 @@ import pytest
 
 from tests.llm.samples import documents, frame
 from wayfarer.llm.periodic_runs import find_runs, run_digests, runs_of
-from wayfarer.llm.personal_data import RULES, find_personal_data, spans_of
+from wayfarer.llm.personal_data import RULES, find_personal_data, personal_data_digests, spans_of
 from wayfarer.llm.ranked_search import search
 from wayfarer.llm.shingles import numbered_words
 
@@ -176,3 +177,11 @@ def test_personal_data_of_odd_and_long_texts(spark):
         (3, [("email", 0, 5)]),
     ]
     assert find_personal_data(docs.limit(0)).count() == 0
+
+
+def test_digests_count_the_sure_spans_and_list_all(spark):
+    # Made-up addresses and numbers.
+    text = "call 555-010-4477 or mail é@x a.b@c.de, 10.0.0.1, +1 (555) 010-4477"
+    row = personal_data_digests(find_personal_data(frame(spark, [(1, text, None, None, 0)]))).first()
+    sure = "email:30:38,ip:40:48,phone:50:67"
+    assert tuple(row) == (1, 1, 1, 0, 1, hashlib.sha256(sure.encode()).hexdigest(), "email:30:38,ip:40:48,phone:5:17,phone:50:67")

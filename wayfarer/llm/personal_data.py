@@ -198,14 +198,22 @@ def _listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
-def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
-    """How much personal data of each common kind every document holds, and where."""
-    found = find_personal_data(read_table(spark, root, "documents", ["doc_id", "text"]))
+def _count(spans: Column, kind: str) -> Column:
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+
+def personal_data_digests(found: DataFrame) -> DataFrame:
+    """How many spans of each common kind the sure rules found in every document, a hash
+    of these, and the list of all spans."""
     sure = F.filter("spans", lambda s: s["sure"])
-    counts = [
-        F.size(F.filter(sure, lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-        for kind in ("email", "ip", "card", "phone")
-    ]
     return found.select(
-        "doc_id", *counts, F.sha2(_listed(sure), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans")
+        "doc_id",
+        *[_count(sure, kind) for kind in ("email", "ip", "card", "phone")],
+        F.sha2(_listed(sure), 256).alias("base_sha256"),
+        _listed(F.col("spans")).alias("spans"),
     )
+
+
+def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """How much personal data every document holds, and where."""
+    return personal_data_digests(find_personal_data(read_table(spark, root, "documents", ["doc_id", "text"])))
