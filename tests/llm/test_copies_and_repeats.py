@@ -1,6 +1,7 @@
 """Exact copies, near copies and repeated passages against brute force."""
 
 import hashlib
+import random
 import re
 
 import pytest
@@ -92,3 +93,12 @@ def test_empty_tables_give_empty_results(spark):
     none = spark.createDataFrame([], DOC_SCHEMA)
     for job in (find_copies, drop_copies, near.near_copies, drop_repeats):
         assert job(none).count() == 0
+
+
+def test_a_shared_passage_shorter_than_a_window_stays(spark):
+    # Both texts share a whole block of words, but no window of 50.
+    rng = random.Random(11)
+    own = [" ".join(f"{side}{rng.randrange(999)}" for _ in range(60)) for side in "ab"]
+    shared = " ".join(f"s{k}" for k in range(40))
+    rows = [(1, f"{shared} {own[0]}", None, None, 0), (2, f"{shared} {own[1]}", None, None, 0)]
+    assert {(r.doc_id, r.n_removed) for r in drop_repeats(frame(spark, rows)).collect()} == {(1, 0), (2, 0)}

@@ -5,7 +5,7 @@ whole block of half its size that starts at a multiple of that size, so:
 
 1. The blocks at fixed places of all documents are the index.  Every rolling
    window of a block's size probes it; both meet in a slice of the hash space.
-2. A hit is extended to all full windows around it, and these are compared: the
+2. A hit is extended to all full windows around it, and their 128-bit hashes compared: the
    smallest document that has a window keeps it, and later ones lose its words.
    Windows in a row give the maximal repeats.
 
@@ -24,11 +24,13 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayfarer.llm.shingles import text_slices, window_hashes, word_hashes
+from wayfarer.llm.shingles import text_slices, window_hashes, window_hashes_at, word_hashes
 from wayfarer.sources.tables import read_table
 
 # Bytes of text whose words meet in one slice of the hash space, about.
-SLICE_BYTES = 25_000_000
+SLICE_BYTES = 16_000_000
+# Bytes of text whose words a task holds at once, about.
+TEXT_AT_ONCE = 6_000_000
 # Occurrences in a batch from which a probe is settled there.
 OFTEN = 8
 
@@ -37,8 +39,12 @@ _PLACES = "id long, places binary"
 
 
 def _pack(slices: int, settled: bool, hashes: np.ndarray, ids: np.ndarray, places: np.ndarray, kind: str) -> pa.RecordBatch:
-    """Deal entries, in order of document and place, to slices of the hash space."""
-    which = ((hashes >> np.uint64(32)) % np.uint64(slices)).astype(np.int64)
+    """Deal entries, in order of document and place, to slices of the hash space.
+
+    Hashes have 64 bits, or 128 in two columns.
+    """
+    first = hashes if hashes.ndim == 1 else hashes[:, 0]
+    which = ((first >> np.uint64(32)) % np.uint64(slices)).astype(np.int64)
     order = np.argsort(which, kind="stable")
     bounds = np.searchsorted(which[order], np.arange(slices + 1))
     press = zstandard.ZstdCompressor(level=1).compress
@@ -61,15 +67,24 @@ def _unpack(row: dict, kind: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hashes, document ids and places of a packed row."""
     ids = np.repeat(np.frombuffer(row["ids"], np.int64), np.frombuffer(row["counts"], np.uint32))
     steps = np.frombuffer(zstandard.decompress(row["places"]), np.uint32)
-    return np.frombuffer(row["hashes"], kind), ids, np.cumsum(steps, dtype=np.uint32)
+    hashes = np.frombuffer(row["hashes"], kind)
+    return hashes if len(hashes) == len(ids) else hashes.reshape(len(ids), 2), ids, np.cumsum(steps, dtype=np.uint32)
 
 
 def _runs(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The order that sorts hashes, where each run of equals starts, and the runs' lengths."""
-    order = np.argsort(hashes, kind="stable")
-    ordered = hashes[order]
-    starts = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]])) if len(ordered) else np.zeros(0, int)
-    return order, starts, np.diff(np.append(starts, len(ordered)))
+    if hashes.ndim == 1:
+        order = np.argsort(hashes, kind="stable")
+        changes = np.diff(hashes[order]) != 0
+    else:
+        order = np.argsort(hashes[:, 0], kind="stable")
+        first, second = (np.diff(column[order]) != 0 for column in hashes.T)
+        if (second & ~first).any():  # half of a hash met by chance
+            order = np.lexsort((hashes[:, 1], hashes[:, 0]))
+            first, second = (np.diff(column[order]) != 0 for column in hashes.T)
+        changes = first | second
+    starts = np.flatnonzero(np.concatenate([[True], changes])) if len(order) else np.zeros(0, int)
+    return order, starts, np.diff(np.append(starts, len(order)))
 
 
 def _anchored(hashes: np.ndarray, places: np.ndarray, block: int, least: int) -> tuple[np.ndarray, np.ndarray]:
@@ -168,7 +183,7 @@ def drop_repeats(docs: DataFrame, window: int = 50, id_col: str = "doc_id", text
 
     def probe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch, "text"):
+            for part in text_slices(batch, "text", TEXT_AT_ONCE):
                 words, bounds = word_hashes(part["text"], lower=False)
                 counts = np.diff(bounds)
                 hashes = window_hashes(words, block)
@@ -184,16 +199,18 @@ def drop_repeats(docs: DataFrame, window: int = 50, id_col: str = "doc_id", text
 
     def extend(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch.filter(batch["places"].is_valid()), "text"):
+            for part in text_slices(batch.filter(batch["places"].is_valid()), "text", TEXT_AT_ONCE):
                 words, bounds = word_hashes(part["text"], lower=False)
                 windows = window_hashes(words, window)
-                found = [(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))]
+                found = [(np.zeros((0, 2), np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))]
                 columns = zip(part["id"].to_pylist(), part["places"].to_pylist(), bounds, bounds[1:])
                 for doc_id, places, start, end in columns:
                     count = end - start - window + 1
                     if count > 0:
                         near = np.flatnonzero(_around(_joined(places), window - block, 1, count))
-                        found.append((windows[start + near], np.full(len(near), doc_id), near))
+                        other = window_hashes_at(words, start + near, window)
+                        hashes = np.column_stack([windows[start + near], other])
+                        found.append((hashes, np.full(len(near), doc_id), near))
                 hashes, ids, places = (np.concatenate(column) for column in zip(*found))
                 later = _later(hashes, ids)
                 yield _pack(slices, True, hashes[later], ids[later], places[later], "<u8")
@@ -201,7 +218,7 @@ def drop_repeats(docs: DataFrame, window: int = 50, id_col: str = "doc_id", text
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch, "text"):
+            for part in text_slices(batch, "text", TEXT_AT_ONCE):
                 totals, removed, kept = [], [], []
                 for text, places in zip(part["text"].to_pylist(), part["places"].to_pylist()):
                     words = (text or "").encode().split()

@@ -63,6 +63,15 @@ def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
     return total ^ (total >> np.uint64(32))
 
 
+def window_hashes_at(words: np.ndarray, places: np.ndarray, size: int) -> np.ndarray:
+    """Another 64-bit hash of the windows at some places, independent of `window_hashes`."""
+    total = np.full(len(places), _ODD)
+    for k in range(size):
+        total = (total ^ words[places + k]) * np.uint64(0x94D049BB133111EB)
+        total ^= total >> np.uint64(29)
+    return total
+
+
 def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
     """Each text's distinct `size`-word shingles, as sorted hashes, A to Z lower-cased.
 
