@@ -1,6 +1,5 @@
 """Warehouse jobs: repeatable refreshes and in-place month rebuilds."""
 
-import pytest
 from pyspark.sql import functions as F
 
 from wayfarer import specs
@@ -113,27 +112,49 @@ def test_month_refresh_replaces_the_months_visa_rows_only(spark, small_root):
     loads.build_visa_details(spark, small_root)
 
 
-def test_a_switch_cut_short_is_completed(spark, scratch, monkeypatch):
+class StopsAfter:
+    """A session that fails after some SQL statements."""
+
+    def __init__(self, spark, statements):
+        self.spark, self.left = spark, statements
+
+    def sql(self, statement):
+        if self.left == 0:
+            raise RuntimeError("stopped")
+        self.left -= 1
+        return self.spark.sql(statement)
+
+    def __getattr__(self, name):
+        return getattr(self.spark, name)
+
+
+def test_readers_see_one_complete_set_wherever_a_switch_stops(spark, scratch):
     wh = Warehouse(spark, scratch, "wayfarer_cut_short_test")
-    for value in (1, 2):
-        handles = [wh.write_version(name, spark.range(value, value + 1))[1] for name in ("a", "b")]
-        if value == 1:
-            wh.publish_versions(handles)
-    switched = []
+    tables = ("a", "b", "c")
+
+    def written(value):
+        return [wh.write_version(name, spark.range(value, value + 1))[1] for name in tables]
 
-    def stop_after_one(handle):
-        if switched:
-            raise RuntimeError("stopped between two tables")
-        switched.append(handle)
-        Warehouse._view(wh, handle)
+    def seen():
+        return [df.first().id for df in Warehouse(spark, scratch, wh.database).tables(tables)]
 
-    with monkeypatch.context() as patch:
-        patch.setattr(wh, "_view", stop_after_one)
-        with pytest.raises(RuntimeError):
+    wh.publish_versions(written(0))
+    outcomes, value = [], 0
+    while "whole" not in outcomes:
+        value += 1
+        handles = written(value)
+        wh.spark = StopsAfter(spark, value - 1)
+        try:
             wh.publish_versions(handles)
-    assert [wh.table(name).first().id for name in ("a", "b")] == [2, 1]
-    wh.recover()
-    assert [wh.table(name).first().id for name in ("a", "b")] == [2, 2]
+            outcomes.append("whole")
+        except RuntimeError:
+            outcomes.append("new" if seen()[0] == value else "old")
+        wh.spark = spark
+        assert len(set(seen())) == 1
+        wh.recover()  # completes what was cut short
+        assert seen() == [value] * 3
+        assert [spark.table(wh.name(name)).first().id for name in tables if outcomes[-1] == "whole"] in ([], [value] * 3)
+    assert {"old", "new"} <= set(outcomes)
 
 
 def test_a_reset_keeps_the_layout(spark, scratch):

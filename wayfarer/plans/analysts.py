@@ -37,7 +37,7 @@ USE_CASE_REPORTS_SQL = " UNION ALL ".join(
 
 def report_frames(wh: Warehouse, labels: DataFrame, hint: d.Hint) -> dict[str, DataFrame]:
     """Every report by name, over the star tables of `wh` and the code dictionary."""
-    fact, visa, temperature, demographics = (wh.table(name) for name in STAR_TABLES)
+    fact, visa, temperature, demographics = wh.tables(STAR_TABLES)
     ports = hint(d.resolve_ports(labels, hint))
     normals = pl.climate_normals(temperature.where(F.col("country") == specs.US_COUNTRY)).select(
         F.col("city").alias("_city"), F.col("month").alias("_month"), "mean_temp"

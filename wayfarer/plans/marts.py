@@ -102,5 +102,4 @@ def destination_months(
 def destination_month_mart(spark: SparkSession, root: str) -> DataFrame:
     """Build the destination months from the published star tables and publish them as a table."""
     wh = published_star(spark, root)
-    tables = (wh.table(name) for name in STAR_TABLES)
-    return wh.publish("destination_months", destination_months(*tables, port_cities(spark, root)))
+    return wh.publish("destination_months", destination_months(*wh.tables(STAR_TABLES), port_cities(spark, root)))

@@ -1,10 +1,11 @@
 """Versioned tables in the shared folder, published through the Spark catalog.
 
 Every load writes a new version folder, registers it as its own catalog table
-(`name__v...`), checks what was written, and only then swaps the public view
-`name` to it in one catalog operation.  A failed or interrupted load therefore
-leaves the previous version in place, and readers never see a half-written
-table.  Appends and partition refreshes change the current version only: an
+(`name__v...`), checks what was written, and only then releases it.  The release is
+one catalog entry that names the current version of every table, so several tables
+change together in one catalog operation, and `Warehouse.tables` always gives one
+complete set.  Views under the plain names follow for readers of SQL.  A failed or
+interrupted load leaves the previous versions in place.  Appends and partition refreshes change the current version only: an
 append adds files, a partition refresh points one partition at a new folder.
 Old version folders are kept; removing them is a retention decision for the
 operator.
@@ -14,6 +15,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import threading
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
@@ -28,7 +30,10 @@ from wayfarer.operators.quality import LoadRejected, enforce_not_null
 from wayfarer.operators.relational import conform_to
 from wayfarer.session import shared_root
 
-VERSION_PROPERTY = "wayfarer.version"
+# The catalog entry that names the current version of every table, one property each.
+RELEASE = "_release"
+VERSION_PROPERTY = "wayfarer.version."
+_RELEASING = threading.Lock()
 
 # One manifest entry per view swap or partition swap, kept beside the tables so
 # a new application can register them again (see `Warehouse.recover`).
@@ -43,6 +48,11 @@ def _spec(partition: dict[str, object]) -> str:
     return ", ".join(f"{k}={v!r}" if isinstance(v, str) else f"{k}={v}" for k, v in partition.items())
 
 
+def _rows_view(version: str) -> str:
+    """The view that shows readers the rows of a version."""
+    return f"{version}__rows"
+
+
 class Warehouse:
     """Tables of one warehouse: files under `root`, names in catalog `database`."""
 
@@ -69,16 +79,20 @@ class Warehouse:
     def name(self, table: str) -> str:
         return f"`{self.database}`.`{table}`"
 
+    def release(self) -> dict[str, str]:
+        """The version table that readers of each table see, all read at once."""
+        if not self.spark.catalog.tableExists(f"{self.database}.{RELEASE}"):
+            return {}
+        rows = self.spark.sql(f"SHOW TBLPROPERTIES {self.name(RELEASE)}").collect()
+        found = {r["key"]: r["value"] for r in rows if r["key"].startswith(VERSION_PROPERTY)}
+        return {key[len(VERSION_PROPERTY) :]: version for key, version in found.items()}
+
     def exists(self, table: str) -> bool:
-        return self.spark.catalog.tableExists(f"{self.database}.{table}")
+        return table in self.release()
 
     def version_table(self, table: str) -> str | None:
-        """Catalog name of the version the public view `table` reads, if any."""
-        if not self.exists(table):
-            return None
-        rows = self.spark.sql(f"SHOW TBLPROPERTIES {self.name(table)} ('{VERSION_PROPERTY}')").collect()
-        value = rows[0]["value"] if rows else None
-        return value if value and not value.startswith("Table ") else None
+        """Catalog name of the version that readers of `table` see, if any."""
+        return self.release().get(table)
 
     def _describe(self, qualified: str, key: str) -> str | None:
         for r in self.spark.sql(f"DESCRIBE TABLE EXTENDED {qualified}").collect():
@@ -90,8 +104,13 @@ class Warehouse:
         version = self.version_table(table)
         return self._describe(self.name(version), "Location") if version else None
 
+    def tables(self, names: Iterable[str]) -> list[DataFrame]:
+        """Several tables as one release left them, whatever is published meanwhile."""
+        current = self.release()
+        return [self.spark.table(self.name(_rows_view(current[n]) if n in current else n)) for n in names]
+
     def table(self, table: str) -> DataFrame:
-        return self.spark.table(self.name(table))
+        return self.tables([table])[0]
 
     def partition_columns(self, table: str) -> list[str]:
         version = self.version_table(table)
@@ -177,18 +196,25 @@ class Warehouse:
             return None
         return int(n), cols.strip("[]").split(",")[0].strip().strip("`")
 
-    def switch(self, handle: dict) -> None:
-        """Point the public view at a written version (one catalog operation)."""
-        self._view(handle)
-        self._record("version", [handle])
-
-    def _view(self, handle: dict) -> None:
-        cols = ", ".join(f"`{c}`" for c in handle["columns"])
-        self.spark.sql(
-            f"CREATE OR REPLACE VIEW {self.name(handle['table'])} "
-            f"TBLPROPERTIES ('{VERSION_PROPERTY}' = '{handle['version']}') "
-            f"AS SELECT {'DISTINCT ' if handle.get('distinct') else ''}{cols} FROM {self.name(handle['version'])}"
-        )
+    def _publish_release(self, handles: list[dict]) -> None:
+        """Let readers see written versions, all from one moment on."""
+        for handle in handles:
+            cols = ", ".join(f"`{c}`" for c in handle["columns"])
+            self.spark.sql(
+                f"CREATE OR REPLACE VIEW {self.name(_rows_view(handle['version']))} "
+                f"AS SELECT {'DISTINCT ' if handle.get('distinct') else ''}{cols} FROM {self.name(handle['version'])}"
+            )
+        with _RELEASING:
+            current = self.release() | {handle["table"]: handle["version"] for handle in handles}
+            properties = ", ".join(f"'{VERSION_PROPERTY}{table}' = '{version}'" for table, version in current.items())
+            self.spark.sql(
+                f"CREATE OR REPLACE VIEW {self.name(RELEASE)} TBLPROPERTIES ({properties}) AS SELECT {len(current)} AS tables"
+            )
+        for handle in handles:
+            self.spark.sql(
+                f"CREATE OR REPLACE VIEW {self.name(handle['table'])} "
+                f"AS SELECT * FROM {self.name(_rows_view(handle['version']))}"
+            )
 
     # ------------------------------------------------------------ manifest
     def _record(self, kind: str, handles: Iterable[dict], at_once: bool = False) -> None:
@@ -242,10 +268,10 @@ class Warehouse:
                 current[r["table"]] = (json.loads(r["entry"]), [])
             else:
                 current[r["table"]][1].append(json.loads(r["entry"]))
-        done = []
+        registered, released = [], self.release()
         for table, (handle, partitions) in current.items():
             version = handle["version"]
-            known = self.version_table(table)
+            known = released.get(table)
             # Names hold the time of writing; a version not yet in the manifest is newer.
             if known and known[: len(table) + 24] >= version[: len(table) + 24]:
                 continue
@@ -263,9 +289,10 @@ class Warehouse:
                     self.spark.sql(f"ALTER TABLE {self.name(version)} RECOVER PARTITIONS")
                 for p in partitions:
                     self._partition_location(version, p["spec"], p["folder"])
-            self._view(handle)
-            done.append(table)
-        return done
+            registered.append(handle)
+        if registered:
+            self._publish_release(registered)
+        return [handle["table"] for handle in registered]
 
     def _partition_location(self, version: str, spec: str, folder: str) -> None:
         self.spark.sql(
@@ -291,19 +318,19 @@ class Warehouse:
         """
         written, handle = self.write_version(table, df, fmt, partition_by, bucket_by, distinct_view)
         enforce_not_null(written, list(not_null), f"{self.database}.{table}")
-        self.switch(handle)
+        self._publish_release([handle])
+        self._record("version", [handle])
         return written
 
     def publish_versions(self, handles: Iterable[dict]) -> None:
         """Switch several tables together to versions already written and checked.
 
-        The manifest names all of them, in one write, before the first view changes:
-        `recover` completes a switch that was cut short.
+        Readers find either all of them or none.  The manifest names them before, in
+        one write, so `recover` completes a switch that was cut short.
         """
         handles = list(handles)
         self._record("version", handles, at_once=True)
-        for handle in handles:
-            self._view(handle)
+        self._publish_release(handles)
 
     def append(self, table: str, df: DataFrame) -> DataFrame:
         """Add rows to `table` without touching existing ones (no merge, no de-duplication).
