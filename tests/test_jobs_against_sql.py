@@ -55,6 +55,7 @@ CASES = [
     (places.temperature_anomaly, places.TEMPERATURE_ANOMALY_SQL),
     (places.decade_warming_trend, places.DECADE_WARMING_TREND_SQL),
     (places.unmatched_port_cities, places.UNMATCHED_PORT_CITIES_SQL),
+    (places.suggest_city_matches, places.SUGGEST_CITY_MATCHES_SQL),
     (places.port_city_dimension, places.PORT_CITY_DIMENSION_SQL),
     (places.port_city_seasonality, places.PORT_CITY_SEASONALITY_SQL),
     (arrivals.rolling_port_arrivals, arrivals.ROLLING_PORT_ARRIVALS_SQL),
@@ -93,6 +94,7 @@ CASES = [
     (loads.stage_arrivals_json_ignore_case, loads.STAGE_ARRIVALS_JSON_IGNORE_CASE_SQL),
     (streams.stream_arrivals_fact, streams.STREAM_ARRIVALS_FACT_SQL),
     (streams.stream_visa_details, streams.STREAM_VISA_DETAILS_SQL),
+    (streams.upsert_landed_arrivals, streams.UPSERT_LANDED_ARRIVALS_SQL),
     (streams.stream_daily_port_counts, streams.STREAM_DAILY_PORT_COUNTS_SQL),
     (streams.stream_landing_volume, streams.STREAM_LANDING_VOLUME_SQL),
     (streams.stream_late_files, streams.STREAM_LATE_FILES_SQL),

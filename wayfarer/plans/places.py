@@ -475,3 +475,59 @@ def destination_popularity_factors(spark: SparkSession, root: str) -> DataFrame:
     count, weights, explained = standardised_fit(measured, "arrivals", FACTORS)
     rows = [(name, weight, count, explained) for name, weight in zip(FACTORS, weights or [None] * len(FACTORS))]
     return spark.createDataFrame(rows, "measure string, weight double, cities bigint, r_squared double")
+
+
+SUGGEST_CITY_MATCHES_SQL = f"""{ALL_CTES},
+cities AS (SELECT upper(trim(port_city)) AS city, port_state_code AS state_code, count(*) AS arrivals
+           FROM located WHERE port_city IS NOT NULL GROUP BY ALL),
+names AS (SELECT DISTINCT 'temperature' AS target, upper(trim(city)) AS name, NULL AS state
+          FROM temperature WHERE country = 'United States'
+          UNION ALL SELECT DISTINCT 'demographics', upper(trim(city)), state_code FROM demographics),
+wanted AS (SELECT t.target, c.* FROM cities c, (VALUES ('temperature'), ('demographics')) AS t(target)
+           WHERE NOT EXISTS (SELECT 1 FROM names n WHERE n.target = t.target AND n.name = c.city
+                             AND (n.state IS NULL OR n.state = c.state_code))),
+near AS (SELECT w.*, n.name AS candidate, CAST(levenshtein(w.city, n.name) AS INTEGER) AS distance
+         FROM wanted w LEFT JOIN names n ON n.target = w.target AND (n.state IS NULL OR n.state = w.state_code)),
+r AS (SELECT *, row_number() OVER (PARTITION BY target, city, state_code ORDER BY distance, candidate) AS k FROM near)
+SELECT target, city, state_code, arrivals, candidate, distance FROM r WHERE k = 1
+"""
+
+
+def closest_names(wanted: DataFrame, names: DataFrame) -> DataFrame:
+    """For each wanted `city` of an `area`, the `name` of that area needing the fewest edits.
+
+    Returns area, city, candidate and distance; equal distances go to the first name.
+    The wanted cities of an area travel to its names as one small list (a code
+    dictionary bounds them), and only the best name of each leaves a task.
+    """
+    lists = wanted.groupBy("area").agg(F.collect_set("city").alias("cities"))
+    pairs = names.join(bounded_broadcast(lists, MAX_BROADCAST_CITIES), "area").select("area", "name", F.explode("cities").alias("city"))
+    nearest = F.min(F.struct(F.levenshtein("city", "name").alias("distance"), "name")).alias("nearest")
+    return pairs.groupBy("area", "city").agg(nearest).select(
+        "area", "city", F.col("nearest.name").alias("candidate"), "nearest.distance"
+    )
+
+
+def suggest_city_matches(spark: SparkSession, root: str) -> DataFrame:
+    """For port cities whose name finds no climate or no population, the closest name that does.
+
+    Climate is looked up among all US sites, population among the cities of the state.
+    """
+    cities = reports.arrivals_per_city(inputs.fact(spark, root), port_cities(spark, root))
+    cities = cities.groupBy(pl.city_name().alias("city"), "state_code").agg(F.sum("arrivals").alias("arrivals"))
+    sites = inputs.temperature(spark, root).where(F.col("country") == specs.US_COUNTRY)
+    known = {
+        "temperature": (F.lit("US"), sites.select(F.lit("US").alias("area"), pl.city_name().alias("name"))),
+        "demographics": (
+            F.col("state_code"),
+            inputs.demographics(spark, root).select(F.col("state_code").alias("area"), pl.city_name().alias("name")),
+        ),
+    }
+    found = []
+    for target, (area, names) in known.items():
+        names = names.distinct()
+        asked = cities.withColumn("area", area)
+        missing = asked.join(names, (asked["area"] == names["area"]) & (asked["city"] == names["name"]), "left_anti")
+        best = missing.join(closest_names(missing, names), ["area", "city"], "left")
+        found.append(best.select(F.lit(target).alias("target"), "city", "state_code", "arrivals", "candidate", "distance"))
+    return found[0].unionByName(found[1])

@@ -20,6 +20,7 @@ from wayfarer.plans.loads import STAGED_LINES_CTES
 from wayfarer.session import shared_root
 from wayfarer.sources import tables
 from wayfarer.streaming import arrivals as arrival_stream
+from wayfarer.streaming import current
 from wayfarer.streaming import landing as landing_stream
 from wayfarer.warehouse import Warehouse
 
@@ -87,6 +88,14 @@ def stream_late_files(spark: SparkSession, root: str) -> DataFrame:
     return landing_stream.late_files(area)
 
 
+def upsert_landed_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """One current row per arrival id from the landing stream, the latest delivery winning."""
+    with _lock(f"current|{root}"):
+        area = stream_area(spark, root, "current")
+        current.run_current_arrivals(spark, source_of(root), area, f"{area.root}/_checkpoint")
+    return area.table(current.CURRENT).select(*current.COLUMNS)
+
+
 # DuckDB queries stating the final tables, over all landed lines.
 _GOOD = f"{STAGED_LINES_CTES}, g AS (SELECT * FROM s WHERE reason IS NULL)"
 
@@ -129,3 +138,13 @@ x AS (SELECT object_key, landed_at, slice_month,
                AS days_late, lines FROM m)
 SELECT * FROM x WHERE days_late > 7
 """
+
+UPSERT_LANDED_ARRIVALS_SQL = f"""{_GOOD},
+o AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY landed_at DESC, object_key DESC, line_no DESC) AS newest,
+             min(landed_at) OVER (PARTITION BY id) AS first_landed_at,
+             max(landed_at) OVER (PARTITION BY id) AS last_landed_at
+      FROM g WHERE id IS NOT NULL AND city_code IS NOT NULL AND country_code IS NOT NULL)
+SELECT id AS immigration_id, year, month, country_code, city_code, arrival_date, travel_mode, state, age,
+       gender, flight_no, first_landed_at, last_landed_at
+FROM o WHERE newest = 1
+"""
