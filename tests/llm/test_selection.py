@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -55,6 +56,27 @@ def test_prose_may_mention_boilerplate_phrases(spark):
     assert {r.doc_id: r.text for r in clean_documents(frame(spark, rows)).collect()} == {1: article, 2: article}
 
 
+def test_very_long_runs_of_marks_take_time_in_proportion(spark):
+    # Made-up lines without an end: marks, symbols, spaces and bars.
+    size = 1_000_000
+    lines = ["!" * size, "#" * size, "a | " + " " * size + "b", "a!! " * (size // 4), "a## " * (size // 4), "| " * (size // 2)]
+    rows = [(i, line, None, None, 0) for i, line in enumerate(lines)]
+    began = time.monotonic()
+    found = {r.doc_id: r.lost for r in score_lines(frame(spark, rows)).select("doc_id", "lost").collect()}
+    assert time.monotonic() - began < 60
+    assert found == {0: 0, 1: 0, 2: 0, 3: 1, 4: 1, 5: 1}
+
+
+def test_prose_of_other_scripts_stays(spark):
+    # Made-up words with the sentence marks of Hindi, Urdu, Amharic, Burmese, Armenian and Thai.
+    rng = random.Random(5)
+    rows = []
+    for i, (letters, mark) in enumerate([("कखगघ", "।"), ("ابپت", "۔"), ("ሀለሐመ", "።"), ("ကခဂဃ", "။"), ("աբգդ", "։"), ("กขคง", "")]):
+        words = ["".join(rng.choices(letters, k=9)) for _ in range(140)]
+        rows.append((i, "\n".join(" ".join(words[k : k + 14]) + mark for k in range(0, 140, 14)), None, None, 0))
+    assert {r.doc_id: r.text for r in clean_documents(frame(spark, rows)).collect()} == {row[0]: row[1] for row in rows}
+
+
 def test_shards_are_even_and_hold_the_mixture(spark):
     rows = [(i, f"text {i}", None, "hot" if i % 3 else f"s{i % 2}", 0) for i in range(600)] + [(600, None, None, None, 0)]
     found = interleave(frame(spark, rows), 7).collect()

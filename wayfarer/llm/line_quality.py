@@ -8,12 +8,16 @@ from pyspark.sql import functions as F
 from wayfarer.llm.text import words_of
 from wayfarer.sources.tables import read_table
 
-# What makes a line fail, each a pattern over the whole line.
+# What makes a line fail, each a pattern over the whole line.  A match starts where a word
+# ends and never gives back what it took, so the time grows with the length of the line.
 LINE_FAULTS = {
     # Four or more items set apart by bars, angles or bullets: a menu or a table row.
-    "navigation": r"^(?:[^|>»•·]*\S\s*[|>»•·]\s+){3}",
+    "navigation": r"^(?:[^|>»•·]*\S\s*+[|>»•·]\s++){3}",
     # Doubled marks after one word after another, or runs of symbols glued to words.
-    "marks": r"(?:[!?]{2,}\s+\S+){3}|(?:[#*$%&]{2,}(?:\s+[^\s#*$%&]+){1,3}){3}",
+    "marks": (
+        r"[!?]{2}(?:\s++\S++(?<=\S[!?]{2})){2}\s++\S"
+        r"|[#*$%&]{2}(?:(?:\s++[^\s#*$%&]++){1,3}[#*$%&]{2,}+){2}\s++[^\s#*$%&]"
+    ),
 }
 # Licence, consent and call-to-action phrases that sites repeat.
 BOILERPLATE = (
@@ -25,7 +29,9 @@ BOILERPLATE = (
 BOILERPLATE_SHARE = 0.15
 # A line of at least this many words needs a sentence mark somewhere.
 LONG_LINE_WORDS = 12
-SENTENCE_MARK = r"[.!?:;…。！？]"
+# Marks of the Latin, Greek, Chinese, Japanese, Indic, Arabic, Armenian, Hebrew, Syriac, Ethiopic,
+# Burmese, Khmer, Tibetan and Mongolian scripts.  Thai and Lao end sentences with a space alone.
+SENTENCE_MARK = r"[.!?:;…。！？．｡।॥۔؟؛։՞՜׃܀።፧၊။។៕།᠃᠉\p{IsThai}\p{IsLao}]"
 # Share of a document's characters that its failing lines may hold.
 MAX_LOST = 0.5
 
@@ -97,8 +103,8 @@ def score_lines(
     for a document that fails the base rules or loses more than `max_lost` of its
     characters.
 
-    A null text counts as empty; an empty text has no words and fails.  Repeated
-    rows are judged one by one.  Every row is judged alone, so nothing shuffles.
+    A null text counts as empty; an empty text has no words and fails.  Very long
+    lines take time in proportion to their length.  Repeated rows are judged one by one.  Every row is judged alone, so nothing shuffles.
     """
     body = F.coalesce(F.col(text_col), F.lit(""))
     rows = docs.select(F.struct("*").alias("doc"), F.col(id_col).alias("id"), body.alias("body"))
