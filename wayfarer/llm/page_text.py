@@ -1,28 +1,38 @@
-"""Main text of web pages, by comparing the pages of one host."""
+"""Main text of web pages, by comparing the pages of one host.
+
+Every page's tree of elements is aligned with that of one page of its host.  A line that
+stays the same in a place of most pages is the host's template; what varies is content.
+"""
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from html.parser import HTMLParser
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wayfarer.session import ensure_checkpoint_dir
 from wayfarer.sources.tables import read_table
 
 # Elements that never hold article text.
 CHROME_TAGS = frozenset(
-    "head script style noscript template nav footer aside form button select textarea menu dialog "
+    "head script style noscript template nav footer aside button select textarea menu dialog "
     "svg iframe object canvas audio video".split()
 )
-# Words in a class or id that mark menus, adverts, notices and reader comments.
+# Words in a class or id that hint at menus, adverts, notices and reader comments.
 CHROME_WORDS = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments cookie cookies consent footer "
     "masthead menu modal nav navbar navigation newsletter notice popup promo promoted related respond share sharing "
     "sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+# Names of elements that hold an article; beside one, a hint within a longer name does not count.
+ARTICLE_NAMES = frozenset("article post story entry content main entry-content post-content article-body".split())
 # Elements inside a line of text; all others start a new block.
 INLINE_TAGS = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp "
@@ -43,113 +53,167 @@ _ENDS = {
 }
 _CLOSED_BY_BLOCK = {"p"}
 _WORD = re.compile(r"[a-z]+")
+_DIGITS = re.compile(r"[0-9]+")
 
-# Pages of a host that are compared, and how many of them must share a line for it
-# to be part of the host's template.
-SAMPLE_PAGES = 8
+# A line is template when at least this many different pages, and this share of the
+# different pages that have its place, hold it there.
 TEMPLATE_PAGES = 5
+TEMPLATE_SHARE = 0.5
+# Kinds of children told apart within one element; further kinds count as one.
+CHILD_KINDS = 64
 # A host with more pages than one in LARGE_SHARE of all is read in parts of about
 # HOST_PART_PAGES pages; there are fewer than LARGE_SHARE such hosts.
 LARGE_SHARE = 1000
 HOST_PART_PAGES = 5000
+# Alignments remembered while a host's pages are read; further ones are worked out anew.
+REMEMBERED = 1000
+
+# The elements of a page that hold text, each with its parent's position and its name.
+Tree = tuple[tuple[int, str], ...]
 
-Path = tuple[str, ...]
 
+@lru_cache(maxsize=10_000)
+def hints_at_chrome(names: str) -> bool:
+    """Whether the class and id of an element hint at a menu, an advert or the like."""
+    tokens = set(names.split())
+    if not CHROME_WORDS.isdisjoint(tokens):
+        return True
+    return ARTICLE_NAMES.isdisjoint(tokens) and not CHROME_WORDS.isdisjoint(_WORD.findall(names))
 
-class _Blocks(HTMLParser):
-    """Reads a page into blocks of text, each with the path of its elements."""
+
+class _Page(HTMLParser):
+    """Reads a page into its elements and its blocks of text, in page order.
+
+    Elements know their parent only, so memory grows with the page and not with
+    its depth.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str, bool]] = []  # tag, name in a path, within chrome
-        self.parts: list[str] = []
-        self.blocks: list[tuple[Path, str]] = []
+        # By element: tag, name, parent, within chrome, within an article, hinted at as chrome.
+        self.tags, self.names, self.parents = [""], [""], [0]
+        self.chrome, self.article, self.hinted = [False], [False], [False]
+        self.open, self.opened = [0], Counter()
+        self.parts: list[tuple[int, str]] = []
+        self.blocks: list[tuple[int, list[tuple[int, str]]]] = []
 
     def end_block(self) -> None:
-        text = " ".join("".join(self.parts).split())
-        self.parts.clear()
-        if text:
-            self.blocks.append((tuple(name for _, name, _ in self.open), text))
+        if self.parts:
+            self.blocks.append((self.open[-1], self.parts))
+            self.parts = []
+
+    def close_last(self) -> str:
+        tag = self.tags[self.open.pop()]
+        self.opened[tag] -= 1
+        return tag
 
     def handle_starttag(self, tag, attrs):
+        names = " ".join(value for key, value in attrs if key in ("class", "id") and value).lower() if attrs else ""
+        hinted = tag == "form" or bool(names) and tag not in ("html", "body", "article", "main") and hints_at_chrome(names)
         if tag in INLINE_TAGS:
             if tag == "br":
-                self.parts.append(" ")
-            names = [value for key, value in attrs if key in ("class", "id") and value]
-            if not names or tag in VOID_TAGS or CHROME_WORDS.isdisjoint(_WORD.findall(" ".join(names).lower())):
+                self.parts.append((self.open[-1], " "))
+            if not hinted or tag in VOID_TAGS:
                 return
-        self.end_block()
-        if tag in VOID_TAGS:
-            return
-        ended = _ENDS.get(tag, _CLOSED_BY_BLOCK)
-        while self.open and self.open[-1][0] in ended:
-            self.open.pop()
-        names = " ".join(value for key, value in attrs if key in ("class", "id") and value).lower()
-        article = any(name in ("article", "main") for name, _, _ in self.open)
-        chrome = (
-            bool(self.open and self.open[-1][2])
-            or tag in CHROME_TAGS
-            or (tag == "header" and not article)
-            or (tag not in ("html", "body", "article", "main") and not CHROME_WORDS.isdisjoint(_WORD.findall(names)))
-        )
-        self.open.append((tag, f"{tag}.{names}" if names else tag, chrome))
+        else:
+            self.end_block()
+            if tag in VOID_TAGS:
+                return
+            ended = _ENDS.get(tag, _CLOSED_BY_BLOCK)
+            while self.tags[self.open[-1]] in ended:
+                self.close_last()
+        parent = self.open[-1]
+        self.open.append(len(self.tags))
+        self.opened[tag] += 1
+        self.tags.append(tag)
+        self.names.append(f"{tag} {_DIGITS.sub('', names)}" if names else tag)
+        self.parents.append(parent)
+        self.article.append(self.article[parent] or tag in ("article", "main"))
+        self.chrome.append(self.chrome[parent] or tag in CHROME_TAGS or (tag == "header" and not self.article[parent]))
+        self.hinted.append(hinted)
 
     def handle_endtag(self, tag):
-        depth = next((i for i in range(len(self.open) - 1, -1, -1) if self.open[i][0] == tag), None)
-        if depth is None:
-            if tag not in INLINE_TAGS:
-                self.end_block()
-            return
-        self.end_block()
-        del self.open[depth:]
+        if tag not in INLINE_TAGS or (self.opened[tag] and self.tags[self.open[-1]] != tag):
+            self.end_block()
+        if self.opened[tag]:
+            while self.close_last() != tag:
+                pass
 
     def handle_data(self, data):
-        if not (self.open and self.open[-1][2]):
-            self.parts.append(data)
-
-
-def page_blocks(html: str | None) -> list[tuple[Path, str]]:
-    """The blocks of text of a page outside menus, notices and the like, in page order."""
-    parser = _Blocks()
-    parser.feed(html or "")
-    parser.close()
-    parser.end_block()
-    return parser.blocks
-
-
-class Node:
-    """An element of a page's tree; neighbours of one kind are folded into one node."""
-
-    def __init__(self, name: str):
-        self.name, self.texts, self.children = name, set(), []
-
-    def child(self, name: str) -> Node:
-        if not self.children or self.children[-1].name != name:
-            self.children.append(Node(name))
-        return self.children[-1]
-
-
-def page_tree(blocks: list[tuple[Path, str]]) -> Node:
-    root = Node("")
-    for path, text in blocks:
-        node = root
-        for name in path:
-            node = node.child(name)
-        node.texts.add(text)
-    return root
-
-
-def match_trees(left: Node, right: Node) -> tuple[int, list[tuple[Node, Node]]]:
-    """Simple tree matching: the most nodes that correspond in order, and their pairs."""
-    if left.name != right.name:
-        return 0, []
-    rows, columns = len(left.children), len(right.children)
-    found = {(i, j): match_trees(a, b) for i, a in enumerate(left.children) for j, b in enumerate(right.children)}
-    best = [[0] * (columns + 1) for _ in range(rows + 1)]
-    for i in range(rows):
-        for j in range(columns):
-            best[i + 1][j + 1] = max(best[i][j + 1], best[i + 1][j], best[i][j] + found[i, j][0])
-    pairs, i, j = [(left, right)], rows, columns
+        if not self.chrome[self.open[-1]]:
+            self.parts.append((self.open[-1], data))
+
+    def left_out(self) -> list[bool]:
+        """By element, whether a hint leaves it out.
+
+        Hints are weak: an element with more than half of the page's text stays when
+        it is a form or holds the page's title or main part.
+        """
+        chars, titled = [0] * len(self.tags), [tag in ("h1", "main") for tag in self.tags]
+        for _, parts in self.blocks:
+            for element, data in parts:
+                chars[element] += len(data)
+        for element in range(len(self.tags) - 1, 0, -1):
+            chars[self.parents[element]] += chars[element]
+            titled[self.parents[element]] |= titled[element]
+        out = [False] * len(self.tags)
+        for element in range(1, len(self.tags)):
+            most = 2 * chars[element] > chars[0] and (titled[element] or self.tags[element] == "form")
+            out[element] = out[self.parents[element]] or (self.hinted[element] and not most)
+        return out
+
+
+def read_page(html: str | None) -> tuple[Tree, list[int], list[str]]:
+    """The tree of a page, and the place in it and the text of every block outside chrome.
+
+    Children of one element with the same name are one node of the tree.
+    """
+    page = _Page()
+    page.feed(html or "")
+    page.close()
+    page.end_block()
+    out = page.left_out() if any(page.hinted) else None
+    found = []
+    for element, parts in page.blocks:
+        text = " ".join("".join(data for part, data in parts if not (out and out[part])).split())
+        if text:
+            found.append((element, text))
+    used = [False] * len(page.tags)
+    for element, _ in found:
+        while element and not used[element]:
+            used[element] = True
+            element = page.parents[element]
+    tree, nodes, kinds, place = [(0, "")], {}, Counter(), [0] * len(page.tags)
+    for element in range(1, len(page.tags)):
+        if used[element]:
+            parent, name = place[page.parents[element]], page.names[element]
+            if (parent, name) not in nodes:
+                kinds[parent] += 1
+                if kinds[parent] > CHILD_KINDS:
+                    name = "*"
+            if (parent, name) not in nodes:
+                nodes[parent, name] = len(tree)
+                tree.append((parent, name))
+            place[element] = nodes[parent, name]
+    return tuple(tree), [place[element] for element, _ in found], [text for _, text in found]
+
+
+def _children(tree: Tree) -> list[list[int]]:
+    children: list[list[int]] = [[] for _ in tree]
+    for node, (parent, _) in enumerate(tree[1:], 1):
+        children[parent].append(node)
+    return children
+
+
+def _in_order(left: list[int], right: list[int], weights: dict[tuple[int, int], int]) -> tuple[int, list[tuple[int, int]]]:
+    """The heaviest choice of pairs whose order is the same on both sides."""
+    if len(weights) < 2:
+        return sum(weights.values()), list(weights)
+    best = [[0] * (len(right) + 1) for _ in range(len(left) + 1)]
+    for i, a in enumerate(left):
+        for j, b in enumerate(right):
+            best[i + 1][j + 1] = max(best[i][j + 1], best[i + 1][j], best[i][j] + weights.get((a, b), 0))
+    chosen, i, j = [], len(left), len(right)
     while i and j:
         if best[i][j] == best[i - 1][j]:
             i -= 1
@@ -157,98 +221,142 @@ def match_trees(left: Node, right: Node) -> tuple[int, list[tuple[Node, Node]]]:
             j -= 1
         else:
             i, j = i - 1, j - 1
-            pairs += found[i, j][1]
-    return best[rows][columns] + 1, pairs
+            chosen.append((left[i], right[j]))
+    return best[-1][-1], chosen
 
 
-def induce_template(pages: list[list[tuple[Path, str]]]) -> set[tuple[Path, str]]:
-    """The lines that a host repeats on its pages, each with its place.
+def match_trees(left: Tree, right: Tree) -> dict[int, int]:
+    """Simple tree matching: the most nodes that correspond, parents and order kept.
 
-    The first page's tree is aligned with those of the others.  A text that
-    stays the same in the nodes that correspond is template; a slot whose text
-    varies is content.  Pages count once for the same longest block, so copies of
-    one article never make the article look like template.
+    Nodes correspond when their tags agree; one with the same full name on the
+    other side goes with no other.  An agreeing name counts double.
     """
-    distinct = {max((text for _, text in blocks), key=len): blocks for blocks in pages if blocks}
-    if len(distinct) < TEMPLATE_PAGES:
-        return set()
-    first, *others = distinct.values()
-    tree = page_tree(first)
-    constant, nodes = {}, [tree]
-    for node in nodes:
-        constant[id(node)] = set(node.texts)
-        nodes += node.children
-    for other in others:
-        matched = {id(a): b.texts for a, b in match_trees(tree, page_tree(other))[1]}
-        for key, texts in constant.items():
-            texts &= matched.get(key, set())
-    places = {text for texts in constant.values() for text in texts}
-    return {(path, text) for path, text in first if text in places}
+    below_left, below_right = _children(left), _children(right)
+    pairs, inner = [(0, 0)], []
+    for a, b in pairs:  # grows while it is read: children follow their parents
+        names_left, names_right = {left[i][1] for i in below_left[a]}, {right[j][1] for j in below_right[b]}
+        found = {}
+        for i in below_left[a]:
+            for j in below_right[b]:
+                name, other = left[i][1], right[j][1]
+                alone = name not in names_right and other not in names_left
+                if name == other or (alone and name.split(" ", 1)[0] == other.split(" ", 1)[0]):
+                    found[i, j] = len(pairs)
+                    pairs.append((i, j))
+        inner.append(found)
+    weights, chosen = [0] * len(pairs), [[]] * len(pairs)
+    for k in range(len(pairs) - 1, -1, -1):
+        a, b = pairs[k]
+        total, chosen[k] = _in_order(below_left[a], below_right[b], {pair: weights[n] for pair, n in inner[k].items()})
+        weights[k] = total + 1 + (left[a][1] == right[b][1])
+    matched, ready = {}, [0]
+    for k in ready:
+        matched[pairs[k][0]] = pairs[k][1]
+        ready += [inner[k][pair] for pair in chosen[k]]
+    return matched
+
+
+def places(tree: Tree, model: Tree) -> list[int]:
+    """A number for the place of each node, the same for nodes that correspond to one of `model`."""
+
+    def below(parent: int, name: str) -> int:
+        return xxhash.xxh64_intdigest(name, seed=parent) >> 1
+
+    known = [0]
+    for parent, name in model[1:]:
+        known.append(below(known[parent], name))
+    if tree == model:
+        return known
+    matched, found = match_trees(tree, model), [0]
+    for node, (parent, name) in enumerate(tree[1:], 1):
+        found.append(known[matched[node]] if node in matched else below(found[parent], name))
+    return found
+
+
+def _read_hosts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Read pages sorted by host and part; the first page of each part is the model of the others."""
+    group, model, remembered = None, None, {}
+    for batch in batches:
+        rows = []
+        columns = (batch[name].to_pylist() for name in ("host", "part", "copy", "page_id", "url", "html"))
+        for host, part, copy, page_id, url, html in zip(*columns):
+            tree, nodes, texts = read_page(html)
+            if (host, part) != group:
+                group, model, remembered = (host, part), tree, {}
+            if copy:
+                continue
+            found = remembered.get(tree)
+            if found is None:
+                found = places(tree, model)
+                if len(remembered) < REMEMBERED:
+                    remembered[tree] = found
+            article = xxhash.xxh64_intdigest(max(texts, key=len, default="")) >> 1
+            rows.append((page_id, url, host, part, article, [found[node] for node in nodes], texts))
+        types = [pa.int64(), pa.string(), pa.string(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.string())]
+        names = ["page_id", "url", "host", "part", "article", "places", "texts"]
+        columns = zip(*rows) if rows else [[]] * len(names)
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
+
+
+def host_templates(read: DataFrame) -> DataFrame:
+    """The template of every host that has one: host, template (hashes of place and text).
+
+    Pages count once for the same longest block, so copies of one article never make
+    the article look like template.  As each line is on a good share of the pages that
+    have its place, a template is no longer than a few pages.
+    """
+    lines = read.filter("host != ''").select("host", "article", F.explode(F.arrays_zip("places", "texts")).alias("line"))
+    lines = lines.select("host", "article", "line.places", F.xxhash64("line.places", "line.texts").alias("line"))
+    held = lines.groupBy("host", "places", "line").agg(F.count_distinct("article").alias("pages"))
+    slots = lines.groupBy("host", "places").agg(F.count_distinct("article").alias("of"))
+    constant = held.filter(F.col("pages") >= TEMPLATE_PAGES).join(slots, ["host", "places"])
+    constant = constant.filter(F.col("pages") >= TEMPLATE_SHARE * F.col("of"))
+    return constant.groupBy("host").agg(F.collect_set("line").alias("template"))
 
 
 def main_texts(pages: DataFrame) -> DataFrame:
     """The main text of every page: page_id, url, text, n_chars.
 
-    Pages of one host are read in a row: the first few are compared to learn the
-    host's template, which then applies to all of them.  Hosts with few pages, and
-    pages without a host, rely on the names of elements alone.  A host's pages are
-    spread over several tasks where it has many.
+    Lines are counted by place over all pages of a host, and one template applies to
+    all of them.  Hosts with few different pages, and pages without a host, rely on the
+    names of elements alone.  A host's pages are spread over several tasks where it has
+    many; its model page is copied to each.
 
     References are decoded, white space within a block becomes one space, and
     blocks are joined by an empty line.  A null or empty page has an empty text.
+    Repeated rows each give a row.  Unclosed and deeply nested elements are read like others.
     """
+    ensure_checkpoint_dir(pages.sparkSession)
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^\s*(?:\w+:)?//(?:[^/?#@]*@)?([^/?#:]+)", 1)), F.lit(""))
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", "html", host.alias("host"))
-    counts = rows.groupBy("host").agg(F.count("*").alias("pages"))
+    rows = rows.withColumn("draw", F.xxhash64("page_id", "url"))
+    hosts = rows.groupBy("host").agg(F.count("*").alias("pages"), F.min("draw").alias("first"))
     most = max(HOST_PART_PAGES, pages.count() // LARGE_SHARE)
-    large = counts.filter(F.col("pages") > most).select("host", F.ceil(F.col("pages") / HOST_PART_PAGES).alias("parts"))
-    draw = F.xxhash64("page_id", "url")
+    large = hosts.filter(F.col("pages") > most)
+    large = F.broadcast(large.select("host", "first", F.ceil(F.col("pages") / HOST_PART_PAGES).alias("parts")))
+    part = F.pmod("draw", F.coalesce("parts", F.lit(1))).alias("part")
+    columns = ["host", "page_id", "url", "html", "draw"]
+    all_parts = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part")
+    models = rows.join(large, "host").filter(F.col("draw") == F.col("first")).select(*columns, all_parts, F.lit(True).alias("copy"))
     spread = (
-        rows.join(F.broadcast(large), "host", "left")
-        .withColumn("part", F.pmod(draw, F.coalesce("parts", F.lit(1))))
+        rows.join(large, "host", "left")
+        .select(*columns, part, F.lit(False).alias("copy"))
+        .unionByName(models)
         .repartition("host", "part")
-        .sortWithinPartitions("host", "part", draw)
-    )
-
-    def extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        group, sample, template = None, [], set()
-
-        def texts(found: list[tuple]) -> pa.RecordBatch:
-            joined = ["\n\n".join(t for p, t in blocks if (p, t) not in template) for _, _, blocks in found]
-            columns = [[row[0] for row in found], [row[1] for row in found], joined, list(map(len, joined))]
-            types = [pa.int64(), pa.string(), pa.string(), pa.int64()]
-            names = ["page_id", "url", "text", "n_chars"]
-            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
-
-        for batch in batches:
-            ready = []
-            keys = zip(batch["host"].to_pylist(), batch["part"].to_pylist())
-            for key, page_id, url, html in zip(keys, *(batch[n].to_pylist() for n in ("page_id", "url", "html"))):
-                if key != group:
-                    if ready:
-                        yield texts(ready)
-                    if sample is not None:
-                        template = induce_template([row[2] for row in sample]) if group and group[0] else set()
-                        yield texts(sample)
-                    group, sample, template, ready = key, [], set(), []
-                row = page_id, url, page_blocks(html)
-                if sample is None:
-                    ready.append(row)
-                    continue
-                sample.append(row)
-                if len(sample) == SAMPLE_PAGES:
-                    template = induce_template([row[2] for row in sample]) if key[0] else set()
-                    yield texts(sample)
-                    sample = None
-            if ready:
-                yield texts(ready)
-        if sample:
-            template = induce_template([row[2] for row in sample]) if group[0] else set()
-            yield texts(sample)
-
-    return spread.select("page_id", "url", "html", "host", "part").mapInArrow(
-        extract, "page_id long, url string, text string, n_chars long"
+        .sortWithinPartitions("host", "part", F.desc("copy"), "draw")
+        .select("host", "part", "copy", "page_id", "url", "html")
     )
+    read = spread.mapInArrow(
+        _read_hosts,
+        "page_id long, url string, host string, part long, article long, places array<long>, texts array<string>",
+    ).checkpoint()
+    one = F.lit(1).cast("long")
+    templates = host_templates(read).join(large.select("host", "parts"), "host", "left")
+    templates = templates.withColumn("parts", F.coalesce("parts", one)).select("host", "template", all_parts)
+    content = F.expr("filter(texts, (text, i) -> NOT array_contains(template, xxhash64(places[i], text)))")
+    text = F.array_join(F.when(F.col("template").isNull(), F.col("texts")).otherwise(content), "\n\n")
+    found = read.join(templates, ["host", "part"], "left").select("page_id", "url", text.alias("text"))
+    return found.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def page_main_texts(spark: SparkSession, root: str) -> DataFrame:
