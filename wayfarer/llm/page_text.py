@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from html.parser import HTMLParser
 
@@ -65,8 +65,8 @@ CHILD_KINDS = 64
 # HOST_PART_PAGES pages; there are fewer than LARGE_SHARE such hosts.
 LARGE_SHARE = 1000
 HOST_PART_PAGES = 5000
-# Alignments remembered while a host's pages are read; further ones are worked out anew.
-REMEMBERED = 1000
+# Alignments of trees up to this many characters are remembered; others are worked out anew.
+LONG_TREE = 20_000
 
 # The elements of a page that hold text, each with its parent's position and its name.
 Tree = tuple[tuple[int, str], ...]
@@ -109,6 +109,7 @@ class _Page(HTMLParser):
 
     def handle_starttag(self, tag, attrs):
         names = " ".join(value for key, value in attrs if key in ("class", "id") and value).lower() if attrs else ""
+        names = " ".join(names.split())
         hinted = tag == "form" or bool(names) and tag not in ("html", "body", "article", "main") and hints_at_chrome(names)
         if tag in INLINE_TAGS:
             if tag == "br":
@@ -273,45 +274,98 @@ def places(tree: Tree, model: Tree) -> list[int]:
     return found
 
 
-def _read_hosts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Read pages sorted by host and part; the first page of each part is the model of the others."""
-    group, model, remembered = None, None, {}
+def pack_tree(tree: Tree) -> str:
+    return "\n".join(f"{parent} {name}" for parent, name in tree)
+
+
+def _places(packed: str, model: str) -> list[int]:
+    trees = ([line.split(" ", 1) for line in text.split("\n")] for text in (packed, model))
+    return places(*(tuple((int(parent), name) for parent, name in lines) for lines in trees))
+
+
+_remembered_places = lru_cache(maxsize=1000)(_places)
+
+
+def places_in(packed: str, model: str) -> list[int]:
+    """The places of a packed tree's nodes; pages of a host mostly share a few trees, which are remembered."""
+    return (_remembered_places if len(packed) + len(model) < LONG_TREE else _places)(packed, model)
+
+
+def text_hash(text: str) -> int:
+    return xxhash.xxh64_intdigest(text) >> 1
+
+
+def _batch(rows: list[tuple], names: list[str], types: list[pa.DataType]) -> pa.RecordBatch:
+    columns = zip(*rows) if rows else [[]] * len(names)
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
+
+
+def _outline(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pages as hashes: their tree, the node and hash of each block, and the hash of the longest."""
+    types = [pa.string(), pa.int64(), pa.string(), pa.list_(pa.int32()), pa.list_(pa.int64()), pa.int64()]
     for batch in batches:
         rows = []
-        columns = (batch[name].to_pylist() for name in ("host", "part", "copy", "page_id", "url", "html"))
-        for host, part, copy, page_id, url, html in zip(*columns):
+        for host, part, html in zip(*(batch[name].to_pylist() for name in ("host", "part", "html"))):
             tree, nodes, texts = read_page(html)
-            if (host, part) != group:
-                group, model, remembered = (host, part), tree, {}
-            if copy:
-                continue
-            found = remembered.get(tree)
-            if found is None:
-                found = places(tree, model)
-                if len(remembered) < REMEMBERED:
-                    remembered[tree] = found
-            article = xxhash.xxh64_intdigest(max(texts, key=len, default="")) >> 1
-            rows.append((page_id, url, host, part, article, [found[node] for node in nodes], texts))
-        types = [pa.int64(), pa.string(), pa.string(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.string())]
-        names = ["page_id", "url", "host", "part", "article", "places", "texts"]
-        columns = zip(*rows) if rows else [[]] * len(names)
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
-
-
-def host_templates(read: DataFrame) -> DataFrame:
-    """The template of every host that has one: host, template (hashes of place and text).
-
-    Pages count once for the same longest block, so copies of one article never make
-    the article look like template.  As each line is on a good share of the pages that
-    have its place, a template is no longer than a few pages.
+            article = text_hash(max(texts, key=len, default=""))
+            rows.append((host, part, pack_tree(tree), nodes, [text_hash(text) for text in texts], article))
+        yield _batch(rows, ["host", "part", "tree", "nodes", "hashes", "article"], types)
+
+
+def _locate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Align outlined pages with their host's model; a line is the hash of its place and text."""
+    types = [pa.string(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64())]
+    for batch in batches:
+        rows = []
+        columns = (batch[name].to_pylist() for name in ("host", "article", "tree", "model", "nodes", "hashes"))
+        for host, article, tree, model, nodes, hashes in zip(*columns):
+            known = places_in(tree, model)
+            found = [known[node] for node in nodes]
+            rows.append((host, article, found, [place ^ text for place, text in zip(found, hashes)]))
+        yield _batch(rows, ["host", "article", "places", "lines"], types)
+
+
+def _extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Read pages and leave out the lines of their host's template."""
+    types = [pa.int64(), pa.string(), pa.string(), pa.int64()]
+    for batch in batches:
+        rows = []
+        columns = (batch[name].to_pylist() for name in ("page_id", "url", "html", "model", "template"))
+        for page_id, url, html, model, template in zip(*columns):
+            tree, nodes, texts = read_page(html)
+            if template:
+                known, constant = places_in(pack_tree(tree), model), set(template)
+                texts = [text for node, text in zip(nodes, texts) if known[node] ^ text_hash(text) not in constant]
+            text = "\n\n".join(texts)
+            rows.append((page_id, url, text, len(text)))
+        yield _batch(rows, ["page_id", "url", "text", "n_chars"], types)
+
+
+def host_templates(pages: DataFrame, all_parts: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The template of every host that has one, for each part: host, part, model, template.
+
+    The most common tree of a host's pages is its model.  Pages count once for the same
+    longest block, so copies of one article never make the article look like template.
+    As each line is on a good share of the pages that have its place, a template is no
+    longer than a few pages.
     """
-    lines = read.filter("host != ''").select("host", "article", F.explode(F.arrays_zip("places", "texts")).alias("line"))
-    lines = lines.select("host", "article", "line.places", F.xxhash64("line.places", "line.texts").alias("line"))
-    held = lines.groupBy("host", "places", "line").agg(F.count_distinct("article").alias("pages"))
-    slots = lines.groupBy("host", "places").agg(F.count_distinct("article").alias("of"))
-    constant = held.filter(F.col("pages") >= TEMPLATE_PAGES).join(slots, ["host", "places"])
+    outlines = pages.filter("host != ''").select("host", "part", "html").mapInArrow(
+        _outline, "host string, part long, tree string, nodes array<int>, hashes array<long>, article long"
+    )
+    outlines = outlines.checkpoint()
+    trees = outlines.groupBy("host", "tree").agg(F.count("*").alias("pages"))
+    common = F.max(F.struct("pages", -F.length("tree"), "tree")).alias("common")
+    models = all_parts(trees.groupBy("host").agg(common).select("host", F.col("common.tree").alias("model")))
+    located = outlines.join(models, ["host", "part"]).select("host", "article", "tree", "model", "nodes", "hashes")
+    located = located.mapInArrow(_locate, "host string, article long, places array<long>, lines array<long>")
+    lines = located.select("host", "article", F.explode(F.arrays_zip("places", "lines")).alias("line"))
+    lines = lines.select("host", "article", F.col("line.places").alias("place"), F.col("line.lines").alias("line"))
+    held = lines.groupBy("host", "place", "line").agg(F.count_distinct("article").alias("pages"))
+    slots = lines.groupBy("host", "place").agg(F.count_distinct("article").alias("of"))
+    constant = held.filter(F.col("pages") >= TEMPLATE_PAGES).join(slots, ["host", "place"])
     constant = constant.filter(F.col("pages") >= TEMPLATE_SHARE * F.col("of"))
-    return constant.groupBy("host").agg(F.collect_set("line").alias("template"))
+    templates = constant.groupBy("host").agg(F.collect_set("line").alias("template"))
+    return models.join(all_parts(templates), ["host", "part"])
 
 
 def main_texts(pages: DataFrame) -> DataFrame:
@@ -319,8 +373,9 @@ def main_texts(pages: DataFrame) -> DataFrame:
 
     Lines are counted by place over all pages of a host, and one template applies to
     all of them.  Hosts with few different pages, and pages without a host, rely on the
-    names of elements alone.  A host's pages are spread over several tasks where it has
-    many; its model page is copied to each.
+    names of elements alone.  Pages are read twice, as reading them again costs less than
+    storing their texts between the two steps.  A host's pages are spread over several
+    tasks where it has many.
 
     References are decoded, white space within a block becomes one space, and
     blocks are joined by an empty line.  A null or empty page has an empty text.
@@ -329,34 +384,20 @@ def main_texts(pages: DataFrame) -> DataFrame:
     ensure_checkpoint_dir(pages.sparkSession)
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^\s*(?:\w+:)?//(?:[^/?#@]*@)?([^/?#:]+)", 1)), F.lit(""))
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", "html", host.alias("host"))
-    rows = rows.withColumn("draw", F.xxhash64("page_id", "url"))
-    hosts = rows.groupBy("host").agg(F.count("*").alias("pages"), F.min("draw").alias("first"))
     most = max(HOST_PART_PAGES, pages.count() // LARGE_SHARE)
-    large = hosts.filter(F.col("pages") > most)
-    large = F.broadcast(large.select("host", "first", F.ceil(F.col("pages") / HOST_PART_PAGES).alias("parts")))
-    part = F.pmod("draw", F.coalesce("parts", F.lit(1))).alias("part")
-    columns = ["host", "page_id", "url", "html", "draw"]
-    all_parts = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part")
-    models = rows.join(large, "host").filter(F.col("draw") == F.col("first")).select(*columns, all_parts, F.lit(True).alias("copy"))
-    spread = (
-        rows.join(large, "host", "left")
-        .select(*columns, part, F.lit(False).alias("copy"))
-        .unionByName(models)
-        .repartition("host", "part")
-        .sortWithinPartitions("host", "part", F.desc("copy"), "draw")
-        .select("host", "part", "copy", "page_id", "url", "html")
+    large = rows.groupBy("host").agg(F.count("*").alias("pages")).filter(F.col("pages") > most)
+    large = F.broadcast(large.select("host", F.ceil(F.col("pages") / HOST_PART_PAGES).alias("parts")))
+    parts = F.coalesce("parts", F.lit(1).cast("long"))
+
+    def all_parts(hosts: DataFrame) -> DataFrame:
+        each = F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("part")
+        return hosts.join(large, "host", "left").select(*hosts.columns, each)
+
+    dealt = rows.join(large, "host", "left").withColumn("part", F.pmod(F.xxhash64("page_id", "url"), parts))
+    found = dealt.join(host_templates(dealt, all_parts), ["host", "part"], "left")
+    return found.select("page_id", "url", "html", "model", "template").mapInArrow(
+        _extract, "page_id long, url string, text string, n_chars long"
     )
-    read = spread.mapInArrow(
-        _read_hosts,
-        "page_id long, url string, host string, part long, article long, places array<long>, texts array<string>",
-    ).checkpoint()
-    one = F.lit(1).cast("long")
-    templates = host_templates(read).join(large.select("host", "parts"), "host", "left")
-    templates = templates.withColumn("parts", F.coalesce("parts", one)).select("host", "template", all_parts)
-    content = F.expr("filter(texts, (text, i) -> NOT array_contains(template, xxhash64(places[i], text)))")
-    text = F.array_join(F.when(F.col("template").isNull(), F.col("texts")).otherwise(content), "\n\n")
-    found = read.join(templates, ["host", "part"], "left").select("page_id", "url", text.alias("text"))
-    return found.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def page_main_texts(spark: SparkSession, root: str) -> DataFrame:
