@@ -94,6 +94,7 @@ CASES = [
     (loads.stage_arrivals_json_ignore_case, loads.STAGE_ARRIVALS_JSON_IGNORE_CASE_SQL),
     (streams.stream_arrivals_fact, streams.STREAM_ARRIVALS_FACT_SQL),
     (streams.stream_visa_details, streams.STREAM_VISA_DETAILS_SQL),
+    (streams.maintain_arrival_summary, streams.MAINTAIN_ARRIVAL_SUMMARY_SQL),
     (streams.upsert_landed_arrivals, streams.UPSERT_LANDED_ARRIVALS_SQL),
     (streams.stream_daily_port_counts, streams.STREAM_DAILY_PORT_COUNTS_SQL),
     (streams.stream_landing_volume, streams.STREAM_LANDING_VOLUME_SQL),

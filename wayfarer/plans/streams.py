@@ -16,11 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfarer.functions.dates import sas_date
-from wayfarer.plans.loads import STAGED_LINES_CTES
+from wayfarer.plans import inputs
+from wayfarer.plans.loads import BUILD_IMMIGRATION_FACT_SQL, STAGED_LINES_CTES
 from wayfarer.session import shared_root
 from wayfarer.sources import tables
 from wayfarer.streaming import arrivals as arrival_stream
-from wayfarer.streaming import current
+from wayfarer.streaming import current, summary
 from wayfarer.streaming import landing as landing_stream
 from wayfarer.warehouse import Warehouse
 
@@ -96,6 +97,14 @@ def upsert_landed_arrivals(spark: SparkSession, root: str) -> DataFrame:
     return area.table(current.CURRENT).select(*current.COLUMNS)
 
 
+def maintain_arrival_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly arrivals by destination, address and traveller, over the records and the landing stream."""
+    with _lock(f"summary|{root}"):
+        area = stream_area(spark, root, "summary")
+        summary.run_summary(spark, inputs.fact(spark, root), source_of(root), area, f"{area.root}/_checkpoint")
+    return summary.current_summary(area)
+
+
 # DuckDB queries stating the final tables, over all landed lines.
 _GOOD = f"{STAGED_LINES_CTES}, g AS (SELECT * FROM s WHERE reason IS NULL)"
 
@@ -148,3 +157,13 @@ SELECT id AS immigration_id, year, month, country_code, city_code, arrival_date,
        gender, flight_no, first_landed_at, last_landed_at
 FROM o WHERE newest = 1
 """
+
+MAINTAIN_ARRIVAL_SUMMARY_SQL = f"""
+WITH known AS ({BUILD_IMMIGRATION_FACT_SQL}), landed AS ({STREAM_ARRIVALS_FACT_SQL}),
+f AS (SELECT * FROM known UNION SELECT * FROM landed),
+b AS (SELECT year, month, 'destination' AS breakdown, city_code, travel_mode, NULL AS state, NULL AS age_band, NULL AS gender
+      FROM f
+      UNION ALL SELECT year, month, 'address', NULL, NULL, state, NULL, NULL FROM f
+      UNION ALL SELECT year, month, 'traveller', NULL, NULL, NULL, CAST(floor(age / 10) * 10 AS INTEGER), gender FROM f)
+SELECT *, count(*) AS arrivals FROM b GROUP BY ALL
+"""
