@@ -4,6 +4,7 @@ import hashlib
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -68,6 +69,26 @@ def test_near_copies_match_brute_force_in_whole_and_split_groups(spark, monkeypa
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == near_groups(rows, 4, 85)
 
 
+def test_documents_that_share_only_turns_of_phrase_are_not_brought_together(spark):
+    rng = random.Random(3)
+    phrases = [" ".join(f"p{k}x{i}" for i in range(4)) for k in range(20)]
+    rows = []
+    for doc_id in range(80):
+        own = [" ".join(f"d{doc_id}x{rng.randrange(999)}" for _ in range(30)) for _ in range(3)]
+        one, two = rng.sample(phrases, 2)
+        rows.append((doc_id, " ".join([own[0], one, own[1], two, own[2]])))
+    texts = spark.createDataFrame(rows, "id long, text string")
+    sets = near._prefixes(texts, 4, 85, np.zeros(0, np.uint64))
+    assert near._groups(sets).count() < 5
+
+
+@pytest.mark.parametrize("percent", [60, 75, 95])
+def test_near_copies_match_brute_force_at_other_similarities(spark, percent):
+    rows = documents(seed=percent, count=70)
+    found = near.near_copies(frame(spark, rows), size=2, percent=percent).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == near_groups(rows, 2, percent)
+
+
 def test_components_reach_along_a_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (101, 101)], "a long, b long")
     found = {r.node: r.component for r in connected(links).collect()}

@@ -3,12 +3,15 @@
 Two documents are linked when their shingle sets overlap enough.  The join finds
 every link between different texts without comparing all pairs:
 
-1. Linked sets share a shingle among the first few of any fixed order of shingles
-   (their prefixes).  The order puts shingles that very many documents hold last,
-   so a passage that many pages quote brings few of them together.
-2. Documents that share a prefix shingle gather around the smallest id among
-   them, their leader.  Copies share most of their leaders, so a document joins
-   few groups.
+1. Sets that overlap much also share pairs of shingles that follow each other in the
+   order of their hashes, and one of them is among the first few of each set (its
+   prefix).  A turn of phrase that many documents have gives them a shingle in
+   common but hardly ever a pair, so the number of documents brought together for
+   nothing does not grow with the square of the table.  Pairs of shingles that very
+   many documents hold come last, so a passage that many pages quote brings few of
+   them together.  Below PAIRED_PERCENT single shingles take the place of pairs.
+2. Documents that share a prefix entry gather around the smallest id among them,
+   their leader.  Copies share most of their leaders, so a document joins few groups.
 3. Within a group, signature trees find which documents may be linked.  A node
    holds the combined token bitmap and the range of set sizes of its documents;
    two trees are walked together, and a pair of nodes is left as soon as the
@@ -36,13 +39,17 @@ from pyspark.sql import functions as F
 
 from wayfarer.llm.components import connected
 from wayfarer.llm.shingles import shingle_sets, text_slices
-from wayfarer.session import ensure_checkpoint_dir
+from wayfarer.session import bounded_broadcast, ensure_checkpoint_dir
 from wayfarer.sources.tables import read_table
 
 # A shingle is common when more than one in COMMON_SHARE documents hold it.
 COMMON_SHARE = 1000
+# Sets with this similarity or more share a pair of neighbouring shingles.
+PAIRED_PERCENT = 75
 BLOCK_DOCS = 4000
+MAX_BROADCAST_IDS = 4_000_000
 LEAF_DOCS = 16
+_ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
 class SignatureTree:
@@ -209,6 +216,20 @@ def _is_in(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
     return ordered[np.minimum(np.searchsorted(ordered, values), len(ordered) - 1)] == values
 
 
+def _prefix_length(n: int, percent: int) -> int:
+    """How many of its first entries a set of n shingles needs to meet every linked set.
+
+    Two sets with t shingles in all, c of them common, have t - 2c that only one
+    holds.  Each of these parts at most one of the c - 1 pairs that common shingles
+    form, so 3c - t - 1 pairs are common too; c is at least percent / (100 + percent)
+    of t.
+    """
+    least = -(-percent * n // 100)
+    if percent < PAIRED_PERCENT:
+        return n - least + 1 if n else 0
+    return n - max(1, -(-(2 * percent - 100) * (n + least) // (100 + percent)) - 1) if n else 0
+
+
 def _prefixes(docs: DataFrame, size: int, percent: int, common: np.ndarray) -> DataFrame:
     """Each document's set size, a hash of its set, its prefix, least shingle and bitmap."""
 
@@ -218,16 +239,19 @@ def _prefixes(docs: DataFrame, size: int, percent: int, common: np.ndarray) -> D
                 keys, rare_parts, common_parts, counts, least, bits = [], [], [], [], [], []
                 sets = shingle_sets(part["text"], size)
                 flat, start = np.concatenate(sets), 0
-                held = _is_in(flat, common)
+                held, entries = _is_in(flat, common), flat
+                if paired := percent >= PAIRED_PERCENT:
+                    held, entries = held[:-1] & held[1:], flat[:-1] * _ODD + flat[1:]
                 for found in sets:
                     n = len(found)
-                    take = n - -(-percent * n // 100) + 1 if n else 0
-                    often, start = held[start : start + n], start + n
-                    rare = found[~often][:take]
+                    take = _prefix_length(n, percent)
+                    own = slice(start, start + max(0, n - paired))
+                    often, entry, start = held[own], entries[own], start + n
+                    rare = entry[~often][:take]
                     counts.append(n)
                     keys.append(hashlib.blake2b(found.tobytes(), digest_size=16).digest() if n else None)
                     rare_parts.append(rare.view(np.int64))
-                    common_parts.append(found[often][: take - len(rare)].view(np.int64))
+                    common_parts.append(entry[often][: take - len(rare)].view(np.int64))
                     least.append(found[0].view(np.int64) if n else None)
                     bits.append(_bitmap(found, _bitmap_words(n)).tobytes())
                 many = pa.list_(pa.int64())
@@ -242,17 +266,16 @@ def _prefixes(docs: DataFrame, size: int, percent: int, common: np.ndarray) -> D
 
 def _groups(sets: DataFrame) -> DataFrame:
     """Which leaders' groups each document belongs to: id, leader; groups of one are left out."""
-    rare = sets.select("id", F.explode("rare").alias("shingle"))
-    same = Window.partitionBy("shingle")
+    rare = sets.select("id", F.explode("rare").alias("entry"))
+    same = Window.partitionBy("entry")
     gathered = (
         rare.select("id", F.min("id").over(same).alias("leader"), F.max("id").over(same).alias("last"))
         .filter("leader < last")
         .select("id", "leader")
     )
-    common = sets.select("id", F.explode("common").alias("shingle"))
-    # As many rows as there are common shingles, which are bounded.
-    leaders = common.groupBy("shingle").agg(F.min("id").alias("leader"))
-    quoted = common.join(F.broadcast(leaders), "shingle").select("id", "leader")
+    common = sets.select("id", F.explode("common").alias("entry"))
+    leaders = common.groupBy("entry").agg(F.min("id").alias("leader"))
+    quoted = common.join(leaders, "entry").select("id", "leader")
     return gathered.union(quoted).distinct()
 
 
@@ -371,14 +394,13 @@ def near_copies(
     """
     ensure_checkpoint_dir(docs.sparkSession)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).filter("id IS NOT NULL")
-    common = _common_shingles(texts, size, max(100, texts.count() // COMMON_SHARE))
+    rows = texts.count()
+    common = _common_shingles(texts, size, max(100, rows // COMMON_SHARE))
     sets = _prefixes(texts, size, percent, common).checkpoint()
-    classes = (
-        sets.filter("n > 0")
-        .groupBy("set_key")
-        .agg(F.min("id").alias("id"), F.first("rare").alias("rare"), F.first("common").alias("common"))
-    )
-    gathered = _groups(classes).checkpoint()
+    classes = sets.filter("n > 0").groupBy("set_key").agg(F.min("id").alias("id"))
+    # The long prefixes stay where they are as long as the ids of all classes can be sent to them.
+    firsts = bounded_broadcast(classes.select("id"), MAX_BROADCAST_IDS, rows)
+    gathered = _groups(sets.join(firsts, "id", "left_semi")).checkpoint()
     sizes = gathered.groupBy("leader").agg(F.count("*").alias("docs"))
     small, whole = (sizes.filter(F.col("docs") <= BLOCK_DOCS), sizes.filter(F.col("docs") > BLOCK_DOCS))
     groups = (
