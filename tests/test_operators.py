@@ -447,3 +447,13 @@ def test_labels_with_the_word_value_and_blocks_on_one_line(spark):
     assert sorted(map(tuple, found.collect())) == [
         ("a", "1", "x"), ("b", "2", "y"), ("c", "3", "Fair value market"), ("c", "4", "z"),
     ]
+
+
+def test_staging_parses_a_line_once_however_many_fields_are_used(spark):
+    lines = spark.createDataFrame([("k", 1, '{"ID": 7, "Year": 2016}', None)], staging.LINE_SCHEMA)
+    for ignore_case in (False, True):
+        good = staging.good_lines(staging.stage_json_lines(lines, ignore_case=ignore_case))
+        assert [(r.id, r.year) for r in good.collect()] == [(7, 2016) if ignore_case else (None, None)]
+        plan = good._jdf.queryExecution().optimizedPlan().toString()
+        # Once for the fields and three times to see that the line is one object.
+        assert plan.count("from_json(") <= 4

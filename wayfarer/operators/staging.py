@@ -64,38 +64,46 @@ def stage_demographics(landed: DataFrame) -> DataFrame:
 _KINDS = dict(specs.ARRIVAL_STAGING_TYPES)
 
 
-def _field_texts_exact(body: Column, keys: Mapping[str, str]) -> dict[str, Column]:
+def _once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column that is computed once a row, however often later steps use it.
+
+    Spark copies a plain column's expression into every filter and field above it;
+    the result of a generator is not copied.
+    """
+    return rows.select("*", F.explode(F.array(value)).alias(name))
+
+
+def _field_texts_exact(read: DataFrame, keys: Mapping[str, str]) -> tuple[DataFrame, dict[str, Column]]:
     """Raw text of each field's key, matched exactly (JSON null and absent -> NULL).
 
     A key starting with '$' is a JSON path into nested objects ('$.trip.port').
     """
     names = [k for k in dict.fromkeys(keys.values()) if not k.startswith("$")]
-    parsed = F.from_json(body, ", ".join(f"`{k}` string" for k in names)) if names else None
-    return {
-        field: F.get_json_object(body, key) if key.startswith("$") else parsed.getField(key)
+    if names:
+        read = _once(read, "_parsed", F.from_json("body", ", ".join(f"`{k}` string" for k in names)))
+    return read, {
+        field: F.get_json_object("body", key) if key.startswith("$") else F.col("_parsed").getField(key)
         for field, key in keys.items()
     }
 
 
-def _key_is(wanted: str):
-    """Predicate on a map entry: its key equals `wanted` ignoring case."""
-    return lambda e: F.lower(e["key"]) == F.lit(wanted)
-
-
-def _field_texts_any_case(body: Column, keys: Mapping[str, str]) -> tuple[dict, Column]:
+def _field_texts_any_case(read: DataFrame, keys: Mapping[str, str]) -> tuple[DataFrame, dict[str, Column], Column]:
     """Raw text of each field's key ignoring case, and a flag for doubled keys.
 
-    The entries are filtered per field rather than lower-cased into a new map:
-    two keys that differ only in case would make such a map fail the whole job,
-    where they should only mark their own line bad.
+    The lower-cased keys stay a list beside the values: two keys that differ only in
+    case would make a map of them fail the whole job, where they should only mark
+    their own line bad.
     """
-    entries = F.map_entries(F.from_json(body, "map<string,string>"))
+    read = _once(read, "_parsed", F.from_json("body", "map<string,string>"))
+    read = _once(read, "_keys", F.transform(F.map_keys("_parsed"), F.lower))
+    read = _once(read, "_values", F.map_values("_parsed"))
     texts, doubled = {}, F.lit(False)
     for field, key in keys.items():
-        hits = F.filter(entries, _key_is(key.lower()))
-        texts[field] = F.when(F.size(hits) == 1, hits[0]["value"])
-        doubled = doubled | (F.size(hits) > 1)
-    return texts, doubled
+        wanted = F.lit(key.lower())
+        hits = F.size("_keys") - F.size(F.array_remove("_keys", wanted))
+        texts[field] = F.when(hits == 1, F.get("_values", (F.array_position("_keys", wanted) - 1).cast("int")))
+        doubled = doubled | (hits > 1)
+    return read, texts, doubled
 
 
 _STRICT_JSON = {
@@ -140,35 +148,37 @@ def stage_json_lines(
     keys = {f: (field_keys or {}).get(f, f) for f in specs.STAGING_FIELDS}
     body = F.col("body")
     empty = body.isNull() | body.rlike(r"^\s*$")
-    whole = one_object(body)
+    read = _once(lines.select(*LINE_META, "body"), "_whole", one_object(body))
     if ignore_case:
         if any(k.startswith("$") for k in keys.values()):
             raise ValueError("JSON paths are matched exactly; use top-level keys with ignore_case")
-        texts, doubled = _field_texts_any_case(body, keys)
+        read, texts, doubled = _field_texts_any_case(read, keys)
     else:
-        texts, doubled = _field_texts_exact(body, keys), F.lit(False)
+        (read, texts), doubled = _field_texts_exact(read, keys), F.lit(False)
+    read = _once(read, "_texts", F.struct(*(text.alias(field) for field, text in texts.items()), doubled.alias("_doubled")))
 
-    typed, bad_value = {}, doubled
+    typed, bad_value = {}, F.col("_typed._doubled")
     for field in specs.STAGING_FIELDS:
         kind = _KINDS[field]
-        text = texts[field]
+        text = F.col("_texts").getField(field)
         if kind == "string":
             typed[field] = text
         else:
-            value = whole_number(text, kind)
-            typed[field] = value
-            bad_value = bad_value | (text.isNotNull() & value.isNull())
+            typed[field] = whole_number(text, kind)
+            bad_value = bad_value | (text.isNotNull() & F.col("_typed").getField(field).isNull())
+    typed["_doubled"] = F.col("_texts._doubled")
+    read = _once(read, "_typed", F.struct(*(value.alias(field) for field, value in typed.items())))
 
     reason = (
         F.when(empty, F.lit("empty"))
-        .when(~F.coalesce(whole, F.lit(False)), F.lit("malformed"))
+        .when(~F.coalesce("_whole", F.lit(False)), F.lit("malformed"))
         .when(bad_value, F.lit("bad_value"))
     )
-    return lines.select(
+    return _once(read, "reason", reason).select(
         *LINE_META,
         *(["body"] if keep_body else []),
-        *[typed[f].alias(f) for f in specs.STAGING_FIELDS],
-        reason.alias("reason"),
+        *[F.col("_typed").getField(f).alias(f) for f in specs.STAGING_FIELDS],
+        "reason",
     )
 
 
