@@ -60,6 +60,13 @@ def test_published_fact_and_visa_join_without_a_shuffle(spark, small_root, monke
     assert joined.count() == expected.count()
 
 
+def test_a_bucket_of_all_months_stays_small(spark, small_root, monkeypatch):
+    monkeypatch.setattr(loads, "ROWS_PER_BUCKET", 500)
+    loads.build_visa_details(spark, small_root)
+    records = inputs.staged_arrivals(spark, small_root).count()
+    assert loads.warehouse(spark, small_root).bucketing("visa_details")[0] == -(-records // 500) > 1
+
+
 def _forget(spark, warehouse):
     """Drop the catalog's entries but no file, as a new application starts."""
     for table in spark.catalog.listTables(warehouse.database):

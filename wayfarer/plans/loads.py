@@ -30,12 +30,13 @@ STAR_TABLES = ("immigration", "visa_details", "temperature", "demographics")
 # joins of the published tables on it read matching buckets without a shuffle.
 STAR_BUCKET_COLUMNS = {"immigration": "immigration_id", "visa_details": "visa_id"}
 
-# Arrival records of one month per bucket: about a hundred megabytes of fact rows.
-ROWS_PER_BUCKET = 1_000_000
+# Arrival records per bucket.  A task that joins or groups the published tables by id has
+# one bucket of all months, so all records count, not those of one month.
+ROWS_PER_BUCKET = 2_000_000
 
 
-def star_layout(table: str, largest_month: int = 0) -> dict:
-    """How a star table is stored, when its largest file month has so many records.
+def star_layout(table: str, records: int = 0) -> dict:
+    """How a star table is stored, when it is built from so many arrival records.
 
     Visa rows are kept for each month that has them; readers see each row once.
     """
@@ -44,16 +45,11 @@ def star_layout(table: str, largest_month: int = 0) -> dict:
         return {}
     layout = {
         "partition_by": ("year", "month"),
-        "bucket_by": (max(1, -(-largest_month // ROWS_PER_BUCKET)), column),
+        "bucket_by": (max(1, -(-records // ROWS_PER_BUCKET)), column),
     }
     return layout | ({"distinct_view": specs.VISA_DETAILS.output_names} if table == "visa_details" else {})
 
 
-def largest_month(staged: DataFrame) -> int:
-    """Staged arrivals of the file month that has most."""
-    return staged.groupBy("year", "month").count().agg(F.max("count")).first()[0] or 0
-
-
 def landing(spark: SparkSession, root: str) -> Warehouse:
     """The landing area fed from `root`."""
     return Warehouse.for_input(spark, root, "landing")
@@ -182,7 +178,7 @@ def stage_landed(spark: SparkSession, area: Warehouse, landed_versions: dict[str
 def build_immigration_fact(spark: SparkSession, root: str) -> DataFrame:
     """Build and publish the arrivals fact from the raw records; NULL ids reject it."""
     staged = inputs.staged_arrivals(spark, root)
-    layout = star_layout("immigration", largest_month(staged))
+    layout = star_layout("immigration", staged.count())
     fact = star.build_immigration(staged)
     return warehouse(spark, root).publish("immigration", fact, [specs.IMMIGRATION.key], **layout)
 
@@ -190,7 +186,7 @@ def build_immigration_fact(spark: SparkSession, root: str) -> DataFrame:
 def build_visa_details(spark: SparkSession, root: str) -> DataFrame:
     """Build and publish the visa dimension from the raw records."""
     staged = inputs.staged_arrivals(spark, root)
-    layout = star_layout("visa_details", largest_month(staged))
+    layout = star_layout("visa_details", staged.count())
     wh = warehouse(spark, root)
     wh.publish("visa_details", star.build_visa_months(staged), [specs.VISA_DETAILS.key], **layout)
     return wh.table("visa_details")
@@ -250,7 +246,7 @@ def publish_star(spark: SparkSession, wh: Warehouse, staged: dict[str, DataFrame
         "temperature": (star.build_temperature(staged["staging_temperature"]), specs.TEMPERATURE.key),
         "demographics": (star.build_demographics(staged["staging_demographics"]), specs.DEMOGRAPHICS.key),
     }
-    records = largest_month(arrivals)
+    records = arrivals.count()
     versions = run_together(
         {
             name: (lambda name=name, df=df: wh.write_version(name, df, **star_layout(name, records)))
