@@ -325,21 +325,32 @@ def stage_lines_into(area: Warehouse, table: str, staged: DataFrame) -> bool:
     return True
 
 
+def staged_once(area: Warehouse, staged: DataFrame) -> DataFrame:
+    """Staged lines written to `area` and read back, as several steps use them.
+
+    Only a bad line's text is needed again.
+    """
+    body = F.when(F.col("reason").isNotNull(), F.col("body"))
+    return area.write_version("read_lines", staged.withColumn("body", body))[0]
+
+
 def stage_arrivals_json(spark: SparkSession, root: str) -> DataFrame:
     """Landed JSON lines staged into typed rows by exact key names (good lines only).
 
     The lines are also offered to the staging table, which takes them only when no
     line is bad; otherwise the bad lines go to quarantine.
     """
-    staged = staging.stage_json_lines(feed_lines(spark, root), keep_body=True)
-    stage_lines_into(landing(spark, root), "staging_lines", staged)
+    area = landing(spark, root)
+    staged = staged_once(area, staging.stage_json_lines(feed_lines(spark, root), keep_body=True))
+    stage_lines_into(area, "staging_lines", staged)
     return staging.good_lines(staged).drop("body")
 
 
 def stage_arrivals_json_ignore_case(spark: SparkSession, root: str) -> DataFrame:
     """Landed JSON lines staged with key names matched ignoring case (good lines only)."""
-    staged = staging.stage_json_lines(feed_lines(spark, root), ignore_case=True, keep_body=True)
-    stage_lines_into(landing(spark, root), "staging_lines_any_case", staged)
+    area = landing(spark, root)
+    staged = staged_once(area, staging.stage_json_lines(feed_lines(spark, root), ignore_case=True, keep_body=True))
+    stage_lines_into(area, "staging_lines_any_case", staged)
     return staging.good_lines(staged).drop("body")
 
 
