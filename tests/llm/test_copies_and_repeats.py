@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.samples import DOC_SCHEMA, documents, frame
 from wayfarer.llm import near_copies as near
+from wayfarer.llm import repeated_passages as passages
 from wayfarer.llm.components import connected
 from wayfarer.llm.exact_copies import drop_copies, find_copies
 from wayfarer.llm.repeated_passages import drop_repeats
@@ -123,3 +124,18 @@ def test_a_shared_passage_shorter_than_a_window_stays(spark):
     shared = " ".join(f"s{k}" for k in range(40))
     rows = [(1, f"{shared} {own[0]}", None, None, 0), (2, f"{shared} {own[1]}", None, None, 0)]
     assert {(r.doc_id, r.n_removed) for r in drop_repeats(frame(spark, rows)).collect()} == {(1, 0), (2, 0)}
+
+
+def test_slices_send_places_to_groups_of_documents(spark, monkeypatch):
+    monkeypatch.setattr(passages, "SLICE_BYTES", 2_000)
+    passage = " ".join(f"s{k}" for k in range(60))
+    rows = [(i, f"a{i} {passage} b{i}", None, None, 0) for i in range(3000)]
+    assert {(r.doc_id > 0, r.n_removed) for r in drop_repeats(frame(spark, rows)).collect()} == {(False, 0), (True, 60)}
+
+    ids = np.tile(np.arange(3000), 4)
+    sent = passages._to_groups([(ids, np.arange(12000, dtype=np.uint32))])
+    assert sent.num_rows <= passages.DOCUMENT_GROUPS
+    places = {}
+    for batch in passages._by_document([sent.sort_by("slice")]):
+        places |= {r["id"]: passages._joined(r["places"]).tolist() for r in batch.to_pylist()}
+    assert places == {i: [i, i + 3000, i + 6000, i + 9000] for i in range(3000)}

@@ -9,14 +9,17 @@ whole block of half its size that starts at a multiple of that size, so:
    smallest document that has a window keeps it, and later ones lose its words.
    Windows in a row give the maximal repeats.
 
-Hashes and places travel packed in arrays, one row for many words.  What a batch of
-documents can settle by itself, such as a passage that most of them quote, is not
-gathered with the rest, so no slice grows with the copies of a passage.
+Hashes and places travel packed in arrays, one row for many words.  What a slice finds
+goes to groups of documents, not to each document, so the rows that slices send do not
+multiply with their number.  What a batch of documents can settle by itself, such as a
+passage that most of them quote, is not gathered with the rest, so no slice grows with
+the copies of a passage.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -33,15 +36,19 @@ SLICE_BYTES = 16_000_000
 TEXT_AT_ONCE = 6_000_000
 # Occurrences in a batch from which a probe is settled there.
 OFTEN = 8
+# Groups of documents that found places are sent to.
+DOCUMENT_GROUPS = 256
+# Found places that a task holds before it sends them.
+PLACES_AT_ONCE = 4_000_000
 
 _PACKED = "slice int, settled boolean, ids binary, counts binary, hashes binary, places binary"
 _PLACES = "id long, places binary"
 
 
-def _pack(slices: int, settled: bool, hashes: np.ndarray, ids: np.ndarray, places: np.ndarray, kind: str) -> pa.RecordBatch:
+def _pack(slices: int, settled: bool, hashes: np.ndarray, ids: np.ndarray, places: np.ndarray, kind: str | None) -> pa.RecordBatch:
     """Deal entries, in order of document and place, to slices of the hash space.
 
-    Hashes have 64 bits, or 128 in two columns.
+    Hashes have 64 bits, or 128 in two columns; without a kind they are left out.
     """
     first = hashes if hashes.ndim == 1 else hashes[:, 0]
     which = ((first >> np.uint64(32)) % np.uint64(slices)).astype(np.int64)
@@ -54,21 +61,30 @@ def _pack(slices: int, settled: bool, hashes: np.ndarray, ids: np.ndarray, place
         new = np.flatnonzero(np.diff(ids[part], prepend=ids[part[0]] - 1))
         steps = np.diff(places[part].astype(np.uint32), prepend=np.uint32(0))
         counts = np.diff(np.append(new, len(part))).astype(np.uint32)
-        rows.append(
-            (number, settled, ids[part][new].tobytes(), counts.tobytes(), hashes[part].astype(kind).tobytes(), press(steps))
-        )
+        held = hashes[part].astype(kind).tobytes() if kind else b""
+        rows.append((number, settled, ids[part][new].tobytes(), counts.tobytes(), held, press(steps)))
     columns = [*zip(*rows)] if rows else [[]] * 6
     types = [pa.int32(), pa.bool_(), pa.binary(), pa.binary(), pa.binary(), pa.binary()]
     names = [field.split()[0] for field in _PACKED.split(", ")]
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
 
 
-def _unpack(row: dict, kind: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes, document ids and places of a packed row."""
+def _unpack(row: dict) -> tuple[np.ndarray, np.ndarray]:
+    """Document ids and places of a packed row."""
     ids = np.repeat(np.frombuffer(row["ids"], np.int64), np.frombuffer(row["counts"], np.uint32))
     steps = np.frombuffer(zstandard.decompress(row["places"]), np.uint32)
+    return ids, np.cumsum(steps, dtype=np.uint32)
+
+
+def _unpack_hashes(row: dict, kind: str, count: int) -> np.ndarray:
     hashes = np.frombuffer(row["hashes"], kind)
-    return hashes if len(hashes) == len(ids) else hashes.reshape(len(ids), 2), ids, np.cumsum(steps, dtype=np.uint32)
+    return hashes if len(hashes) == count else hashes.reshape(count, 2)
+
+
+def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    for batch in batches:
+        for number in range(batch.num_rows):
+            yield {name: batch[name][number].as_py() for name in batch.schema.names}
 
 
 def _runs(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -109,52 +125,70 @@ def _later(hashes: np.ndarray, ids: np.ndarray) -> np.ndarray:
     return later
 
 
-def _by_document(ids: np.ndarray, places: np.ndarray) -> Iterator[pa.RecordBatch]:
-    order = np.argsort(ids, kind="stable")
-    ids, places = ids[order], places[order].astype(np.uint32)
-    starts = np.flatnonzero(np.diff(ids, prepend=ids[0] - 1)) if len(ids) else np.zeros(0, int)
-    for at in range(0, len(starts), 50_000):
-        part = starts[at : at + 50_000]
-        end = starts[at + 50_000] if at + 50_000 < len(starts) else len(ids)
-        offsets = np.append(part - part[0], end - part[0]).astype(np.int32) * 4
-        data = pa.py_buffer(places[part[0] : end].tobytes())
-        packed = pa.Array.from_buffers(pa.binary(), len(part), [None, pa.py_buffer(offsets), data])
-        yield pa.RecordBatch.from_arrays([pa.array(ids[part]), packed], ["id", "places"])
+def _to_groups(found: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    """Deal found places to groups of documents."""
+    ids, places = (np.concatenate(column) for column in zip(*found))
+    order = np.lexsort((places, ids))
+    ids, places = ids[order], places[order]
+    spread = ids.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    return _pack(DOCUMENT_GROUPS, True, spread, ids, places, None)
+
+
+def _by_document(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each document of the groups, with all its places."""
+    for _, rows in groupby(_rows(batches), key=lambda row: row["slice"]):
+        ids, places = (np.concatenate(column) for column in zip(*map(_unpack, rows)))
+        order = np.argsort(ids, kind="stable")
+        ids, places = ids[order], places[order]
+        starts = np.flatnonzero(np.diff(ids, prepend=ids[0] - 1))
+        for at in range(0, len(starts), 50_000):
+            part = starts[at : at + 50_000]
+            end = starts[at + 50_000] if at + 50_000 < len(starts) else len(ids)
+            offsets = np.append(part - part[0], end - part[0]).astype(np.int32) * 4
+            data = pa.py_buffer(places[part[0] : end].tobytes())
+            packed = pa.Array.from_buffers(pa.binary(), len(part), [None, pa.py_buffer(offsets), data])
+            yield pa.RecordBatch.from_arrays([pa.array(ids[part]), packed], ["id", "places"])
 
 
 def _gather(packed: DataFrame, kind: str, choose) -> DataFrame:
     """Bring each slice together and list the places that `choose` finds, by document."""
 
     def gather(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, held = None, []
+        current, held, found, waiting = None, [], [], 0
 
-        def settle() -> Iterator[pa.RecordBatch]:
+        def settle() -> tuple[np.ndarray, np.ndarray]:
             hashes, ids, places = (np.concatenate(column) for column in zip(*held))
             chosen = choose(hashes, ids, places)
-            yield from _by_document(ids[chosen], places[chosen])
-
-        for batch in batches:
-            for number in range(batch.num_rows):
-                row = {name: batch[name][number].as_py() for name in batch.schema.names}
-                hashes, ids, places = _unpack(row, kind)
-                if row["settled"]:
-                    yield from _by_document(ids, places)
-                    continue
+            return ids[chosen], places[chosen]
+
+        for row in _rows(batches):
+            ids, places = _unpack(row)
+            more = []
+            if row["settled"]:
+                more = [(ids, places)]
+            else:
                 if row["slice"] != current and held:
-                    yield from settle()
-                    held = []
+                    more, held = [settle()], []
                 current = row["slice"]
-                held.append((hashes, ids, places))
+                held.append((_unpack_hashes(row, kind, len(ids)), ids, places))
+            found += more
+            waiting += sum(len(ids) for ids, _ in more)
+            if waiting > PLACES_AT_ONCE:
+                yield _to_groups(found)
+                found, waiting = [], 0
         if held:
-            yield from settle()
+            found.append(settle())
+        if found:
+            yield _to_groups(found)
+
+    def together(rows: DataFrame) -> DataFrame:
+        return rows.repartition("slice").sortWithinPartitions("slice")
 
-    slices = packed.repartition("slice").sortWithinPartitions("slice")
-    places = slices.mapInArrow(gather, _PLACES)
-    return places.groupBy("id").agg(F.collect_list("places").alias("places"))
+    return together(together(packed).mapInArrow(gather, _PACKED)).mapInArrow(_by_document, _PLACES)
 
 
-def _joined(places: list[bytes] | None) -> np.ndarray:
-    return np.frombuffer(b"".join(places or []), np.uint32).astype(np.int64)
+def _joined(places: bytes | None) -> np.ndarray:
+    return np.frombuffer(places or b"", np.uint32).astype(np.int64)
 
 
 def _around(places: np.ndarray, before: int, after: int, length: int) -> np.ndarray:
