@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -457,3 +458,19 @@ def test_staging_parses_a_line_once_however_many_fields_are_used(spark):
         plan = good._jdf.queryExecution().optimizedPlan().toString()
         # Once for the fields and three times to see that the line is one object.
         assert plan.count("from_json(") <= 4
+
+
+def _plan(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_distinct_rows_are_told_apart_by_fields_that_are_not_kept(spark):
+    nan = float("nan")
+    rows = [(1, 0.0, "x", None), (1, -0.0, "x", None), (1, 0.0, None, "x"), (1, nan, "x", "y"), (1, nan, "x", "y")]
+    rows += [(None, None, None, None)] * 2
+    df = spark.createDataFrame(rows, "a int, b double, c string, d string")
+    kept = relational.distinct_rows_of(df, ["a"])
+    assert sorted((r.a or 0) for r in kept.collect()) == [0, 1, 1, 1]
+    assert len(relational.distinct_rows_of(df, df.columns).collect()) == df.dropDuplicates().count()
+    # What is compared is a row's hash and the kept field, not every field.
+    assert _plan(kept).split("Aggregate [")[1].split("]")[0].count(",") == 2

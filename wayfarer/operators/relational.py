@@ -38,6 +38,19 @@ def dedupe_rows(df: DataFrame) -> DataFrame:
     return df.dropDuplicates()
 
 
+def distinct_rows_of(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """`columns` of every row of `df` that is left when exact duplicate rows are removed.
+
+    Rows are compared on all their fields, NULLs equal, by a 128-bit hash of them, so
+    that neither the memory nor the shuffle of the comparison grows with fields that
+    nobody reads afterwards.
+    """
+    # The flags keep apart rows that have the same values in different fields.
+    fields = [part for c in df.columns for part in (F.col(f"`{c}`"), F.col(f"`{c}`").isNull())]
+    halves = [F.xxhash64(F.lit(half), *fields).alias(f"_row_{half}") for half in (0, 1)]
+    return df.select(*halves, *columns).distinct().select(*columns)
+
+
 def select_distinct(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Distinct rows over `columns`; this is not one row per key."""
     return df.select(*columns).distinct()

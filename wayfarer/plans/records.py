@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from wayfarer import specs
 from wayfarer.functions.dates import expiry_date, sas_date
 from wayfarer.operators import staging
+from wayfarer.operators.relational import distinct_rows_of
 from wayfarer.plans.sql_pieces import expiry_day, sas_day
 from wayfarer.sources import tables
 
@@ -135,14 +136,15 @@ def records(spark: SparkSession, root: str, columns=None) -> DataFrame:
     return tables.read_arrival_records(spark, root, columns)
 
 
-def distinct_records(spark: SparkSession, root: str) -> DataFrame:
-    """Arrival records with exact duplicate rows (all fields, NULLs equal) removed."""
-    return records(spark, root).dropDuplicates()
+def distinct_records(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    """Columns of the arrival records without exact duplicate rows (all fields, NULLs equal)."""
+    rows = records(spark, root)
+    return distinct_rows_of(rows, columns) if columns else rows.dropDuplicates()
 
 
 def airline_port_mix(spark: SparkSession, root: str) -> DataFrame:
     """Arrivals per airline and port, with each port's share of the airline."""
-    r = distinct_records(spark, root).where(F.col("airline").isNotNull() & F.col("i94port").isNotNull())
+    r = distinct_records(spark, root, "airline", "i94port").where(F.col("airline").isNotNull() & F.col("i94port").isNotNull())
     counts = r.groupBy("airline", F.col("i94port").alias("port")).agg(F.count("*").alias("arrivals"))
     return counts.withColumn(
         "share", F.col("arrivals") / F.sum("arrivals").over(Window.partitionBy("airline"))
@@ -151,7 +153,7 @@ def airline_port_mix(spark: SparkSession, root: str) -> DataFrame:
 
 def busiest_flights(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
     """The k busiest flights (airline, flight number, day) by recorded arrivals."""
-    r = distinct_records(spark, root).where(
+    r = distinct_records(spark, root, "airline", "fltno", "arrdate").where(
         F.col("airline").isNotNull() & F.col("fltno").isNotNull() & (F.col("fltno") != "LAND")
     )
     counts = r.groupBy(
@@ -292,7 +294,8 @@ def overstay_candidates(
     spark: SparkSession, root: str, as_of: dt.date = dt.date(2018, 6, 30)
 ) -> DataFrame:
     """Travellers who left after their admitted-until date, or had not left by `as_of`."""
-    r = distinct_records(spark, root).where(F.col("cicid").isNotNull())
+    columns = ["cicid", "admnum", "visatype", "arrdate", "dtaddto", "depdate"]
+    r = distinct_records(spark, root, *columns).where(F.col("cicid").isNotNull())
     t = r.select(
         F.col("cicid").cast("bigint").alias("cicid"),
         F.col("admnum").cast("bigint").alias("admnum"),
@@ -311,7 +314,9 @@ def overstay_candidates(
 
 def repeat_travellers(spark: SparkSession, root: str) -> DataFrame:
     """Admission numbers seen on two or more arrival records, with first and last arrival."""
-    r = distinct_records(spark, root).where(F.col("cicid").isNotNull() & F.col("admnum").isNotNull())
+    r = distinct_records(spark, root, "cicid", "admnum", "arrdate").where(
+        F.col("cicid").isNotNull() & F.col("admnum").isNotNull()
+    )
     # Reduce to one row per (admission number, record id) before counting ids.
     per_id = r.groupBy(F.col("admnum").cast("bigint").alias("admission_number"), "cicid").agg(
         F.min("arrdate").alias("lo"), F.max("arrdate").alias("hi")
@@ -333,7 +338,7 @@ def stay_length_profile(spark: SparkSession, root: str) -> DataFrame:
     The median is the lower median, computed exactly from value counts, so its
     memory grows with the number of distinct stay lengths, not with rows.
     """
-    r = distinct_records(spark, root).where(F.col("visatype").isNotNull())
+    r = distinct_records(spark, root, "visatype", "arrdate", "depdate").where(F.col("visatype").isNotNull())
     stay = F.when(F.col("depdate") >= F.col("arrdate"), (F.col("depdate") - F.col("arrdate")).cast("int"))
     s = r.select(
         F.col("visatype").alias("visa_type"),
@@ -368,7 +373,9 @@ def overstay_rate_by_visa(
 ) -> DataFrame:
     """Per visa type: records with a readable admitted-until date, how many of them
     overstayed (left after it, or had not left by `as_of`), and the rate."""
-    r = distinct_records(spark, root).where(F.col("cicid").isNotNull() & F.col("visatype").isNotNull())
+    r = distinct_records(spark, root).where(
+        F.col("cicid").isNotNull() & F.col("visatype").isNotNull()
+    )
     expiry, departure = expiry_date("dtaddto"), sas_date("depdate")
     over = (departure > expiry) | (departure.isNull() & (expiry < F.lit(as_of)))
     t = r.select(F.col("visatype").alias("visa_type"), over.alias("over"), expiry.alias("expiry"))
