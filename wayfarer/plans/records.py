@@ -172,7 +172,7 @@ def approx_age_quantiles_by_visa(
 
     Each figure is an age present in the group, within rank error 1/accuracy.
     """
-    r = distinct_records(spark, root).where(F.col("visatype").isNotNull() & F.col("i94bir").isNotNull())
+    r = distinct_records(spark, root, "visatype", "i94bir").where(F.col("visatype").isNotNull() & F.col("i94bir").isNotNull())
     q = F.percentile_approx("i94bir", [0.25, 0.5, 0.75, 0.9], accuracy)
     agg = r.groupBy(F.col("visatype").alias("visa_type")).agg(F.count("*").alias("rows"), q.alias("q"))
     return agg.select(
