@@ -138,8 +138,7 @@ def records(spark: SparkSession, root: str, columns=None) -> DataFrame:
 
 def distinct_records(spark: SparkSession, root: str, *columns: str) -> DataFrame:
     """Columns of the arrival records without exact duplicate rows (all fields, NULLs equal)."""
-    rows = records(spark, root)
-    return distinct_rows_of(rows, columns) if columns else rows.dropDuplicates()
+    return distinct_rows_of(records(spark, root), columns)
 
 
 def airline_port_mix(spark: SparkSession, root: str) -> DataFrame:
@@ -373,7 +372,7 @@ def overstay_rate_by_visa(
 ) -> DataFrame:
     """Per visa type: records with a readable admitted-until date, how many of them
     overstayed (left after it, or had not left by `as_of`), and the rate."""
-    r = distinct_records(spark, root).where(
+    r = distinct_records(spark, root, "cicid", "visatype", "dtaddto", "depdate").where(
         F.col("cicid").isNotNull() & F.col("visatype").isNotNull()
     )
     expiry, departure = expiry_date("dtaddto"), sas_date("depdate")
