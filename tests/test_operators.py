@@ -12,6 +12,7 @@ from wayfarer.functions import expiry_date, sas_date, surrogate_key, whole_numbe
 from wayfarer.operators import places, quality, relational, staging, star
 from wayfarer.operators.dictionary import normalize_state, parse_code_labels, resolve_ports
 from wayfarer.operators.quality import LoadRejected
+from wayfarer.plans import visas
 from wayfarer.warehouse import Warehouse
 
 
@@ -474,3 +475,9 @@ def test_distinct_rows_are_told_apart_by_fields_that_are_not_kept(spark):
     assert len(relational.distinct_rows_of(df, df.columns).collect()) == df.dropDuplicates().count()
     # What is compared is a row's hash and the kept field, not every field.
     assert _plan(kept).split("Aggregate [")[1].split("]")[0].count(",") == 2
+
+
+def test_facts_without_a_visa_are_found_by_id_alone(spark, small_root):
+    found = visas.fact_without_visa(spark, small_root)
+    assert found.columns == specs.IMMIGRATION.output_names
+    assert re.search(r"Aggregate \[visa_id#\w+\], ", _plan(found))

@@ -14,9 +14,9 @@ def join_visa(fact: DataFrame, visa: DataFrame, how: str = "left") -> DataFrame:
     return fact.join(visa, fact["immigration_id"] == visa["visa_id"], how)
 
 
-def fact_without_visa(fact: DataFrame, visa: DataFrame) -> DataFrame:
-    """Fact rows whose id has no visa row."""
-    return fact.join(visa, fact["immigration_id"] == visa["visa_id"], "left_anti")
+def fact_without_visa(fact: DataFrame, visa: DataFrame, key: str = "immigration_id") -> DataFrame:
+    """Fact rows, or rows to build them from, whose id in `key` has no visa row."""
+    return fact.join(visa, fact[key] == visa["visa_id"], "left_anti")
 
 
 def visa_without_fact(fact: DataFrame, visa: DataFrame) -> DataFrame:

@@ -12,13 +12,16 @@ from wayfarer.functions.keys import surrogate_key
 from wayfarer.operators.relational import require_not_null
 
 
-def build_star(staged: DataFrame, spec: specs.StarSpec, also: Sequence[str] = ()) -> DataFrame:
+def build_star(
+    staged: DataFrame, spec: specs.StarSpec, also: Sequence[str] = (), only: Sequence[str] = ()
+) -> DataFrame:
     """Distinct rows of a star table: required columns non-NULL, renamed, keyed.
 
-    `also` names staged columns kept beside those of the table.  A hashed key is computed after de-duplication, as it depends only on the row.
+    `also` names staged columns kept beside those of the table; `only` limits a table without a
+    hashed key to some of its own.  A hashed key is computed after de-duplication, as it depends only on the row.
     """
     kept = require_not_null(staged, spec.required)
-    plain = [(out, src) for out, src in spec.columns if src is not None]
+    plain = [(out, src) for out, src in spec.columns if src is not None and (not only or out in only)]
     rows = kept.select(*[F.col(src).alias(out) for out, src in plain], *also).distinct()
     if not spec.hash_parts:
         return rows
@@ -31,9 +34,12 @@ def build_immigration(staged: DataFrame) -> DataFrame:
     return build_star(staged, specs.IMMIGRATION)
 
 
-def build_visa_details(staged: DataFrame) -> DataFrame:
-    """Visa dimension: distinct five-field visa rows of arrivals with full visa data."""
-    return build_star(staged, specs.VISA_DETAILS)
+def build_visa_details(staged: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
+    """Visa dimension: distinct five-field visa rows of arrivals with full visa data.
+
+    With `columns`, only the distinct values of these are built.
+    """
+    return build_star(staged, specs.VISA_DETAILS, only=columns)
 
 
 def build_visa_months(staged: DataFrame) -> DataFrame:

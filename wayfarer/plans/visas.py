@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from wayfarer.operators import joins, reports
+from wayfarer.operators import joins, reports, star
 from wayfarer.plans import inputs
 from wayfarer.plans.sql_pieces import FACT_CTES, expiry_day, sas_day
 
@@ -60,8 +60,10 @@ def arrivals_with_visa(spark: SparkSession, root: str) -> DataFrame:
 
 def fact_without_visa(spark: SparkSession, root: str) -> DataFrame:
     """Fact rows whose arrival id has no visa row."""
-    fact, visa = inputs.fact_and_visa(spark, root)
-    return joins.fact_without_visa(fact, visa.select("visa_id"))
+    staged = inputs.staged_arrivals(spark, root)
+    visa_ids = star.build_visa_details(staged, ["visa_id"])
+    # Copies of a row share its id, so only rows without a visa need to be de-duplicated.
+    return star.build_immigration(joins.fact_without_visa(staged, visa_ids, key="id"))
 
 
 def visa_without_fact(spark: SparkSession, root: str) -> DataFrame:
