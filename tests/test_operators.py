@@ -481,3 +481,11 @@ def test_facts_without_a_visa_are_found_by_id_alone(spark, small_root):
     found = visas.fact_without_visa(spark, small_root)
     assert found.columns == specs.IMMIGRATION.output_names
     assert re.search(r"Aggregate \[visa_id#\w+\], ", _plan(found))
+
+
+def test_landed_json_is_compressed(spark, scratch):
+    wh = Warehouse(spark, scratch, "compressed_landing")
+    rows = spark.range(1000).selectExpr("id", "'abc' AS city")
+    assert sorted(wh.publish("lines", rows, fmt="json").collect()) == sorted(rows.collect())
+    files = spark.read.format("binaryFile").load(wh.location("lines")).select("path", "length").collect()
+    assert all(f.path.endswith(".json.gz") for f in files) and sum(f.length for f in files) < 10_000

@@ -151,6 +151,8 @@ class Warehouse:
             # One task has all of a partition's bucket, so it becomes one file.
             df = df.repartition(*partition_by, F.pmod(F.hash(bucket_by[1]), F.lit(bucket_by[0])))
         writer = df.write.mode("errorifexists").format(fmt)
+        if fmt == "json":  # text repeats its field names in every row
+            writer = writer.option("compression", "gzip")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         if bucket_by:
