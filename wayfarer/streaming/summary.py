@@ -29,15 +29,13 @@ def summarise(fact: DataFrame) -> DataFrame:
     """Arrivals per month for every breakdown; equal fact rows count once, a null is a value."""
     rows = fact.select(*specs.IMMIGRATION.output_names).distinct()
     rows = rows.withColumn("age_band", (F.floor(F.col("age") / 10) * 10).cast("int"))
-    # Counted at the finest of each breakdown in one pass; map-side sums keep a busy city small.
-    each = F.array(
-        *(
-            F.struct(F.lit(kind).alias("breakdown"), *(F.when(F.lit(name in names), F.col(name)).alias(name) for name in _PARTS))
-            for kind, names in BREAKDOWNS.items()
-        )
+    # All breakdowns are counted in one pass; map-side sums keep a busy city small.
+    sets = [[F.col(name) for name in [*_MONTH, *names]] for names in BREAKDOWNS.values()]
+    kinds = [F.when(F.grouping(names[0]) == 0, F.lit(kind)) for kind, names in BREAKDOWNS.items()]
+    counts = rows.groupingSets(sets, *_MONTH, *_PARTS).agg(
+        F.coalesce(*kinds).alias("breakdown"), F.count("*").alias("arrivals")
     )
-    keyed = rows.select(*_MONTH, F.explode(each).alias("of")).select(*_MONTH, "of.*")
-    return keyed.groupBy(*_MONTH, "breakdown", *_PARTS).agg(F.count("*").alias("arrivals"))
+    return counts.select(*COLUMNS)
 
 
 def store_facts(area: Warehouse, fact: DataFrame, batch: int) -> None:
