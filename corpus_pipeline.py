@@ -14,9 +14,9 @@ from wayfarer.llm.encoding import tokenizer_file
 from wayfarer.llm.exact_copies import drop_copies
 from wayfarer.llm.line_quality import clean_documents
 from wayfarer.llm.mixing import balanced
-from wayfarer.llm.near_copies import near_copies
+from wayfarer.llm.near_copies import MAX_BROADCAST_IDS, near_copies
 from wayfarer.llm.packing import pack
-from wayfarer.session import run_folder
+from wayfarer.session import bounded_broadcast, run_folder
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,6 +32,8 @@ def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near copies, the one with the smallest id."""
     later = near_copies(docs).filter("component_id < doc_id").select("doc_id")
+    # The texts stay where they are as long as the ids of all copies can be sent to them.
+    later = bounded_broadcast(later, MAX_BROADCAST_IDS, docs.count())
     return docs.join(later, "doc_id", "left_anti").select(*docs.columns)
 
 

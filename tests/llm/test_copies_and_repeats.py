@@ -5,15 +5,18 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tests.llm.samples import DOC_SCHEMA, documents, frame
 from wayfarer.llm import near_copies as near
 from wayfarer.llm import repeated_passages as passages
 from wayfarer.llm.components import connected
 from wayfarer.llm.exact_copies import drop_copies, find_copies
 from wayfarer.llm.repeated_passages import drop_repeats
+from wayfarer.llm.shingles import word_hashes
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 LOWER = {i: i + 32 for i in range(65, 91)}
@@ -83,6 +86,34 @@ def test_documents_that_share_only_turns_of_phrase_are_not_brought_together(spar
     assert near._groups(sets).count() < 5
 
 
+def plan_of(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_grouping_sends_packed_entries_and_not_a_row_for_each(spark):
+    texts = spark.createDataFrame([(1, "a b c d e f"), (2, "a b c d e f g"), (3, None)], "id long, text string")
+    groups = near._groups(near._prefixes(texts, 2, 80, np.zeros(0, np.uint64)))
+    assert "explode(rare" not in plan_of(groups)
+    assert sorted(map(tuple, groups.collect())) == [(1, 1), (2, 1)]
+
+
+def test_dropping_near_copies_leaves_texts_where_they_are(spark):
+    docs = frame(spark, documents(seed=4, count=40)).filter("doc_id IS NOT NULL")
+    left = corpus_pipeline.near_dedup(spark, docs, "")
+    assert "BroadcastHashJoin" in plan_of(left) and "SortMergeJoin [doc_id" not in plan_of(left)
+    first = {r.doc_id for r in near.near_copies(docs).collect() if r.component_id == r.doc_id}
+    assert {r.doc_id for r in left.collect()} == first
+
+
+def test_word_hashes_tell_all_words_apart_and_depend_on_nothing_else():
+    words = ["a", "b", "ab", "ba", "é", "a\0", "x" * 8, "x" * 9, "x" * 16, "x" * 64, "x" * 65, "x" * 64 + "y", "x" * 900]
+    hashes, bounds = word_hashes(pa.array([" ".join(words), None, " ".join(reversed(words)).upper()]), lower=True)
+    assert list(bounds) == [0, 13, 13, 26]
+    assert len(set(hashes[:13])) == 13
+    one_by_one = [word_hashes(pa.array([word]), lower=True)[0][0] for word in words]
+    assert list(hashes[:13]) == one_by_one
+
+
 @pytest.mark.parametrize("percent", [60, 75, 95])
 def test_near_copies_match_brute_force_at_other_similarities(spark, percent):
     rows = documents(seed=percent, count=70)

@@ -33,12 +33,13 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfarer.llm.components import connected
-from wayfarer.llm.shingles import shingle_sets, text_slices
+from wayfarer.llm.shingles import shingle_sets, text_slices, window_hashes, word_hashes
 from wayfarer.session import bounded_broadcast, ensure_checkpoint_dir
 from wayfarer.sources.tables import read_table
 
@@ -49,6 +50,8 @@ PAIRED_PERCENT = 75
 BLOCK_DOCS = 4000
 MAX_BROADCAST_IDS = 4_000_000
 LEAF_DOCS = 16
+# Prefix entries travel in this many parts, each packed, instead of as a row for each entry.
+ENTRY_PARTS = 4096
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -188,17 +191,18 @@ class _Group:
 
 
 def _common_shingles(docs: DataFrame, size: int, least: int) -> np.ndarray:
-    """Shingles that at least `least` documents hold, counted over all documents.
+    """Shingles that occur at least `least` times in all documents.
 
     Shingles seen once or twice among thousands of documents are not counted on,
-    so the counts are a little low; they only settle an order.  As each is held by
-    one in COMMON_SHARE documents, their number does not grow with the table.
+    and word windows that reach into the next text are, so the counts are not exact;
+    they only settle an order.  As each occurs once in COMMON_SHARE documents, their
+    number does not grow with the table.
     """
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch, "text"):
-                found, times = np.unique(np.concatenate(shingle_sets(part["text"], size)), return_counts=True)
+                found, times = np.unique(window_hashes(word_hashes(part["text"], lower=True)[0], size), return_counts=True)
                 often = times > 2
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(found[often].view(np.int64)), pa.array(times[often])], ["shingle", "n"]
@@ -250,29 +254,79 @@ def _prefixes(docs: DataFrame, size: int, percent: int, common: np.ndarray) -> D
                     rare = entry[~often][:take]
                     counts.append(n)
                     keys.append(hashlib.blake2b(found.tobytes(), digest_size=16).digest() if n else None)
-                    rare_parts.append(rare.view(np.int64))
+                    rare_parts.append(rare.tobytes())
                     common_parts.append(entry[often][: take - len(rare)].view(np.int64))
                     least.append(found[0].view(np.int64) if n else None)
                     bits.append(_bitmap(found, _bitmap_words(n)).tobytes())
                 many = pa.list_(pa.int64())
                 columns = [part["id"], pa.array(counts, pa.int64()), pa.array(keys, pa.binary())]
-                columns += [pa.array(rare_parts, many), pa.array(common_parts, many)]
+                columns += [pa.array(rare_parts, pa.binary()), pa.array(common_parts, many)]
                 columns += [pa.array(least, pa.int64()), pa.array(bits, pa.binary())]
                 yield pa.RecordBatch.from_arrays(columns, ["id", "n", "set_key", "rare", "common", "least", "bits"])
 
-    schema = "id long, n long, set_key binary, rare array<long>, common array<long>, least long, bits binary"
+    schema = "id long, n long, set_key binary, rare binary, common array<long>, least long, bits binary"
     return docs.mapInArrow(prefixes, schema)
 
 
+def _unpacked(column: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
+    """The 64-bit numbers packed in a column's values, one after another, and how many each value has."""
+    counts = pc.binary_length(column).to_numpy(zero_copy_only=False).astype(np.int64) // 8
+    return np.frombuffer(b"".join(column.to_pylist()), np.int64), counts
+
+
+def _meeting(entries: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Documents that have an entry in common with others: their ids, and the smallest id with that entry."""
+    order = np.argsort(entries)
+    entries, ids = entries[order], ids[order]
+    same = entries[1:] == entries[:-1]
+    held = np.append(same, False) | np.append(False, same)
+    entries, ids = entries[held], ids[held]
+    if not len(ids):
+        return ids, ids
+    starts = np.flatnonzero(np.append(True, entries[1:] != entries[:-1]))
+    sizes = np.diff(np.append(starts, len(ids)))
+    least, last = np.minimum.reduceat(ids, starts), np.maximum.reduceat(ids, starts)
+    several = np.repeat(least < last, sizes)
+    return ids[several], np.repeat(least, sizes)[several]
+
+
 def _groups(sets: DataFrame) -> DataFrame:
     """Which leaders' groups each document belongs to: id, leader; groups of one are left out."""
-    rare = sets.select("id", F.explode("rare").alias("entry"))
-    same = Window.partitionBy("entry")
-    gathered = (
-        rare.select("id", F.min("id").over(same).alias("leader"), F.max("id").over(same).alias("last"))
-        .filter("leader < last")
-        .select("id", "leader")
-    )
+
+    def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            entries, counts = _unpacked(batch["rare"])
+            ids = np.repeat(batch["id"].to_numpy(), counts)
+            parts = (entries.view(np.uint64) % np.uint64(ENTRY_PARTS)).astype(np.uint16)
+            order = np.argsort(parts, kind="stable")
+            found, starts = np.unique(parts[order], return_index=True)
+            cuts = list(zip(starts, np.append(starts[1:], len(order))))
+            columns = [pa.array(found.astype(np.int32))]
+            for numbers in (entries[order], ids[order]):
+                columns.append(pa.array([numbers[start:end].tobytes() for start, end in cuts], pa.binary()))
+            yield pa.RecordBatch.from_arrays(columns, ["part", "entries", "ids"])
+
+    def gather(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def result(rows: list[pa.RecordBatch]) -> pa.RecordBatch:
+            entries, ids = (np.concatenate([_unpacked(row[name])[0] for row in rows]) for name in ("entries", "ids"))
+            return pa.RecordBatch.from_arrays([pa.array(c) for c in _meeting(entries, ids)], ["id", "leader"])
+
+        part, rows = None, []
+        for batch in batches:
+            parts = batch["part"].to_numpy()
+            starts = np.flatnonzero(np.append(True, parts[1:] != parts[:-1]))
+            for start, end in zip(starts, np.append(starts[1:], len(parts))):
+                if parts[start] != part and rows:
+                    yield result(rows)
+                    rows = []
+                part = parts[start]
+                rows.append(batch.slice(start, end - start))
+        if rows:
+            yield result(rows)
+
+    dealt = sets.select("id", "rare").mapInArrow(deal, "part int, entries binary, ids binary")
+    placed = dealt.repartition("part").sortWithinPartitions("part")
+    gathered = placed.mapInArrow(gather, "id long, leader long")
     common = sets.select("id", F.explode("common").alias("entry"))
     leaders = common.groupBy("entry").agg(F.min("id").alias("leader"))
     quoted = common.join(leaders, "entry").select("id", "leader")
@@ -376,7 +430,8 @@ def _link_groups(docs: DataFrame, members: DataFrame, size: int, percent: int) -
             yield from pa.Table.from_batches(done).combine_chunks().to_batches()
 
     places = members.groupBy("id").agg(F.collect_set(F.struct("leader", "block", "joined")).alias("places"))
-    packed = docs.mapInArrow(shrink, "id long, packed binary")
+    wanted = bounded_broadcast(places.select("id"), MAX_BROADCAST_IDS)
+    packed = docs.join(wanted, "id", "left_semi").mapInArrow(shrink, "id long, packed binary")
     rows = packed.join(places, "id").select("id", "packed", F.inline("places"))
     placed = rows.repartition("leader", "block").sortWithinPartitions("leader", "block", "id")
     return placed.mapInArrow(link, "leader long, block long, id long, root long")

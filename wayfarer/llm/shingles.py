@@ -11,6 +11,8 @@ import xxhash
 
 _TEXT_AT_ONCE = 16_000_000
 _ODD = np.uint64(0x9E3779B97F4A7C15)
+_SHORT_TEXT = 64
+_FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
 
 def text_slices(batch: pa.RecordBatch, column: str, size: int = _TEXT_AT_ONCE) -> Iterator[pa.RecordBatch]:
@@ -35,6 +37,26 @@ def numbered_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     return places[full], bounds, coded.dictionary
 
 
+def _text_hashes(texts: pa.LargeStringArray) -> np.ndarray:
+    """A 64-bit hash of each text, read eight bytes at a time for all texts together."""
+    bounds = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    sizes = np.diff(bounds)
+    data = b"" if texts.buffers()[2] is None else memoryview(texts.buffers()[2])[: bounds[-1]]
+    # A view of the eight bytes from every place on, also from the last.
+    eights = np.ndarray(len(data) + 1, "<u8", b"".join([data, bytes(8)]), strides=(1,))
+    hashes = sizes.astype(np.uint64) * _ODD
+    left = np.flatnonzero(sizes <= _SHORT_TEXT)
+    for start in range(0, _SHORT_TEXT, 8):
+        left = left[sizes[left] > start]
+        if not len(left):
+            break
+        found = eights[bounds[left] + start] & _FIRST_BYTES[np.minimum(sizes[left] - start, 8)]
+        hashes[left] = _mixed(hashes[left] ^ found)
+    for place in np.flatnonzero(sizes > _SHORT_TEXT):
+        hashes[place] = xxhash.xxh3_64_intdigest(data[bounds[place] : bounds[place + 1]])
+    return hashes
+
+
 def word_hashes(texts: pa.Array, lower: bool) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hashes of all words, and where each text's words start and end.
 
@@ -42,14 +64,18 @@ def word_hashes(texts: pa.Array, lower: bool) -> tuple[np.ndarray, np.ndarray]:
     """
     trimmed = pc.ascii_trim_whitespace(pc.fill_null(texts.cast(pa.large_string()), ""))
     split = pc.ascii_split_whitespace(pc.ascii_lower(trimmed) if lower else trimmed)
-    coded = split.flatten().dictionary_encode()
-    words = coded.dictionary.to_pylist()
-    table = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-    places = coded.indices.to_numpy()
-    full = np.fromiter((word != "" for word in words), bool, len(words))[places]
+    words = split.flatten()
+    full = pc.binary_length(words).to_numpy() > 0  # a text without words gives one empty word
     offsets = np.asarray(split.offsets).astype(np.int64)
     bounds = np.concatenate([[0], np.cumsum(full)])[offsets - offsets[0]]
-    return table[places[full]], bounds
+    return _text_hashes(words)[full], bounds
+
+
+def _mixed(values: np.ndarray) -> np.ndarray:
+    """Each 64-bit number as another one, in which every bit depends on all of its bits."""
+    values = (values ^ (values >> np.uint64(33))) * np.uint64(0xFF51AFD7ED558CCD)
+    values = (values ^ (values >> np.uint64(33))) * np.uint64(0xC4CEB9FE1A85EC53)
+    return values ^ (values >> np.uint64(33))
 
 
 def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
@@ -83,7 +109,9 @@ def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
     sets = []
     for start, end in zip(bounds, bounds[1:]):
         if end - start >= size:
-            sets.append(np.unique(windows[start : end - size + 1]))
+            found = np.sort(windows[start : end - size + 1])
+            again = found[1:] == found[:-1]
+            sets.append(np.delete(found, np.flatnonzero(again)) if again.any() else found)
         elif end > start:
             whole = xxhash.xxh3_64_intdigest(words[start:end].tobytes())
             sets.append(np.array([whole], np.uint64))
