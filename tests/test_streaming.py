@@ -69,6 +69,25 @@ def test_restart_and_redelivery_add_nothing_twice(spark, scratch):
     assert area.table(stream.QUARANTINE_TABLE).count() == 2
 
 
+def test_a_batch_is_cached_before_joins_scan_it(spark, scratch, monkeypatch):
+    # Made-up landed lines for this test, one of them broken.
+    key = "landing/immigration/2016/04/part-3.json"
+    rows = [(key, 1, _line(1), T0), (key, 2, '{"id": 7', T0), (key, 3, _line(2), T0)]
+    area = Warehouse(spark, f"{scratch}/tables", "wayfarer_stream_cache_test")
+    stream.ensure_tables(area)
+    append, cached = area.append, []
+
+    def noting_append(table, df):
+        stored = spark.sparkContext._jsc.sc().getRDDStorageInfo()
+        cached.append(any(rdd.numCachedPartitions() == rdd.numPartitions() for rdd in stored))
+        return append(table, df)
+
+    monkeypatch.setattr(area, "append", noting_append)
+    stream.load_batch(area, spark.createDataFrame(rows, staging.LINE_SCHEMA))
+    assert cached == [True, True, True]
+    assert sorted(stream.fact_table(area).collect()) == _batch_fact(spark, rows)
+
+
 def test_split_into_one_file_per_line_gives_the_same_table(spark, scratch):
     key = "landing/immigration/2016/04/part-2.json"
     rows = [(key, i, _line(i % 3, age=float(i % 2)), T0) for i in range(1, 7)]

stream_daily_port_counts: parse each landed line once a batch

Symptom: CPU seconds grew faster than the number of landed lines.
Evidence: the first query over a batch was a join that scans it on both sides, so several executors parsed the same lines at once before any were cached; 930,873 rows were read for 351,498 lines.
Fix: the query for the months of the batch, which scans it once, now runs first and fills the cache for the joins.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1205 -> 597 s, shuffle 0.21 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 5.44 -> 6.63 GB, longest task 76 -> 36 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 5387 -> 2199 s, shuffle 1.12 -> 1.22 GB, spill 0.00 -> 0.00 GB, read 55.28 -> 39.99 GB, longest task 204 -> 103 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 987 -> 691 s, shuffle 0.21 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 5.94 -> 6.63 GB, longest task 52 -> 43 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -92,6 +92,13 @@ def load_batch(area: Warehouse, lines: DataFrame) -> None:
     """Stage one batch of lines and append what is new to fact, visa and quarantine."""
     staged = staging.stage_json_lines(lines, keep_body=True).persist()
     try:
+        good = staging.good_lines(staged.drop("body"))
+        fact_rows = star.build_immigration(good)
+        # Months present in the batch: at most one row per calendar month.  This query scans
+        # the batch once and so fills the cache; the joins below scan it on both sides, and as
+        # the first to run they would parse every line once for each side.
+        months = fact_rows.select("year", "month").distinct().collect()
+
         bad = staged.where(F.col("reason").isNotNull()).select(
             "object_key", "line_no", "landed_at", "body", "reason"
         )
@@ -101,10 +108,6 @@ def load_batch(area: Warehouse, lines: DataFrame) -> None:
         )
         area.append(QUARANTINE_TABLE, null_safe_anti_join(bad, stored_bad))
 
-        good = staging.good_lines(staged.drop("body"))
-        fact_rows = star.build_immigration(good)
-        # Months present in the batch: at most one row per calendar month.
-        months = fact_rows.select("year", "month").distinct().collect()
         if months:
             stored = _stored_months(area.table(FACT_TABLE), months).select(*fact_rows.columns)
             area.append(FACT_TABLE, null_safe_anti_join(fact_rows, stored))
