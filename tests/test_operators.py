@@ -44,6 +44,9 @@ def test_whole_numbers(spark):
     got = df.select(whole_number(F.col("t"), "bigint"), whole_number(F.col("t"), "int")).collect()
     assert [r[0] for r in got] == [7, 7, 55555555555, None, None, 3000000000]
     assert [r[1] for r in got] == [7, 7, None, None, None, None]
+    odd = ["700E-2", "701E-2", "0E-5", "7.00000000000000000000000001", "-2147483648", "-2147483649", "", None]
+    got = spark.createDataFrame([(t,) for t in odd], "t string").select(whole_number(F.col("t"), "int")).collect()
+    assert [r[0] for r in got] == [7, None, 0, None, -(2**31), None, None, None]
 
 
 def _lines(spark, bodies):
@@ -79,8 +82,12 @@ def test_ignore_case_staging_and_its_law(spark):
     bodies = [
         '{"ID": 8, "City_Code": "LA", "visa_type": "B2"}',
         '{"id": 1, "ID": 2}',  # two keys for one field
+        '{"note": 1, "NOTE": 2, "id": 5}',  # repeated, but no field's key
+        '{"ID": null, "id": 6, "AGE": 3}',
     ]
     got = staging.stage_json_lines(_lines(spark, bodies), ignore_case=True).orderBy("line_no").collect()
+    assert (got[2].id, got[2].reason) == (5, None)
+    assert (got[3].id, got[3].age, got[3].reason) == (None, 3, "bad_value")
     assert got[0].id == 8 and got[0].city_code == "LA" and got[0].reason is None
     assert got[1].reason == "bad_value"
     # Upper-casing every key changes no staged row.

@@ -2,7 +2,8 @@
 
 import pytest
 
-from wayfarer.plans import arrivals, codes, places, records, visas
+from wayfarer.operators import staging
+from wayfarer.plans import arrivals, codes, loads, places, records, visas
 
 
 def _plan(df) -> str:
@@ -54,3 +55,13 @@ def test_hot_keys_are_combined_before_the_shuffle(spark, root):
     plan = _plan(arrivals.daily_port_arrivals(spark, root))
     # Partial aggregation by port and day happens before the exchange.
     assert "partial_count" in plan
+
+
+@pytest.mark.parametrize("ignore_case", [False, True])
+def test_staging_of_json_lines_compiles_to_small_methods(spark, root, ignore_case):
+    staged = staging.stage_json_lines(loads.feed_lines(spark, root), ignore_case=ignore_case, keep_body=True)
+    debug = getattr(getattr(spark._jvm.org.apache.spark.sql.execution.debug, "package$"), "MODULE$")
+    stages = debug.codegenStringSeq(staged._jdf.queryExecution().executedPlan())
+    sizes = [stages.apply(i)._3().maxMethodCodeSize() for i in range(stages.size())]
+    # The JVM never compiles a longer method but interprets it for every line.
+    assert sizes and max(sizes) < 8000

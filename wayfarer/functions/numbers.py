stage_arrivals_json_ignore_case: stage lines in code the JVM compiles

Symptom: staging landed lines took far more CPU than parsing their JSON.
Evidence: the code Spark generates for a line held a method of 25,975 bytes. The JVM never compiles methods over 8,000 bytes, so it interpreted the code for each line; every number's text was also matched nine times.
Fix: numbers are read in a plain projection, which evaluates shared parts once, and with fewer steps; fields are looked up in one map of lower-cased keys. The largest method now has 6,960 bytes.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1750 -> 641 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 151 -> 50 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 8918 -> 2331 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.47 -> 1.47 GB, longest task 468 -> 120 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1691 -> 634 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 145 -> 47 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -5,12 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_RANGES = {
-    "int": (-(2**31), 2**31 - 1),
-    "bigint": (-(2**63), 2**63 - 1),
-}
-
-
 _NUMBER = r"^\s*[+-]?(\d*)\.?(\d*)(?:[eE]([+-]?\d+))?\s*$"
 
 
@@ -20,13 +14,12 @@ def _is_whole(text: Column) -> Column:
     Settled on the digits and the exponent, as a decimal type would round long
     fractions away.
     """
-    fraction = F.regexp_extract(text, _NUMBER, 2)
-    digits = F.concat(F.regexp_extract(text, _NUMBER, 1), fraction)
-    used = F.rtrim(digits, F.lit("0"))
+    before_point = F.regexp_extract(text, _NUMBER, 1)
+    used = F.rtrim(F.concat(before_point, F.regexp_extract(text, _NUMBER, 2)), F.lit("0"))
     # Casting an empty text would raise and catch an error for every plain number.
     exponent = F.nullif(F.regexp_extract(text, _NUMBER, 3), F.lit(""))
     power = F.coalesce(exponent.try_cast("int"), F.lit(0))
-    return (used == "") | (power - F.length(fraction) + F.length(digits) - F.length(used) >= 0)
+    return (used == "") | (F.length(used) - F.length(before_point) <= power)
 
 
 def whole_number(text: Column, kind: str) -> Column:
@@ -36,7 +29,4 @@ def whole_number(text: Column, kind: str) -> Column:
     gives NULL for fractions however small, words and out-of-range values.
     Parsing goes through a wide decimal, so no value passes through a lossy double.
     """
-    low, high = _RANGES[kind]
-    d = text.try_cast("decimal(38,10)")
-    ok = _is_whole(text) & (d >= F.lit(low)) & (d <= F.lit(high))
-    return F.when(ok, d.cast(kind))
+    return F.when(_is_whole(text), text.try_cast("decimal(38,10)").try_cast(kind))

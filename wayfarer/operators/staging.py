@@ -90,20 +90,19 @@ def _field_texts_exact(read: DataFrame, keys: Mapping[str, str]) -> tuple[DataFr
 def _field_texts_any_case(read: DataFrame, keys: Mapping[str, str]) -> tuple[DataFrame, dict[str, Column], Column]:
     """Raw text of each field's key ignoring case, and a flag for doubled keys.
 
-    The lower-cased keys stay a list beside the values: two keys that differ only in
-    case would make a map of them fail the whole job, where they should only mark
-    their own line bad.
+    Two keys that differ only in case would make a map of lower-cased keys fail the whole
+    job, where they should only mark their own line bad, so repeated keys are left out first.
     """
     read = _once(read, "_parsed", F.from_json("body", "map<string,string>"))
     read = _once(read, "_keys", F.transform(F.map_keys("_parsed"), F.lower))
-    read = _once(read, "_values", F.map_values("_parsed"))
-    texts, doubled = {}, F.lit(False)
-    for field, key in keys.items():
-        wanted = F.lit(key.lower())
-        hits = F.size("_keys") - F.size(F.array_remove("_keys", wanted))
-        texts[field] = F.when(hits == 1, F.get("_values", (F.array_position("_keys", wanted) - 1).cast("int")))
-        doubled = doubled | (hits > 1)
-    return read, texts, doubled
+    wanted = {field: key.lower() for field, key in keys.items()}
+    repeats = F.filter("_keys", lambda key, i: key.isin(*wanted.values()) & (F.array_position("_keys", key) <= i))
+    read = _once(read, "_repeated", repeats)
+    single = F.map_filter(
+        "_parsed", lambda key, _: F.lower(key).isin(*wanted.values()) & ~F.array_contains("_repeated", F.lower(key))
+    )
+    read = _once(read, "_by_key", F.transform_keys(single, lambda key, _: F.lower(key)))
+    return read, {field: F.col("_by_key")[key] for field, key in wanted.items()}, F.size("_repeated") > 0
 
 
 _STRICT_JSON = {
@@ -148,7 +147,7 @@ def stage_json_lines(
     keys = {f: (field_keys or {}).get(f, f) for f in specs.STAGING_FIELDS}
     body = F.col("body")
     empty = body.isNull() | body.rlike(r"^\s*$")
-    read = _once(lines.select(*LINE_META, "body"), "_whole", one_object(body))
+    read = lines.select(*LINE_META, "body")
     if ignore_case:
         if any(k.startswith("$") for k in keys.values()):
             raise ValueError("JSON paths are matched exactly; use top-level keys with ignore_case")
@@ -156,6 +155,7 @@ def stage_json_lines(
     else:
         (read, texts), doubled = _field_texts_exact(read, keys), F.lit(False)
     read = _once(read, "_texts", F.struct(*(text.alias(field) for field, text in texts.items()), doubled.alias("_doubled")))
+    read = _once(read, "_whole", one_object(body))
 
     typed, bad_value = {}, F.col("_typed._doubled")
     for field in specs.STAGING_FIELDS:
@@ -167,7 +167,9 @@ def stage_json_lines(
             typed[field] = whole_number(text, kind)
             bad_value = bad_value | (text.isNotNull() & F.col("_typed").getField(field).isNull())
     typed["_doubled"] = F.col("_texts._doubled")
-    read = _once(read, "_typed", F.struct(*(value.alias(field) for field, value in typed.items())))
+    # A plain projection evaluates what a value uses several times only once; a generator does not.
+    read = read.select("*", *(value.alias(field) for field, value in typed.items()))
+    read = _once(read, "_typed", F.struct(*typed))
 
     reason = (
         F.when(empty, F.lit("empty"))
