@@ -38,6 +38,21 @@ def test_refresh_is_repeatable(spark, small_root):
     assert null_ids == 0
 
 
+def test_refresh_counts_arrivals_while_staging_them(spark, small_root, monkeypatch):
+    counted, given, publish_star = [], [], loads.publish_star
+    monkeypatch.setattr(type(spark.range(1)), "count", lambda df: counted.append(df.columns))
+
+    def noting_publish(spark, wh, staged, *records):
+        given.append((staged["staging_immigration"], *records))
+        return publish_star(spark, wh, staged, *records)
+
+    monkeypatch.setattr(loads, "publish_star", noting_publish)
+    loads.refresh_warehouse(spark, small_root)
+    monkeypatch.undo()
+    staged, records = given[0]
+    assert counted == [] and records == staged.count() > 0
+
+
 def test_published_fact_and_visa_join_without_a_shuffle(spark, small_root, monkeypatch):
     monkeypatch.setattr(loads, "ROWS_PER_BUCKET", 40)
     loads.refresh_warehouse(spark, small_root)

refresh_warehouse: count and convert staged arrivals once

Symptom: a refresh read the staged arrivals once more than it needed and converted their numbers several times.
Evidence: the staging table was scanned only to count its rows, and each landed number was converted both for its check and for its value, in a generated method of 17,610 bytes, which the JVM interprets instead of compiling.
Fix: arrivals are counted while they are staged, and each number is converted once, before it is checked.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3482 -> 2154 s, shuffle 6.62 -> 6.62 GB, spill 0.00 -> 0.00 GB, read 3.25 -> 3.25 GB, longest task 144 -> 54 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 19540 -> 12910 s, shuffle 39.88 -> 39.87 GB, spill 5.85 -> 5.85 GB, read 19.51 -> 19.51 GB, longest task 194 -> 80 s, peak JVM execution memory of a task 906 -> 772 MB; with hot keys, at 1 GB of input CPU 3694 -> 2113 s, shuffle 6.65 -> 6.65 GB, spill 0.00 -> 0.00 GB, read 3.25 -> 3.25 GB, longest task 150 -> 56 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -64,7 +64,7 @@ def stage_demographics(landed: DataFrame) -> DataFrame:
 _KINDS = dict(specs.ARRIVAL_STAGING_TYPES)
 
 
-def _once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+def once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a column that is computed once a row, however often later steps use it.
 
     Spark copies a plain column's expression into every filter and field above it;
@@ -80,7 +80,7 @@ def _field_texts_exact(read: DataFrame, keys: Mapping[str, str]) -> tuple[DataFr
     """
     names = [k for k in dict.fromkeys(keys.values()) if not k.startswith("$")]
     if names:
-        read = _once(read, "_parsed", F.from_json("body", ", ".join(f"`{k}` string" for k in names)))
+        read = once(read, "_parsed", F.from_json("body", ", ".join(f"`{k}` string" for k in names)))
     return read, {
         field: F.get_json_object("body", key) if key.startswith("$") else F.col("_parsed").getField(key)
         for field, key in keys.items()
@@ -93,15 +93,15 @@ def _field_texts_any_case(read: DataFrame, keys: Mapping[str, str]) -> tuple[Dat
     Two keys that differ only in case would make a map of lower-cased keys fail the whole
     job, where they should only mark their own line bad, so repeated keys are left out first.
     """
-    read = _once(read, "_parsed", F.from_json("body", "map<string,string>"))
-    read = _once(read, "_keys", F.transform(F.map_keys("_parsed"), F.lower))
+    read = once(read, "_parsed", F.from_json("body", "map<string,string>"))
+    read = once(read, "_keys", F.transform(F.map_keys("_parsed"), F.lower))
     wanted = {field: key.lower() for field, key in keys.items()}
     repeats = F.filter("_keys", lambda key, i: key.isin(*wanted.values()) & (F.array_position("_keys", key) <= i))
-    read = _once(read, "_repeated", repeats)
+    read = once(read, "_repeated", repeats)
     single = F.map_filter(
         "_parsed", lambda key, _: F.lower(key).isin(*wanted.values()) & ~F.array_contains("_repeated", F.lower(key))
     )
-    read = _once(read, "_by_key", F.transform_keys(single, lambda key, _: F.lower(key)))
+    read = once(read, "_by_key", F.transform_keys(single, lambda key, _: F.lower(key)))
     return read, {field: F.col("_by_key")[key] for field, key in wanted.items()}, F.size("_repeated") > 0
 
 
@@ -154,8 +154,8 @@ def stage_json_lines(
         read, texts, doubled = _field_texts_any_case(read, keys)
     else:
         (read, texts), doubled = _field_texts_exact(read, keys), F.lit(False)
-    read = _once(read, "_texts", F.struct(*(text.alias(field) for field, text in texts.items()), doubled.alias("_doubled")))
-    read = _once(read, "_whole", one_object(body))
+    read = once(read, "_texts", F.struct(*(text.alias(field) for field, text in texts.items()), doubled.alias("_doubled")))
+    read = once(read, "_whole", one_object(body))
 
     typed, bad_value = {}, F.col("_typed._doubled")
     for field in specs.STAGING_FIELDS:
@@ -169,14 +169,14 @@ def stage_json_lines(
     typed["_doubled"] = F.col("_texts._doubled")
     # A plain projection evaluates what a value uses several times only once; a generator does not.
     read = read.select("*", *(value.alias(field) for field, value in typed.items()))
-    read = _once(read, "_typed", F.struct(*typed))
+    read = once(read, "_typed", F.struct(*typed))
 
     reason = (
         F.when(empty, F.lit("empty"))
         .when(~F.coalesce("_whole", F.lit(False)), F.lit("malformed"))
         .when(bad_value, F.lit("bad_value"))
     )
-    return _once(read, "reason", reason).select(
+    return once(read, "reason", reason).select(
         *LINE_META,
         *(["body"] if keep_body else []),
         *[F.col("_typed").getField(f).alias(f) for f in specs.STAGING_FIELDS],

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wayfarer import specs
@@ -135,17 +135,17 @@ def type_landed_arrivals(landed: DataFrame) -> DataFrame:
     staging table (the unpublished version is then never used), so validation
     costs no separate pass over the data.
     """
-    cols = []
-    for name, kind in specs.ARRIVAL_STAGING_TYPES:
-        text = F.col(name).cast("string")
-        if kind == "string":
-            cols.append(text.alias(name))
-        else:
-            value = whole_number(text, kind)
-            bad = text.isNotNull() & value.isNull()
-            message = F.concat(F.lit(f"landed {name} is not a whole {kind}: "), text)
-            cols.append(F.when(bad, F.raise_error(message)).otherwise(value).cast(kind).alias(name))
-    return landed.select(*cols)
+    numbers = [(name, kind) for name, kind in specs.ARRIVAL_STAGING_TYPES if kind != "string"]
+    texts = landed.select(*(F.col(name).cast("string").alias(name) for name in specs.STAGING_FIELDS))
+    read = texts.select("*", *(whole_number(F.col(name), kind).alias(f"_{name}") for name, kind in numbers))
+    # The check below uses each value twice, and must not convert it again.
+    read = staging.once(read, "_numbers", F.struct(*(F.col(f"_{name}").alias(name) for name, _ in numbers)))
+    checked = {}
+    for name, kind in numbers:
+        message = F.concat(F.lit(f"landed {name} is not a whole {kind}: "), F.col(name))
+        bad = F.when(F.col(name).isNotNull(), F.raise_error(message))
+        checked[name] = F.coalesce(F.col("_numbers").getField(name), bad).cast(kind)
+    return read.select(*(checked.get(name, F.col(name)).alias(name) for name in specs.STAGING_FIELDS))
 
 
 def stage_landed(spark: SparkSession, area: Warehouse, landed_versions: dict[str, DataFrame]) -> dict[str, DataFrame]:
@@ -231,12 +231,19 @@ def refresh_warehouse(spark: SparkSession, root: str) -> DataFrame:
 
 def _refresh(spark: SparkSession, root: str, wh: Warehouse) -> DataFrame:
     landed = land_all(spark, root)
-    return publish_star(spark, wh, stage_landed(spark, wh, landed))
+    # Counted while they are staged, which saves a scan of the staging table.
+    seen = Observation()
+    landed["immigration"] = landed["immigration"].observe(seen, F.count(F.lit(1)).alias("records"))
+    staged = stage_landed(spark, wh, landed)
+    return publish_star(spark, wh, staged, seen.get["records"])
 
 
-def publish_star(spark: SparkSession, wh: Warehouse, staged: dict[str, DataFrame]) -> DataFrame:
+def publish_star(
+    spark: SparkSession, wh: Warehouse, staged: dict[str, DataFrame], records: int | None = None
+) -> DataFrame:
     """Build the four star tables from staging tables, check their keys, publish all or none.
 
+    `records` is the number of staged arrivals, which are counted if it is not given.
     Returns the null-key report; raises LoadRejected with it when a key is NULL.
     """
     arrivals = staged["staging_immigration"]
@@ -246,7 +253,7 @@ def publish_star(spark: SparkSession, wh: Warehouse, staged: dict[str, DataFrame
         "temperature": (star.build_temperature(staged["staging_temperature"]), specs.TEMPERATURE.key),
         "demographics": (star.build_demographics(staged["staging_demographics"]), specs.DEMOGRAPHICS.key),
     }
-    records = arrivals.count()
+    records = arrivals.count() if records is None else records
     versions = run_together(
         {
             name: (lambda name=name, df=df: wh.write_version(name, df, **star_layout(name, records)))
